@@ -30,6 +30,14 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners, np.arange(len(owners)) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def sum_rows(slots: np.ndarray, rows: np.ndarray, n_slots: int) -> np.ndarray:
+    """Add up the rows that share a slot. Numpy does this far faster value by value than row by row."""
+    width = rows.shape[1]
+    sums = np.zeros((n_slots, width), rows.dtype)
+    np.add.at(sums.ravel(), (slots[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums
+
+
 def largest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of each row's `k` largest scores, in no set order."""
     k = min(k, scores.shape[1])

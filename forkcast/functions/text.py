@@ -6,26 +6,29 @@ from pyspark.sql import functions as F
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 NOT_SPACE = r"\P{IsWhite_Space}"
 
-# The kinds of token in informal text. The first that fits wins.
+# The kinds of token in informal text. The first that fits wins. Groups repeat possessively, so that
+# no token is too long for the matcher's stack.
 TOKEN_KINDS = {
-    "link": rf"https?://{NOT_SPACE}++",
-    "handle or hashtag": rf"[@#]{WORD_CHARACTER}++",
+    "link": rf"https?://{NOT_SPACE}+",
+    "handle or hashtag": rf"[@#]{WORD_CHARACTER}+",
     "emoticon": r"[:;=]-?[()dp]",
-    "number, time or date": r"[0-9]++(?:[.,:/][0-9]++)++",
-    "word": rf"{WORD_CHARACTER}++(?:['-]{WORD_CHARACTER}++)*+",
-    "ellipsis": r"\.{2,}+",
+    "number, time or date": r"[0-9]+(?:[.,:/][0-9]+)++",
+    "word": rf"{WORD_CHARACTER}+(?:['-]{WORD_CHARACTER}+)*+",
+    "ellipsis": r"\.{2,}",
     "any other character": NOT_SPACE,
 }
+# Plain words and blanks make up most of any text, so they are settled before the kinds are tried.
+TOKEN = f"[a-z]+(?= )|(?! )(?:{'|'.join(TOKEN_KINDS.values())})"
 
 
 def word_count(text: Column | str) -> Column:
     """The number of stretches between white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SPACE}++")), F.lit(0))
+    return F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SPACE}+")), F.lit(0))
 
 
 def word_runs(text: Column | str) -> Column:
     """The runs of two or more letters, numbers and underscores, in order."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}{{2,}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}{{2,}}"), 0)
 
 
 def terms(text: Column | str) -> Column:
@@ -35,8 +38,7 @@ def terms(text: Column | str) -> Column:
 
 def social_tokens(text: Column | str) -> Column:
     """Lower-cased tokens that keep links, hashtags, emoticons and contractions whole; none for null."""
-    pattern = "|".join(TOKEN_KINDS.values())
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
 
 
 def without_lone_symbols(tokens: Column | str) -> Column:

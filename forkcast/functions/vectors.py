@@ -54,11 +54,6 @@ def cosines_to(vector: Column | str, others: np.ndarray) -> Column:
     return cosines(vector)
 
 
-def vector_sum(vector: Column) -> Column:
+def vector_sum(vector: str) -> Column:
     """Aggregate: the element-wise sum, combined within each task before the shuffle."""
-    return vector_to_array(Summarizer.sum(array_to_vector(vector)))
-
-
-def weighted_mean(vector: Column, weight: Column) -> Column:
-    """Aggregate: the element-wise weighted average."""
-    return vector_to_array(Summarizer.mean(array_to_vector(vector), weight))
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))

@@ -6,7 +6,7 @@ vocabulary.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,6 +24,9 @@ from forkcast.sources.scratch import materialise
 MIN_BLOCK_TERMS = 50_000
 MAX_BLOCK_TERMS = 2_000_000
 BLOCKS_WHILE_SMALL = 8
+MIN_WAVE_TERMS = 1_500_000
+MAX_WAVES = 16
+PADDED_BATCH_ENTRIES = 8192
 
 
 def term_key(term: Column | str) -> Column:
@@ -63,6 +66,26 @@ class Block:
             )
         return block, vectors[np.searchsorted(keys, block.keys)]
 
+    def counted(self) -> "Block":
+        """This block with one entry per document and term, whose value is the number of its occurrences."""
+        cells, counts = np.unique(self.owners * len(self.keys) + self.terms, return_counts=True)
+        owners, terms = np.divmod(cells, max(len(self.keys), 1))
+        return replace(self, sizes=np.bincount(owners, minlength=len(self.sizes)), terms=terms, values=counts)
+
+    def padded_batches(self, documents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The non-empty documents, those of like length together: their numbers, terms and values.
+
+        Terms and values are matrices with a row per document, filled up with values of 0.
+        """
+        starts = np.cumsum(self.sizes) - self.sizes
+        waiting = documents[np.argsort(-self.sizes[documents], kind="stable")]
+        while len(waiting) and (longest := self.sizes[waiting[0]]):
+            batch, waiting = np.split(waiting, [max(1, PADDED_BATCH_ENTRIES // longest)])
+            batch = batch[self.sizes[batch] > 0]
+            filled = np.arange(longest) < self.sizes[batch, None]
+            entries = starts[batch, None] + np.arange(longest) * filled
+            yield batch, self.terms[entries], self.values[entries] * filled
+
     def dense_batches(
         self, batch_size: int, documents: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,26 +110,35 @@ class Blocks:
     `documents` has `group` (each gets a model of its own), `id`, `terms` and optionally `values`; without
     values every entry counts 1. Rows that share an id are joined in the order of their `position`, and
     those that differ in the optional `piece` may go to different blocks.
+
+    A large corpus can be dealt `in_waves`, each a random share of it. A model that is updated after
+    every wave has all but settled after a single pass.
     """
 
-    def __init__(self, documents: DataFrame, block_terms: int = MIN_BLOCK_TERMS):
-        sizes = documents.groupBy("group").agg(F.expr("count(*) AS n_rows"), F.expr("sum(size(terms)) AS n_terms")).collect()
+    def __init__(self, documents: DataFrame, block_terms: int = MIN_BLOCK_TERMS, in_waves: bool = False):
+        sizes = documents.groupBy("group").agg(F.expr("count(*) AS n_rows"), F.expr("sum(size(terms)) AS n_terms"))
+        sizes = sizes.collect()
+        n_terms = sum(size.n_terms for size in sizes)
+        self.n_waves = max(1, min(MAX_WAVES, n_terms // MIN_WAVE_TERMS)) if in_waves else 1
         self.n_rows = {size.group: size.n_rows for size in sizes}
-        self.n_blocks = {size.group: _block_count(size.n_terms, block_terms) for size in sizes}
+        self.n_blocks = {
+            size.group: self.n_waves * _block_count(size.n_terms / self.n_waves, block_terms) for size in sizes
+        }
 
         spread_by = [column for column in ("id", "piece") if column in documents.columns]
         keyed = documents.withColumns(
             {"terms": F.transform("terms", term_key), "block": batch_number("group", self.n_blocks, *spread_by)}
         )
         schema = (
-            f"block int, group string, number int, ids array<{dict(documents.dtypes)['id']}>, "
+            f"block int, group string, number bigint, wave bigint, ids array<{dict(documents.dtypes)['id']}>, "
             "keys array<bigint>, sizes binary, terms binary, values binary"
         )
-        self.frame = materialise(by_batch(keyed, "block", self.n_blocks).applyInArrow(_packer(self.n_blocks), schema))
+        pack = _packer(self.n_blocks, self.n_waves)
+        self.frame = materialise(by_batch(keyed, "block", self.n_blocks).applyInArrow(pack, schema))
 
     def keys(self) -> DataFrame:
-        """The `block`, `group` and `key` of every term that a block uses."""
-        return self.frame.selectExpr("block", "group", "explode(keys) AS key")
+        """The `block`, `group`, `wave` and `key` of every term that a block uses."""
+        return self.frame.selectExpr("block", "group", "wave", "explode(keys) AS key")
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -125,14 +157,15 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _block_count(n_terms: int, block_terms: int) -> int:
+def _block_count(n_terms: float, block_terms: int) -> int:
     return max(1, min(BLOCKS_WHILE_SMALL, round(n_terms / block_terms)), math.ceil(n_terms / MAX_BLOCK_TERMS))
 
 
-def _packer(n_blocks: dict[str, int]):
+def _packer(n_blocks: dict[str, int], n_waves: int) -> Callable[[pa.Table], pa.Table]:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("id", "position") if name in rows.column_names])
         block, group = rows["block"][0].as_py(), rows["group"][0].as_py()
+        number = block - sum(how_many for name, how_many in n_blocks.items() if name < group)
         documents = pc.dictionary_encode(rows["id"].combine_chunks())
         sizes = np.bincount(documents.indices.to_numpy(), pc.list_value_length(rows["terms"]).to_numpy())
         keys, terms = np.unique(pc.list_flatten(rows["terms"]).to_numpy(), return_inverse=True)
@@ -141,7 +174,8 @@ def _packer(n_blocks: dict[str, int]):
             {
                 "block": pa.array([block], pa.int32()),
                 "group": [group],
-                "number": pa.array([block - sum(n for name, n in n_blocks.items() if name < group)], pa.int32()),
+                "number": [number],
+                "wave": [number * n_waves // n_blocks[group]],
                 "ids": pa.ListArray.from_arrays([0, len(sizes)], documents.dictionary),
                 "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
                 "sizes": [sizes.astype(np.int64).tobytes()],

@@ -71,15 +71,24 @@ class Lemmatiser:
 
 
 def vocabulary(reviews: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Every distinct token except the topic stop words in their base forms, with how often it occurs."""
+    """Every distinct token as a `term`, except the topic stop words."""
+    return without_stop_words(reviews.selectExpr("explode(tokens) AS term").distinct(), stop_words, lemmas)
+
+
+def without_stop_words(terms: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Drop the terms that are the base form of a topic stop word."""
     listed = stop_words.where("stop_list = 'topic'").selectExpr("word AS form")
     ignored = listed.join(lemmas, "form", "left").selectExpr("coalesce(lemma, form) AS term")
+    return terms.join(ignored, "term", "left_anti")
+
+
+def token_statistics(reviews: DataFrame) -> DataFrame:
+    """How often each distinct token occurs, and in how many reviews."""
     # Listing a review's distinct tokens next to all of them counts reviews without shuffling their ids.
     every = reviews.selectExpr("explode(tokens) AS term", "1 AS occurrence", "0 AS review")
     distinct = reviews.selectExpr("explode(array_distinct(tokens)) AS term", "0 AS occurrence", "1 AS review")
     counted = every.union(distinct).groupBy("term")
-    counted = counted.agg(F.expr("sum(occurrence) AS n_occurrences"), F.expr("sum(review) AS n_reviews"))
-    return counted.join(ignored, "term", "left_anti")
+    return counted.agg(F.expr("sum(occurrence) AS n_occurrences"), F.expr("sum(review) AS n_reviews"))
 
 
 def countable_runs() -> Column:
@@ -87,14 +96,10 @@ def countable_runs() -> Column:
     return text.word_runs(F.array_join("tokens", " "))
 
 
-def occurrences(reviews: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per review and occurrence of one of the `terms`."""
-    return lookup(reviews.select("review_id", F.explode(countable_runs()).alias("term")), terms, ["term"])
-
-
 def bag_of_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each review has each of the `terms`, as `n`."""
-    return occurrences(reviews, terms).groupBy("review_id", "term").agg(F.expr("int(count(*)) AS n"))
+    runs = reviews.select("review_id", F.explode(countable_runs()).alias("term"))
+    return lookup(runs, terms, ["term"]).groupBy("review_id", "term").agg(F.expr("int(count(*)) AS n"))
 
 
 def requested_terms(requests: DataFrame, terms: DataFrame) -> DataFrame:

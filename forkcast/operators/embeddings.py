@@ -1,6 +1,6 @@
 """Word vectors learned from contexts, and user vectors made from them.
 
-The model is the continuous bag of words with negative sampling (Mikolov et al., 2013). In a pass every
+The model is the continuous bag of words with negative sampling (Mikolov et al., 2013). In a step every
 block trains its own copy of its words' vectors, and the copies are averaged by how often each block has
 the word. Spark's Word2Vec was passed over because it keeps the whole vocabulary in one process, fits one
 corpus at a time, and slows down in proportion to the window; here a window of 100 costs what one of 5 does.
@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions import text
-from forkcast.functions.matrices import from_matrix
+from forkcast.functions.matrices import from_matrix, sum_rows
 from forkcast.functions.vectors import vector_sum
 from forkcast.operators.blocks import Block, Blocks, term_key
 from forkcast.operators.profiles import profile_pieces
 from forkcast.operators.splits import USER
-from forkcast.operators.term_model import MAX_BROADCAST_VALUES, TermModel, new_model, random_vectors
+from forkcast.operators.term_model import (
+    MAX_BROADCAST_VALUES,
+    TermModel,
+    learn_until_settled,
+    new_model,
+    random_vectors,
+)
 from forkcast.sources.scratch import materialise
 
 WORDS_PER_BATCH = 1024
@@ -37,27 +43,28 @@ PROFILES_PER_BATCH = 128
 class EmbeddingSettings:
     """Words more frequent than `downsampling` are skipped at random; no word is too rare to get a vector.
 
-    Learning ends after `max_passes`, or once a pass lowers the loss by less than the share `tolerance`.
+    Between `min_passes` and `max_passes`, learning ends once the loss falls by less than the share `tolerance`.
     """
 
     size: int = 100
     window: int = 10
+    min_passes: int = 4
     max_passes: int = 4
-    tolerance: float | None = None
+    tolerance: float = 0.05
     downsampling: float = 1e-4
     negatives: int = 5
     seed: int = 0
 
 
 PROFILE_SETTINGS = EmbeddingSettings()
-CORPUS_SETTINGS = EmbeddingSettings(window=5, max_passes=100, tolerance=0.03, downsampling=1e-3)
+CORPUS_SETTINGS = EmbeddingSettings(window=5, min_passes=1, max_passes=100, downsampling=1e-3)
 
 
 def word_vectors(
     reviews: DataFrame, settings: EmbeddingSettings = CORPUS_SETTINGS, max_broadcast: int = MAX_BROADCAST_VALUES
 ) -> DataFrame:
     """An `embedding` for every distinct token of the reviews. Contexts never cross reviews."""
-    blocks = Blocks(reviews.selectExpr("'' AS group", "review_id AS id", "tokens AS terms"))
+    blocks = Blocks(reviews.selectExpr("'' AS group", "review_id AS id", "tokens AS terms"), in_waves=True)
     vectors = _fit(blocks, settings, max_broadcast).vectors()
     words = reviews.selectExpr("explode(tokens) AS word").groupBy("word").agg(F.expr("count(*) AS n_occurrences"))
     named = words.withColumn("key", term_key("word")).join(vectors, "key")
@@ -92,7 +99,7 @@ def profile_vectors(
     )
     return (
         parts.groupBy(*USER)
-        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(mass) AS mass"), vector_sum(F.col("sums")).alias("sums"))
+        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(mass) AS mass"), vector_sum("sums").alias("sums"))
         .selectExpr(*USER, "n_tokens", "transform(sums, x -> if(mass > 0, x / mass, 0D)) AS weights")
     )
 
@@ -105,16 +112,18 @@ def _fit(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int) -> Ter
         return np.hstack([embeddings, np.zeros_like(embeddings)], dtype=np.float32)
 
     def average(group: str, vectors: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        return sums[:, :-1] / sums[:, -1:]
+        counts = sums[:, -1:]
+        return np.divide(sums[:, :-1], counts, out=vectors.copy(), where=counts > 0)
+
+    def step(step_no: int) -> float:
+        learn = functools.partial(_learn, settings=settings, step_no=step_no)
+        totals = model.step(learn, average, f"wave = {step_no % blocks.n_waves}")
+        loss, n_words = sum(totals.values(), np.zeros(2))
+        return loss / max(n_words, 1)
 
     model = new_model(blocks, start, max_broadcast=max_broadcast)
-    previous = np.inf
-    for pass_no in range(settings.max_passes):
-        totals = model.step(functools.partial(_learn, settings=settings, pass_no=pass_no), average)
-        loss = sum(total[0] for total in totals.values())
-        if settings.tolerance is not None and loss >= previous * (1 - settings.tolerance):
-            break
-        previous = loss
+    min_steps, max_steps = settings.min_passes * blocks.n_waves, settings.max_passes * blocks.n_waves
+    learn_until_settled(step, min_steps, max_steps, settings.tolerance)
     return model
 
 
@@ -143,23 +152,21 @@ class _Adagrad:
         self._rate, self._seen = rate, np.ones(len(vectors), np.float32)
 
     def ascend(self, words: np.ndarray, gradients: np.ndarray) -> None:
-        size = self.vectors.shape[1]
         distinct, slots = np.unique(words, return_inverse=True)
-        steps = np.zeros((len(distinct), size), np.float32)
-        np.add.at(steps.ravel(), (slots[:, None] * size + np.arange(size)).ravel(), gradients.ravel())
+        steps = sum_rows(slots, gradients, len(distinct))
         self._seen[distinct] += np.einsum("ij,ij->i", steps, steps)
         steps *= (self._rate / np.sqrt(self._seen[distinct]))[:, None]
         self.vectors[distinct] += steps
 
 
-def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, pass_no: int):
-    """Train on one block. Returns its vectors times its word counts, those counts, and the loss."""
-    random = np.random.default_rng([settings.seed, pass_no, block.number])
+def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, step_no: int):
+    """Train on one block. Returns its vectors times its word counts, with those counts, and its loss."""
+    random = np.random.default_rng([settings.seed, step_no, block.number])
     counts = np.bincount(block.terms, minlength=len(vectors))
     kept = random.random(len(block.terms)) < _keep_chances(counts, settings.downsampling)[block.terms]
     all_words, all_owners = block.terms[kept], block.owners[kept]
     noise_ladder = np.cumsum(counts**NOISE_EXPONENT)
-    embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + pass_no)) for half in np.hsplit(vectors, 2))
+    embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + step_no)) for half in np.hsplit(vectors, 2))
 
     loss = 0.0
     for offset in random.permutation(np.arange(0, len(all_words), WORDS_PER_BATCH)):
@@ -182,7 +189,7 @@ def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, pass_
         embeddings.ascend(words, _window_sums((misses * of_words - alarms @ of_noise) * shares, first, end))
 
     trained = np.hstack([embeddings.vectors, predictors.vectors, np.ones((len(vectors), 1), np.float32)])
-    return trained * counts[:, None].astype(np.float32), np.array([loss])
+    return trained * counts[:, None].astype(np.float32), np.array([loss, len(all_words)])
 
 
 def _sum_profiles(block: Block, vectors: np.ndarray, settings: EmbeddingSettings) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from forkcast.operators.profiles import unit_vectors, vector_entries
 from forkcast.operators.ratings import baselines, rating_offsets
 from forkcast.operators.splits import BUSINESS, USER, train_rows
 from forkcast.operators.tiles import CANDIDATES_PER_TILE, Tile, Tiles
-from forkcast.sources.scratch import materialise, materialise_table
+from forkcast.sources.scratch import materialise_table
 
 PERCENTILE = 0.8
 # Similarities are ranked as whole "levels", rounded to 9 decimals, so that float noise breaks no tie.
@@ -36,20 +36,20 @@ TARGET = (*USER, "business_id")
 class Neighbourhoods:
     """The rows to predict, laid out against their candidates. One layout serves any user vectors.
 
-    `rows` need city, user_id, business_id and baseline; `offsets` come from `ratings.rating_offsets`.
-    All results are exact, whatever the `block_size`.
+    `rows` need city, user_id, business_id and baseline; `offsets` are a stored result of
+    `ratings.rating_offsets`. All results are exact, whatever the `block_size`.
     """
 
     def __init__(self, rows: DataFrame, offsets: DataFrame, block_size: int = CANDIDATES_PER_TILE):
         candidates = offsets.select(*TARGET, "n_reviews", "rating_offset")
         totals = candidates.groupBy(*BUSINESS).agg(F.expr("sum(n_reviews) AS n_candidates"))
-        self.rows = materialise(lookup(rows, totals, BUSINESS, "left").fillna(0, ["n_candidates"]))
+        self.rows = materialise_table(lookup(rows, totals, BUSINESS, "left").fillna(0, ["n_candidates"]))
         self._tiles = Tiles(self.rows.select(*TARGET).distinct(), candidates, "business_id", block_size=block_size)
 
     @classmethod
     def of_splits(cls, splits: DataFrame, held_out: Sequence[str] = ("test",)) -> "Neighbourhoods":
         """The warm rows of the `held_out` splits against the train rows."""
-        return cls(baselines(splits, held_out), rating_offsets(train_rows(splits)))
+        return cls(baselines(splits, held_out), materialise_table(rating_offsets(train_rows(splits))))
 
     def top_neighbours(self, vectors: DataFrame, percentile: float = PERCENTILE) -> DataFrame:
         """Shift by the mean offset of the `n_kept` candidates that rank above the similarity percentile."""
@@ -143,7 +143,7 @@ def estimate_top_neighbours(
     Every candidate still counts. The crowd's size is its effective number of authors, so a business
     that a few repeat visitors dominate, where averages would mislead, is predicted exactly.
     """
-    crowds = materialise(
+    crowds = materialise_table(
         offsets.groupBy(*BUSINESS)
         .agg(F.expr("pow(sum(n_reviews), 2) / sum(pow(n_reviews, 2)) AS crowd"))
         .where(F.col("crowd") >= min_crowd)

@@ -10,7 +10,7 @@ from forkcast.functions import text, vectors
 from forkcast.operators.joins import lookup
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.splits import USER
-from forkcast.sources.scratch import materialise
+from forkcast.sources.scratch import materialise, materialise_table
 
 SOURCES = ("text", "categories")
 MIN_USERS_PER_TERM = 5
@@ -81,7 +81,7 @@ def tfidf_vectors(train: DataFrame, source: str, stop_words: DataFrame) -> DataF
     much its user wrote.
     """
     counts = materialise(term_counts(train, source, stop_words))
-    idfs = vocabulary(counts, train).select("city", "term", "idf")
+    idfs = materialise_table(vocabulary(counts, train).select("city", "term", "idf"))
     return (
         lookup(counts, idfs, ["city", "term"])
         .groupBy(*USER)

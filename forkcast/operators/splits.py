@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.categories import is_restaurant
-from forkcast.functions.reviews import SPLITS, review_day, split_or_fault
+from forkcast.functions.reviews import SPLITS, has_valid_stars, review_day, split_or_fault, time_split
 from forkcast.operators.joins import keep_known, lookup
+from forkcast.sources.scratch import materialise_table
 
 CITIES = ("Charlotte", "Scottsdale", "Pittsburgh")
 MIN_REVIEWS = 20
@@ -61,42 +62,40 @@ def active_reviews(
     cities: Sequence[str] = CITIES,
     min_reviews: int = MIN_REVIEWS,
 ) -> DataFrame:
-    """Restaurant reviews by users with `min_reviews` of them in the city, with `counts` and `outcome`.
+    """Restaurant reviews by users with `min_reviews` of them in the city, that number being `counts`.
 
-    The outcome is the review's split, or bad_date or bad_stars. Users are counted and checked on ids
-    alone, so texts are only carried for the reviews that stay.
+    Users are counted and checked on ids alone and their table is measured first, so texts are carried
+    only for the reviews that stay. Copies of a review are still among the rows.
     """
     visits = restaurant_reviews(reviews, businesses, cities)
-    counted = visits.groupBy(*USER).agg(F.count_distinct("review_id").alias("counts"))
+    counted = visits.groupBy(*USER).agg(F.expr("count(DISTINCT review_id) AS counts"))
     active = by_known_users(counted.where(F.col("counts") >= min_reviews), reviewers)
-    return once_each(lookup(visits, active, USER)).withColumn("outcome", split_or_fault())
-
-
-def city_splits(active: DataFrame) -> DataFrame:
-    """The usable rows of `active_reviews`, in the shape of SPLITS_SCHEMA."""
-    return (
-        active.where(F.col("outcome").isin(*SPLITS))
-        .withColumn("review_date", review_day())
-        .selectExpr(
-            "review_id",
-            "city",
-            "outcome AS split",
-            "user_id",
-            "business_id",
-            "categories",
-            "double(stars) AS stars_review",
-            "review_date",
-            "text",
-            *REVIEW_VOTES,
-            "counts",
-        )
+    return lookup(visits, materialise_table(active), USER)
+
+
+def city_splits(active: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The usable reviews among `active_reviews`, once each, with all or some columns of SPLITS_SCHEMA."""
+    usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
+    shaped = usable.withColumn("split", time_split(F.col("review_date"))).selectExpr(
+        "review_id",
+        "city",
+        "split",
+        "user_id",
+        "business_id",
+        "categories",
+        "double(stars) AS stars_review",
+        "review_date",
+        "text",
+        *REVIEW_VOTES,
+        "counts",
     )
+    return shaped.select(*columns).distinct()
 
 
 def set_aside(active: DataFrame) -> DataFrame:
-    """The other rows of `active_reviews`, with the reason."""
-    faulty = active.where(~F.col("outcome").isin(*SPLITS))
-    return faulty.selectExpr("review_id", *USER, "business_id", "stars", "review_date", "outcome AS reason")
+    """The other reviews among `active_reviews`, with the reason."""
+    judged = active.select("review_id", *USER, "business_id", "stars", "review_date", split_or_fault().alias("reason"))
+    return judged.where(~F.col("reason").isin(*SPLITS)).distinct()
 
 
 def train_rows(splits: DataFrame) -> DataFrame:

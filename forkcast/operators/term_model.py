@@ -9,13 +9,13 @@ the vocabulary can have any size. Both ways give the same model.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import from_matrix, to_matrix
@@ -41,8 +41,8 @@ class TermModel(ABC):
     """The vectors of each group's terms, bound to the blocks they learn from."""
 
     @abstractmethod
-    def step(self, learn: Learn, update: Update, groups: Collection[str] | None = None) -> dict[str, np.ndarray]:
-        """Make one pass over the blocks of `groups`, or of all, and return each group's sums."""
+    def step(self, learn: Learn, update: Update, only: Column | str = "true") -> dict[str, np.ndarray]:
+        """Learn from the blocks whose `group` and `wave` meet `only`, and return each such group's sums."""
 
     @abstractmethod
     def total(self, summarise: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
@@ -61,7 +61,7 @@ def new_model(
     blocks: Blocks, start: Start, keys: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_VALUES
 ) -> TermModel:
     """A model of the blocks' terms, or of the distinct `group` and `key` rows given; other terms are ignored."""
-    keys = blocks.keys().drop("block").distinct() if keys is None else keys
+    keys = blocks.keys().select("group", "key").distinct() if keys is None else keys
     width = start(np.zeros(1, np.int64)).shape[1]
     # No block can return sums for more terms than its group has.
     max_keys = max_broadcast // (width * max(blocks.n_blocks.values(), default=1))
@@ -77,6 +77,16 @@ def new_model(
     return JoinedModel(blocks, materialise_table(keys.mapInArrow(first_vectors, VECTORS_SCHEMA)), width)
 
 
+def learn_until_settled(step: Callable[[int], float], min_steps: int, max_steps: int, tolerance: float) -> None:
+    """Call `step` with 0, 1, 2 and so on until the loss it returns falls by less than the share `tolerance`."""
+    previous = np.inf
+    for step_no in range(max_steps):
+        loss = step(step_no)
+        if step_no + 1 >= min_steps and loss >= previous * (1 - tolerance):
+            return
+        previous = loss
+
+
 def random_vectors(keys: np.ndarray, width: int, seed: int) -> np.ndarray:
     """Values between 0 and 1 that depend on key and seed alone, by the SplitMix64 generator."""
     counters = np.arange(1, width + 1, dtype=np.uint64) + np.uint64(seed * width)
@@ -93,7 +103,7 @@ class BroadcastModel(TermModel):
         self._blocks, self._keys, self._vectors = blocks.frame, keys, vectors
         self._spark = blocks.frame.sparkSession
 
-    def step(self, learn, update, groups=None):
+    def step(self, learn, update, only="true"):
         def block_sums(block: Block, vectors: np.ndarray) -> pa.RecordBatch:
             per_term, per_group = learn(block, vectors)
             arrays = {"keys": block.keys, "per_term": per_term.astype(vectors.dtype), "per_group": np.float64(per_group)}
@@ -102,7 +112,7 @@ class BroadcastModel(TermModel):
 
         shared = self._broadcast()
         schema = "group string, number bigint, keys binary, per_term binary, per_group binary"
-        parts = _visit_with(shared, _of_groups(self._blocks, groups), block_sums, schema).toArrow()
+        parts = _visit_with(shared, self._blocks.where(only), block_sums, schema).toArrow()
         shared.destroy()
 
         totals = {}
@@ -146,15 +156,15 @@ class JoinedModel(TermModel):
     def __init__(self, blocks: Blocks, vectors: DataFrame, width: int):
         self._blocks, self._vectors, self._width = blocks, vectors, width
 
-    def step(self, learn, update, groups=None):
+    def step(self, learn, update, only="true"):
         def block_sums(block: Block, vectors: np.ndarray) -> pa.RecordBatch:
             per_term, per_group = learn(block, vectors)
             return pa.concat_batches(
                 [_vector_rows(block.group, block.keys, per_term), _vector_rows(block.group, [None], per_group[None])]
             )
 
-        parts = self._visit(block_sums, VECTORS_SCHEMA, groups)
-        sums = materialise_table(parts.groupBy("group", "key").agg(vector_sum(F.col("vector")).alias("sums")))
+        parts = self._visit(block_sums, VECTORS_SCHEMA, only)
+        sums = materialise_table(parts.groupBy("group", "key").agg(vector_sum("vector").alias("sums")))
         totals = {row.group: np.array(row.sums) for row in sums.where("key IS NULL").collect()}
         some = sums.where("key IS NOT NULL").first()
         if some is None:
@@ -178,15 +188,15 @@ class JoinedModel(TermModel):
                 yield _vector_rows(group, [None], summarise(to_matrix(rows["vector"]))[None])
 
         parts = self._vectors.mapInArrow(summaries, VECTORS_SCHEMA)
-        return {group: np.array(sums) for group, sums in parts.groupBy("group").agg(vector_sum(F.col("vector"))).collect()}
+        return {group: np.array(sums) for group, sums in parts.groupBy("group").agg(vector_sum("vector")).collect()}
 
     def transform(self, describe, schema):
-        return self._visit(describe, schema, None)
+        return self._visit(describe, schema, "true")
 
     def vectors(self):
         return self._vectors
 
-    def _visit(self, describe, schema: str, groups: Collection[str] | None) -> DataFrame:
+    def _visit(self, describe, schema: str, only: Column | str) -> DataFrame:
         width = self._width
 
         def run(packed: pa.Table, served: pa.Table) -> pa.Table:
@@ -194,9 +204,9 @@ class JoinedModel(TermModel):
             keys, vectors = served["key"].to_numpy(), to_matrix(served["vector"]).reshape(-1, width)
             return pa.Table.from_batches([describe(*block.against(keys, vectors)) for block in unpack(packed.to_batches())])
 
-        needs = _of_groups(self._blocks.keys(), groups)
+        needs = self._blocks.keys().where(only)
         served = by_batch(lookup(needs, self._vectors, ["group", "key"]), "block", self._blocks.n_blocks)
-        packed = by_batch(_of_groups(self._blocks.frame, groups), "block", self._blocks.n_blocks)
+        packed = by_batch(self._blocks.frame.where(only), "block", self._blocks.n_blocks)
         return packed.cogroup(served).applyInArrow(run, schema)
 
 
@@ -209,10 +219,6 @@ def _visit_with(shared: Broadcast, blocks: DataFrame, describe, schema: str) ->
     return blocks.mapInArrow(run, schema)
 
 
-def _of_groups(rows: DataFrame, groups: Collection[str] | None) -> DataFrame:
-    return rows if groups is None else rows.where(F.col("group").isin(*groups))
-
-
 def _by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for group in batch["group"].unique().to_pylist():

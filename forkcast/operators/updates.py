@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup
 from forkcast.operators.splits import active_reviews, city_splits, once_each
+from forkcast.sources.scratch import materialise_table
 
 # Later loads win. At the same time an update beats an original row, and a higher update a lower one.
 VERSION = "named_struct('loaded_at', loaded_at, 'is_update', update_id IS NOT NULL, 'id', coalesce(update_id, 0))"
@@ -46,7 +47,7 @@ def refreshed_splits(
     reviews in `winners` are prepared again.
     """
     replaced = lookup(reviews, winners.select("review_id"), ["review_id"])
-    authors = replaced.select("user_id").union(winners.select("user_id")).distinct()
+    authors = materialise_table(replaced.select("user_id").union(winners.select("user_id")).distinct())
     standing = lookup(lookup(reviews, authors, ["user_id"]), winners.select("review_id"), ["review_id"], "left_anti")
     current = standing.unionByName(winners.select(*reviews.columns))
     return (

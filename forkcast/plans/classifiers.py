@@ -12,10 +12,10 @@ from forkcast.operators.bayes import TAGGED_LABELS
 from forkcast.operators.corpus import CORPUS_CITY
 from forkcast.operators.joins import lookup
 from forkcast.operators.splits import once_each, train_rows
-from forkcast.plans.shared import load_corpus
+from forkcast.plans.shared import Corpus
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
-from forkcast.sources.scratch import materialise
+from forkcast.sources.scratch import materialise, materialise_table
 
 MODEL_TABLE = "naive_bayes_model"
 RANKING_DECIMALS = 6
@@ -30,7 +30,7 @@ def naive_bayes_model(
     labels: Sequence[str] = TAGGED_LABELS,
 ) -> DataFrame:
     """Learn how likely each term is in reviews with and without each label. Writes `naive_bayes_model`."""
-    loaded = load_corpus(Inputs(spark, data_dir), city)
+    loaded = Corpus(Inputs(spark, data_dir), city)
     return Outputs(spark, output_dir).write(MODEL_TABLE, bayes.fit(loaded.reviews, loaded.vocabulary, labels))
 
 
@@ -38,7 +38,7 @@ def naive_bayes_scores(
     spark: SparkSession, data_dir: str, city: str = CORPUS_CITY, labels: Sequence[str] = TAGGED_LABELS
 ) -> DataFrame:
     """Each corpus review's probability of each label, from classifiers trained on that same corpus."""
-    loaded = load_corpus(Inputs(spark, data_dir), city)
+    loaded = Corpus(Inputs(spark, data_dir), city)
     judged = _train(loaded.reviews, loaded.vocabulary, labels).judge(loaded.reviews)
     return judged.select("label", "review_id", "actual", "log_odds", "probability", "predicted")
 
@@ -61,7 +61,7 @@ def naive_bayes_holdout(
 ) -> DataFrame:
     """Test classifiers on reviews written after those that gave them their vocabulary and training."""
     inputs = Inputs(spark, data_dir)
-    reviews = load_corpus(inputs, city, "review_date").reviews.withColumn("split", time_split(review_day()))
+    reviews = Corpus(inputs, city, "review_date").reviews.withColumn("split", time_split(review_day()))
     train = train_rows(reviews)
     classifiers = _train(train, corpus.vocabulary(train, inputs.stop_words, inputs.lemmas), labels)
     return (
@@ -93,15 +93,15 @@ def approx_ranking_metrics(
     The only approximation is the rounding of the log odds; the ranks themselves are exact at any size.
     """
     inputs = Inputs(spark, data_dir)
-    loaded = load_corpus(inputs, city)
+    loaded = Corpus(inputs, city)
     listings = inputs.businesses.where("city IS NOT NULL").select("business_id", "city", "categories").distinct()
-    reviews = corpus.Lemmatiser(inputs.lemmas)(once_each(lookup(inputs.reviews, listings, ["business_id"])))
+    reviews = loaded.lemmatise(once_each(lookup(inputs.reviews, listings, ["business_id"])))
     judged = _train(loaded.reviews, loaded.vocabulary, labels).judge(reviews, keep=["city"])
     return _ranking(judged, ["label", "city"]).where("n_positive > 0 AND n_positive < n_reviews")
 
 
 def _train(reviews: DataFrame, vocabulary: DataFrame, labels: Sequence[str]) -> bayes.Classifiers:
-    return bayes.Classifiers(materialise(bayes.fit(reviews, vocabulary, labels)))
+    return bayes.Classifiers(materialise_table(bayes.fit(reviews, vocabulary, labels)))
 
 
 def _ranking(judged: DataFrame, groups: Sequence[str]) -> DataFrame:

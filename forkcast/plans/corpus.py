@@ -8,7 +8,7 @@ from forkcast.operators import corpus
 from forkcast.operators.corpus import CORPUS_CITY
 from forkcast.operators.ordering import row_numbers
 from forkcast.operators.splits import once_each
-from forkcast.plans.shared import build_corpus, load_corpus
+from forkcast.plans.shared import Corpus, build_corpus
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.scratch import materialise
 
@@ -45,10 +45,12 @@ def lemmatised_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_vocabulary(spark: SparkSession, data_dir: str, city: str = CORPUS_CITY) -> DataFrame:
     """Every base form in the corpus except stop words, numbered in alphabetical order."""
-    return row_numbers(load_corpus(Inputs(spark, data_dir), city).vocabulary, [], ["term"], "term_index")
+    inputs = Inputs(spark, data_dir)
+    tokens = corpus.token_statistics(Corpus(inputs, city).reviews)
+    return row_numbers(corpus.without_stop_words(tokens, inputs.stop_words, inputs.lemmas), [], ["term"], "term_index")
 
 
 def bag_of_words(spark: SparkSession, data_dir: str, city: str = CORPUS_CITY) -> DataFrame:
     """How often each corpus review has each term of the vocabulary."""
-    loaded = load_corpus(Inputs(spark, data_dir), city)
+    loaded = Corpus(Inputs(spark, data_dir), city)
     return corpus.bag_of_words(loaded.reviews, loaded.vocabulary)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from forkcast.functions.categories import LABELS, label_columns, named_label
 from forkcast.operators import corpus, metrics, retrieval
 from forkcast.operators.corpus import CORPUS_CITY
-from forkcast.plans.shared import load_corpus
+from forkcast.plans.shared import Corpus
 from forkcast.sources.inputs import Inputs
-from forkcast.sources.scratch import materialise
 
 
 def keyword_relevance(spark: SparkSession, data_dir: str, city: str = CORPUS_CITY) -> DataFrame:
@@ -28,8 +27,8 @@ def keyword_retrieval_metrics(
 
 
 def _score(inputs: Inputs, requests: DataFrame, city: str) -> DataFrame:
-    loaded = load_corpus(inputs, city)
-    terms = materialise(loaded.vocabulary.select("term"))
+    loaded = Corpus(inputs, city)
+    terms = loaded.vocabulary
     reviews = loaded.reviews.select("review_id", "tokens", *label_columns())
     scored = retrieval.keyword_relevance(reviews, terms, corpus.requested_terms(requests, terms))
     return retrieval.rescale(scored, ["request_id"])

@@ -13,7 +13,7 @@ from forkcast.operators.splits import BUSINESS, CITIES, train_rows, warm_rows
 from forkcast.plans.shared import load_splits, load_tfidf
 from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
-from forkcast.sources.scratch import materialise
+from forkcast.sources.scratch import materialise_table
 
 TOP_COLUMNS = ("review_id", "city", "stars_review", "baseline", "n_candidates", "n_kept", "prediction")
 WEIGHTED_COLUMNS = ("review_id", "city", "stars_review", "baseline", "n_candidates", "weight_sum", "prediction")
@@ -70,7 +70,7 @@ def approx_neighbour_prediction(spark: SparkSession, data_dir: str, cities: Sequ
     prepared = load_splits(inputs, cities, "text")
     offsets, vectors = side_by_side(
         spark,
-        [lambda: materialise(ratings.rating_offsets(train_rows(prepared))), lambda: load_tfidf(inputs, prepared, "text")],
+        [lambda: materialise_table(ratings.rating_offsets(train_rows(prepared))), lambda: load_tfidf(inputs, prepared, "text")],
     )
     estimates = neighbours.estimate_top_neighbours(ratings.baselines(prepared), offsets, vectors)
     return estimates.select("review_id", "city", "baseline", "n_candidates", "prediction")
@@ -107,7 +107,7 @@ def bootstrap_samples(
     seed: int = 0,
 ) -> DataFrame:
     """Resample each city's predictable test reviews with replacement: a `share` of them, or a fixed `size`."""
-    rows = materialise(warm_rows(load_splits(Inputs(spark, data_dir), cities), ["test"]).select("city", "review_id"))
+    rows = materialise_table(warm_rows(load_splits(Inputs(spark, data_dir), cities), ["test"]).select("city", "review_id"))
     return sampling.resample(rows, sampling.Resampling(n_samples, share, size, seed))
 
 

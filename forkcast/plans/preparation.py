@@ -103,5 +103,5 @@ def holdout_coverage(spark: SparkSession, data_dir: str, cities: Sequence[str] =
 
 def thin_by_categories(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Thin each split to its first review per category list."""
-    prepared = build_splits(Inputs(spark, data_dir), cities)
-    return splits.thin_by_categories(prepared.select(*splits.RATING_COLUMNS, "categories"))
+    columns = [*splits.RATING_COLUMNS, "categories"]
+    return splits.thin_by_categories(build_splits(Inputs(spark, data_dir), cities, columns))

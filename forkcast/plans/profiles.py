@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions import text
 from forkcast.operators import embeddings, nmf, profiles
-from forkcast.operators.splits import CITIES, train_rows
+from forkcast.operators.splits import CITIES, RATING_COLUMNS, train_rows
 from forkcast.plans.shared import build_splits, load_splits, load_tfidf
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
@@ -15,7 +15,7 @@ from forkcast.sources.outputs import Outputs
 
 def user_text_profiles(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Each user's review texts as one string per city, with punctuation and symbols blanked out."""
-    train = train_rows(build_splits(Inputs(spark, data_dir), cities))
+    train = train_rows(build_splits(Inputs(spark, data_dir), cities, [*RATING_COLUMNS, "text"]))
     return profiles.joined_profiles(train, text.blank_out_symbols("text"), " ")
 
 
@@ -23,7 +23,7 @@ def user_category_profiles(
     spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, separator: str = ""
 ) -> DataFrame:
     """The category lists of the restaurants each user reviewed, as one string per city."""
-    train = train_rows(build_splits(Inputs(spark, data_dir), cities))
+    train = train_rows(build_splits(Inputs(spark, data_dir), cities, [*RATING_COLUMNS, "categories"]))
     return profiles.joined_profiles(train, F.col("categories"), separator)
 
 

@@ -1,7 +1,7 @@
 """The first steps that many jobs share: the city splits, TF-IDF vectors and the topic corpus."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forkcast.operators import corpus, profiles, splits
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs, Table
-from forkcast.sources.scratch import materialise
+from forkcast.sources.scratch import materialise, materialise_table
 
 RAW_TABLES = ("reviews", "businesses", "reviewers")
 
@@ -19,9 +19,10 @@ def splits_table(outputs: Outputs) -> Table:
     return outputs.table("splits", schema=splits.SPLITS_SCHEMA, partition_by=("city", "split"))
 
 
-def build_splits(inputs: Inputs, cities: Sequence[str]) -> DataFrame:
-    """The plan from the raw tables to the splits."""
-    return splits.city_splits(splits.active_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, cities))
+def build_splits(inputs: Inputs, cities: Sequence[str], columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The splits straight from the raw tables, for a job that reads them once."""
+    active = splits.active_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, cities)
+    return splits.city_splits(active, columns)
 
 
 def load_splits(inputs: Inputs, cities: Sequence[str], *sources: str, splits_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def load_splits(inputs: Inputs, cities: Sequence[str], *sources: str, splits_dir
     """
     columns = [*splits.RATING_COLUMNS, "counts", *sources]
     if splits_dir is None:
-        return materialise(build_splits(inputs, cities).select(*columns))
+        return materialise_table(build_splits(inputs, cities, columns))
     stored = splits_table(Outputs(inputs.spark, splits_dir))
     if not stored.exists():
         raise FileNotFoundError(f"{splits_dir} holds no splits; run prepare_city_splits first")
@@ -48,19 +49,21 @@ def build_corpus(inputs: Inputs, city: str) -> DataFrame:
     return corpus.long_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, city)
 
 
-@dataclass(frozen=True)
 class Corpus:
-    """A city's long restaurant reviews as review_id, categories and tokens, and their vocabulary."""
-
-    reviews: DataFrame
-    vocabulary: DataFrame
+    """A city's long restaurant reviews, tokenised once. `n_businesses` narrows them for a cheaper study.
 
+    `reviews` has review_id, categories, tokens and any further `columns`.
+    """
 
-def load_corpus(inputs: Inputs, city: str, *columns: str, n_businesses: int | None = None) -> Corpus:
-    """Tokenise the corpus once, keeping further `columns`. `n_businesses` narrows it for a cheaper study."""
-    reviews = build_corpus(inputs, city)
-    if n_businesses is not None:
-        reviews = corpus.of_first_businesses(reviews, n_businesses)
-    tokenised = corpus.Lemmatiser(inputs.lemmas)(reviews)
-    reviews = materialise(tokenised.select("review_id", "categories", "tokens", *columns))
-    return Corpus(reviews, corpus.vocabulary(reviews, inputs.stop_words, inputs.lemmas))
+    def __init__(self, inputs: Inputs, city: str, *columns: str, n_businesses: int | None = None):
+        self._inputs = inputs
+        reviews = build_corpus(inputs, city)
+        if n_businesses is not None:
+            reviews = corpus.of_first_businesses(reviews, n_businesses)
+        self.lemmatise = corpus.Lemmatiser(inputs.lemmas)
+        self.reviews = materialise(self.lemmatise(reviews).select("review_id", "categories", "tokens", *columns))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """The corpus's terms."""
+        return materialise_table(corpus.vocabulary(self.reviews, self._inputs.stop_words, self._inputs.lemmas))

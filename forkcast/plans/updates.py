@@ -10,7 +10,7 @@ from forkcast.operators.splits import CITIES
 from forkcast.plans.shared import build_splits, splits_table
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
-from forkcast.sources.scratch import materialise
+from forkcast.sources.scratch import materialise_table
 
 
 def merge_review_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,11 +36,11 @@ def refresh_city_splits(
     inputs = Inputs(spark, data_dir)
     table = splits_table(Outputs(spark, output_dir))
     stored = table.read() if table.exists() else table.replace(build_splits(inputs, cities))
-    winners = materialise(updates.winning_updates(updates.original_versions(inputs.reviews), inputs.review_updates))
+    winners = materialise_table(updates.winning_updates(updates.original_versions(inputs.reviews), inputs.review_updates))
     untouched, stale, fresh = updates.refreshed_splits(
         stored, inputs.reviews, winners, inputs.businesses, inputs.reviewers, cities
     )
-    fresh = materialise(fresh)
+    fresh = materialise_table(fresh)
     table.replace(untouched.unionByName(fresh).select(*stored.columns))
     statuses = updates.compare_rows(stale, fresh).unionByName(untouched.withColumn("status", F.lit("kept")))
     return statuses.select("review_id", "status", "city", "split", "user_id", "stars_review", "counts")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.sources.files import matching
 from forkcast.sources.schemas import TABLES, ddl
 
 
@@ -47,6 +48,10 @@ class Inputs:
         # The file source wants a folder or a glob. Braces make a glob that fits a lone file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
 
+    def present(self) -> list[str]:
+        """The names of the tables that the folder holds."""
+        return [name for name in TABLES if matching(self.spark, self._path(name))]
+
     def require(self, *names: str) -> "Inputs":
         """Stop unless each of the named tables has all its declared columns."""
         for name in names:

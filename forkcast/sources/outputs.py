@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkcast.session import side_by_side
+from forkcast.sources.files import matching
 from forkcast.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -129,10 +130,9 @@ class Table:
         return rows.select(*self.schema.names) if self.schema and self.partition_by else rows
 
     def _live_writes(self) -> list[_Write]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-{{full,part}}-*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
         live: list[_Write] = []
-        for path in sorted(marker.getPath().getParent().toString() for marker in found):
+        for marker in matching(self.spark, f"{self.path}/[0-9]*-{{full,part}}-*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
             number, extent, _ = path.rsplit("/", 1)[1].split("-")
             if extent == "full":
                 live.clear()

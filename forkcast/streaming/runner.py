@@ -25,10 +25,10 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """A batch takes about `batch_bytes` of files. Without `every_seconds` the job ends once it has caught up."""
+    """A batch takes about `batch_bytes` of files. With `every_seconds` 0 the job ends once it has caught up."""
 
     batch_bytes: int = 16 << 30
-    every_seconds: int | None = None
+    every_seconds: int = 0
 
 
 class ReviewStream:

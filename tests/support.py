@@ -3,7 +3,9 @@
 import contextlib
 import datetime
 import math
-from collections.abc import Iterable, Mapping
+import random
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -52,6 +54,14 @@ def read_inputs(data_dir: str) -> dict[str, pa.Table]:
     return {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in TABLES}
 
 
+def themed_reviews(spark: SparkSession) -> DataFrame:
+    """Tokenised reviews on four themes, `review_id % 4` being the theme, and three odd ones below 0."""
+    dice = random.Random(0)
+    themes = [[f"theme{theme}_{word}" for word in range(12)] + ["the", "nice"] for theme in range(4)]
+    rows = [(n, dice.choices(themes[n % 4], k=3000 if n == 0 else dice.randint(20, 60))) for n in range(800)]
+    return spark.createDataFrame([*rows, (-1, []), (-2, ["the"]), (-3, ["once"])], "review_id bigint, tokens array<string>")
+
+
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over an input folder."""
     with duckdb.connect() as connection:
@@ -71,6 +81,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(left, right, tolerance), f"{left} != {right}"
 
 
+def in_background[K, V](work: Mapping[K, Callable[[], V]]) -> Iterator[dict[K, Future[V]]]:
+    """For a fixture: run small jobs side by side, since one alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(job) for name, job in work.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 def unit_rows(vectors: Iterable) -> np.ndarray:
     """Vectors as the rows of a matrix, scaled to length 1 unless all zero."""
     matrix = np.vstack(list(vectors)).astype(float)
