@@ -12,6 +12,7 @@ from forkcast.catalogue import jobs
 from forkcast.session import build_session
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
+from forkcast.sources.scratch import passing_tables
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,11 +48,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     inputs = Inputs(spark, options.data_dir)
     inputs.require(*inputs.present())
     parameters = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in parameters})
-    if options.save_as:
-        result = Outputs(spark, options.output_dir).write(options.save_as, result)
-    if options.show:
-        result.show(options.show)
+    with passing_tables(spark):
+        result = job(spark, **{name: value for name, value in vars(options).items() if name in parameters})
+        if options.save_as:
+            result = Outputs(spark, options.output_dir).write(options.save_as, result)
+        if options.show:
+            result.show(options.show)
 
 
 def _option(parameter: inspect.Parameter) -> dict:

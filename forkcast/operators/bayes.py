@@ -25,15 +25,20 @@ def fit(reviews: DataFrame, terms: DataFrame, labels: Sequence[str] = TAGGED_LAB
     tallies = [F.expr("count(*) AS n_reviews"), *(F.expr(f"count_if(is_{label} = 1) AS {label}") for label in labels)]
     sizes = labelled.agg(*tallies).first()
     holders = labelled.withColumn("term", F.explode(F.array_distinct(countable_runs()))).groupBy("term").agg(*tallies)
-    per_label = ", ".join(
-        f"'{label}', {sizes[label]}L, {sizes.n_reviews - sizes[label]}L, {label}, n_reviews - {label}" for label in labels
+    per_label = (
+        F.struct(
+            F.lit(label).alias("label"),
+            F.expr(f"{sizes[label]}L AS n_positive"),
+            F.expr(f"{sizes.n_reviews - sizes[label]}L AS n_negative"),
+            F.expr(f"{label} AS positive_with"),
+            F.expr(f"n_reviews - {label} AS negative_with"),
+        )
+        for label in labels
     )
-    names = "label, n_positive, n_negative, positive_with, negative_with"
     return (
-        terms.select("term")
-        .join(holders, "term", "left")
+        terms.join(holders, "term", "left")
         .fillna(0)
-        .selectExpr("term", f"stack({len(labels)}, {per_label}) AS ({names})")
+        .select("term", F.inline(F.array(*per_label)))
         .where("n_positive > 0 AND n_negative > 0")
         .selectExpr(
             "label",
@@ -62,11 +67,13 @@ class Classifiers:
     def score(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """A row per label and review with `log_odds`, `probability`, `predicted` and the columns in `keep`."""
         held = reviews.select("review_id", *keep, F.explode_outer(F.array_distinct(countable_runs())).alias("term"))
-        odds = ", ".join(f"'{label}', {odds}D + coalesce(sum(weights.{label}), 0)" for label, odds in self._empty_odds.items())
+        entries = ", ".join(
+            f"'{label}', {odds}D + coalesce(sum(weights.{label}), 0)" for label, odds in self._empty_odds.items()
+        )
         return (
             lookup(held, self._weights, ["term"], "left")
             .groupBy("review_id", *keep)
-            .agg(F.expr(f"cast(map({odds}) AS map<string, double>) AS odds"))
+            .agg(F.expr(f"cast(map({entries}) AS map<string, double>) AS odds"))
             .selectExpr("review_id", *keep, "explode(odds) AS (label, log_odds)")
             .selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability", "int(log_odds > 0) AS predicted")
         )

@@ -118,8 +118,8 @@ class Blocks:
     def __init__(self, documents: DataFrame, block_terms: int = MIN_BLOCK_TERMS, in_waves: bool = False):
         sizes = documents.groupBy("group").agg(F.expr("count(*) AS n_rows"), F.expr("sum(size(terms)) AS n_terms"))
         sizes = sizes.collect()
-        n_terms = sum(size.n_terms for size in sizes)
-        self.n_waves = max(1, min(MAX_WAVES, n_terms // MIN_WAVE_TERMS)) if in_waves else 1
+        self.n_terms = sum(size.n_terms for size in sizes)
+        self.n_waves = max(1, min(MAX_WAVES, self.n_terms // MIN_WAVE_TERMS)) if in_waves else 1
         self.n_rows = {size.group: size.n_rows for size in sizes}
         self.n_blocks = {
             size.group: self.n_waves * _block_count(size.n_terms / self.n_waves, block_terms) for size in sizes

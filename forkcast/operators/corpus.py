@@ -103,5 +103,5 @@ def bag_of_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def requested_terms(requests: DataFrame, terms: DataFrame) -> DataFrame:
-    """The requests whose lower-cased word is one of the `terms`."""
-    return requests.selectExpr("request_id", "label", "lower(word) AS term").join(terms.select("term"), "term")
+    """The requests whose lower-cased word is one of the `terms`, with that term's columns."""
+    return requests.selectExpr("request_id", "label", "lower(word) AS term").join(terms, "term")

@@ -33,6 +33,8 @@ WORDS_PER_BATCH = 1024
 NOISE_WORDS_PER_BATCH = 64
 NOISE_EXPONENT = 0.75
 LEARNING_RATE = 3.0
+MIN_STEPS = 4
+MIN_TOKENS_PER_STEP = 150_000
 # A profile is trained in pieces of about this many reviews, so that no user outgrows a block.
 REVIEWS_PER_PIECE = 2000
 PROFILE_TOKENS_PER_BLOCK = 200_000
@@ -43,12 +45,11 @@ PROFILES_PER_BATCH = 128
 class EmbeddingSettings:
     """Words more frequent than `downsampling` are skipped at random; no word is too rare to get a vector.
 
-    Between `min_passes` and `max_passes`, learning ends once the loss falls by less than the share `tolerance`.
+    Learning ends after `max_passes`, or once the loss falls by less than the share `tolerance`.
     """
 
     size: int = 100
     window: int = 10
-    min_passes: int = 4
     max_passes: int = 4
     tolerance: float = 0.05
     downsampling: float = 1e-4
@@ -57,7 +58,7 @@ class EmbeddingSettings:
 
 
 PROFILE_SETTINGS = EmbeddingSettings()
-CORPUS_SETTINGS = EmbeddingSettings(window=5, min_passes=1, max_passes=100, downsampling=1e-3)
+CORPUS_SETTINGS = EmbeddingSettings(window=5, max_passes=100, downsampling=1e-3)
 
 
 def word_vectors(
@@ -115,15 +116,19 @@ def _fit(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int) -> Ter
         counts = sums[:, -1:]
         return np.divide(sums[:, :-1], counts, out=vectors.copy(), where=counts > 0)
 
+    # One pass over a small corpus moves the loss too little to judge by, so a step makes several.
+    wanted = MIN_TOKENS_PER_STEP * sum(blocks.n_blocks.values()) // max(blocks.n_terms, 1)
+    n_passes = max(1, min(wanted, settings.max_passes // MIN_STEPS))
+
     def step(step_no: int) -> float:
-        learn = functools.partial(_learn, settings=settings, step_no=step_no)
+        learn = functools.partial(_learn, settings=settings, step_no=step_no, n_passes=n_passes)
         totals = model.step(learn, average, f"wave = {step_no % blocks.n_waves}")
         loss, n_words = sum(totals.values(), np.zeros(2))
         return loss / max(n_words, 1)
 
     model = new_model(blocks, start, max_broadcast=max_broadcast)
-    min_steps, max_steps = settings.min_passes * blocks.n_waves, settings.max_passes * blocks.n_waves
-    learn_until_settled(step, min_steps, max_steps, settings.tolerance)
+    max_steps = settings.max_passes * blocks.n_waves // n_passes
+    learn_until_settled(step, max(blocks.n_waves, MIN_STEPS), max_steps, settings.tolerance)
     return model
 
 
@@ -159,12 +164,13 @@ class _Adagrad:
         self.vectors[distinct] += steps
 
 
-def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, step_no: int):
+def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, step_no: int, n_passes: int):
     """Train on one block. Returns its vectors times its word counts, with those counts, and its loss."""
     random = np.random.default_rng([settings.seed, step_no, block.number])
     counts = np.bincount(block.terms, minlength=len(vectors))
-    kept = random.random(len(block.terms)) < _keep_chances(counts, settings.downsampling)[block.terms]
-    all_words, all_owners = block.terms[kept], block.owners[kept]
+    chances = _keep_chances(counts, settings.downsampling)[block.terms]
+    passes, kept = np.nonzero(random.random((n_passes, len(chances))) < chances)
+    all_words, all_owners = block.terms[kept], block.owners[kept] + passes * len(block.sizes)
     noise_ladder = np.cumsum(counts**NOISE_EXPONENT)
     embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + step_no)) for half in np.hsplit(vectors, 2))
 

@@ -61,12 +61,12 @@ def repeated_businesses(businesses: DataFrame) -> DataFrame:
 def city_reach(visits: DataFrame) -> DataFrame:
     """Each city's estimated distinct users, businesses and terms. Only sketches are shuffled."""
 
-    def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
+    def distinct(column: str, name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).alias(name)
 
-    ids = visits.groupBy("city").agg(distinct("user_id").alias("n_users"), distinct("business_id").alias("n_businesses"))
+    ids = visits.groupBy("city").agg(distinct("user_id", "n_users"), distinct("business_id", "n_businesses"))
     terms = visits.select("city", F.explode_outer(text.terms("text")).alias("term"))
-    return ids.join(terms.groupBy("city").agg(distinct("term").alias("n_terms")), "city")
+    return ids.join(terms.groupBy("city").agg(distinct("term", "n_terms")), "city")
 
 
 def activity_quantiles(reviews: DataFrame, percents: Sequence[int]) -> DataFrame:

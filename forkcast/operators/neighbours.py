@@ -6,19 +6,18 @@ is the user's baseline plus a shift taken from the candidates' offsets.
 """
 
 import functools
-from collections.abc import Mapping, Sequence
-from statistics import NormalDist
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
+from forkcast.operators import crowds
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import running_totals
-from forkcast.operators.profiles import unit_vectors, vector_entries
 from forkcast.operators.ratings import baselines, rating_offsets
-from forkcast.operators.splits import BUSINESS, USER, train_rows
+from forkcast.operators.splits import BUSINESS, VISIT, train_rows
 from forkcast.operators.tiles import CANDIDATES_PER_TILE, Tile, Tiles
 from forkcast.sources.scratch import materialise_table
 
@@ -28,9 +27,6 @@ LEVELS_PER_UNIT = 1e9
 # Enough bins to single out any one level in two passes.
 SEARCH_BINS = 1 << 16
 MIN_CROWD_TO_ESTIMATE = 1024
-SPREAD_SKETCH_SIZE = 32
-
-TARGET = (*USER, "business_id")
 
 
 class Neighbourhoods:
@@ -41,10 +37,10 @@ class Neighbourhoods:
     """
 
     def __init__(self, rows: DataFrame, offsets: DataFrame, block_size: int = CANDIDATES_PER_TILE):
-        candidates = offsets.select(*TARGET, "n_reviews", "rating_offset")
+        candidates = offsets.select(*VISIT, "n_reviews", "rating_offset")
         totals = candidates.groupBy(*BUSINESS).agg(F.expr("sum(n_reviews) AS n_candidates"))
         self.rows = materialise_table(lookup(rows, totals, BUSINESS, "left").fillna(0, ["n_candidates"]))
-        self._tiles = Tiles(self.rows.select(*TARGET).distinct(), candidates, "business_id", block_size=block_size)
+        self._tiles = Tiles(self.rows.select(*VISIT).distinct(), candidates, "business_id", block_size=block_size)
 
     @classmethod
     def of_splits(cls, splits: DataFrame, held_out: Sequence[str] = ("test",)) -> "Neighbourhoods":
@@ -71,10 +67,10 @@ class Neighbourhoods:
         sums = self._tiles.compare(vectors, _weigh, values, crowded=False)
         if self._tiles.any_crowded and signed:
             parts = self._tiles.compare(vectors, _weigh, values, crowded=True)
-            sums = sums.unionByName(parts.groupBy(*TARGET).agg(*(F.sum(name).alias(name) for name in values)))
+            sums = sums.unionByName(parts.groupBy(*VISIT).agg(*(F.sum(name).alias(name) for name in values)))
         elif self._tiles.any_crowded:
             factors = {"weight_sum": "n_reviews", "weighted_offsets": "n_reviews * rating_offset"}
-            sums = sums.unionByName(_similarity_sums(*self._tiles.crowded_members(), vectors, factors))
+            sums = sums.unionByName(crowds.similarity_sums(*self._tiles.crowded_members(), vectors, factors))
         return self._shifted(sums, "weighted_offsets", "weight_sum")
 
     def both_rules(self, vectors: DataFrame) -> DataFrame:
@@ -83,7 +79,7 @@ class Neighbourhoods:
         return self.top_neighbours(vectors).join(weighted, "review_id")
 
     def _shifted(self, sums: DataFrame, offsets: str, weight: str) -> DataFrame:
-        rows = lookup(self.rows, sums, TARGET, "left").fillna(0, [weight])
+        rows = lookup(self.rows, sums, VISIT, "left").fillna(0, [weight])
         return rows.withColumn("prediction", _predict(F.try_divide(offsets, weight))).drop(offsets)
 
     def _search_cuts(self, vectors: DataFrame, cuts: DataFrame, percentile: float) -> DataFrame:
@@ -93,14 +89,14 @@ class Neighbourhoods:
         cuts. Each pass bins that bracket, adds the bins up across tiles and narrows the bracket to the
         bin that holds the percentile, until that bin is a single level.
         """
-        brackets = materialise_table(cuts.groupBy(*TARGET).agg(F.expr("min(cut) AS low"), F.expr("max(cut) AS high")))
+        brackets = materialise_table(cuts.groupBy(*VISIT).agg(F.expr("min(cut) AS low"), F.expr("max(cut) AS high")))
         values = {"level": "bigint", "bin": "bigint", "weight": "bigint", "offsets": "double"}
         settled = []
         while not brackets.isEmpty():
             levels = self._tiles.compare(vectors, _bin_bracket, values, crowded=True, only_targets=brackets)
             boundary = materialise_table(_boundary_bins(levels, percentile))
-            settled.append(boundary.where("low = high").select(*TARGET, "n_kept", "kept_offsets"))
-            brackets = boundary.where("low < high").select(*TARGET, "low", "high")
+            settled.append(boundary.where("low = high").select(*VISIT, "n_kept", "kept_offsets"))
+            brackets = boundary.where("low < high").select(*VISIT, "low", "high")
         return union_all(settled)
 
 
@@ -115,7 +111,7 @@ def ranked_candidates(
 
     This explains predictions and is as large as all their candidates together. Predicting does not need it.
     """
-    columns = [*TARGET, "review_id"]
+    columns = [*VISIT, "review_id"]
     tiles = Tiles(rows.select(*columns), train.select(*columns), "business_id", "review_id", block_size)
     list_pairs = functools.partial(
         tiles.compare,
@@ -143,75 +139,31 @@ def estimate_top_neighbours(
     Every candidate still counts. The crowd's size is its effective number of authors, so a business
     that a few repeat visitors dominate, where averages would mislead, is predicted exactly.
     """
-    crowds = materialise_table(
+    busy = materialise_table(
         offsets.groupBy(*BUSINESS)
         .agg(F.expr("pow(sum(n_reviews), 2) / sum(pow(n_reviews, 2)) AS crowd"))
         .where(F.col("crowd") >= min_crowd)
         .drop("crowd")
     )
-    quiet = Neighbourhoods(lookup(rows, crowds, BUSINESS, "left_anti"), offsets)
+    quiet = Neighbourhoods(lookup(rows, busy, BUSINESS, "left_anti"), offsets)
     exact = quiet.top_neighbours(vectors, percentile).drop("n_kept")
-    if crowds.isEmpty():
+    if busy.isEmpty():
         return exact
-    return exact.unionByName(
-        _regress_on_similarity(lookup(rows, crowds, BUSINESS), lookup(offsets, crowds, BUSINESS), vectors, percentile)
-    )
+    rows, offsets = lookup(rows, busy, BUSINESS), lookup(offsets, busy, BUSINESS)
+    estimated = crowds.estimated_shifts(rows, offsets, vectors, percentile)
+    return exact.unionByName(estimated.withColumn("prediction", _predict(F.col("shift"))).drop("shift"))
 
 
 def _predict(shift: Column) -> Column:
     return capped(F.col("baseline") + F.coalesce(shift, F.lit(0.0)))
 
 
-def _similarity_sums(
-    targets: DataFrame, candidates: DataFrame, vectors: DataFrame, factors: Mapping[str, str]
-) -> DataFrame:
-    """Per target and named SQL factor: the sum over its candidates of factor times similarity.
-
-    That is one dot product with the sum of the candidates' scaled unit vectors, which is built once per
-    business and term by term, so no pair of users ever meets.
-    """
-    units = unit_vectors(vectors)
-    scaled = candidates.selectExpr(*TARGET, *(f"{factor} AS {name}" for name, factor in factors.items()))
-    products = [F.expr(f"sum(weight * {name}) AS {name}") for name in factors]
-    totals = vector_entries(lookup(scaled, units, USER)).groupBy(*BUSINESS, "term").agg(*products)
-    own = vector_entries(lookup(targets, units, USER))
-    return lookup(own, totals, [*BUSINESS, "term"]).groupBy(*TARGET).agg(*products)
-
-
-def _regress_on_similarity(rows: DataFrame, offsets: DataFrame, vectors: DataFrame, percentile: float) -> DataFrame:
-    """Read the kept candidates' mean offset off the regression line of offset on similarity.
-
-    The means and the covariance are exact. The variance of the similarities comes from a count sketch:
-    a few sums of the candidates with random signs, whose squares add up to the sum of squares.
-    """
-    slot = f"pmod(xxhash64(user_id), {SPREAD_SKETCH_SIZE})"
-    sign = "(2 * pmod(xxhash64(user_id, 'sign'), 2) - 1)"
-    sketch = {f"sketch_{i}": f"if({slot} = {i}, {sign} * sqrt(n_reviews), 0)" for i in range(SPREAD_SKETCH_SIZE)}
-    factors = {"similarities": "n_reviews", "products": "n_reviews * rating_offset", **sketch}
-    crowds = offsets.groupBy(*BUSINESS).agg(
-        F.expr("sum(n_reviews) AS n_candidates"),
-        F.expr("sum(n_reviews * rating_offset) / sum(n_reviews) AS mean_offset"),
-        *(F.expr(f"sum({factor}) AS {name}_signs") for name, factor in sketch.items()),
-    )
-    sums = _similarity_sums(rows.select(*TARGET).distinct(), offsets, vectors, factors)
-
-    squares = " + ".join(f"pow({name} - {name}_signs * similarities / n_candidates, 2)" for name in sketch)
-    spread = F.expr(f"sqrt(({squares}) / n_candidates)")
-    covariance = F.expr("(products - similarities * mean_offset) / n_candidates")
-    # How many standard deviations above the mean the kept share of a bell curve lies on average.
-    lead = NormalDist().pdf(NormalDist().inv_cdf(percentile)) / (1 - percentile)
-    # Without any spread all candidates tie, and the rule keeps none of them.
-    shift = F.when(spread > 1 / LEVELS_PER_UNIT, F.col("mean_offset") + lead * covariance / spread)
-    joined = lookup(lookup(rows, crowds, BUSINESS), sums, TARGET, "left")
-    return joined.select(*rows.columns, "n_candidates", _predict(shift).alias("prediction"))
-
-
 def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
     """Each target's bin that holds the percentile, and what is kept if that bin is a single level."""
-    target = Window.partitionBy(*TARGET)
+    target = Window.partitionBy(*VISIT)
     higher = target.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
     bins = (
-        levels.groupBy(*TARGET, "bin")
+        levels.groupBy(*VISIT, "bin")
         .agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(offsets) AS offsets"),
@@ -228,8 +180,9 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
         .withColumn("last_rank", F.expr("total - weight_above"))
     )
     is_kept = f"(last_rank - (weight - 1) / 2) / total > {percentile}D"
-    return bins.where(f"last_rank / total > {percentile}D AND (last_rank - weight) / total <= {percentile}D").selectExpr(
-        *TARGET,
+    holds_percentile = f"last_rank / total > {percentile}D AND (last_rank - weight) / total <= {percentile}D"
+    return bins.where(holds_percentile).selectExpr(
+        *VISIT,
         "low",
         "high",
         f"weight_above + if({is_kept}, weight, 0) AS n_kept",

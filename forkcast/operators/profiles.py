@@ -46,7 +46,8 @@ def profile_pieces(train: DataFrame, source: str) -> DataFrame:
     cut = train.select(*USER, "review_date", "review_id", "counts", source, last_word.alias("tail"))
     cut = cut.withColumn("head", F.expr(f"left({source}, length({source}) - length(tail))"))
     numbered = running_totals(cut, USER, ["review_date", "review_id"], {"n_heads": F.expr("int(head <> '')")})
-    parts = numbered.selectExpr("*", "stack(2, n_heads - 1, head, n_heads, tail) AS (piece_no, part)").where("part <> ''")
+    parts = numbered.selectExpr("*", "stack(2, n_heads - 1, head, n_heads, tail) AS (piece_no, part)")
+    parts = parts.where("part <> ''")
     return parts.groupBy(*USER, "counts", "piece_no").agg(
         F.expr(f"listagg(part) WITHIN GROUP (ORDER BY review_date, review_id) AS {source}"),
         F.expr("max(review_date) AS review_date"),
@@ -58,7 +59,7 @@ def term_counts(train: DataFrame, source: str, stop_words: DataFrame) -> DataFra
     """How often each user's profile of the `source` column has each term, as `tf`, stop words left out."""
     ignored = stop_words.where("stop_list = 'profile'").selectExpr("word AS term")
     occurrences = profile_pieces(train, source).select(*USER, F.explode(text.terms(source)).alias("term"))
-    return occurrences.join(ignored, "term", "left_anti").groupBy(*USER, "term").agg(F.expr("count(*) AS tf"))
+    return occurrences.groupBy(*USER, "term").agg(F.expr("count(*) AS tf")).join(ignored, "term", "left_anti")
 
 
 def vocabulary(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
 from forkcast.operators.joins import keep_known, lookup
-from forkcast.operators.splits import BUSINESS, USER, first_review, train_rows
+from forkcast.operators.splits import BUSINESS, USER, VISIT, first_review, train_rows
 
 
 def user_means(train: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def business_means(train: DataFrame) -> DataFrame:
 
 def first_ratings(train: DataFrame) -> DataFrame:
     """Per user and business: the number of reviews and the first one's rating."""
-    return train.groupBy(*USER, "business_id").agg(
+    return train.groupBy(*VISIT).agg(
         F.expr("count(*) AS n_reviews"), first_review("stars_review").alias("first_stars")
     )
 
@@ -36,7 +36,7 @@ def rating_offsets(train: DataFrame) -> DataFrame:
 def baselines(splits: DataFrame, held_out: Sequence[str] = ("test",)) -> DataFrame:
     """The warm held-out rows, each with its user's `n_train` and `baseline`."""
     train = train_rows(splits)
-    rows = splits.where(F.col("split").isin(*held_out)).select("review_id", "split", *USER, "business_id", "stars_review")
+    rows = splits.where(F.col("split").isin(*held_out)).select("review_id", "split", *VISIT, "stars_review")
     return lookup(keep_known(rows, train, BUSINESS), user_means(train), USER)
 
 

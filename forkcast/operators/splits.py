@@ -15,6 +15,7 @@ MIN_REVIEWS = 20
 
 USER = ("city", "user_id")
 BUSINESS = ("city", "business_id")
+VISIT = ("city", "user_id", "business_id")
 
 SPLITS_SCHEMA = (
     "review_id bigint, city string, split string, user_id string, business_id string, categories string, "

@@ -60,20 +60,21 @@ class TermModel(ABC):
 def new_model(
     blocks: Blocks, start: Start, keys: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_VALUES
 ) -> TermModel:
-    """A model of the blocks' terms, or of the distinct `group` and `key` rows given; other terms are ignored."""
-    keys = blocks.keys().select("group", "key").distinct() if keys is None else keys
+    """A model of the blocks' terms, or else of the distinct `group` and `key` rows given and no others."""
     width = start(np.zeros(1, np.int64)).shape[1]
-    # No block can return sums for more terms than its group has.
-    max_keys = max_broadcast // (width * max(blocks.n_blocks.values(), default=1))
-    found = keys.limit(max_keys + 1).toArrow()
-    if len(found) <= max_keys:
-        by_group = {group: np.sort(found.filter(pc.field("group") == group)["key"].to_numpy()) for group in blocks.n_blocks}
+    used = blocks.keys().select("group", "key")
+    # A step returns a row of sums per block and term, so that count is checked as well as the model's.
+    max_rows = max_broadcast // width
+    found = [rows.limit(max_rows + 1).toArrow() for rows in ([used] if keys is None else [keys, used])]
+    if all(len(rows) <= max_rows for rows in found):
+        by_group = {group: np.unique(found[0].filter(pc.field("group") == group)["key"]) for group in blocks.n_blocks}
         return BroadcastModel(blocks, by_group, {group: start(keys) for group, keys in by_group.items()})
 
     def first_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, rows in _by_group(batches):
             yield _vector_rows(group, rows["key"], start(rows["key"].to_numpy()))
 
+    keys = used.distinct() if keys is None else keys
     return JoinedModel(blocks, materialise_table(keys.mapInArrow(first_vectors, VECTORS_SCHEMA)), width)
 
 
@@ -106,9 +107,15 @@ class BroadcastModel(TermModel):
     def step(self, learn, update, only="true"):
         def block_sums(block: Block, vectors: np.ndarray) -> pa.RecordBatch:
             per_term, per_group = learn(block, vectors)
-            arrays = {"keys": block.keys, "per_term": per_term.astype(vectors.dtype), "per_group": np.float64(per_group)}
-            packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            return pa.record_batch({"group": [block.group], "number": [block.number], **packed})
+            return pa.record_batch(
+                {
+                    "group": [block.group],
+                    "number": [block.number],
+                    "keys": [block.keys.tobytes()],
+                    "per_term": [per_term.astype(vectors.dtype).tobytes()],
+                    "per_group": [per_group.astype(np.float64).tobytes()],
+                }
+            )
 
         shared = self._broadcast()
         schema = "group string, number bigint, keys binary, per_term binary, per_group binary"
@@ -132,7 +139,7 @@ class BroadcastModel(TermModel):
 
     def vectors(self):
         rows = [_vector_rows(group, self._keys[group], vectors) for group, vectors in self._vectors.items()]
-        return self._spark.createDataFrame(pa.Table.from_batches(rows) if any(rows) else [], VECTORS_SCHEMA)
+        return self._spark.createDataFrame(pa.Table.from_batches(rows or [_vector_rows("", [], np.empty((0, 0)))]))
 
     def _broadcast(self) -> Broadcast:
         return self._spark.sparkContext.broadcast((self._keys, self._vectors))
@@ -202,7 +209,8 @@ class JoinedModel(TermModel):
         def run(packed: pa.Table, served: pa.Table) -> pa.Table:
             served = served.sort_by("key")
             keys, vectors = served["key"].to_numpy(), to_matrix(served["vector"]).reshape(-1, width)
-            return pa.Table.from_batches([describe(*block.against(keys, vectors)) for block in unpack(packed.to_batches())])
+            [block] = unpack(packed.to_batches())
+            return pa.table(describe(*block.against(keys, vectors)))
 
         needs = self._blocks.keys().where(only)
         served = by_batch(lookup(needs, self._vectors, ["group", "key"]), "block", self._blocks.n_blocks)

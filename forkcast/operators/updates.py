@@ -60,7 +60,8 @@ def refreshed_splits(
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every review of either side, as it last stood, with its status: added, removed, changed or kept."""
     row = F.struct(*new.columns)
-    both = old.select("review_id", row.alias("old")).join(new.select("review_id", row.alias("new")), "review_id", "full")
+    before, after = old.select("review_id", row.alias("old")), new.select("review_id", row.alias("new"))
+    both = before.join(after, "review_id", "full")
     status = (
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' "
         "WHEN old <=> new THEN 'kept' ELSE 'changed' END"

@@ -82,7 +82,8 @@ def retrieval_threshold_curve(
 ) -> DataFrame:
     """Precision, recall and false-positive rate at every threshold, in ten-thousandths of log odds."""
     score = F.round(F.col("log_odds") * THRESHOLDS_PER_UNIT).cast("bigint")
-    return metrics.threshold_curve(naive_bayes_scores(spark, data_dir, city, labels).withColumn("score", score), ["label"])
+    scored = naive_bayes_scores(spark, data_dir, city, labels).withColumn("score", score)
+    return metrics.threshold_curve(scored, ["label"])
 
 
 def approx_ranking_metrics(

@@ -68,10 +68,8 @@ def approx_neighbour_prediction(spark: SparkSession, data_dir: str, cities: Sequ
     """Like `predict_neighbours_text`, but estimated in linear time at restaurants with very many visitors."""
     inputs = Inputs(spark, data_dir)
     prepared = load_splits(inputs, cities, "text")
-    offsets, vectors = side_by_side(
-        spark,
-        [lambda: materialise_table(ratings.rating_offsets(train_rows(prepared))), lambda: load_tfidf(inputs, prepared, "text")],
-    )
+    offsets = materialise_table(ratings.rating_offsets(train_rows(prepared)))
+    vectors = load_tfidf(inputs, prepared, "text")
     estimates = neighbours.estimate_top_neighbours(ratings.baselines(prepared), offsets, vectors)
     return estimates.select("review_id", "city", "baseline", "n_candidates", "prediction")
 
@@ -80,9 +78,8 @@ def rating_error_report(spark: SparkSession, data_dir: str, cities: Sequence[str
     """Compare user mean, business mean and both neighbour rules on the validation and test reviews."""
     inputs = Inputs(spark, data_dir)
     prepared = load_splits(inputs, cities, "text")
-    layout, vectors = side_by_side(
-        spark, [lambda: Neighbourhoods.of_splits(prepared, ["val", "test"]), lambda: load_tfidf(inputs, prepared, "text")]
-    )
+    steps = [lambda: Neighbourhoods.of_splits(prepared, ["val", "test"]), lambda: load_tfidf(inputs, prepared, "text")]
+    layout, vectors = side_by_side(spark, steps)
     with_means = lookup(layout.rows, ratings.business_means(train_rows(prepared)), BUSINESS)
     predictors = {
         "user_mean": layout.rows.withColumn("prediction", F.col("baseline")),
@@ -107,12 +104,12 @@ def bootstrap_samples(
     seed: int = 0,
 ) -> DataFrame:
     """Resample each city's predictable test reviews with replacement: a `share` of them, or a fixed `size`."""
-    rows = materialise_table(warm_rows(load_splits(Inputs(spark, data_dir), cities), ["test"]).select("city", "review_id"))
+    prepared = load_splits(Inputs(spark, data_dir), cities)
+    rows = materialise_table(warm_rows(prepared, ["test"]).select("city", "review_id"))
     return sampling.resample(rows, sampling.Resampling(n_samples, share, size, seed))
 
 
-def _layout_and_vectors(inputs: Inputs, cities: Sequence[str], source: str) -> list:
+def _layout_and_vectors(inputs: Inputs, cities: Sequence[str], source: str) -> tuple[Neighbourhoods, DataFrame]:
     prepared = load_splits(inputs, cities, source)
-    return side_by_side(
-        inputs.spark, [lambda: Neighbourhoods.of_splits(prepared), lambda: load_tfidf(inputs, prepared, source)]
-    )
+    steps = [lambda: Neighbourhoods.of_splits(prepared), lambda: load_tfidf(inputs, prepared, source)]
+    return tuple(side_by_side(inputs.spark, steps))

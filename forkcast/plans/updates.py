@@ -20,7 +20,7 @@ def merge_review_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, output_dir).table("reviews", key=["review_id"])
-    stored = table.read() if table.exists() else table.replace(updates.original_versions(inputs.reviews))
+    stored = table.read_or_build(lambda: updates.original_versions(inputs.reviews))
     table.upsert(updates.winning_updates(stored, inputs.review_updates))
     return table.read()
 
@@ -35,8 +35,9 @@ def refresh_city_splits(
     """
     inputs = Inputs(spark, data_dir)
     table = splits_table(Outputs(spark, output_dir))
-    stored = table.read() if table.exists() else table.replace(build_splits(inputs, cities))
-    winners = materialise_table(updates.winning_updates(updates.original_versions(inputs.reviews), inputs.review_updates))
+    stored = table.read_or_build(lambda: build_splits(inputs, cities))
+    originals = updates.original_versions(inputs.reviews)
+    winners = materialise_table(updates.winning_updates(originals, inputs.review_updates))
     untouched, stale, fresh = updates.refreshed_splits(
         stored, inputs.reviews, winners, inputs.businesses, inputs.reviewers, cities
     )

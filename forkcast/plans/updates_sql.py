@@ -15,7 +15,8 @@ REFRESH_CITY_SPLITS = query(
     SELECT review_id,
         CASE WHEN o.review_id IS NULL THEN 'added' WHEN n.review_id IS NULL THEN 'removed'
             WHEN o IS DISTINCT FROM n THEN 'changed' ELSE 'kept' END AS status,
-        coalesce(n.city, o.city) AS city, coalesce(n.split, o.split) AS split, coalesce(n.user_id, o.user_id) AS user_id,
+        coalesce(n.city, o.city) AS city, coalesce(n.split, o.split) AS split,
+        coalesce(n.user_id, o.user_id) AS user_id,
         coalesce(n.stars_review, o.stars_review) AS stars_review, coalesce(n.counts, o.counts) AS counts
     FROM before o FULL JOIN after n USING (review_id)""",
 )

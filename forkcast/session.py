@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs run best under. Any other session works too."""
 
+import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs share many plans, and the default cache is too small to spare compiling them again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Text compresses well and is costly per byte, so even small shuffles deserve several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,5 +32,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions concurrently, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(contextvars.copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

@@ -16,11 +16,13 @@ LATIN_1_CHARACTERS = "¤¦¨´¸¼½¾"
 LATIN_9_CHARACTERS = "€ŠšŽžŒœŸ"
 
 # All quantifiers are possessive, so a field of any length is matched without backtracking.
+# A quote that never closes takes the rest of the file with it.
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-CLOSED_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!")){UNQUOTED}'
 FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+{UNQUOTED}'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+CLOSED_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!")){UNQUOTED}'
+CLOSED_RECORD = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z"
 
 PLAIN_NUMBERS = {
     "int": r"\A[+-]?[0-9]+\z",
@@ -46,19 +48,19 @@ def cut_records(files: DataFrame) -> DataFrame:
         "file_id", "file_name", "kind", F.posexplode(F.array_remove(lines, "")).alias("record_no", "record")
     )
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1)
+    # The one-element explode keeps Catalyst from repeating the parsing in every check of a pushed-down filter.
+    fields = F.explode(F.array(F.transform(raw_fields, _field_value)))
     return (
         records.where("record_no > 0")
-        .withColumns({"record_no": F.expr("bigint(record_no)"), "raw_fields": raw_fields})
-        .withColumn("fields", F.transform("raw_fields", _field_value))
-        .withColumn("reason", _rejection_reason())
-        .drop("raw_fields")
+        .withColumn("fields", fields)
+        .withColumns({"record_no": F.expr("bigint(record_no)"), "reason": _rejection_reason()})
     )
 
 
 def accepted_records(records: DataFrame, kind: str) -> DataFrame:
     """The sound records of one kind, with a typed column per field."""
-    columns = [f"try_cast(get(fields, {i}) AS {type_}) AS {name}" for i, (name, type_) in enumerate(KINDS[kind].items())]
-    return records.where(F.col("kind") == kind).where("reason IS NULL").selectExpr("file_id", "record_no", *columns)
+    columns = [F.get("fields", i).try_cast(type_).alias(name) for i, (name, type_) in enumerate(KINDS[kind].items())]
+    return records.where(F.col("kind") == kind).where("reason IS NULL").select("file_id", "record_no", *columns)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -84,8 +86,7 @@ def _field_value(raw: Column) -> Column:
 
 
 def _rejection_reason() -> Column:
-    # An open quote runs to the end of the file, so only a last field can have one.
-    reason = F.when(~F.element_at("raw_fields", -1).rlike(rf"\A{CLOSED_FIELD}\z"), "unclosed_quote")
+    reason = F.when(~F.col("record").rlike(CLOSED_RECORD), "unclosed_quote")
     for kind, columns in KINDS.items():
         reason = reason.when((F.col("kind") == kind) & (F.size("fields") != len(columns)), "wrong_field_count")
     reason = reason.when(F.get("fields", 0).isNull(), "empty_id")

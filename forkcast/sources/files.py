@@ -1,10 +1,16 @@
-"""Looking at whatever file system a path lies on, through the session's Hadoop configuration."""
+"""Reaching whatever file system a path lies on, through the session's Hadoop configuration."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that fit a glob pattern, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(status.getPath().toString() for status in found)
+    file_system, path = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

@@ -22,9 +22,10 @@ from forkcast.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-# The CSV options let every character survive: quotes, backslashes, line breaks and outer blanks.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    # Lets the partition folders of several appends be read as one table.
+    "parquet": {"ignoreInvalidPartitionPaths": True},
+    # Lets every character survive: quotes, backslashes, line breaks and outer blanks.
     "csv": {
         "header": True,
         "multiLine": True,
@@ -105,7 +106,7 @@ class Table:
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row")).select("row.*")
         if not self.key or live[-1].is_full:
             return self._in_column_order(self._load([write.path for write in live]))
         changes = self._load([write.path for write in live if not write.is_full])
@@ -115,6 +116,10 @@ class Table:
             rows = rows.unionByName(self._load([live[0].path]).join(changes, list(self.key), "left_anti"))
         return rows
 
+    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The current rows; if there is no table yet, it is built and written first."""
+        return self.read() if self.exists() else self.replace(build())
+
     def _write(self, rows: DataFrame, extent: str) -> str:
         self.schema = self.schema or rows.schema
         path = f"{self.path}/{self.n_writes():09d}-{extent}-{uuid.uuid4().hex[:8]}"
@@ -159,12 +164,13 @@ class Outputs:
         """Replace a table and return the stored rows."""
         return self.table(name, **layout).replace(rows)
 
-    def write_once(self, names: Sequence[str], build: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    def read_or_build(self, names: Sequence[str], build: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
         """Some tables that belong together. They are built and written unless all of them are stored."""
         tables = [self.table(name) for name in names]
         if all(table.exists() for table in tables):
             return [table.read() for table in tables]
-        return side_by_side(self.spark, (functools.partial(table.replace, rows) for table, rows in zip(tables, build())))
+        writes = [functools.partial(table.replace, rows) for table, rows in zip(tables, build())]
+        return side_by_side(self.spark, writes)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table meant for people, and log its first rows."""

@@ -1,13 +1,20 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing: contextvars.ContextVar[list[str]] = contextvars.ContextVar("passing_tables")
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -37,11 +44,29 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_table(rows: DataFrame) -> DataFrame:
-    """Like `materialise`, but as Parquet: readers can skip columns, and Spark learns the true size.
+def materialise_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like `materialise`, but as Parquet, read back by `spark` or else by the rows' own session.
 
-    Loops need the latter. A checkpoint keeps its plan's size estimate, which every join multiplies.
+    Readers can skip columns, and Spark learns the true size. It can then broadcast a small table without
+    first shuffling the other side of a join. Loops need this too: a checkpoint keeps its plan's size
+    estimate, which every join multiplies.
     """
-    path = new_folder(rows.sparkSession, "table")
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _passing.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialise_table` wrote during this block when it ends."""
+    written: list[str] = []
+    token = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in written:
+            file_system, folder = resolve(spark, path)
+            file_system.delete(folder, True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.functions.reviews import SPLITS, has_valid_stars, split_or_fault
+from forkcast.functions.reviews import has_valid_stars, review_day, time_split
 from forkcast.operators import splits
 from forkcast.operators.ordering import top_k
 from forkcast.operators.splits import CITIES, MIN_REVIEWS, USER
@@ -14,27 +14,33 @@ from forkcast.streaming.runner import Pace, ReviewStream
 
 
 def stream_review_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cities: Sequence[str] = CITIES, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cities: Sequence[str] = CITIES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Route known users' restaurant reviews into `enriched_reviews`, in a folder per city and split.
+    """Route known users' restaurant reviews into `enriched_reviews`, in folders by city and split.
 
-    Reviews without a usable date or rating go to the split `rejected`. This table is written by Spark's
-    file sink, so `spark.read.parquet` reads it.
+    Reviews without a usable date or rating go to the split `rejected`.
     """
     stream = ReviewStream(Inputs(spark, data_dir), output_dir, pace)
-    reviews = stream.new_reviews("user_id", "business_id", "stars", "review_date")
-    kept = splits.restaurant_reviews(reviews, stream.inputs.businesses, cities)
-    kept = splits.by_known_users(kept, stream.inputs.reviewers).withColumn("outcome", split_or_fault())
-    split = F.when(F.col("outcome").isin(*SPLITS), F.col("outcome")).otherwise("rejected").alias("split")
-    enriched = kept.select("review_id", "city", split, "user_id", "business_id", "categories", "stars", "review_date")
-
-    path = f"{stream.outputs.path}/enriched_reviews"
-    stream.run(enriched.writeStream.partitionBy("city", "split").format("parquet").option("path", path), "enriched_reviews")
-    return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
+    schema = (
+        "review_id bigint, city string, split string, user_id string, business_id string, categories string, "
+        "stars int, review_date string"
+    )
+    table = stream.outputs.table("enriched_reviews", schema=schema, partition_by=["city", "split"])
+    split = F.coalesce(F.when(has_valid_stars(), time_split(review_day())), F.lit("rejected"))
+    reviews = stream.new_reviews("user_id", "business_id", "stars", "review_date").withColumn("split", split)
+    return stream.feed(reviews, table, lambda batch: _visits(batch, stream.inputs, cities))
 
 
 def stream_active_reviewers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_reviews: int = MIN_REVIEWS, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_reviews: int = MIN_REVIEWS,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Track the users who have reached `min_reviews` restaurant reviews in a city, and since when.
 
@@ -46,7 +52,7 @@ def stream_active_reviewers(
     table = stream.outputs.table("user_activity", schema=schema, key=USER)
 
     def changed_users(batch: DataFrame) -> DataFrame:
-        visits = splits.by_known_users(splits.restaurant_reviews(batch, stream.inputs.businesses), stream.inputs.reviewers)
+        visits = _visits(batch, stream.inputs)
         added = visits.groupBy(*USER).agg(F.expr("count(*) AS counts"))
         earliest = top_k(visits, USER, ["loaded_at"], min_reviews).selectExpr(*USER, "array(loaded_at) AS earliest")
         before = table.read().join(added, list(USER), "left_semi")
@@ -61,7 +67,9 @@ def stream_active_reviewers(
     return users.where("active_since IS NOT NULL").drop("earliest")
 
 
-def stream_rating_means(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_rating_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep every user's and every business's average rating current in `rating_means`."""
     stream = ReviewStream(Inputs(spark, data_dir), output_dir, pace)
     means = (
@@ -69,7 +77,15 @@ def stream_rating_means(spark: SparkSession, data_dir: str, output_dir: str | No
         .selectExpr("stack(2, 'user', user_id, 'business', business_id) AS (side, item)", "stars", "loaded_at")
         .where("item IS NOT NULL")
         .groupBy("side", "item")
-        .agg(F.expr("count(*) AS n_ratings"), F.expr("avg(stars) AS mean_stars"), F.expr("max(loaded_at) AS last_loaded_at"))
+        .agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr("avg(stars) AS mean_stars"),
+            F.expr("max(loaded_at) AS last_loaded_at"),
+        )
     )
     table = stream.outputs.table("rating_means", schema=means.schema, key=["side", "item"])
     return stream.feed(means, table, lambda changed: changed)
+
+
+def _visits(reviews: DataFrame, inputs: Inputs, cities: Sequence[str] | None = None) -> DataFrame:
+    return splits.by_known_users(splits.restaurant_reviews(reviews, inputs.businesses, cities), inputs.reviewers)

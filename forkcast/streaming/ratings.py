@@ -19,7 +19,11 @@ from forkcast.streaming.runner import Pace, ReviewStream
 
 
 def stream_neighbour_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cities: Sequence[str] = CITIES, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cities: Sequence[str] = CITIES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Predict each later review by a modelled user from their text neighbours, and append it to `predictions`.
 
@@ -33,7 +37,7 @@ def stream_neighbour_scoring(
         tfidf = profiles.tfidf_vectors(train, "text", inputs.stop_words).drop("tfs")
         return [ratings.user_means(train), ratings.rating_offsets(train), tfidf]
 
-    means, offsets, vectors = stream.outputs.write_once(["user_means", "rating_offsets", "user_vectors"], fit)
+    means, offsets, vectors = stream.outputs.read_or_build(["user_means", "rating_offsets", "user_vectors"], fit)
     listings = inputs.businesses.select("business_id", "city").distinct()
 
     def predict(batch: DataFrame) -> DataFrame:
@@ -46,7 +50,11 @@ def stream_neighbour_scoring(
 
 
 def stream_baseline_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cities: Sequence[str] = CITIES, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cities: Sequence[str] = CITIES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Watch month by month how well users' training averages predict later ratings.
 
@@ -59,7 +67,7 @@ def stream_baseline_error(
         train = train_rows(load_splits(inputs, cities))
         return [ratings.user_means(train), ratings.business_means(train)]
 
-    users, businesses = stream.outputs.write_once(["user_means", "business_means"], fit)
+    users, businesses = stream.outputs.read_or_build(["user_means", "business_means"], fit)
     month, sums = ["city", "month_start"], ["n_reviews", "relative_sum", "absolute_sum"]
     schema = (
         "city string, month_start date, n_reviews bigint, relative_error double, mae double, "

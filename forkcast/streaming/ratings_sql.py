@@ -8,7 +8,8 @@ STREAM_NEIGHBOUR_SCORING = query(
     """
     target AS (
         SELECT review_id, city, period AS split, user_id, business_id, r.stars AS stars_review, baseline
-        FROM review r JOIN business USING (business_id) JOIN user_mean USING (city, user_id) WHERE period <> 'train')""",
+        FROM review r JOIN business USING (business_id) JOIN user_mean USING (city, user_id)
+        WHERE period <> 'train')""",
     NEIGHBOURS,
     "SELECT review_id, city, baseline, n_candidates, n_kept, prediction FROM predicted",
 )

@@ -5,21 +5,24 @@ unless the session names a state store of its own. Progress is checkpointed in t
 a job that is started on the same folder again goes on with the files that are new.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from forkcast.operators.splits import once_each
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs, Table
-from forkcast.sources.scratch import new_folder
+from forkcast.sources.scratch import materialise_table, passing_tables
 
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,25 +43,8 @@ class ReviewStream:
     def new_reviews(self, *columns: str, where: Column | None = None) -> DataFrame:
         """The stream of reviews not seen before. `where` comes first, so other reviews cost no state."""
         arriving = self.inputs.stream("reviews", self._pace.batch_bytes)
-        return once_each((arriving if where is None else arriving.where(where)).select("review_id", *columns))
-
-    def run(self, writer: DataStreamWriter, name: str) -> None:
-        """Start the query under its checkpoint and wait for it to end."""
-        every = self._pace.every_seconds
-        writer = writer.trigger(processingTime=f"{every} seconds") if every else writer.trigger(availableNow=True)
-        conf = self.inputs.spark.conf
-        borrowed = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in borrowed:
-                conf.set(key, STATE_SETTINGS[key])
-            query = writer.option("checkpointLocation", f"{self.outputs.path}/_progress/{name}").start()
-        finally:
-            for key in borrowed:
-                conf.unset(key)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        wanted = (arriving if where is None else arriving.where(where)).select("review_id", *columns)
+        return once_each(wanted.mapInArrow(_without_nearby_copies, wanted.schema))
 
     def for_each_batch(self, stream: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> None:
         """Call `write` on every batch that `table` lacks. It must write to that table exactly once.
@@ -70,12 +56,12 @@ class ReviewStream:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Staging runs the stateful plan exactly once, and moves the batch out of the stream's own
             # session, where adaptive execution is off and hot keys would not be split.
-            staged = new_folder(spark, "batch")
-            batch.write.parquet(staged)
-            if batch_id >= table.n_writes():
-                write(spark.read.schema(batch.schema).parquet(staged))
+            with passing_tables(spark):
+                staged = materialise_table(batch, spark)
+                if batch_id >= table.n_writes():
+                    write(staged)
 
-        self.run(stream.writeStream.outputMode("update").foreachBatch(handle), table.path.rsplit("/", 1)[1])
+        self._run(stream.writeStream.outputMode("update").foreachBatch(handle), table.path.rsplit("/", 1)[1])
 
     def feed(self, stream: DataFrame, table: Table, rows_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what `rows_for` makes of each batch: upserted if the table has a key, else appended.
@@ -85,3 +71,27 @@ class ReviewStream:
         store = table.upsert if table.key else table.append
         self.for_each_batch(stream, table, lambda batch: store(rows_for(batch).select(*table.schema.names)))
         return table.read()
+
+    def _run(self, writer: DataStreamWriter, name: str) -> None:
+        """Start the query under its checkpoint and wait for it to end."""
+        every = self._pace.every_seconds
+        writer = writer.trigger(processingTime=f"{every} seconds") if every else writer.trigger(availableNow=True)
+        conf = self.inputs.spark.conf
+        borrowed = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        try:
+            for key in borrowed:
+                conf.set(key, STATE_SETTINGS[key])
+            query = writer.option("checkpointLocation", f"{self.outputs.path}/_progress/{name}").start()
+        finally:
+            for key in borrowed:
+                conf.unset(key)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stateful deduplication does not combine rows before its shuffle, so a flood of copies would hit one task."""
+    for reviews in batches:
+        yield reviews.take(np.unique(reviews["review_id"], return_index=True)[1])

@@ -16,31 +16,74 @@ FILLER = "the a was and it very good place we won't won".split()
 ODD_TEXTS = [
     None,
     "",
-    " \t 　",
+    " \t\u00a0\u3000",
     "N/A",
     ' She said "hi", \\ left\\"\r\nand came\rback\n ',
     '""',
     "#1 spot @cook :-) ;P https://example.org/a?b=c,d 3.5/5 at 7:30... ok..",
-    "CAFÉ café phở 很好吃 Очень ½ 🍕🍕 don’t rock'n'roll --x-- a_b",
-    "﻿null\x00byte line",
+    "CAFÉ cafe\u0301 phở 很好吃 Очень ½ 🍕🍕 don’t rock'n'roll --x-- a_b",
+    "\ufeffnull\x00byte\u2028line",
 ]
 ODD_DATES = [None, "", "2015-02-30", "2016-7-4", "03/14/2016", "0000-01-01", "2014-01-01\n", " 2014-01-01"]
 EDGE_DATES = ["2014-12-31", "2015-01-01", "2015-12-31", "2016-01-01", "2016-02-29", "1500-03-01"]
 CITIES = ["Charlotte", "Pittsburgh", "Scottsdale", "charlotte", "Pittsburgh ", "", None]
+USERS = [f"{'uU_-'[n % 4]}{n}" for n in range(34)]
+STOP_LISTS = {"profile": "the was and it the", "topic": "the a was and it won't the"}
+LEMMAS = {"pizzas": "pizza", "lattes": "latte", "beers": "beer", "was": "wa", "wa": "w", "hops": "hops", "½": "/"}
+REQUESTS = [
+    ("entertainment", "show"),
+    ("Pizza", "pizza_italian"),
+    ("CAFÉ", "beverage"),
+    ("beer", "beer"),
+    ("beer", None),
+    ("pizzas", "sweet"),
+    ("the", "show"),
+    ("ice cream", "sweet"),
+    (None, "beer"),
+    (":-)", "sweet"),
+    ("soup", "other"),
+]
 
 
 def tables() -> dict[str, list[dict]]:
     """The input tables as lists of rows."""
     dice = random.Random(7)
-    businesses = [
-        {"business_id": f"{'bB'[n % 2]}{place}-{n}", "business_name": ["Joe's, \"Place\"", "", None][n % 3],
-         "city": city, "categories": categories, "stars": [3.5, None][n % 2], "review_count": n}
+    businesses = _businesses()
+    reviewers = [
+        {"user_id": user, "user_name": [" Zoë ", None][n % 2], "friends": "['a', 'b']"} for n, user in enumerate(USERS)
+    ]
+    reviews = _reviews(dice, businesses)
+    updates = _updates(reviews)
+    reviews += dice.sample(reviews, 20) + [reviews[10]] * 200
+    dice.shuffle(reviews)
+    return {
+        "reviews": reviews,
+        "businesses": businesses + businesses[:2] + businesses[:1] + businesses[15:16] + businesses[-1:],
+        "reviewers": reviewers + reviewers[:3],
+        "review_updates": updates + updates[:1],
+        "stop_words": [{"word": word, "stop_list": name} for name in STOP_LISTS for word in STOP_LISTS[name].split()],
+        "lemmas": [{"form": form, "lemma": lemma} for form, lemma in LEMMAS.items()],
+        "topic_requests": [{"request_id": n, "word": word, "label": label} for n, (word, label) in enumerate(REQUESTS)],
+        "embeddings": [{"vec_id": n, "embedding": vector} for n, vector in enumerate(_embeddings(dice))],
+    }
+
+
+def _businesses() -> list[dict]:
+    return [
+        {
+            "business_id": f"{'bB'[n % 2]}{place}-{n}",
+            "business_name": ["Joe's, \"Place\"", "", None][n % 3],
+            "city": city,
+            "categories": categories,
+            "stars": [3.5, None][n % 2],
+            "review_count": n,
+        }
         for place, city in enumerate(CITIES)
         for n, categories in enumerate([*THEMES, *THEMES, "['restaurants', 'Barbers']", "[]", None])
     ]
-    users = [f"{'uU_-'[n % 4]}{n}" for n in range(34)]
-    reviewers = [{"user_id": user, "user_name": [" Zoë ", None][n % 2], "friends": "['a', 'b']"} for n, user in enumerate(users)]
 
+
+def _reviews(dice: random.Random, businesses: list[dict]) -> list[dict]:
     def review(user: str | None, business: dict | None) -> dict:
         words = THEMES.get(business and business["categories"], "haircut shave").split() + FILLER
         day = f"{dice.choice([2012, 2013, 2014, 2014, 2015, 2016, 2017])}-0{dice.randint(1, 3)}-01"
@@ -61,52 +104,40 @@ def tables() -> dict[str, list[dict]]:
     def in_city(city: str | None) -> list[dict]:
         return [business for business in businesses if business["city"] == city]
 
+    # Two very busy users, one just under the activity threshold, one just at it, and ordinary ones.
     reviews = []
-    for n, user in enumerate(users[:30]):
+    for n, user in enumerate(USERS[:30]):
         places = in_city(CITIES[n % 2] if n < 26 else "Scottsdale")[:12]
         favourites = [places[0], *dice.sample(places, 2)]
         reviews += [review(user, dice.choice(favourites)) for _ in range([150, 150, 19, 20][n] if n < 4 else 26)]
-    reviews += [review(users[0], dice.choice(in_city("Pittsburgh"))) for _ in range(40)]
-    reviews += [{**review(users[30], in_city("Charlotte")[0]), "text": None} for _ in range(22)]
-    reviews += [{**review(users[31], in_city("Charlotte")[n % 12]), "review_date": "2016-05-05"} for n in range(22)]
-    reviews += [review(user, in_city("Charlotte")[0]) for user in [None, "stranger"] * 22]
-    reviews += [review(users[32], dice.choice([*businesses, None, {"business_id": "gone", "categories": None}])) for _ in range(60)]
-    reviews += [review(users[32], business) for business in (None, {"business_id": "gone", "categories": None})]
-    reviews = [{"review_id": number - 5, **row} for number, row in enumerate(reviews)]
-
-    def update(row: dict, minutes: int | None = None, **changes) -> dict:
-        return {**row, **changes, "loaded_at": row["loaded_at"] if minutes is None else moment(minutes)}
-
-    almost_active, barely_active = (next(row for row in reviews if row["user_id"] == user) for user in users[2:4])
-    updates = [
-        update(almost_active, 900, review_id=9001),
-        update(barely_active, 900, business_id=None),
-        update(reviews[400], 900, stars=5, text=None),
-        update(reviews[401], stars=1),
-        update(reviews[401], stars=2),
-        update(reviews[402], -5, stars=1),
-        update(reviews[500], 900, user_id=users[5]),
+
+    in_two_cities, wordless, newcomer, wanderer = USERS[0], *USERS[30:33]
+    charlotte, unlisted = in_city("Charlotte"), [None, {"business_id": "gone", "categories": None}]
+    reviews += [review(in_two_cities, dice.choice(in_city("Pittsburgh"))) for _ in range(40)]
+    reviews += [{**review(wordless, charlotte[0]), "text": None} for _ in range(22)]
+    reviews += [{**review(newcomer, charlotte[n % 12]), "review_date": "2016-05-05"} for n in range(22)]
+    reviews += [review(user, charlotte[0]) for user in [None, "stranger"] * 22]
+    reviews += [review(wanderer, dice.choice(businesses + unlisted)) for _ in range(60)]
+    reviews += [review(wanderer, business) for business in unlisted]
+    return [{"review_id": number - 5, **row} for number, row in enumerate(reviews)]
+
+
+def _updates(reviews: list[dict]) -> list[dict]:
+    almost_active, barely_active = (next(row for row in reviews if row["user_id"] == user) for user in USERS[2:4])
+    later = {"loaded_at": moment(900)}
+    versions = [
+        {**almost_active, **later, "review_id": 9001},
+        {**barely_active, **later, "business_id": None},
+        {**reviews[400], **later, "stars": 5, "text": None},
+        {**reviews[401], "stars": 1},
+        {**reviews[401], "stars": 2},
+        {**reviews[402], "stars": 1, "loaded_at": moment(-5)},
+        {**reviews[500], **later, "user_id": USERS[5]},
     ]
-    updates = [{"update_id": number - 4, **row} for number, row in enumerate(updates)]
+    return [{"update_id": number - 4, **row} for number, row in enumerate(versions)]
 
-    reviews += dice.sample(reviews, 20) + [reviews[10]] * 200
-    dice.shuffle(reviews)
+
+def _embeddings(dice: random.Random) -> list[list | None]:
     vectors = [[dice.gauss(0, 1) for _ in range(64)] for _ in range(7)]
     broken = [None, [], [1.0] * 63, [None] + [1.0] * 63, [float("nan")] * 64, [float("-inf")] * 64]
-    embeddings = [*broken, *vectors, [0.0] * 64, [4 * x for x in vectors[0]], vectors[1], [-x for x in vectors[0]]]
-    requests = [
-        ("entertainment", "show"), ("Pizza", "pizza_italian"), ("CAFÉ", "beverage"), ("beer", "beer"), ("beer", None),
-        ("pizzas", "sweet"), ("the", "show"), ("ice cream", "sweet"), (None, "beer"), (":-)", "sweet"), ("soup", "other"),
-    ]
-    stop_lists = {"profile": "the was and it the", "topic": "the a was and it won't the"}
-    lemmas = {"pizzas": "pizza", "lattes": "latte", "beers": "beer", "was": "wa", "wa": "w", "hops": "hops", "½": "/"}
-    return {
-        "reviews": reviews,
-        "businesses": businesses + businesses[:2] + businesses[:1] + businesses[15:16] + businesses[-1:],
-        "reviewers": reviewers + reviewers[:3],
-        "review_updates": updates + updates[:1],
-        "stop_words": [{"word": word, "stop_list": name} for name, words in stop_lists.items() for word in words.split()],
-        "lemmas": [{"form": form, "lemma": lemma} for form, lemma in lemmas.items()],
-        "topic_requests": [{"request_id": n, "word": word, "label": label} for n, (word, label) in enumerate(requests)],
-        "embeddings": [{"vec_id": n, "embedding": vector} for n, vector in enumerate(embeddings)],
-    }
+    return [*broken, *vectors, [0.0] * 64, [4 * x for x in vectors[0]], vectors[1], [-x for x in vectors[0]]]

@@ -59,7 +59,8 @@ def themed_reviews(spark: SparkSession) -> DataFrame:
     dice = random.Random(0)
     themes = [[f"theme{theme}_{word}" for word in range(12)] + ["the", "nice"] for theme in range(4)]
     rows = [(n, dice.choices(themes[n % 4], k=3000 if n == 0 else dice.randint(20, 60))) for n in range(800)]
-    return spark.createDataFrame([*rows, (-1, []), (-2, ["the"]), (-3, ["once"])], "review_id bigint, tokens array<string>")
+    rows += [(-1, []), (-2, ["the"]), (-3, ["once"])]
+    return spark.createDataFrame(rows, "review_id bigint, tokens array<string>")
 
 
 def sql_rows(sql: str, data_dir: str) -> pa.Table:

@@ -25,7 +25,7 @@ def test_words_of_one_theme_lie_together(spark, monkeypatch, wave_terms):
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark):
-    reviews, settings = themed_reviews(spark), embeddings.EmbeddingSettings(size=4, min_passes=2, max_passes=2)
+    reviews, settings = themed_reviews(spark), embeddings.EmbeddingSettings(size=4, max_passes=2)
     joined = embeddings.word_vectors(reviews, settings, max_broadcast=0)
     assert_same_rows(joined, embeddings.word_vectors(reviews, settings), tolerance=1e-4)
 

@@ -36,7 +36,8 @@ def test_measures_take_ties_together_and_leave_undefined_ones_null(spark):
     dice = np.random.default_rng(0)
     scores, actual = dice.integers(0, 30, 2000) / 29, dice.integers(0, 2, 2000)
     rows = [("mixed", score, truth) for score, truth in zip(scores.tolist(), actual.tolist())]
-    scored = spark.createDataFrame([*rows, ("negative", 0.0, 0), ("positive", 0.0, 1)], "list string, score double, actual int")
+    rows += [("negative", 0.0, 0), ("positive", 0.0, 1)]
+    scored = spark.createDataFrame(rows, "list string, score double, actual int")
     measured = {row.list: row for row in metrics.retrieval_metrics(scored, ["list"]).collect()}
 
     mixed, negative, positive = (measured[name] for name in ("mixed", "negative", "positive"))

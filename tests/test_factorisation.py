@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from forkcast import Inputs, Outputs
-from forkcast.operators import als, nmf
+from forkcast.operators import als, nmf, recommendations
 from forkcast.operators.splits import CITIES
 from forkcast.plans import factorisation, preparation_sql, profiles, profiles_sql, tuning
 from forkcast.plans.shared import load_splits, load_tfidf
@@ -126,7 +126,8 @@ def test_recommendations_stay_exact_over_many_shelves(spark):
     )
     rated = [("A", "Au0", f"Ab{n}") for n in range(50)] + [("A", "Au1", f"Ab{n // 2}") for n in range(96)]
     rated = pd.DataFrame([*rated, ("B", "Bu0", "Bb1")], columns=["city", "user_id", "business_id"])
-    lists = als.recommend(*(spark.createDataFrame(pa.table(rows)) for rows in (factors, rated)), k=4, shelf_size=6)
+    frames = (spark.createDataFrame(pa.table(rows)) for rows in (factors, rated))
+    lists = recommendations.best_unrated(*frames, k=4, shelf_size=6)
     assert_best_unrated(lists.toPandas(), factors, rated, 4)
 
 
@@ -146,7 +147,10 @@ def refit(weights, free, fixed):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [("nmf_text_factors", profiles_sql.TEXT_TFIDF_PROFILES), ("nmf_category_factors", profiles_sql.CATEGORY_TFIDF_PROFILES)],
+    [
+        ("nmf_text_factors", profiles_sql.TEXT_TFIDF_PROFILES),
+        ("nmf_category_factors", profiles_sql.CATEGORY_TFIDF_PROFILES),
+    ],
     ids=["text", "categories"],
 )
 def test_neither_side_of_the_non_negative_factors_can_be_much_improved(runs, train, data_dir, job, sql):
@@ -174,7 +178,8 @@ def odd_blocks(spark, odd_dir):
 
 def test_term_factors_too_large_to_broadcast_give_the_same_fit(odd_blocks):
     settings = nmf.NmfSettings(n_components=4, max_passes=2)
-    assert_same_rows(nmf.factorise(odd_blocks, settings, max_broadcast=0).users, nmf.factorise(odd_blocks, settings).users)
+    joined = nmf.factorise(odd_blocks, settings, max_broadcast=0)
+    assert_same_rows(joined.users, nmf.factorise(odd_blocks, settings).users)
 
 
 def test_a_penalty_that_wipes_out_all_factors_is_warned_of(odd_blocks):

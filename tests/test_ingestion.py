@@ -79,7 +79,7 @@ def test_every_record_of_the_supplied_files_is_accounted_for(spark, supplied):
     parsed = {}
     for job in (ingestion.parse_review_files, ingestion.parse_business_files, ingestion.parse_user_files):
         parsed |= {row[:2]: row[2:] for row in job(spark, supplied(0.01)).collect()}
-    rejected = {(row.file_id, row.record_no) for row in ingestion.rejected_export_records(spark, supplied(0.01)).collect()}
+    rejected = ingestion.rejected_export_records(spark, supplied(0.01)).select("file_id", "record_no").collect()
 
     records = {}
     for file in read_inputs(supplied(0.01))["export_files"].to_pylist():

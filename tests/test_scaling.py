@@ -28,7 +28,7 @@ def final_plan(rows, capsys) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, capsys, how):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
     with configured(spark, AS_IF_LARGE):
         joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"], how).groupBy("key").agg(F.max(F.struct("*")))
         assert "skew=true" in final_plan(joined, capsys)
@@ -52,7 +52,8 @@ def test_top_k_cuts_each_group_before_the_shuffle(spark, capsys):
 def test_any_number_of_requests_is_answered_without_a_join(spark, capsys, monkeypatch):
     monkeypatch.setattr(joins, "REQUESTS_PER_SCAN", 2)
     requests = [("it's", [0.1]), ('"é"', [1 / 3]), ("c", []), (None, None), ("\\", [1e-300])]
-    pairs = joins.for_each_request(spark.range(3), spark.createDataFrame(requests, "word string, weights array<double>"))
+    asked = spark.createDataFrame(requests, "word string, weights array<double>")
+    pairs = joins.for_each_request(spark.range(3), asked)
     assert "Join" not in final_plan(pairs, capsys)
     expected = [(n, *request) for n, request in itertools.product(range(3), requests)]
     assert sorted(map(tuple, pairs.collect()), key=repr) == sorted(expected, key=repr)

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from forkcast import Outputs
+from forkcast.session import side_by_side
 from forkcast.sources import outputs, scratch
+from forkcast.sources.files import matching
 
 SCHEMA = "id int, value string"
 
@@ -19,8 +21,8 @@ def test_a_write_replaces_the_table_and_an_unfinished_one_is_invisible(spark, tm
     table.replace(spark.createDataFrame([(1, "old")], SCHEMA))
     table.replace(spark.createDataFrame([(2, "new")], SCHEMA))
 
-    unfinished = spark.createDataFrame([(3, "half")], SCHEMA).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{table.path}/000000002-full-0")
+    without_marker = dict.fromkeys(outputs.WRITE_SUCCESS_MARKER, False)
+    spark.createDataFrame([(3, "half")], SCHEMA).write.save(f"{table.path}/000000002-full-0", **without_marker)
     assert contents(table) == [(2, "new")]
 
     table.append(spark.createDataFrame([(4, "more")], SCHEMA))
@@ -48,6 +50,14 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
         Outputs(spark, tmp_path).read("t")
 
 
+def test_only_the_scratch_tables_of_a_block_are_removed_when_it_ends(spark):
+    lasting = scratch.materialise_table(spark.range(3))
+    with scratch.passing_tables(spark):
+        [passing] = side_by_side(spark, [lambda: scratch.materialise_table(spark.range(2))])
+        assert passing.count() == 2
+    assert lasting.count() == 3 and not matching(spark, passing.inputFiles()[0])
+
+
 def session(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

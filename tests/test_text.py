@@ -10,19 +10,20 @@ from tests.support import assert_same_rows
 # Made-up snippets, one rule or one clash between rules each.
 TOKENS = {
     None: [],
-    "  \t\r\n": [],
+    " \u00a0\t\r\n": [],
     "See HTTPS://a.example/B?c=:) now": ["see", "https://a.example/b?c=:)", "now"],
     "@Cook #1 # @": ["@cook", "#1", "#", "@"],
     ":-) ;P =( :-x note:done": [":-)", ";p", "=(", ":", "-", "x", "note", ":d", "one"],
     "3.5/5 7:30pm 1,,2 4x4": ["3.5/5", "7:30", "pm", "1", ",", ",", "2", "4x4"],
     "don't gluten-free a--b it’s 'x'": ["don't", "gluten-free", "a", "-", "-", "b", "it", "’", "s", "'", "x", "'"],
     "so.... ok. ": ["so", "....", "ok", "."],
-    "CAFÉ café ½ 🍕🍕 很好": ["café", "cafe", "́", "½", "🍕", "🍕", "很好"],
+    "CAFÉ cafe\u0301 ½ 🍕🍕 很好": ["café", "cafe", "\u0301", "½", "🍕", "🍕", "很好"],
 }
 
 
 def evaluate(spark, column, values):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], "text string").select(column).collect()]
+    texts = spark.createDataFrame([(value,) for value in values], "text string")
+    return [row[0] for row in texts.select(column).collect()]
 
 
 def test_social_tokens_follow_their_rules_in_order(spark):
@@ -37,7 +38,7 @@ def test_no_token_is_too_long(spark):
 
 
 def test_words_are_separated_by_any_unicode_space(spark):
-    assert evaluate(spark, text.word_count("text"), [None, "", " a b　c\r\nd ", "a​b"]) == [0, 0, 4, 1]
+    assert evaluate(spark, text.word_count("text"), [None, "", " a\u00a0b\u3000c\r\nd ", "a\u200bb"]) == [0, 0, 4, 1]
 
 
 def test_blanking_keeps_length_case_and_other_spaces(spark):
@@ -75,4 +76,5 @@ def test_a_form_is_replaced_once_only(spark):
 def test_a_dictionary_too_large_to_broadcast_gives_the_same_tokens(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     reviews = inputs.reviews.select("review_id", "text").distinct()
-    assert_same_rows(corpus.Lemmatiser(inputs.lemmas, max_broadcast=2)(reviews), corpus.Lemmatiser(inputs.lemmas)(reviews))
+    joining, broadcasting = corpus.Lemmatiser(inputs.lemmas, max_broadcast=2), corpus.Lemmatiser(inputs.lemmas)
+    assert_same_rows(joining(reviews), broadcasting(reviews))

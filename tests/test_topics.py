@@ -1,13 +1,11 @@
 """The topic model on planted themes, and the retrieval jobs against numpy on the models they write."""
 
-from types import SimpleNamespace
-
 import numpy as np
 import pytest
 
 from forkcast import Outputs
 from forkcast.operators import blocks, lda
-from forkcast.plans import corpus_sql, topics
+from forkcast.plans import corpus_sql, topic_study, topics
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows, themed_reviews, unit_rows
 
@@ -44,32 +42,37 @@ def test_there_is_no_model_if_no_term_is_ever_counted(spark):
     assert model.weights().collect() == [] and model.shares().first().shares == [0.5, 0.5]
 
 
-@pytest.fixture(scope="module")
-def study(spark, supplied, tmp_path_factory):
+class Study:
     """One fit on a corpus of realistic size, with the written models as matrices."""
-    data_dir, folder = supplied(0.1), tmp_path_factory.mktemp("topics")
-    scores = topics.topic_review_retrieval(spark, data_dir, folder).toPandas().sort_values("review_id")
-    outputs = Outputs(spark, folder)
-    words = outputs.read("word_vectors").toPandas().set_index("word")
-    terms = outputs.read("topic_weights").toPandas().set_index("term")
-    reviews = outputs.read("review_shares").toPandas().set_index("review_id").sort_index()
-    weights, vectors, shares = np.vstack(terms.weights), np.vstack(words.embedding[terms.index]), np.vstack(reviews.shares)
-    topic_vectors = weights.T @ vectors / weights.sum(axis=0)[:, None]
-
-    def affinities(term, method):
-        row = terms.index.get_loc(term)
-        return weights[row] if method == "topics" else unit_rows(topic_vectors) @ unit_rows([vectors[row]])[0]
-
-    def relevance(term, method):
-        masked = affinities(term, method).copy()
+
+    def __init__(self, spark, data_dir, folder):
+        self.spark, self.data_dir, self.outputs = spark, data_dir, Outputs(spark, folder)
+        self.scores = topics.topic_review_retrieval(spark, data_dir, folder).toPandas().sort_values("review_id")
+        self.words = self.outputs.read("word_vectors").toPandas().set_index("word")
+        self.terms = self.outputs.read("topic_weights").toPandas().set_index("term")
+        self.reviews = self.outputs.read("review_shares").toPandas().set_index("review_id").sort_index()
+        self.weights, self.shares = np.vstack(self.terms.weights), np.vstack(self.reviews.shares)
+        self.vectors = np.vstack(self.words.embedding[self.terms.index])
+        self.topic_vectors = self.weights.T @ self.vectors / self.weights.sum(axis=0)[:, None]
+
+    def affinities(self, term, method):
+        row = self.terms.index.get_loc(term)
+        cosines = unit_rows(self.topic_vectors) @ unit_rows([self.vectors[row]])[0]
+        return self.weights[row].copy() if method == "topics" else cosines
+
+    def relevance(self, term, method):
+        masked = self.affinities(term, method)
         masked[np.argsort(-masked)[3:]] = 0
-        raw = unit_rows(shares) @ unit_rows([masked])[0]
+        raw = unit_rows(self.shares) @ unit_rows([masked])[0]
         return raw, (raw - raw.min()) / (raw.max() - raw.min())
 
-    def answer(job, **options):
-        return job(spark, data_dir, models_dir=folder, **options).toPandas()
+    def answer(self, job, **options):
+        return job(self.spark, self.data_dir, models_dir=self.outputs.path, **options).toPandas()
 
-    return SimpleNamespace(**locals())
+
+@pytest.fixture(scope="module")
+def study(spark, supplied, tmp_path_factory):
+    return Study(spark, supplied(0.1), tmp_path_factory.mktemp("topics"))
 
 
 def test_related_words_lie_closest(study):
@@ -127,7 +130,7 @@ def test_topic_vectors_are_weighted_averages_named_by_their_nearest_term(study):
 
 
 def test_requests_get_their_closest_topics_and_best_reviews_without_a_new_fit(study, monkeypatch):
-    monkeypatch.setattr(topics, "Corpus", None)
+    monkeypatch.setattr(topic_study, "Corpus", None)
     matches = study.answer(topics.request_topic_affinity).sort_values("place")
     lists = study.answer(topics.top_reviews_per_request).sort_values("place").groupby(["request_id", "method"])
     assert "café" in set(matches.term) and not {"the", "waffles", "ice cream"} & set(matches.term)
