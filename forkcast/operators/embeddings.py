@@ -35,8 +35,6 @@ NOISE_EXPONENT = 0.75
 LEARNING_RATE = 3.0
 MIN_STEPS = 4
 MIN_TOKENS_PER_STEP = 150_000
-# A profile is trained in pieces of about this many reviews, so that no user outgrows a block.
-REVIEWS_PER_PIECE = 2000
 PROFILE_TOKENS_PER_BLOCK = 200_000
 PROFILES_PER_BATCH = 128
 
@@ -77,11 +75,7 @@ def profile_blocks(train: DataFrame, source: str) -> Blocks:
     document = text.blank_out_symbols(source) if source == "text" else F.col(source)
     pieces = profile_pieces(train, source).withColumn("terms", text.social_tokens(document))
     documents = pieces.selectExpr(
-        "city AS group",
-        "user_id AS id",
-        "struct(review_date, review_id) AS position",
-        f"pmod(xxhash64(review_id), ceil(counts / {REVIEWS_PER_PIECE})) AS piece",
-        "terms",
+        "city AS group", "user_id AS id", "struct(review_date, review_id) AS position", "piece", "terms"
     )
     return Blocks(materialise(documents), PROFILE_TOKENS_PER_BLOCK)
 

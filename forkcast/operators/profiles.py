@@ -10,9 +10,10 @@ from forkcast.functions import text, vectors
 from forkcast.operators.joins import lookup
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.splits import USER
-from forkcast.sources.scratch import materialise, materialise_table
+from forkcast.sources.scratch import materialise_table
 
 SOURCES = ("text", "categories")
+REVIEWS_PER_PIECE = 2000
 MIN_USERS_PER_TERM = 5
 MAX_SHARE_PER_TERM = 0.8
 
@@ -34,32 +35,31 @@ def joined_profiles(train: DataFrame, piece: Column, separator: str) -> DataFram
 def profile_pieces(train: DataFrame, source: str) -> DataFrame:
     """Rows whose `source` strings, cut into words one by one, give the words of the joined profile.
 
-    Texts are joined by spaces, so the train rows will do. Category lists are joined without a separator:
-    where one ends in a word character instead of a bracket, that word runs on into the next list and is
-    moved there.
+    Each has a `piece` number. Most profiles are one piece, but a very busy user's is dealt into several,
+    so that the rows of a piece can always share a task.
     """
     if source not in SOURCES:
         raise ValueError(f"Unknown profile {source!r}; choose from {', '.join(SOURCES)}")
-    if source == "text" or train.where(F.col(source).rlike(rf"{text.WORD_CHARACTER}\z")).isEmpty():
-        return train
-    last_word = F.reverse(F.regexp_extract(F.reverse(source), rf"\A{text.WORD_CHARACTER}*+", 0))
-    cut = train.select(*USER, "review_date", "review_id", "counts", source, last_word.alias("tail"))
-    cut = cut.withColumn("head", F.expr(f"left({source}, length({source}) - length(tail))"))
-    numbered = running_totals(cut, USER, ["review_date", "review_id"], {"n_heads": F.expr("int(head <> '')")})
-    parts = numbered.selectExpr("*", "stack(2, n_heads - 1, head, n_heads, tail) AS (piece_no, part)")
-    parts = parts.where("part <> ''")
-    return parts.groupBy(*USER, "counts", "piece_no").agg(
-        F.expr(f"listagg(part) WITHIN GROUP (ORDER BY review_date, review_id) AS {source}"),
-        F.expr("max(review_date) AS review_date"),
-        F.expr("max_by(review_id, struct(review_date, review_id)) AS review_id"),
-    )
+    if source == "categories" and not train.where(F.col(source).rlike(rf"{text.WORD_CHARACTER}\z")).isEmpty():
+        train = _with_run_on_words(train)
+    return train.withColumn("piece", F.expr(f"pmod(xxhash64(review_id), ceil(counts / {REVIEWS_PER_PIECE}))"))
 
 
 def term_counts(train: DataFrame, source: str, stop_words: DataFrame) -> DataFrame:
-    """How often each user's profile of the `source` column has each term, as `tf`, stop words left out."""
+    """How often each user's profile of the `source` column has each term, as `tf`, stop words left out.
+
+    Whole strings are shuffled, by piece, and counted where they land. That moves far less than their
+    terms would. Only the counts of users with several pieces need a second shuffle.
+    """
+    pieces = profile_pieces(train, source).repartition(*USER, "piece")
+    occurrences = pieces.select(*USER, "piece", "counts", F.explode(text.terms(source)).alias("term"))
+    counted = occurrences.groupBy(*occurrences.columns).agg(F.expr("count(*) AS tf"))
     ignored = stop_words.where("stop_list = 'profile'").selectExpr("word AS term")
-    occurrences = profile_pieces(train, source).select(*USER, F.explode(text.terms(source)).alias("term"))
-    return occurrences.groupBy(*USER, "term").agg(F.expr("count(*) AS tf")).join(ignored, "term", "left_anti")
+    per_piece = materialise_table(counted.join(ignored, "term", "left_anti").drop("piece"))
+
+    is_whole = F.col("counts") <= REVIEWS_PER_PIECE
+    added_up = per_piece.where(~is_whole).groupBy(*USER, "term").agg(F.expr("sum(tf) AS tf"))
+    return added_up.unionByName(per_piece.where(is_whole).drop("counts"))
 
 
 def vocabulary(
@@ -81,7 +81,7 @@ def tfidf_vectors(train: DataFrame, source: str, stop_words: DataFrame) -> DataF
     Counts are added up term by term first, so a vector is never longer than the vocabulary, however
     much its user wrote.
     """
-    counts = materialise(term_counts(train, source, stop_words))
+    counts = term_counts(train, source, stop_words)
     idfs = materialise_table(vocabulary(counts, train).select("city", "term", "idf"))
     return (
         lookup(counts, idfs, ["city", "term"])
@@ -109,3 +109,24 @@ def vector_entries(user_vectors: DataFrame) -> DataFrame:
     else:
         entries = "posexplode(weights) AS (term, weight)"
     return user_vectors.selectExpr("*", entries).drop("terms", "tfs", "weights").where("weight <> 0")
+
+
+def _with_run_on_words(train: DataFrame) -> DataFrame:
+    """Category lists are joined without a separator, so a word that ends one runs on into the next.
+
+    Such last words are moved to the start of the next list. Printed lists end in a bracket and have none.
+    """
+    last_word = F.reverse(F.regexp_extract(F.reverse("categories"), rf"\A{text.WORD_CHARACTER}*", 0))
+    cut = train.select(*USER, "review_date", "review_id", "counts", "categories", last_word.alias("tail"))
+    cut = cut.withColumn("head", F.expr("left(categories, length(categories) - length(tail))"))
+    return (
+        running_totals(cut, USER, ["review_date", "review_id"], {"n_heads": F.expr("int(head <> '')")})
+        .selectExpr("*", "stack(2, n_heads - 1, head, n_heads, tail) AS (list_no, part)")
+        .where("part <> ''")
+        .groupBy(*USER, "counts", "list_no")
+        .agg(
+            F.expr("listagg(part) WITHIN GROUP (ORDER BY review_date, review_id) AS categories"),
+            F.expr("max(review_date) AS review_date"),
+            F.expr("max_by(review_id, struct(review_date, review_id)) AS review_id"),
+        )
+    )

@@ -17,11 +17,21 @@ USER = ("city", "user_id")
 BUSINESS = ("city", "business_id")
 VISIT = ("city", "user_id", "business_id")
 
-SPLITS_SCHEMA = (
-    "review_id bigint, city string, split string, user_id string, business_id string, categories string, "
-    "stars_review double, review_date date, text string, useful_review int, funny_review int, cool_review int, "
-    "counts bigint"
-)
+SPLIT_COLUMNS = {
+    "review_id": "bigint",
+    "city": "string",
+    "split": "string",
+    "user_id": "string",
+    "business_id": "string",
+    "categories": "string",
+    "stars_review": "double",
+    "review_date": "date",
+    "text": "string",
+    "useful_review": "int",
+    "funny_review": "int",
+    "cool_review": "int",
+    "counts": "bigint",
+}
 RATING_COLUMNS = ("review_id", "city", "split", "user_id", "business_id", "stars_review", "review_date")
 REVIEW_VOTES = ("useful AS useful_review", "funny AS funny_review", "cool AS cool_review")
 
@@ -65,38 +75,36 @@ def active_reviews(
 ) -> DataFrame:
     """Restaurant reviews by users with `min_reviews` of them in the city, that number being `counts`.
 
-    Users are counted and checked on ids alone and their table is measured first, so texts are carried
-    only for the reviews that stay. Copies of a review are still among the rows.
+    Texts, which are most of the bytes, take no part in these joins; `city_splits` fetches them later.
     """
-    visits = restaurant_reviews(reviews, businesses, cities)
-    counted = visits.groupBy(*USER).agg(F.expr("count(DISTINCT review_id) AS counts"))
+    ratings = reviews.select("review_id", "user_id", "business_id", "stars", "review_date")
+    visits = materialise_table(restaurant_reviews(ratings, businesses, cities).distinct())
+    counted = visits.groupBy(*USER).agg(F.expr("count(*) AS counts"))
     active = by_known_users(counted.where(F.col("counts") >= min_reviews), reviewers)
     return lookup(visits, materialise_table(active), USER)
 
 
-def city_splits(active: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The usable reviews among `active_reviews`, once each, with all or some columns of SPLITS_SCHEMA."""
-    usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
-    shaped = usable.withColumn("split", time_split(F.col("review_date"))).selectExpr(
-        "review_id",
-        "city",
-        "split",
-        "user_id",
-        "business_id",
-        "categories",
-        "double(stars) AS stars_review",
-        "review_date",
-        "text",
-        *REVIEW_VOTES,
-        "counts",
-    )
-    return shaped.select(*columns).distinct()
+def set_aside(active: DataFrame) -> DataFrame:
+    """The other `active_reviews`, with the reason."""
+    judged = active.select("review_id", *VISIT, "stars", "review_date", split_or_fault().alias("reason"))
+    return judged.where(~F.col("reason").isin(*SPLITS))
 
 
-def set_aside(active: DataFrame) -> DataFrame:
-    """The other reviews among `active_reviews`, with the reason."""
-    judged = active.select("review_id", *USER, "business_id", "stars", "review_date", split_or_fault().alias("reason"))
-    return judged.where(~F.col("reason").isin(*SPLITS)).distinct()
+def city_splits(active: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The `active_reviews` that have a real date and a rating on the scale, with split, text and votes.
+
+    Texts are shuffled once and never broadcast, and a reader pays only for those it uses: Catalyst drops
+    the join if none of its columns is read, carries a filter on `split` over to the reviews, and applies
+    the semi join before the shuffle if the ratings are few enough to broadcast.
+    """
+    usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
+    columns = {"split": time_split(F.col("review_date")), "stars_review": F.col("stars").cast("double")}
+    ratings = materialise_table(usable.withColumns(columns))
+
+    key = ["review_id", "split"]
+    contents = reviews.withColumn("split", time_split(review_day())).selectExpr(*key, "text", *REVIEW_VOTES)
+    wanted = contents.dropDuplicates(key).join(ratings, key, "left_semi")
+    return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS)
 
 
 def train_rows(splits: DataFrame) -> DataFrame:

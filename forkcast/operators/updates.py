@@ -49,11 +49,11 @@ def refreshed_splits(
     replaced = lookup(reviews, winners.select("review_id"), ["review_id"])
     authors = materialise_table(replaced.select("user_id").union(winners.select("user_id")).distinct())
     standing = lookup(lookup(reviews, authors, ["user_id"]), winners.select("review_id"), ["review_id"], "left_anti")
-    current = standing.unionByName(winners.select(*reviews.columns))
+    current = materialise_table(standing.unionByName(winners.select(*reviews.columns)))
     return (
         lookup(splits, authors, ["user_id"], "left_anti"),
         lookup(splits, authors, ["user_id"]),
-        city_splits(active_reviews(current, businesses, reviewers, cities)),
+        city_splits(active_reviews(current, businesses, reviewers, cities), current),
     )
 
 

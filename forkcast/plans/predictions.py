@@ -27,7 +27,7 @@ def neighbour_offsets(spark: SparkSession, data_dir: str, cities: Sequence[str]
 def neighbour_similarity(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Explain the text predictions: each test review's candidates, their similarity and whether they are kept."""
     inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities, "text")
+    prepared = load_splits(inputs, cities)
     vectors = load_tfidf(inputs, prepared, "text")
     return neighbours.ranked_candidates(warm_rows(prepared, ["test"]), train_rows(prepared), vectors)
 
@@ -67,7 +67,7 @@ def predict_weighted_as_written(spark: SparkSession, data_dir: str, cities: Sequ
 def approx_neighbour_prediction(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Like `predict_neighbours_text`, but estimated in linear time at restaurants with very many visitors."""
     inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities, "text")
+    prepared = load_splits(inputs, cities)
     offsets = materialise_table(ratings.rating_offsets(train_rows(prepared)))
     vectors = load_tfidf(inputs, prepared, "text")
     estimates = neighbours.estimate_top_neighbours(ratings.baselines(prepared), offsets, vectors)
@@ -77,7 +77,7 @@ def approx_neighbour_prediction(spark: SparkSession, data_dir: str, cities: Sequ
 def rating_error_report(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Compare user mean, business mean and both neighbour rules on the validation and test reviews."""
     inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities, "text")
+    prepared = load_splits(inputs, cities)
     steps = [lambda: Neighbourhoods.of_splits(prepared, ["val", "test"]), lambda: load_tfidf(inputs, prepared, "text")]
     layout, vectors = side_by_side(spark, steps)
     with_means = lookup(layout.rows, ratings.business_means(train_rows(prepared)), BUSINESS)
@@ -110,6 +110,6 @@ def bootstrap_samples(
 
 
 def _layout_and_vectors(inputs: Inputs, cities: Sequence[str], source: str) -> tuple[Neighbourhoods, DataFrame]:
-    prepared = load_splits(inputs, cities, source)
+    prepared = load_splits(inputs, cities)
     steps = [lambda: Neighbourhoods.of_splits(prepared), lambda: load_tfidf(inputs, prepared, source)]
     return tuple(side_by_side(inputs.spark, steps))

@@ -10,7 +10,7 @@ from forkcast.operators.corpus import CORPUS_CITY
 from forkcast.operators.joins import lookup
 from forkcast.operators.ordering import row_numbers
 from forkcast.operators.splits import CITIES, MIN_REVIEWS
-from forkcast.plans.shared import RAW_TABLES, build_splits, load_splits, splits_table
+from forkcast.plans.shared import RAW_TABLES, load_splits, splits_table
 from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
@@ -31,7 +31,7 @@ def prepare_city_splits(
     inputs, outputs = Inputs(spark, data_dir).require(*RAW_TABLES), Outputs(spark, output_dir)
     active = splits.active_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, cities, min_reviews)
     writes = [
-        lambda: splits_table(outputs).replace(splits.city_splits(active)),
+        lambda: splits_table(outputs).replace(splits.city_splits(active, inputs.reviews)),
         lambda: outputs.write("set_aside", splits.set_aside(active)),
     ]
     return side_by_side(spark, writes)[0]
@@ -44,7 +44,7 @@ def split_files_round_trip(
 
     Writes `split_files`, in a folder per city and split, with a header and a leading row number.
     """
-    numbered = row_numbers(build_splits(Inputs(spark, data_dir), cities), ["city", "split"], ["review_id"], "row_no")
+    numbered = row_numbers(load_splits(Inputs(spark, data_dir), cities), ["city", "split"], ["review_id"], "row_no")
     rows = numbered.selectExpr("row_no", "* EXCEPT (row_no)")
     stored = Outputs(spark, output_dir).write("split_files", rows, file_format="csv", partition_by=("city", "split"))
     return splits.split_shapes(stored.drop("row_no"))
@@ -103,5 +103,5 @@ def holdout_coverage(spark: SparkSession, data_dir: str, cities: Sequence[str] =
 
 def thin_by_categories(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Thin each split to its first review per category list."""
-    columns = [*splits.RATING_COLUMNS, "categories"]
-    return splits.thin_by_categories(build_splits(Inputs(spark, data_dir), cities, columns))
+    prepared = load_splits(Inputs(spark, data_dir), cities)
+    return splits.thin_by_categories(prepared.select(*splits.RATING_COLUMNS, "categories"))

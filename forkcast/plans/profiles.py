@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from forkcast.functions import text
 from forkcast.operators import embeddings, nmf, profiles
-from forkcast.operators.splits import CITIES, RATING_COLUMNS, train_rows
-from forkcast.plans.shared import build_splits, load_splits, load_tfidf
+from forkcast.operators.splits import CITIES, train_rows
+from forkcast.plans.shared import load_splits, load_tfidf
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
 
 
 def user_text_profiles(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
     """Each user's review texts as one string per city, with punctuation and symbols blanked out."""
-    train = train_rows(build_splits(Inputs(spark, data_dir), cities, [*RATING_COLUMNS, "text"]))
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities))
     return profiles.joined_profiles(train, text.blank_out_symbols("text"), " ")
 
 
@@ -23,7 +23,7 @@ def user_category_profiles(
     spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, separator: str = ""
 ) -> DataFrame:
     """The category lists of the restaurants each user reviewed, as one string per city."""
-    train = train_rows(build_splits(Inputs(spark, data_dir), cities, [*RATING_COLUMNS, "categories"]))
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities))
     return profiles.joined_profiles(train, F.col("categories"), separator)
 
 
@@ -32,7 +32,7 @@ def profile_vocabulary(
 ) -> DataFrame:
     """The terms that are neither too rare nor too common among each city's profiles."""
     inputs = Inputs(spark, data_dir)
-    train = train_rows(load_splits(inputs, cities, source))
+    train = train_rows(load_splits(inputs, cities))
     return profiles.vocabulary(profiles.term_counts(train, source, inputs.stop_words), train)
 
 
@@ -78,19 +78,19 @@ def profile_embeddings(
     window_size: int = 10,
 ) -> DataFrame:
     """Learn a dense vector for each user from the word contexts in their profile. Writes `profile_embeddings`."""
-    blocks = embeddings.profile_blocks(train_rows(load_splits(Inputs(spark, data_dir), cities, source)), source)
+    blocks = embeddings.profile_blocks(train_rows(load_splits(Inputs(spark, data_dir), cities)), source)
     vectors = embeddings.profile_vectors(blocks, embeddings.EmbeddingSettings(vector_size, window_size))
     rows = vectors.withColumnRenamed("weights", "embedding")
     return Outputs(spark, output_dir).write("profile_embeddings", rows, partition_by=["city"])
 
 
 def _tfidf_entries(inputs: Inputs, cities: Sequence[str], source: str) -> DataFrame:
-    train = train_rows(load_splits(inputs, cities, source))
+    train = train_rows(load_splits(inputs, cities))
     return profiles.tfidf_entries(profiles.tfidf_vectors(train, source, inputs.stop_words))
 
 
 def _nmf_factors(inputs: Inputs, outputs: Outputs, cities: Sequence[str], source: str, n_components: int) -> DataFrame:
-    prepared = load_splits(inputs, cities, source)
+    prepared = load_splits(inputs, cities)
     tfidf = load_tfidf(inputs, prepared, source)
     fitted = nmf.factorise(nmf.weight_blocks(tfidf), nmf.NmfSettings(n_components))
     return outputs.write("nmf_factors", fitted.both_sides(train_rows(prepared), tfidf), partition_by=["side"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forkcast.operators import corpus, profiles, splits
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs, Table
+from forkcast.sources.schemas import ddl
 from forkcast.sources.scratch import materialise, materialise_table
 
 RAW_TABLES = ("reviews", "businesses", "reviewers")
@@ -16,27 +17,21 @@ RAW_TABLES = ("reviews", "businesses", "reviewers")
 
 def splits_table(outputs: Outputs) -> Table:
     """The stored splits, in a folder per city and split."""
-    return outputs.table("splits", schema=splits.SPLITS_SCHEMA, partition_by=("city", "split"))
+    return outputs.table("splits", schema=ddl(splits.SPLIT_COLUMNS), partition_by=("city", "split"))
 
 
-def build_splits(inputs: Inputs, cities: Sequence[str], columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The splits straight from the raw tables, for a job that reads them once."""
-    active = splits.active_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, cities)
-    return splits.city_splits(active, columns)
-
-
-def load_splits(inputs: Inputs, cities: Sequence[str], *sources: str, splits_dir: str | None = None) -> DataFrame:
-    """The ratings of the splits and the named profile columns, ready to be read many times.
+def load_splits(inputs: Inputs, cities: Sequence[str], splits_dir: str | None = None) -> DataFrame:
+    """The cities' splits, cheap to read many times as long as their texts are left out.
 
     They are prepared afresh, unless `splits_dir` names the output folder of `prepare_city_splits`.
     """
-    columns = [*splits.RATING_COLUMNS, "counts", *sources]
     if splits_dir is None:
-        return materialise_table(build_splits(inputs, cities, columns))
+        active = splits.active_reviews(inputs.reviews, inputs.businesses, inputs.reviewers, cities)
+        return splits.city_splits(active, inputs.reviews)
     stored = splits_table(Outputs(inputs.spark, splits_dir))
     if not stored.exists():
         raise FileNotFoundError(f"{splits_dir} holds no splits; run prepare_city_splits first")
-    return stored.read().where(F.col("city").isin(*cities)).select(*columns)
+    return stored.read().where(F.col("city").isin(*cities))
 
 
 def load_tfidf(inputs: Inputs, prepared: DataFrame, source: str) -> DataFrame:

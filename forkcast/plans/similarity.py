@@ -33,4 +33,4 @@ def most_similar_vectors(
 
 
 def _text_vectors(inputs: Inputs, cities: Sequence[str]) -> DataFrame:
-    return load_tfidf(inputs, load_splits(inputs, cities, "text"), "text")
+    return load_tfidf(inputs, load_splits(inputs, cities), "text")

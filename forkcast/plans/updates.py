@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import updates
 from forkcast.operators.splits import CITIES
-from forkcast.plans.shared import build_splits, splits_table
+from forkcast.plans.shared import load_splits, splits_table
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
 from forkcast.sources.scratch import materialise_table
@@ -35,7 +35,7 @@ def refresh_city_splits(
     """
     inputs = Inputs(spark, data_dir)
     table = splits_table(Outputs(spark, output_dir))
-    stored = table.read_or_build(lambda: build_splits(inputs, cities))
+    stored = table.read_or_build(lambda: load_splits(inputs, cities))
     originals = updates.original_versions(inputs.reviews)
     winners = materialise_table(updates.winning_updates(originals, inputs.review_updates))
     untouched, stale, fresh = updates.refreshed_splits(

@@ -36,9 +36,9 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark):
     ids=["text", "categories"],
 )
 def test_every_token_of_a_profile_counts_even_if_it_is_trained_in_pieces(spark, odd_dir, monkeypatch, source, sql):
-    monkeypatch.setattr(embeddings, "REVIEWS_PER_PIECE", 10)
+    monkeypatch.setattr("forkcast.operators.profiles.REVIEWS_PER_PIECE", 10)
     monkeypatch.setattr(embeddings, "PROFILE_TOKENS_PER_BLOCK", 500)
-    train = train_rows(load_splits(Inputs(spark, odd_dir), ["Charlotte"], source))
+    train = train_rows(load_splits(Inputs(spark, odd_dir), ["Charlotte"]))
     users = embeddings.profile_vectors(embeddings.profile_blocks(train, source)).toPandas()
 
     whole = spark.createDataFrame(sql_rows(sql, odd_dir)).where("city = 'Charlotte'")

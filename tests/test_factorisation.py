@@ -173,7 +173,7 @@ def test_neither_side_of_the_non_negative_factors_can_be_much_improved(runs, tra
 @pytest.fixture(scope="module")
 def odd_blocks(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    return nmf.weight_blocks(load_tfidf(inputs, load_splits(inputs, CITIES, "text"), "text"))
+    return nmf.weight_blocks(load_tfidf(inputs, load_splits(inputs, CITIES), "text"))
 
 
 def test_term_factors_too_large_to_broadcast_give_the_same_fit(odd_blocks):

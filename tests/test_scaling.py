@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from forkcast import Inputs
 from forkcast.operators import joins, ordering
-from forkcast.operators.splits import CITIES, RATING_COLUMNS
-from forkcast.plans.shared import build_splits
-from tests.support import configured
+from forkcast.operators.splits import CITIES, RATING_COLUMNS, restaurant_reviews, train_rows
+from forkcast.plans import profiles, profiles_sql
+from forkcast.plans.shared import load_splits
+from tests.support import assert_same_rows, configured, sql_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -59,8 +60,24 @@ def test_any_number_of_requests_is_answered_without_a_join(spark, capsys, monkey
     assert sorted(map(tuple, pairs.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_rating_jobs_read_no_text_and_push_their_filters_down(spark, odd_dir, capsys):
-    build_splits(Inputs(spark, odd_dir), CITIES, RATING_COLUMNS).explain("formatted")
+def test_term_weights_do_not_depend_on_how_busy_users_are_cut_up(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("forkcast.operators.profiles.REVIEWS_PER_PIECE", 30)
+    assert_same_rows(profiles.text_tfidf_profiles(spark, odd_dir), sql_rows(profiles_sql.TEXT_TFIDF_PROFILES, odd_dir))
+
+
+def test_business_filters_reach_the_scan(spark, odd_dir, capsys):
+    inputs = Inputs(spark, odd_dir)
+    restaurant_reviews(inputs.reviews, inputs.businesses, CITIES).explain("formatted")
     plan = capsys.readouterr().out
-    assert "text:string" not in plan
     assert "StringContains(categories,Restaurants)" in plan and "In(city" in plan
+
+
+def test_readers_of_the_splits_pay_only_for_the_texts_they_use(spark, odd_dir, capsys):
+    splits = load_splits(Inputs(spark, odd_dir), CITIES)
+    with configured(spark, AS_IF_LARGE):
+        assert "Join" not in final_plan(splits.select(*RATING_COLUMNS), capsys)
+        train_rows(splits).select("user_id", "text").explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    assert len([step for step in steps if "Exchange" in step and "first#" in step]) == 1
+    assert not [step for step in steps if "Exchange" in step and "text#" in step]
+    assert [step for step in steps if "Filter" in step and "text#" in step and "2015" in step]
