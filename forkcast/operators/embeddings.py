@@ -21,7 +21,7 @@ from forkcast.operators.blocks import Block, Blocks, term_key
 from forkcast.operators.profiles import profile_pieces
 from forkcast.operators.splits import USER
 from forkcast.operators.term_model import (
-    MAX_BROADCAST_VALUES,
+    MAX_BROADCAST_BYTES,
     TermModel,
     learn_until_settled,
     new_model,
@@ -60,7 +60,7 @@ CORPUS_SETTINGS = EmbeddingSettings(window=5, max_passes=100, downsampling=1e-3)
 
 
 def word_vectors(
-    reviews: DataFrame, settings: EmbeddingSettings = CORPUS_SETTINGS, max_broadcast: int = MAX_BROADCAST_VALUES
+    reviews: DataFrame, settings: EmbeddingSettings = CORPUS_SETTINGS, max_broadcast: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """An `embedding` for every distinct token of the reviews. Contexts never cross reviews."""
     blocks = Blocks(reviews.selectExpr("'' AS group", "review_id AS id", "tokens AS terms"), in_waves=True)
@@ -81,7 +81,7 @@ def profile_blocks(train: DataFrame, source: str) -> Blocks:
 
 
 def profile_vectors(
-    blocks: Blocks, settings: EmbeddingSettings = PROFILE_SETTINGS, max_broadcast: int = MAX_BROADCAST_VALUES
+    blocks: Blocks, settings: EmbeddingSettings = PROFILE_SETTINGS, max_broadcast: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """A vector per user, learned from their city's profiles alone; all zeros if `n_tokens` is 0.
 

@@ -118,6 +118,7 @@ def ranked_candidates(
         vectors,
         _rank_pairs,
         {"similarity": "double", "level": "bigint", "pct_rank": "double"},
+        of_target=["review_id"],
         of_candidate={"review_id": "candidate_review_id", "user_id": "neighbour_id"},
     )
     pairs = list_pairs(crowded=False)

@@ -3,7 +3,7 @@
 Non-negative factors, topics and word vectors all learn the same way: each block gets the vectors of its
 terms and returns sums per term, the sums are added up, and each vector is updated from its total.
 
-While the vectors and the sums of a pass provably fit in MAX_BROADCAST_VALUES, they are broadcast and
+While the vectors and the sums of a pass provably fit in MAX_BROADCAST_BYTES, they are broadcast and
 collected, and a pass is a single stage. Beyond that they stay a table that is joined to the blocks, so
 the vocabulary can have any size. Both ways give the same model.
 """
@@ -25,7 +25,7 @@ from forkcast.operators.blocks import Block, Blocks, unpack
 from forkcast.operators.joins import lookup
 from forkcast.sources.scratch import materialise_table
 
-MAX_BROADCAST_VALUES = 50_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 VECTORS_SCHEMA = "group string, key bigint, vector array<double>"
 
@@ -58,13 +58,13 @@ class TermModel(ABC):
 
 
 def new_model(
-    blocks: Blocks, start: Start, keys: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_VALUES
+    blocks: Blocks, start: Start, keys: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_BYTES
 ) -> TermModel:
     """A model of the blocks' terms, or else of the distinct `group` and `key` rows given and no others."""
-    width = start(np.zeros(1, np.int64)).shape[1]
+    [example] = start(np.zeros(1, np.int64))
     used = blocks.keys().select("group", "key")
     # A step returns a row of sums per block and term, so that count is checked as well as the model's.
-    max_rows = max_broadcast // width
+    max_rows = max_broadcast // example.nbytes
     found = [rows.limit(max_rows + 1).toArrow() for rows in ([used] if keys is None else [keys, used])]
     if all(len(rows) <= max_rows for rows in found):
         by_group = {group: np.unique(found[0].filter(pc.field("group") == group)["key"]) for group in blocks.n_blocks}
@@ -75,7 +75,7 @@ def new_model(
             yield _vector_rows(group, rows["key"], start(rows["key"].to_numpy()))
 
     keys = used.distinct() if keys is None else keys
-    return JoinedModel(blocks, materialise_table(keys.mapInArrow(first_vectors, VECTORS_SCHEMA)), width)
+    return JoinedModel(blocks, materialise_table(keys.mapInArrow(first_vectors, VECTORS_SCHEMA)), len(example))
 
 
 def learn_until_settled(step: Callable[[int], float], min_steps: int, max_steps: int, tolerance: float) -> None:

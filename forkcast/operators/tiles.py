@@ -8,7 +8,7 @@ which receives each user's vector once. A hot group becomes many tiles spread ov
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from forkcast.sources.schemas import ddl
 from forkcast.sources.scratch import materialise
 
 CANDIDATES_PER_TILE = 4096
+# Target blocks are this many times smaller, which keeps a tile at about two million similarities.
 CANDIDATES_PER_TARGET = 8
 USERS_PER_TASK = 5000
 
@@ -94,13 +95,14 @@ class Tiles:
         values: Mapping[str, str],
         *,
         crowded: bool | None = None,
+        of_target: Sequence[str] = (),
         of_candidate: Mapping[str, str] | None = None,
         only_targets: DataFrame | None = None,
     ) -> DataFrame:
         """Visit the tiles of the crowded groups, of the others, or of all. A missing vector counts as zeros.
 
-        The result has the target's key columns, the candidate's columns renamed as in `of_candidate`,
-        and the `values`, given by name and type. `only_targets` narrows the targets and adds its columns.
+        The result has the columns `of_target` (by default its key), those `of_candidate` under their new
+        names, and the `values`, given by name and type. `only_targets` narrows the targets and adds its columns.
         """
         members = self._members if crowded is None else self._members.where(f"(_candidate_blocks > 1) = {crowded}")
         if only_targets is not None:
@@ -113,11 +115,11 @@ class Tiles:
 
         placed = self._place(members, n_tasks)
         vectors = vectors.select(*USER, *(column for column in ("terms", "weights") if column in vectors.columns))
-        needed = lookup(self._place(members, n_tasks).select("_task", *USER).distinct(), vectors, USER)
-        of_candidate = of_candidate or {}
+        needed = lookup(placed.select("_task", *USER).distinct(), vectors, USER)
+        of_target, of_candidate = of_target or self._target_key, of_candidate or {}
         types = dict(members.dtypes)
-        keys = {name: types[name] for name in self._target_key} | {new: types[old] for old, new in of_candidate.items()}
-        run = _task(self._group, self._member, self._target_key, of_candidate, values, visit)
+        keys = {name: types[name] for name in of_target} | {new: types[old] for old, new in of_candidate.items()}
+        run = _task(self._group, self._member, of_target, of_candidate, values, visit)
         tasks = by_batch(placed, "_task", n_tasks).cogroup(by_batch(needed, "_task", n_tasks))
         return tasks.applyInArrow(run, ddl({**keys, **values}))
 
@@ -137,7 +139,7 @@ class Tiles:
 def _task(
     group: str,
     member: str,
-    of_target: list[str],
+    of_target: Sequence[str],
     of_candidate: Mapping[str, str],
     values: Mapping[str, str],
     visit: Visit,
@@ -172,7 +174,7 @@ def _task(
     return run
 
 
-def _tile_rows(members: pa.Table, group: str):
+def _tile_rows(members: pa.Table, group: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of each tile's targets and candidates, given members sorted by tile."""
     groups = pc.dictionary_encode(members[group].chunk(0)).indices.to_numpy()
     is_target = members["_is_target"].to_numpy()

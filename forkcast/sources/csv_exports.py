@@ -31,13 +31,18 @@ PLAIN_NUMBERS = {
 }
 
 
+def latin_1_to_latin_9(text: Column) -> Column:
+    """Repair ISO-8859-15 text that was read as ISO-8859-1."""
+    return F.translate(text, LATIN_1_CHARACTERS, LATIN_9_CHARACTERS)
+
+
 def decode(content: Column, charset: Column) -> Column:
     """A file's text, with U+FFFD for undecodable bytes; null for an unknown character set."""
     latin_1 = F.decode(content, "ISO-8859-1")
     return (
         F.when(charset == "UTF-8", F.make_valid_utf8(content.cast("string")))
         .when(charset == "ISO-8859-1", latin_1)
-        .when(charset == "ISO-8859-15", F.translate(latin_1, LATIN_1_CHARACTERS, LATIN_9_CHARACTERS))
+        .when(charset == "ISO-8859-15", latin_1_to_latin_9(latin_1))
     )
 
 

@@ -12,6 +12,13 @@ class MissingColumnError(ValueError):
     """An input table lacks a declared column, which Spark would silently read as nulls."""
 
 
+def require_columns(rows: DataFrame, table: str, path: str) -> None:
+    """Stop unless the rows read from `path` have all the declared columns of `table`."""
+    found = {column.lower() for column in rows.columns}
+    if missing := [column for column in TABLES[table] if column not in found]:
+        raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
+
+
 def _table(name: str) -> property:
     return property(lambda inputs: inputs.read(name), doc=f"The {name} table, repeated rows included.")
 
@@ -55,9 +62,7 @@ class Inputs:
     def require(self, *names: str) -> "Inputs":
         """Stop unless each of the named tables has all its declared columns."""
         for name in names:
-            stored = {column.lower() for column in self.spark.read.parquet(self._path(name)).columns}
-            if missing := [column for column in TABLES[name] if column not in stored]:
-                raise MissingColumnError(f"{self._path(name)} lacks the column(s) {', '.join(missing)}")
+            require_columns(self.spark.read.parquet(self._path(name)), name, self._path(name))
         return self
 
     def _path(self, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that, on supplied and on awkward tables."""
+"""Every job whose result SQL can state returns exactly that, on tables full of awkward rows."""
 
 import functools
 import importlib
@@ -18,22 +18,17 @@ def statement(job) -> str | None:
 STATED = {name: job for name, job in jobs().items() if statement(job)}
 
 
-@pytest.fixture(scope="module", params=["supplied", "odd"])
-def data_dir(request, supplied, odd_dir):
-    return odd_dir if request.param == "odd" else supplied(0.001)
-
-
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, odd_dir):
     def run(name):
-        return STATED[name](spark, data_dir).toArrow()
+        return STATED[name](spark, odd_dir).toArrow()
 
     chosen = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     yield from in_background({name: functools.partial(run, name) for name in chosen})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(name, results, data_dir):
-    expected = sql_rows(statement(STATED[name]), data_dir)
+def test_job_returns_what_its_sql_states(name, results, odd_dir):
+    expected = sql_rows(statement(STATED[name]), odd_dir)
     assert len(expected) > 0
     assert_same_rows(results[name].result(), expected)

@@ -5,9 +5,12 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from forkcast import Outputs
 from forkcast.plans import ingestion
+from forkcast.sources.csv_tables import read_csv_table
+from forkcast.sources.inputs import MissingColumnError
 from forkcast.sources.outputs import Table
 from forkcast.sources.schemas import REVIEW
 from tests.support import add_file, moment, read_inputs
@@ -111,3 +114,13 @@ def test_a_restart_loads_no_file_twice_and_loses_none(spark, tmp_path, monkeypat
     assert sorted(map(tuple, ledger.collect())) == [(1, "review", 1, 1), (2, "review", 1, 0)]
     assert sorted(row.review_id for row in outputs.read("reviews").collect()) == [1, 2]
     assert outputs.read("quarantine").count() == 1
+
+
+@pytest.mark.parametrize("charset, text", [("UTF-8", "🍕"), ("ISO-8859-1", "½ ¤"), ("ISO-8859-15", "œ €")])
+def test_ordinary_csv_files_are_matched_by_header(spark, tmp_path, charset, text):
+    header = "date,extra,review_id,user_id,business_id,stars,text,useful,funny,cool"
+    (tmp_path / "part.csv").write_bytes(f'{header}\n2016-01-01,x,7,u,b,five,"{text},\n""\\",1,,3\n'.encode(charset))
+    with pytest.raises(MissingColumnError, match="review_date"):
+        read_csv_table(spark, str(tmp_path), "reviews", charset)
+    [review] = read_csv_table(spark, str(tmp_path), "reviews", charset, {"review_date": F.col("date")}).collect()
+    assert review[:-1] == (7, "u", "b", None, "2016-01-01", f'{text},\n"\\', 1, None, 3) and review.loaded_at
