@@ -20,12 +20,14 @@ def has_valid_stars() -> Column:
     return F.coalesce(F.col("stars").between(MIN_STARS, MAX_STARS), F.lit(False))
 
 
+def year_split(year: Column) -> Column:
+    """train before the validation year, val in it, test after it; null for null."""
+    return F.get(F.lit(list(SPLITS)), F.signum(year - VALIDATION_YEAR).cast("int") + 1)
+
+
 def time_split(day: Column) -> Column:
-    """train before the validation year, val in it, test after it; null without a date."""
-    year = F.year(day)
-    return (
-        F.when(year < VALIDATION_YEAR, "train").when(year > VALIDATION_YEAR, "test").when(year.isNotNull(), "val")
-    )
+    """The split that a date falls in."""
+    return year_split(F.year(day))
 
 
 def split_or_fault() -> Column:

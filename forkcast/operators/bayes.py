@@ -78,7 +78,7 @@ class Classifiers:
             .selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability", "int(log_odds > 0) AS predicted")
         )
 
-    def judge(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def score_with_truth(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like `score`, with the truth from each review's `categories` as `actual`."""
         labelled = reviews.select("review_id", "tokens", *keep, *label_columns())
         truths = [column for column in labelled.columns if column not in reviews.columns]

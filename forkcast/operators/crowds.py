@@ -10,8 +10,9 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.functions.vectors import unit
 from forkcast.operators.joins import lookup
-from forkcast.operators.profiles import unit_vectors, vector_entries
+from forkcast.operators.profiles import vector_entries
 from forkcast.operators.splits import BUSINESS, USER, VISIT
 
 SPREAD_SKETCH_SIZE = 32
@@ -22,7 +23,7 @@ def similarity_sums(
     targets: DataFrame, candidates: DataFrame, vectors: DataFrame, factors: Mapping[str, str]
 ) -> DataFrame:
     """Per target and named SQL factor: the sum over its candidates of factor times similarity."""
-    units = unit_vectors(vectors)
+    units = vectors.withColumn("weights", unit("weights"))
     scaled = candidates.selectExpr(*VISIT, *(f"{factor} AS {name}" for name, factor in factors.items()))
     products = [F.expr(f"sum(weight * {name}) AS {name}") for name in factors]
     totals = vector_entries(lookup(scaled, units, USER)).groupBy(*BUSINESS, "term").agg(*products)

@@ -2,8 +2,8 @@
 
 The model is the continuous bag of words with negative sampling (Mikolov et al., 2013). In a step every
 block trains its own copy of its words' vectors, and the copies are averaged by how often each block has
-the word. Spark's Word2Vec was passed over because it keeps the whole vocabulary in one process, fits one
-corpus at a time, and slows down in proportion to the window; here a window of 100 costs what one of 5 does.
+the word. Spark ML's Word2Vec would keep the whole vocabulary in one process, fit one corpus at a time
+and slow down in proportion to the window; here a window of 100 costs what one of 5 does.
 """
 
 import functools

@@ -23,7 +23,7 @@ from forkcast.sources.scratch import materialise_table
 
 PERCENTILE = 0.8
 # Similarities are ranked as whole "levels", rounded to 9 decimals, so that float noise breaks no tie.
-LEVELS_PER_UNIT = 1e9
+LEVELS_PER_UNIT = 10**9
 # Enough bins to single out any one level in two passes.
 SEARCH_BINS = 1 << 16
 MIN_CROWD_TO_ESTIMATE = 1024
@@ -168,8 +168,9 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
         .agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(offsets) AS offsets"),
-            F.expr("min(level) AS low"),
-            F.expr("max(level) AS high"),
+            # The two pools span all levels beyond the bracket, should rounding ever put the cut there.
+            F.expr(f"min(if(bin < 0, -{LEVELS_PER_UNIT}, level)) AS low"),
+            F.expr(f"max(if(bin < {SEARCH_BINS}, level, {LEVELS_PER_UNIT})) AS high"),
         )
         .withColumns(
             {

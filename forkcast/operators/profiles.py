@@ -6,7 +6,7 @@ A frame of user vectors has `city`, `user_id` and `weights`; sparse ones also ha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions import text, vectors
+from forkcast.functions import text
 from forkcast.operators.joins import lookup
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.splits import USER
@@ -24,7 +24,7 @@ def joined_profiles(train: DataFrame, piece: Column, separator: str) -> DataFram
     The string is the result here, so a user's pieces must meet in one row. No model reads these
     strings; they all work review by review and cope with users of any size.
     """
-    profile = f"listagg(piece, '{separator}') WITHIN GROUP (ORDER BY review_date, review_id)"
+    profile = f"listagg(piece, string(X'{separator.encode().hex()}')) WITHIN GROUP (ORDER BY review_date, review_id)"
     return (
         train.withColumn("piece", piece)
         .groupBy(*USER)
@@ -85,18 +85,14 @@ def tfidf_vectors(train: DataFrame, source: str, stop_words: DataFrame) -> DataF
     idfs = materialise_table(vocabulary(counts, train).select("city", "term", "idf"))
     return (
         lookup(counts, idfs, ["city", "term"])
+        .withColumn("raw", F.expr("tf * idf"))
         .groupBy(*USER)
-        .agg(F.expr("sort_array(collect_list(struct(term, tf, tf * idf AS raw))) AS entries"))
-        .selectExpr(*USER, "entries.term AS terms", "entries.tf AS tfs", "entries.raw AS weights")
-        .transform(unit_vectors)
+        .agg(F.expr("collect_list(struct(term, tf, raw)) AS entries"), F.expr("sqrt(sum(raw * raw)) AS length"))
+        .withColumn("weights", F.expr("transform(entries.raw, raw -> raw / length)"))
+        .selectExpr(*USER, "entries.term AS terms", "entries.tf AS tfs", "weights")
     )
 
 
-def unit_vectors(user_vectors: DataFrame) -> DataFrame:
-    """Scale every vector to length 1; all-zero ones stay as they are."""
-    return user_vectors.withColumn("weights", vectors.unit("weights"))
-
-
 def tfidf_entries(tfidf: DataFrame) -> DataFrame:
     """TF-IDF vectors as one row per user and term."""
     return tfidf.selectExpr(*USER, "inline(arrays_zip(terms, tfs, weights)) AS (term, tf, weight)")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.categories import is_restaurant
-from forkcast.functions.reviews import SPLITS, has_valid_stars, review_day, split_or_fault, time_split
+from forkcast.functions.reviews import SPLITS, has_valid_stars, review_day, split_or_fault, time_split, year_split
 from forkcast.operators.joins import keep_known, lookup
 from forkcast.sources.scratch import materialise_table
 
@@ -102,7 +102,8 @@ def city_splits(active: DataFrame, reviews: DataFrame) -> DataFrame:
     ratings = materialise_table(usable.withColumns(columns))
 
     key = ["review_id", "split"]
-    contents = reviews.withColumn("split", time_split(review_day())).selectExpr(*key, "text", *REVIEW_VOTES)
+    year = F.substring("review_date", 1, 4).try_cast("int")
+    contents = reviews.withColumn("split", year_split(year)).selectExpr(*key, "text", *REVIEW_VOTES)
     wanted = contents.dropDuplicates(key).join(ratings, key, "left_semi")
     return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS)
 

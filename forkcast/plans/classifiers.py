@@ -39,8 +39,8 @@ def naive_bayes_scores(
 ) -> DataFrame:
     """Each corpus review's probability of each label, from classifiers trained on that same corpus."""
     loaded = Corpus(Inputs(spark, data_dir), city)
-    judged = _train(loaded.reviews, loaded.vocabulary, labels).judge(loaded.reviews)
-    return judged.select("label", "review_id", "actual", "log_odds", "probability", "predicted")
+    scored = _train(loaded.reviews, loaded.vocabulary, labels).score_with_truth(loaded.reviews)
+    return scored.select("label", "review_id", "actual", "log_odds", "probability", "predicted")
 
 
 def naive_bayes_evaluation(
@@ -65,7 +65,7 @@ def naive_bayes_holdout(
     train = train_rows(reviews)
     classifiers = _train(train, corpus.vocabulary(train, inputs.stop_words, inputs.lemmas), labels)
     return (
-        classifiers.judge(reviews.where("split <> 'train'"), keep=["split"])
+        classifiers.score_with_truth(reviews.where("split <> 'train'"), keep=["split"])
         .groupBy("label", "split")
         .agg(
             F.expr("count_if(predicted = 1 AND actual = 1) AS true_positives"),
@@ -97,13 +97,13 @@ def approx_ranking_metrics(
     loaded = Corpus(inputs, city)
     listings = inputs.businesses.where("city IS NOT NULL").select("business_id", "city", "categories").distinct()
     reviews = loaded.lemmatise(once_each(lookup(inputs.reviews, listings, ["business_id"])))
-    judged = _train(loaded.reviews, loaded.vocabulary, labels).judge(reviews, keep=["city"])
-    return _ranking(judged, ["label", "city"]).where("n_positive > 0 AND n_positive < n_reviews")
+    scored = _train(loaded.reviews, loaded.vocabulary, labels).score_with_truth(reviews, keep=["city"])
+    return _ranking(scored, ["label", "city"]).where("n_positive > 0 AND n_positive < n_reviews")
 
 
 def _train(reviews: DataFrame, vocabulary: DataFrame, labels: Sequence[str]) -> bayes.Classifiers:
     return bayes.Classifiers(materialise_table(bayes.fit(reviews, vocabulary, labels)))
 
 
-def _ranking(judged: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return metrics.ranking_metrics(judged.withColumn("score", F.round("log_odds", RANKING_DECIMALS)), groups)
+def _ranking(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return metrics.ranking_metrics(scored.withColumn("score", F.round("log_odds", RANKING_DECIMALS)), groups)

@@ -13,7 +13,20 @@ from forkcast.operators.splits import CITIES, MIN_REVIEWS
 from forkcast.plans.shared import RAW_TABLES, load_splits, splits_table
 from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
-from forkcast.sources.outputs import Outputs
+from forkcast.sources.outputs import Outputs, Table
+from forkcast.sources.schemas import ddl
+
+CITY_REVIEWS_SCHEMA = (
+    "review_id bigint, business_id string, business_name string, user_id string, user_name string, "
+    "business_stars double, business_review_count int, categories string, stars_review int, review_date string, "
+    "text string, useful_review int, funny_review int, cool_review int, friends string"
+)
+
+
+def split_files(outputs: Outputs) -> Table:
+    """The splits as CSV files, in a folder per city and split."""
+    schema = ddl({"row_no": "bigint", **splits.SPLIT_COLUMNS})
+    return outputs.table("split_files", schema=schema, file_format="csv", partition_by=("city", "split"))
 
 
 def prepare_city_splits(
@@ -45,9 +58,8 @@ def split_files_round_trip(
     Writes `split_files`, in a folder per city and split, with a header and a leading row number.
     """
     numbered = row_numbers(load_splits(Inputs(spark, data_dir), cities), ["city", "split"], ["review_id"], "row_no")
-    rows = numbered.selectExpr("row_no", "* EXCEPT (row_no)")
-    stored = Outputs(spark, output_dir).write("split_files", rows, file_format="csv", partition_by=("city", "split"))
-    return splits.split_shapes(stored.drop("row_no"))
+    read_back = split_files(Outputs(spark, output_dir)).replace(numbered)
+    return splits.split_shapes(read_back.drop("row_no"))
 
 
 def export_city_review_table(
@@ -65,22 +77,8 @@ def export_city_review_table(
     reviews = splits.once_each(lookup(inputs.reviews, businesses.distinct(), ["business_id"]))
     # Friend lists can be very long, so they join last and are never shuffled once per review.
     joined = lookup(reviews, inputs.reviewers.select("user_id", "user_name", "friends").distinct(), ["user_id"])
-    table = joined.selectExpr(
-        "review_id",
-        "business_id",
-        "business_name",
-        "user_id",
-        "user_name",
-        "business_stars",
-        "business_review_count",
-        "categories",
-        "stars AS stars_review",
-        "review_date",
-        "text",
-        *splits.REVIEW_VOTES,
-        "friends",
-    )
-    return outputs.write("city_reviews", table, file_format="csv")
+    renamed = joined.selectExpr("*", "stars AS stars_review", *splits.REVIEW_VOTES)
+    return outputs.write("city_reviews", renamed, schema=CITY_REVIEWS_SCHEMA, file_format="csv")
 
 
 def preparation_funnel(

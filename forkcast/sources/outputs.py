@@ -54,7 +54,8 @@ class _Write(NamedTuple):
 class Table:
     """A stored table: its latest full write, plus the rows appended or upserted since.
 
-    `schema` lets a table be read while it has no rows. `key` names the columns that upserts match on.
+    `schema` declares the columns that are written and read; by default those of the first rows written.
+    `key` names the columns that upserts match on.
     """
 
     spark: SparkSession
@@ -98,7 +99,8 @@ class Table:
         if len(self._live_writes()) < UPSERTS_BEFORE_REWRITE:
             self.append(rows)
         else:
-            self.replace(rows.unionByName(self.read().join(rows, list(self.key), "left_anti")))
+            unchanged = self.read().join(rows, list(self.key), "left_anti")
+            self.replace(rows.unionByName(unchanged, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -123,7 +125,7 @@ class Table:
     def _write(self, rows: DataFrame, extent: str) -> str:
         self.schema = self.schema or rows.schema
         path = f"{self.path}/{self.n_writes():09d}-{extent}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer = rows.select(*self.schema.names).write.format(self.file_format).partitionBy(*self.partition_by)
         writer.options(**FORMAT_OPTIONS[self.file_format], **WRITE_SUCCESS_MARKER).save(path)
         return path
 

@@ -69,7 +69,7 @@ class ReviewStream:
         Returns the table as it stands when the stream ends.
         """
         store = table.upsert if table.key else table.append
-        self.for_each_batch(stream, table, lambda batch: store(rows_for(batch).select(*table.schema.names)))
+        self.for_each_batch(stream, table, lambda batch: store(rows_for(batch)))
         return table.read()
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
