@@ -1,13 +1,10 @@
 """Newer versions of reviews, and what they change in the city splits."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup
-from forkcast.operators.splits import active_reviews, city_splits, once_each
-from forkcast.sources.scratch import materialise_table
+from forkcast.operators.splits import once_each
 
 # Later loads win. At the same time an update beats an original row, and a higher update a lower one.
 VERSION = "named_struct('loaded_at', loaded_at, 'is_update', update_id IS NOT NULL, 'id', coalesce(update_id, 0))"
@@ -33,28 +30,16 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_splits(
-    splits: DataFrame,
-    reviews: DataFrame,
-    winners: DataFrame,
-    businesses: DataFrame,
-    reviewers: DataFrame,
-    cities: Sequence[str],
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The untouched rows of `splits`, the rows to replace, and their replacements.
+def touched_users(reviews: DataFrame, winners: DataFrame) -> DataFrame:
+    """The authors that the `winning_updates` name, and those of the rows they replace."""
+    replaced = once_each(reviews).join(winners, "review_id", "left_semi")
+    return replaced.select("user_id").union(winners.select("user_id")).distinct()
 
-    A row of the splits depends only on its author's reviews, so only the old and new authors of the
-    reviews in `winners` are prepared again.
-    """
-    replaced = lookup(reviews, winners.select("review_id"), ["review_id"])
-    authors = materialise_table(replaced.select("user_id").union(winners.select("user_id")).distinct())
-    standing = lookup(lookup(reviews, authors, ["user_id"]), winners.select("review_id"), ["review_id"], "left_anti")
-    current = materialise_table(standing.unionByName(winners.select(*reviews.columns)))
-    return (
-        lookup(splits, authors, ["user_id"], "left_anti"),
-        lookup(splits, authors, ["user_id"]),
-        city_splits(active_reviews(current, businesses, reviewers, cities), current),
-    )
+
+def current_reviews(reviews: DataFrame, winners: DataFrame, users: DataFrame) -> DataFrame:
+    """All reviews of the `touched_users`, with the winning updates applied."""
+    theirs = once_each(lookup(reviews, users, ["user_id"]))
+    return theirs.join(winners, "review_id", "left_anti").unionByName(winners.select(*reviews.columns))
 
 
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:

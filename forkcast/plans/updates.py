@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators import updates
-from forkcast.operators.splits import CITIES
+from forkcast.operators.joins import lookup
+from forkcast.operators.splits import CITIES, active_reviews, city_splits
 from forkcast.plans.shared import load_splits, splits_table
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
@@ -30,7 +31,8 @@ def refresh_city_splits(
 ) -> DataFrame:
     """Bring the stored `splits` up to date with the review updates, and tell what became of each row.
 
-    Splits that are not stored yet are prepared first. Users who cross the activity threshold enter or
+    Splits that are not stored yet are prepared first. A row depends only on its author's reviews, so only
+    the users that an update touches are prepared again. Those who cross the activity threshold enter or
     leave with all their reviews.
     """
     inputs = Inputs(spark, data_dir)
@@ -38,10 +40,13 @@ def refresh_city_splits(
     stored = table.read_or_build(lambda: load_splits(inputs, cities))
     originals = updates.original_versions(inputs.reviews)
     winners = materialise_table(updates.winning_updates(originals, inputs.review_updates))
-    untouched, stale, fresh = updates.refreshed_splits(
-        stored, inputs.reviews, winners, inputs.businesses, inputs.reviewers, cities
-    )
-    fresh = materialise_table(fresh)
-    table.replace(untouched.unionByName(fresh).select(*stored.columns))
+    users = materialise_table(updates.touched_users(inputs.reviews, winners))
+
+    reviews = materialise_table(updates.current_reviews(inputs.reviews, winners, users))
+    active = active_reviews(reviews, inputs.businesses, inputs.reviewers, cities)
+    fresh = materialise_table(city_splits(active, reviews))
+    stale, untouched = lookup(stored, users, ["user_id"]), lookup(stored, users, ["user_id"], "left_anti")
+    table.replace(untouched.unionByName(fresh))
+
     statuses = updates.compare_rows(stale, fresh).unionByName(untouched.withColumn("status", F.lit("kept")))
     return statuses.select("review_id", "status", "city", "split", "user_id", "stars_review", "counts")
