@@ -17,11 +17,13 @@ from forkcast.functions.matrices import spans
 from forkcast.llm.broadcasts import broadcast_with_code
 from forkcast.llm.tables import text_or_empty
 
-TEXT_BYTES_AT_ONCE = 1 << 23
+TEXT_BYTES_AT_ONCE = 1 << 22
 WORDS_AT_ONCE = 128
 MAX_KNOWN_WORDS = 1 << 21
 SEPARATOR = "~"
-PROBE = " Two  words,\tor 3\r\nlines' worth: café of the 世界! "
+PROBE = " Two  WORDS...\tor 3\r\nlines' worth: Café, of the 世界! "
+LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PUNCTUATION = '!"#$%&()*+,-./:;=?'
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,8 @@ def ids_crc32(ids: np.ndarray) -> int:
 class Encoder:
     """Encodes batches of texts. As a broadcast value, it lives as long as its Python worker.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Most words have been seen before,
-    so only new ones go to the tokenizer, which is several times faster. Other tokenizers get whole texts.
+    If the tokenizer drops white space and case, a text's ids are those of its words in a row. Most words have been seen
+    before, so only new ones go to the tokenizer, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -92,11 +94,13 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._vocabulary.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        if self._whole(PROBE) == b"".join(map(self._whole, PROBE.split())):
+        if self._whole(PROBE) == b"".join(map(self._whole, _stems_and_tails(pa.array(PROBE.split())).to_pylist())):
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            each = pa.ListArray.from_arrays(words.offsets, self._of_words(coded.dictionary).take(coded.indices))
-            ids = pc.binary_join(each, b"")
+            parts = _stems_and_tails(coded.dictionary).dictionary_encode()
+            of_parts = self._of_words(parts.dictionary).take(parts.indices)
+            of_words = pc.binary_join(pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, 2), of_parts), b"")
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words.take(coded.indices)), b"")
         else:
             ids = pa.array([self._whole(text.as_py()) for text in texts], pa.binary())
         return pc.binary_join_element_wise(ids, self._packed([self._vocabulary.end_id]), b"")
@@ -118,18 +122,28 @@ class Encoder:
         """Encode words in one call, with a separator between them; one by one if its id does not tell them apart."""
         id_type = self._vocabulary.id_type
         joined, separator = self._whole(f" {SEPARATOR} ".join(words)), np.frombuffer(self._whole(SEPARATOR), id_type)
-        cuts = (np.flatnonzero(np.isin(np.frombuffer(joined, id_type), separator)) * id_type.itemsize).tolist()
+        cuts = (np.flatnonzero(np.frombuffer(joined, id_type) == separator[:, None]) * id_type.itemsize).tolist()
         if len(separator) != 1 or len(cuts) != len(words) - 1:
             return [*map(self._whole, words)]
         return [joined[start + id_type.itemsize : end] for start, end in zip([-id_type.itemsize, *cuts], [*cuts, None])]
 
     def _whole(self, text: str) -> bytes:
-        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self._vocabulary.id_type).tobytes()
 
 
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two strings per word: its letters, A-Z in lower case, and the punctuation after them; or else itself and none."""
+    stems = pc.ascii_rtrim(words, PUNCTUATION)
+    is_plain = pc.match_substring_regex(stems, LATIN_WORD)
+    folded, lengths = pc.if_else(is_plain, pc.ascii_lower(words), words), pc.binary_length(words).to_numpy()
+    cuts = np.where(is_plain, pc.binary_length(stems), lengths)
+    offsets = np.append(0, np.cumsum(np.column_stack([cuts, lengths - cuts]))).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), folded.buffers()[2])
+
+
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about TEXT_BYTES_AT_ONCE of text."""
     for batch in batches:
