@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions import text
-from forkcast.operators.joins import lookup
+from forkcast.operators.joins import likely_known, lookup
 from forkcast.operators.ordering import top_k
 from forkcast.operators.splits import by_known_users, once_each, restaurant_reviews
+from forkcast.sources.scratch import materialise_table
 
 CORPUS_CITY = "Pittsburgh"
 MIN_WORDS = 51
@@ -18,11 +19,17 @@ MAX_BROADCAST_LEMMAS = 200_000
 def long_reviews(
     reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame, city: str = CORPUS_CITY, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """One city's restaurant reviews by known users that have at least `min_words` words."""
-    # So many words need this many bytes. The cheap test keeps most short texts out of the shuffle.
-    long_enough = reviews.where(F.octet_length("text") >= 2 * min_words - 1)
-    kept = once_each(by_known_users(restaurant_reviews(long_enough, businesses, [city]), reviewers))
-    return kept.withColumn("n_words", text.word_count("text")).where(F.col("n_words") >= min_words)
+    """One city's restaurant reviews by known users that have at least `min_words` words.
+
+    Who belongs is decided on ids. Texts are shuffled once, after a Bloom filter and the word count.
+    """
+    ids = restaurant_reviews(reviews.select("review_id", "user_id", "business_id"), businesses, [city])
+    members = materialise_table(by_known_users(ids, reviewers).select("review_id", "city", "categories").distinct())
+    # So many words need this many bytes, which is cheaper to test.
+    likely = likely_known(reviews.where(F.octet_length("text") >= 2 * min_words - 1), members, "review_id")
+    # As a plain filter, the count would be pushed below the Bloom filter and made for every city's texts.
+    if_enough = F.explode(F.filter(F.array(text.word_count("text")), lambda n_words: n_words >= min_words))
+    return once_each(likely.withColumn("n_words", if_enough)).hint("merge").join(members, "review_id")
 
 
 def of_first_businesses(reviews: DataFrame, n_businesses: int) -> DataFrame:

@@ -1,14 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import functools
-import itertools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-REQUESTS_PER_SCAN = 500
+from forkcast.sources.scratch import materialise_table
+
+BLOOM_WORD_BITS = 20
+BLOOM_BITS_PER_KEY = 3
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,12 +35,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def for_each_request(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def likely_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose `key` is not in `known`, and none whose key is, without shuffling them.
+
+    This is a blocked Bloom filter. It has at most 2 ** BLOOM_WORD_BITS rows of two numbers however many keys there
+    are, so it can be broadcast. Beyond some fifty million keys it lets nearly all rows pass.
+    """
+    digest = F.xxhash64(key)
+    word = F.shiftrightunsigned(digest, 64 - BLOOM_WORD_BITS)
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BLOOM_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = functools.reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+    bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probing = rows.withColumns({"_own_word": word, "_own_bits": bits})
+    passes = F.expr("_own_word = _word AND _own_bits & _bits = _own_bits")
+    return probing.join(F.broadcast(bloom), passes, "left_semi").drop("_own_word", "_own_bits")
+
+
+def for_each_request(rows: DataFrame, requests: DataFrame, spread_by: str = "review_id") -> DataFrame:
     """Repeat every row once per request, for jobs whose result is an answer per request and row.
 
-    Requests are parameters typed by people. They go into the plan as literals, a bounded number per
-    scan, so `rows` are neither joined nor shuffled.
+    Rows are hashed into buckets, and every bucket gets a copy of the requests. Spark broadcasts the copies if
+    they measure small, and otherwise joins bucket by bucket. Either way the rows are scanned once.
     """
-    written = [row[0] for row in requests.select(F.to_json(F.struct("*"))).toLocalIterator()]
-    lists = [f"[{','.join(batch)}]" for batch in itertools.batched(written, REQUESTS_PER_SCAN)] or ["[]"]
-    return union_all(rows.select("*", F.inline(F.from_json(F.lit(text), ArrayType(requests.schema)))) for text in lists)
+    n_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = materialise_table(requests.withColumn("_bucket", F.expr(f"explode(sequence(0L, {n_buckets - 1}L))")))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(spread_by), n_buckets))
+    return bucketed.join(copies, "_bucket").drop("_bucket")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.categories import is_restaurant
 from forkcast.functions.reviews import SPLITS, has_valid_stars, review_day, split_or_fault, time_split, year_split
-from forkcast.operators.joins import keep_known, lookup
+from forkcast.operators.joins import keep_known, likely_known, lookup
 from forkcast.sources.scratch import materialise_table
 
 CITIES = ("Charlotte", "Scottsdale", "Pittsburgh")
@@ -94,8 +94,8 @@ def city_splits(active: DataFrame, reviews: DataFrame) -> DataFrame:
     """The `active_reviews` that have a real date and a rating on the scale, with split, text and votes.
 
     Texts are shuffled once and never broadcast, and a reader pays only for those it uses: Catalyst drops
-    the join if none of its columns is read, carries a filter on `split` over to the reviews, and applies
-    the semi join before the shuffle if the ratings are few enough to broadcast.
+    the join if none of its columns is read and carries a filter on `split` over to the reviews, and a Bloom
+    filter keeps the texts of other cities and users out of the shuffle.
     """
     usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
     columns = {"split": time_split(F.col("review_date")), "stars_review": F.col("stars").cast("double")}
@@ -104,7 +104,7 @@ def city_splits(active: DataFrame, reviews: DataFrame) -> DataFrame:
     key = ["review_id", "split"]
     year = F.substring("review_date", 1, 4).try_cast("int")
     contents = reviews.withColumn("split", year_split(year)).selectExpr(*key, "text", *REVIEW_VOTES)
-    wanted = contents.dropDuplicates(key).join(ratings, key, "left_semi")
+    wanted = likely_known(contents, ratings, "review_id").dropDuplicates(key)
     return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS)
 
 

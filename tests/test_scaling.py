@@ -10,7 +10,7 @@ from forkcast import Inputs
 from forkcast.operators import joins, ordering
 from forkcast.operators.splits import CITIES, RATING_COLUMNS, restaurant_reviews, train_rows
 from forkcast.plans import profiles, profiles_sql
-from forkcast.plans.shared import load_splits
+from forkcast.plans.shared import build_corpus, load_splits
 from tests.support import assert_same_rows, configured, sql_rows
 
 AS_IF_LARGE = {
@@ -50,12 +50,14 @@ def test_top_k_cuts_each_group_before_the_shuffle(spark, capsys):
     assert sorted(map(tuple, best.collect())) == [(0, 996, 2), (0, 998, 1), (1, 997, 2), (1, 999, 1)]
 
 
-def test_any_number_of_requests_is_answered_without_a_join(spark, capsys, monkeypatch):
-    monkeypatch.setattr(joins, "REQUESTS_PER_SCAN", 2)
-    requests = [("it's", [0.1]), ('"é"', [1 / 3]), ("c", []), (None, None), ("\\", [1e-300])]
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "in buckets"])
+def test_any_number_of_requests_is_answered_in_one_scan(spark, capsys, settings):
+    requests = [("it's", [0.1]), ('"é"', [1 / 3]), ("c", []), (None, None), ("\\", [1e-300])] * 1000
     asked = spark.createDataFrame(requests, "word string, weights array<double>")
-    pairs = joins.for_each_request(spark.range(3), asked)
-    assert "Join" not in final_plan(pairs, capsys)
+    with configured(spark, settings):
+        pairs = joins.for_each_request(spark.range(3), asked, spread_by="id")
+        plan = final_plan(pairs, capsys)
+    assert plan.count("Range") == 1 and "Cartesian" not in plan and "NestedLoop" not in plan
     expected = [(n, *request) for n, request in itertools.product(range(3), requests)]
     assert sorted(map(tuple, pairs.collect()), key=repr) == sorted(expected, key=repr)
 
@@ -81,3 +83,23 @@ def test_readers_of_the_splits_pay_only_for_the_texts_they_use(spark, odd_dir, c
     assert len([step for step in steps if "Exchange" in step and "first#" in step]) == 1
     assert not [step for step in steps if "Exchange" in step and "text#" in step]
     assert [step for step in steps if "Filter" in step and "text#" in step and "2015" in step]
+
+
+@pytest.mark.parametrize("word_bits, most", [(20, 1010), (8, 1300), (1, 20_000)])
+def test_a_bloom_filter_of_any_size_loses_no_known_key(spark, monkeypatch, word_bits, most):
+    monkeypatch.setattr(joins, "BLOOM_WORD_BITS", word_bits)
+    passed = [row.id for row in joins.likely_known(spark.range(20_000), spark.range(1000), "id").collect()]
+    assert sorted(passed)[:1000] == list(range(1000)) and len(passed) <= most
+
+
+@pytest.mark.parametrize(
+    "read",
+    [lambda inputs: build_corpus(inputs, "Pittsburgh"), lambda inputs: load_splits(inputs, ["Pittsburgh"])],
+    ids=["corpus", "splits"],
+)
+def test_texts_cross_one_exchange_after_the_bloom_filter(spark, odd_dir, capsys, read):
+    with configured(spark, AS_IF_LARGE):
+        read(Inputs(spark, odd_dir)).select("review_id", "text").explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    [carrying] = [n for n, step in enumerate(steps) if "Exchange" in step and ("first#" in step or "text#" in step)]
+    assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in steps[:carrying])
