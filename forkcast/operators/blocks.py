@@ -111,18 +111,25 @@ class Blocks:
     values every entry counts 1. Rows that share an id are joined in the order of their `position`, and
     those that differ in the optional `piece` may go to different blocks.
 
-    A large corpus can be dealt `in_waves`, each a random share of it. A model that is updated after
-    every wave has all but settled after a single pass.
+    A large corpus can be dealt `in_waves`, each a random share of it, so that a model can be updated
+    several times in one pass.
     """
 
-    def __init__(self, documents: DataFrame, block_terms: int = MIN_BLOCK_TERMS, in_waves: bool = False):
+    def __init__(
+        self,
+        documents: DataFrame,
+        block_terms: int = MIN_BLOCK_TERMS,
+        in_waves: bool = False,
+        max_block_terms: int = MAX_BLOCK_TERMS,
+    ):
         sizes = documents.groupBy("group").agg(F.expr("count(*) AS n_rows"), F.expr("sum(size(terms)) AS n_terms"))
         sizes = sizes.collect()
         self.n_terms = sum(size.n_terms for size in sizes)
         self.n_waves = max(1, min(MAX_WAVES, self.n_terms // MIN_WAVE_TERMS)) if in_waves else 1
         self.n_rows = {size.group: size.n_rows for size in sizes}
         self.n_blocks = {
-            size.group: self.n_waves * _block_count(size.n_terms / self.n_waves, block_terms) for size in sizes
+            size.group: self.n_waves * _block_count(size.n_terms / self.n_waves, block_terms, max_block_terms)
+            for size in sizes
         }
 
         spread_by = [column for column in ("id", "piece") if column in documents.columns]
@@ -157,8 +164,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _block_count(n_terms: float, block_terms: int) -> int:
-    return max(1, min(BLOCKS_WHILE_SMALL, round(n_terms / block_terms)), math.ceil(n_terms / MAX_BLOCK_TERMS))
+def _block_count(n_terms: float, block_terms: int, max_block_terms: int) -> int:
+    return max(1, min(BLOCKS_WHILE_SMALL, round(n_terms / block_terms)), math.ceil(n_terms / max_block_terms))
 
 
 def _packer(n_blocks: dict[str, int], n_waves: int) -> Callable[[pa.Table], pa.Table]:

@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions import text
 from forkcast.functions.matrices import from_matrix, sum_rows
 from forkcast.functions.vectors import vector_sum
 from forkcast.operators.blocks import Block, Blocks, term_key
-from forkcast.operators.profiles import profile_pieces
+from forkcast.operators.profiles import consecutive_pieces
 from forkcast.operators.splits import USER
 from forkcast.operators.term_model import (
     MAX_BROADCAST_BYTES,
@@ -33,23 +33,25 @@ WORDS_PER_BATCH = 1024
 NOISE_WORDS_PER_BATCH = 64
 NOISE_EXPONENT = 0.75
 LEARNING_RATE = 3.0
-MIN_STEPS = 4
-MIN_TOKENS_PER_STEP = 150_000
 PROFILE_TOKENS_PER_BLOCK = 200_000
 PROFILES_PER_BATCH = 128
+# A user's own vector is kept under their id after a space, which no token has. It starts close to zero.
+TAG_PREFIX = " "
+TAG_START_SCALE = 1e-3
+WHITENING_DAMPING = 0.003
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
     """Words more frequent than `downsampling` are skipped at random; no word is too rare to get a vector.
 
-    Learning ends after `max_passes`, or once the loss falls by less than the share `tolerance`.
+    Learning ends after `max_passes`, or once a pass lowers the loss by less than the share `tolerance`.
     """
 
     size: int = 100
     window: int = 10
     max_passes: int = 4
-    tolerance: float = 0.05
+    tolerance: float = 0.02
     downsampling: float = 1e-4
     negatives: int = 5
     seed: int = 0
@@ -70,10 +72,11 @@ def word_vectors(
     return named.selectExpr("word", "n_occurrences", f"slice(vector, 1, {settings.size}) AS embedding")
 
 
-def profile_blocks(train: DataFrame, source: str) -> Blocks:
-    """The tokens of each user's text or category profile, in order, packed for `profile_vectors`."""
-    document = text.blank_out_symbols(source) if source == "text" else F.col(source)
-    pieces = profile_pieces(train, source).withColumn("terms", text.social_tokens(document))
+def profile_blocks(train: DataFrame, source: str, tagged: bool = False) -> Blocks:
+    """The tokens of each user's profile, in order, packed for `profile_vectors`, or `tagged` for paragraph vectors."""
+    tokens = text.social_tokens(_document(source))
+    terms = F.array_prepend(tokens, _tag()) if tagged else tokens
+    pieces = consecutive_pieces(train, source).withColumn("terms", terms)
     documents = pieces.selectExpr(
         "city AS group", "user_id AS id", "struct(review_date, review_id) AS position", "piece", "terms"
     )
@@ -99,37 +102,87 @@ def profile_vectors(
     )
 
 
-def _fit(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int) -> TermModel:
-    """A model whose vectors hold a word's embedding followed by the weights that predict the word."""
+def paragraph_vectors(
+    train: DataFrame, source: str, settings: EmbeddingSettings = PROFILE_SETTINGS
+) -> tuple[DataFrame, DataFrame]:
+    """Distributed-memory paragraph vectors (Le and Mikolov, 2014): a user's own vector joins each of their contexts.
+
+    Returns the users in the shape of `profile_vectors`, and each city's `word` with its `embedding`.
+    """
+    model = _fit(profile_blocks(train, source, tagged=True), settings, MAX_BROADCAST_BYTES, tagged=True)
+    vectors = model.vectors().selectExpr("group AS city", "key", f"slice(vector, 1, {settings.size}) AS embedding")
+    tokens = consecutive_pieces(train, source).select(*USER, text.social_tokens(_document(source)).alias("tokens"))
+    users = tokens.groupBy(*USER).agg(F.expr("sum(size(tokens)) AS n_tokens")).withColumn("key", term_key(_tag()))
+    words = tokens.selectExpr("city", "explode(tokens) AS word").distinct().withColumn("key", term_key("word"))
+    weights = "transform(embedding, x -> if(n_tokens > 0, x, 0D)) AS weights"
+    return (
+        users.join(vectors, ["city", "key"]).selectExpr(*USER, "n_tokens", weights),
+        words.join(vectors, ["city", "key"]).drop("key"),
+    )
+
+
+def _document(source: str) -> Column:
+    return text.blank_out_symbols(source) if source == "text" else F.col(source)
+
+
+def _tag() -> Column:
+    return F.concat(F.lit(TAG_PREFIX), "user_id")
+
+
+def _fit(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int, tagged: bool = False) -> TermModel:
+    """A model whose vectors hold a word's embedding, the weights that predict it, and its chance to be kept."""
 
     def start(keys: np.ndarray) -> np.ndarray:
         embeddings = (random_vectors(keys, settings.size, settings.seed) - 0.5) / np.sqrt(settings.size)
-        return np.hstack([embeddings, np.zeros_like(embeddings)], dtype=np.float32)
+        return np.hstack([embeddings, np.zeros((len(keys), settings.size + 1))], dtype=np.float32)
 
     def average(group: str, vectors: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        counts = sums[:, -1:]
-        return np.divide(sums[:, :-1], counts, out=vectors.copy(), where=counts > 0)
+        averaged, counts = vectors.copy(), sums[:, -1:]
+        np.divide(sums[:, :-1], counts, out=averaged[:, :-1], where=counts > 0)
+        return averaged
 
-    # One pass over a small corpus moves the loss too little to judge by, so a step makes several.
-    wanted = MIN_TOKENS_PER_STEP * sum(blocks.n_blocks.values()) // max(blocks.n_terms, 1)
-    n_passes = max(1, min(wanted, settings.max_passes // MIN_STEPS))
-
-    def step(step_no: int) -> float:
-        learn = functools.partial(_learn, settings=settings, step_no=step_no, n_passes=n_passes)
-        totals = model.step(learn, average, f"wave = {step_no % blocks.n_waves}")
-        loss, n_words = sum(totals.values(), np.zeros(2))
-        return loss / max(n_words, 1)
+    def learn_wave(pass_no: int, wave: int) -> np.ndarray:
+        learn = functools.partial(_learn, settings=settings, pass_no=pass_no, tagged=tagged)
+        return sum(model.step(learn, average, f"wave = {wave}").values(), np.zeros(2))
 
     model = new_model(blocks, start, max_broadcast=max_broadcast)
-    max_steps = settings.max_passes * blocks.n_waves // n_passes
-    learn_until_settled(step, max(blocks.n_waves, MIN_STEPS), max_steps, settings.tolerance)
+    model.step(functools.partial(_count_words, tagged=tagged), functools.partial(_set_chances, settings=settings))
+    learn_until_settled(learn_wave, blocks.n_waves, settings.max_passes, settings.tolerance)
     return model
 
 
-def _keep_chances(counts: np.ndarray, downsampling: float) -> np.ndarray:
-    """A block is a random share of the corpus, so its own counts tell which words are frequent."""
-    rarity = downsampling * counts.sum() / counts
-    return np.minimum(np.sqrt(rarity) + rarity, 1)
+def _tags(block: Block) -> np.ndarray:
+    """The tag of each document of a tagged block, which is its first term."""
+    return block.terms[np.cumsum(block.sizes) - block.sizes]
+
+
+def _count_words(block: Block, vectors: np.ndarray, tagged: bool) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.bincount(block.terms, minlength=len(vectors))
+    if tagged:
+        counts[_tags(block)] = 0
+    return counts[:, None], counts.sum(keepdims=True)
+
+
+def _set_chances(
+    group: str, vectors: np.ndarray, counts: np.ndarray, total: np.ndarray, settings: EmbeddingSettings
+) -> np.ndarray:
+    """Work out each word's chance from the counts of its whole group. Tags, which are not counted, have none."""
+    rarity = settings.downsampling * total / np.maximum(counts, 1)
+    chances = np.minimum(np.sqrt(rarity) + rarity, 1) * (counts > 0)
+    return np.hstack([vectors[:, :-1] * np.where(counts > 0, 1, TAG_START_SCALE), chances])
+
+
+def context_batch(owners: np.ndarray, offset: int, reach: int) -> tuple[slice, np.ndarray, np.ndarray, np.ndarray]:
+    """The words that the batch at `offset` sees, which of them it predicts, and where each one's context lies.
+
+    It sees `reach` words beyond either end, so a context stops only where its document does.
+    """
+    seen = slice(max(offset - reach, 0), offset + WORDS_PER_BATCH + reach)
+    owners = owners[seen]
+    positions = np.arange(len(owners))
+    first = np.maximum(positions - reach, np.searchsorted(owners, owners, "left"))
+    end = np.minimum(positions + reach + 1, np.searchsorted(owners, owners, "right"))
+    return seen, (positions + seen.start - offset) // WORDS_PER_BATCH == 0, first, end
 
 
 def _window_sums(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -143,6 +196,17 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
 
+def _whitened(gradients: np.ndarray) -> np.ndarray:
+    """Gradients without their mean, and damped in the directions they mostly share.
+
+    In four plain passes every user's vector would learn little but how frequent words are in general.
+    """
+    centred = gradients - gradients.mean(axis=0, dtype=np.float64)
+    scatter = centred.T @ centred
+    damping = WHITENING_DAMPING * np.trace(scatter) or 1.0
+    return (centred @ np.linalg.inv(scatter / damping + np.eye(len(scatter)))).astype(np.float32)
+
+
 class _Adagrad:
     """Vectors whose steps shrink with the gradients seen, which keeps a batch's frequent words stable."""
 
@@ -158,42 +222,43 @@ class _Adagrad:
         self.vectors[distinct] += steps
 
 
-def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, step_no: int, n_passes: int):
-    """Train on one block. Returns its vectors times its word counts, with those counts, and its loss."""
-    random = np.random.default_rng([settings.seed, step_no, block.number])
-    counts = np.bincount(block.terms, minlength=len(vectors))
-    chances = _keep_chances(counts, settings.downsampling)[block.terms]
-    passes, kept = np.nonzero(random.random((n_passes, len(chances))) < chances)
-    all_words, all_owners = block.terms[kept], block.owners[kept] + passes * len(block.sizes)
-    noise_ladder = np.cumsum(counts**NOISE_EXPONENT)
-    embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + step_no)) for half in np.hsplit(vectors, 2))
+def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, pass_no: int, tagged: bool):
+    """Train on one block. Returns its vectors times its term counts, with those counts, and its loss."""
+    random = np.random.default_rng([settings.seed, pass_no, block.number])
+    counts, chances = np.bincount(block.terms, minlength=len(vectors)), vectors[:, -1].astype(np.float32)
+    kept = random.random(len(block.terms)) < chances[block.terms]
+    all_words, all_owners = block.terms[kept], block.owners[kept]
+    all_tags = _tags(block)[all_owners] if tagged else None
+    noise_ladder = np.cumsum(counts**NOISE_EXPONENT * (chances > 0))
+    embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + pass_no)) for half in np.hsplit(vectors[:, :-1], 2))
 
     loss = 0.0
     for offset in random.permutation(np.arange(0, len(all_words), WORDS_PER_BATCH)):
-        words, owners = all_words[offset : offset + WORDS_PER_BATCH], all_owners[offset : offset + WORDS_PER_BATCH]
         # A random reach up to the window lets near words count more than far ones.
-        positions, reach = np.arange(len(words)), random.integers(1, settings.window + 1)
-        first = np.maximum(positions - reach, np.searchsorted(owners, owners, "left"))
-        end = np.minimum(positions + reach + 1, np.searchsorted(owners, owners, "right"))
-        shares = (1 / np.maximum(end - first - 1, 1)).astype(np.float32)[:, None]
-        contexts = _window_sums(embeddings.vectors.take(words, axis=0), first, end) * shares
+        seen, is_predicted, first, end = context_batch(all_owners, offset, random.integers(1, settings.window + 1))
+        words, shares = all_words[seen], (1 / np.maximum(end - first - 1 + tagged, 1)).astype(np.float32)[:, None]
+        own = embeddings.vectors[all_tags[seen]] if tagged else 0
+        contexts = (_window_sums(embeddings.vectors.take(words, axis=0), first, end) + own) * shares
 
         # The batch shares its noise words, each standing in for a fraction of a negative sample.
         noise = np.searchsorted(noise_ladder, random.random(NOISE_WORDS_PER_BATCH) * noise_ladder[-1])
         of_words, of_noise = predictors.vectors.take(words, axis=0), predictors.vectors[noise]
-        misses = 1 - _sigmoid(np.einsum("ij,ij->i", contexts, of_words))[:, None]
-        alarms = _sigmoid(contexts @ of_noise.T) * (settings.negatives / NOISE_WORDS_PER_BATCH)
+        misses = ((1 - _sigmoid(np.einsum("ij,ij->i", contexts, of_words))) * is_predicted)[:, None]
+        alarms = _sigmoid(contexts @ of_noise.T) * is_predicted[:, None] * (settings.negatives / NOISE_WORDS_PER_BATCH)
         loss += float(misses.sum() + alarms.sum())
 
         predictors.ascend(np.concatenate([words, noise]), np.concatenate([misses * contexts, -alarms.T @ contexts]))
-        embeddings.ascend(words, _window_sums((misses * of_words - alarms @ of_noise) * shares, first, end))
+        pulls = (misses * of_words - alarms @ of_noise) * shares
+        embeddings.ascend(words, _window_sums(pulls, first, end))
+        if tagged:
+            embeddings.ascend(all_tags[seen], _whitened(pulls))
 
     trained = np.hstack([embeddings.vectors, predictors.vectors, np.ones((len(vectors), 1), np.float32)])
     return trained * counts[:, None].astype(np.float32), np.array([loss, len(all_words)])
 
 
 def _sum_profiles(block: Block, vectors: np.ndarray, settings: EmbeddingSettings) -> pa.RecordBatch:
-    chances = _keep_chances(np.bincount(block.terms, minlength=len(vectors)), settings.downsampling)
+    chances = vectors[:, -1]
     weighted = vectors[:, : settings.size] * chances[:, None]
     sums = np.vstack([counts @ weighted[used] for _, used, counts in block.dense_batches(PROFILES_PER_BATCH)])
     return pa.record_batch(

@@ -1,13 +1,14 @@
 """One vector per term, learned in passes over blocks of documents.
 
-Non-negative factors, topics and word vectors all learn the same way: each block gets the vectors of its
-terms and returns sums per term, the sums are added up, and each vector is updated from its total.
+Rating factors, text factors, topics and word vectors all learn the same way: each block gets the vectors of
+its terms and returns sums per term, the sums are added up, and each vector is updated from its total.
 
 While the vectors and the sums of a pass provably fit in MAX_BROADCAST_BYTES, they are broadcast and
 collected, and a pass is a single stage. Beyond that they stay a table that is joined to the blocks, so
 the vocabulary can have any size. Both ways give the same model.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 
@@ -25,7 +26,11 @@ from forkcast.operators.blocks import Block, Blocks, unpack
 from forkcast.operators.joins import lookup
 from forkcast.sources.scratch import materialise_table
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 256 << 20
+# A model that starts from noise may gain little in its first passes without being done.
+MIN_PASSES = 5
 
 VECTORS_SCHEMA = "group string, key bigint, vector array<double>"
 
@@ -78,12 +83,19 @@ def new_model(
     return JoinedModel(blocks, materialise_table(keys.mapInArrow(first_vectors, VECTORS_SCHEMA)), len(example))
 
 
-def learn_until_settled(step: Callable[[int], float], min_steps: int, max_steps: int, tolerance: float) -> None:
-    """Call `step` with 0, 1, 2 and so on until the loss it returns falls by less than the share `tolerance`."""
+def learn_until_settled(
+    learn_wave: Callable[[int, int], np.ndarray], n_waves: int, max_passes: int, tolerance: float
+) -> None:
+    """Make whole passes until one lowers the mean loss by less than the share `tolerance`. A rise settles nothing.
+
+    `learn_wave` takes the numbers of the pass and the wave, and returns its summed loss and what that is summed over.
+    """
     previous = np.inf
-    for step_no in range(max_steps):
-        loss = step(step_no)
-        if step_no + 1 >= min_steps and loss >= previous * (1 - tolerance):
+    for pass_no in range(max_passes):
+        total, count = sum(learn_wave(pass_no, wave) for wave in range(n_waves))
+        loss = total / max(count, 1)
+        log.debug("Pass %d over %d waves has a loss of %f", pass_no + 1, n_waves, loss)
+        if pass_no + 1 >= MIN_PASSES and previous * (1 - tolerance) <= loss <= previous:
             return
         previous = loss
 

@@ -1,9 +1,12 @@
+import datetime
+
 import numpy as np
 import pytest
 
 from forkcast import Inputs
 from forkcast.functions import text
 from forkcast.operators import blocks, embeddings
+from forkcast.operators.profiles import consecutive_pieces
 from forkcast.operators.splits import train_rows
 from forkcast.plans import profiles, profiles_sql
 from forkcast.plans.shared import load_splits
@@ -56,3 +59,38 @@ def test_users_with_close_embeddings_have_like_wording(spark, supplied):
     wording, itself = tfidf @ tfidf.T, np.eye(len(users), dtype=bool)
     nearest = np.argsort(unit_rows(users.embedding) @ unit_rows(users.embedding).T - 3 * itself)[:, -10:]
     assert np.take_along_axis(wording, nearest, axis=1).mean() > 2 * wording[~itself].mean()
+
+
+@pytest.mark.parametrize("reach", [1, 5, 100])
+def test_no_context_is_lost_at_the_edge_of_a_batch(reach):
+    owners, contexts = np.repeat([0, 1, 2], [1022, 1500, 600]), []
+    for offset in range(0, len(owners), embeddings.WORDS_PER_BATCH):
+        seen, is_predicted, first, end = embeddings.context_batch(owners, offset, reach)
+        contexts += zip(first[is_predicted] + seen.start, end[is_predicted] + seen.start)
+    bounds = [0, 1022, 2522, 3122]
+    assert contexts == [(max(at - reach, bounds[n]), min(at + reach + 1, bounds[n + 1])) for at, n in enumerate(owners)]
+
+
+def test_equal_profiles_get_equal_vectors_in_any_block(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PROFILE_TOKENS_PER_BLOCK", 500)
+    reviews = themed_reviews(spark).where("review_id BETWEEN 1 AND 40").selectExpr("*", "explode(array(1, 2)) AS twin")
+    train = reviews.selectExpr(
+        "'Town' AS city",
+        "concat(review_id, '-', twin) AS user_id",
+        "review_id",
+        "DATE'2014-01-01' AS review_date",
+        "1 AS counts",
+        "array_join(tokens, ' ') AS text",
+    )
+    packed = embeddings.profile_blocks(train, "text")
+    vectors = np.vstack(embeddings.profile_vectors(packed).toPandas().sort_values("user_id").weights)
+    assert packed.n_blocks["Town"] > 3
+    np.testing.assert_allclose(vectors[::2], vectors[1::2], atol=1e-12)
+
+
+def test_a_busy_users_pieces_are_runs_of_reviews_by_date(spark, monkeypatch):
+    monkeypatch.setattr("forkcast.operators.profiles.REVIEWS_PER_PIECE", 10)
+    rows = [("Town", "u", n, datetime.date(2014, 1, 25 - n), 25) for n in range(25)]
+    train = spark.createDataFrame(rows, "city string, user_id string, review_id long, review_date date, counts long")
+    pieces = consecutive_pieces(train, "text").orderBy("review_date").collect()
+    assert [row.piece for row in pieces] == [n // 10 for n in range(25)]

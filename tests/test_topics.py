@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from forkcast import Outputs
-from forkcast.operators import blocks, lda
+from forkcast.operators import blocks, embeddings, lda, retrieval, term_model
 from forkcast.plans import corpus_sql, topic_study, topics
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows, themed_reviews, unit_rows
@@ -26,6 +26,37 @@ def test_planted_themes_are_found(spark, monkeypatch, wave_terms):
     assert list(shares.shares[-1]) == list(shares.shares[-2]) == [0.1] * 10 and shares.log_likelihood[-1] == 0
 
 
+@pytest.mark.parametrize("model", ["topics", "word vectors"])
+@pytest.mark.parametrize("wave_terms, n_waves", [(10**9, 1), (1000, 16)])
+def test_learning_ends_by_the_same_rule_over_whole_passes(spark, monkeypatch, caplog, model, wave_terms, n_waves):
+    monkeypatch.setattr(blocks, "MIN_WAVE_TERMS", wave_terms)
+    monkeypatch.setattr(term_model, "MIN_PASSES", 2)
+    caplog.set_level("DEBUG", term_model.__name__)
+    reviews = themed_reviews(spark)
+    if model == "topics":
+        lda.TopicModel.untrained(reviews, vocabulary(reviews), lda.TopicSettings(n_topics=4, tolerance=0.1)).fit()
+    else:
+        embeddings.word_vectors(reviews, embeddings.EmbeddingSettings(8, max_passes=20, tolerance=0.1, downsampling=1))
+    _, waves, losses = zip(*(record.args for record in caplog.records if record.name == term_model.__name__))
+    settled = [0.9 * before <= after <= before for before, after in zip(losses, losses[1:])]
+    assert set(waves) == {n_waves} and settled[-1] and not any(settled[:-1])
+
+
+def test_a_rising_loss_is_not_settled():
+    losses = iter([9, 8, 7, 6, 6.01, 5, 4.999, 1])
+    term_model.learn_until_settled(lambda *_: np.array([next(losses), 1]), 1, max_passes=20, tolerance=0.01)
+    assert list(losses) == [1]
+
+
+def test_keyword_scores_worked_out_by_hand(spark):
+    tokens = [(1, ["beer", "the", "beer-garden", "pie"]), (2, ["beer", "pie", "pie", "pie", "pie"]), (3, ["the"])]
+    reviews = spark.createDataFrame(tokens, "review_id bigint, tokens array<string>")
+    requests = spark.createDataFrame([(7, "beer")], "request_id bigint, term string")
+    scored = retrieval.rescale(retrieval.keyword_relevance(reviews, vocabulary(reviews), requests), ["request_id"])
+    found = scored.orderBy("review_id").select("raw_score", "score").collect()
+    np.testing.assert_allclose(found, [(2 / 3, 1), (1 / 5, 0.3), (0, 0)])
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_topics(spark):
     reviews, settings = themed_reviews(spark), lda.TopicSettings(n_topics=4, max_passes=2)
     joined = lda.TopicModel.untrained(reviews, vocabulary(reviews), settings, max_broadcast=0).fit()
