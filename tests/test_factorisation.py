@@ -77,11 +77,22 @@ def test_rating_factors_solve_their_objective(runs, train):
     assert list(factors.groupby("side").n_ratings.sum()) == [len(train)] * 2
 
 
-def test_the_fit_for_hot_ids_solves_the_same_objective(spark, train):
+def test_a_citys_factors_depend_on_neither_other_cities_nor_blocks_nor_broadcasts(spark, train, monkeypatch):
     rows = spark.createDataFrame(pa.table(train[["city", "user_id", "business_id", "stars_review"]]))
-    factors = als.CodedRatings(rows, max_ratings_per_item=5).factorise(als.AlsSettings(n_rounds=2))
+    factors = als.CodedRatings(rows).factorise(als.AlsSettings(n_rounds=2))
     assert_least_squares_fit(factors.toPandas(), train, 0.01)
 
+    monkeypatch.setattr(als, "MAX_BLOCK_IDS", 300)
+    alone = als.CodedRatings(rows.where("city = 'Charlotte'")).factorise(als.AlsSettings(n_rounds=2), max_broadcast=0)
+    assert_same_rows(alone, factors.where("city = 'Charlotte'"), tolerance=1e-7)
+
+
+@pytest.mark.parametrize("job, mean_by, share", [("als_validation_run", "user_id", 0.75), ("als_test_run", "split", 1)])
+def test_factors_fit_the_train_rows_better_than_means(runs, job, mean_by, share):
+    rows = runs[job].result()[0].query("split == 'train'")
+    means = rows.groupby(mean_by).stars_review.transform("mean")
+    assert (rows.stars_review - rows.prediction).abs().mean() < share * (rows.stars_review - means).abs().mean()
+
 
 @pytest.mark.parametrize("job, held_out", [("als_validation_run", "val"), ("als_test_run", "test")])
 def test_runs_predict_each_train_and_warm_row_once(runs, train, data_dir, job, held_out):
