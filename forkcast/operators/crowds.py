@@ -5,7 +5,6 @@ unit vectors. That sum is built once per business and term by term, so no pair o
 """
 
 from collections.abc import Mapping
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,6 @@ from forkcast.operators.joins import lookup
 from forkcast.operators.profiles import vector_entries
 from forkcast.operators.splits import BUSINESS, USER, VISIT
 
-SPREAD_SKETCH_SIZE = 32
-MIN_SPREAD = 1e-9
-
 
 def similarity_sums(
     targets: DataFrame, candidates: DataFrame, vectors: DataFrame, factors: Mapping[str, str]
@@ -29,32 +25,3 @@ def similarity_sums(
     totals = vector_entries(lookup(scaled, units, USER)).groupBy(*BUSINESS, "term").agg(*products)
     own = vector_entries(lookup(targets, units, USER))
     return lookup(own, totals, [*BUSINESS, "term"]).groupBy(*VISIT).agg(*products)
-
-
-def estimated_shifts(rows: DataFrame, offsets: DataFrame, vectors: DataFrame, percentile: float) -> DataFrame:
-    """Add `n_candidates` and, as `shift`, about the mean offset of those above the similarity percentile.
-
-    It is read off the regression line of offset on similarity. The means and the covariance are exact.
-    The variance of the similarities comes from a count sketch: a few sums of the candidates with random
-    signs, whose squares add up to about the sum of squares.
-    """
-    slot = f"pmod(xxhash64(user_id), {SPREAD_SKETCH_SIZE})"
-    sign = "(2 * pmod(xxhash64(user_id, 'sign'), 2) - 1)"
-    sketch = {f"sketch_{i}": f"if({slot} = {i}, {sign} * sqrt(n_reviews), 0)" for i in range(SPREAD_SKETCH_SIZE)}
-    factors = {"similarities": "n_reviews", "products": "n_reviews * rating_offset", **sketch}
-    crowds = offsets.groupBy(*BUSINESS).agg(
-        F.expr("sum(n_reviews) AS n_candidates"),
-        F.expr("sum(n_reviews * rating_offset) / sum(n_reviews) AS mean_offset"),
-        *(F.expr(f"sum({factor}) AS {name}_signs") for name, factor in sketch.items()),
-    )
-    sums = similarity_sums(rows.select(*VISIT).distinct(), offsets, vectors, factors)
-
-    squares = " + ".join(f"pow({name} - {name}_signs * similarities / n_candidates, 2)" for name in sketch)
-    spread = F.expr(f"sqrt(({squares}) / n_candidates)")
-    covariance = F.expr("(products - similarities * mean_offset) / n_candidates")
-    # How many standard deviations above the mean the kept share of a bell curve lies on average.
-    lead = NormalDist().pdf(NormalDist().inv_cdf(percentile)) / (1 - percentile)
-    # Without any spread all candidates tie, and the percentile rule keeps none of them.
-    shift = F.when(spread > MIN_SPREAD, F.col("mean_offset") + lead * covariance / spread).otherwise(0.0)
-    joined = lookup(lookup(rows, crowds, BUSINESS), sums, VISIT, "left")
-    return joined.select(*rows.columns, "n_candidates", shift.alias("shift"))

@@ -26,7 +26,8 @@ PERCENTILE = 0.8
 LEVELS_PER_UNIT = 10**9
 # Enough bins to single out any one level in two passes.
 SEARCH_BINS = 1 << 16
-MIN_CROWD_TO_ESTIMATE = 1024
+# Offsets are differences of ratings from 1 to 5, so two of them are at most this far apart.
+OFFSET_SPAN = 8
 
 
 class Neighbourhoods:
@@ -47,25 +48,29 @@ class Neighbourhoods:
         """The warm rows of the `held_out` splits against the train rows."""
         return cls(baselines(splits, held_out), materialise_table(rating_offsets(train_rows(splits))))
 
-    def top_neighbours(self, vectors: DataFrame, percentile: float = PERCENTILE) -> DataFrame:
-        """Shift by the mean offset of the `n_kept` candidates that rank above the similarity percentile."""
+    def top_neighbours(self, vectors: DataFrame, percentile: float = PERCENTILE, max_error: float = 0.0) -> DataFrame:
+        """Shift by the mean offset of the `n_kept` candidates that rank above the similarity percentile.
+
+        With `max_error`, the search at a crowded business ends as soon as the undecided candidates cannot move
+        a prediction by more stars than that. Every candidate still counts.
+        """
         visit = functools.partial(_keep_top, percentile=percentile)
         values = {"n_kept": "bigint", "kept_offsets": "double", "cut": "bigint"}
         kept = self._tiles.compare(vectors, visit, values, crowded=False).drop("cut")
         if self._tiles.any_crowded:
             cuts = self._tiles.compare(vectors, visit, values, crowded=True)
-            kept = kept.unionByName(self._search_cuts(vectors, cuts, percentile))
+            kept = kept.unionByName(self._search_cuts(vectors, cuts, percentile, max_error))
         return self._shifted(kept, "kept_offsets", "n_kept")
 
-    def weighted(self, vectors: DataFrame, signed: bool = False) -> DataFrame:
-        """Shift by the similarity-weighted mean offset. Set `signed` if vectors hold negative values.
+    def weighted(self, vectors: DataFrame) -> DataFrame:
+        """Shift by the similarity-weighted mean offset.
 
         Without negative similarities the sums are linear in the vectors, and a crowded business costs
         no more per prediction than a quiet one.
         """
         values = {"weight_sum": "double", "weighted_offsets": "double"}
         sums = self._tiles.compare(vectors, _weigh, values, crowded=False)
-        if self._tiles.any_crowded and signed:
+        if self._tiles.any_crowded and not vectors.where("array_min(weights) < 0").isEmpty():
             parts = self._tiles.compare(vectors, _weigh, values, crowded=True)
             sums = sums.unionByName(parts.groupBy(*VISIT).agg(*(F.sum(name).alias(name) for name in values)))
         elif self._tiles.any_crowded:
@@ -75,28 +80,28 @@ class Neighbourhoods:
 
     def both_rules(self, vectors: DataFrame) -> DataFrame:
         """`top_neighbours` plus the `weighted_prediction`, for vectors from elsewhere, which may be signed."""
-        weighted = self.weighted(vectors, signed=True).selectExpr("review_id", "prediction AS weighted_prediction")
+        weighted = self.weighted(vectors).selectExpr("review_id", "prediction AS weighted_prediction")
         return self.top_neighbours(vectors).join(weighted, "review_id")
 
     def _shifted(self, sums: DataFrame, offsets: str, weight: str) -> DataFrame:
         rows = lookup(self.rows, sums, VISIT, "left").fillna(0, [weight])
         return rows.withColumn("prediction", _predict(F.try_divide(offsets, weight))).drop(offsets)
 
-    def _search_cuts(self, vectors: DataFrame, cuts: DataFrame, percentile: float) -> DataFrame:
+    def _search_cuts(self, vectors: DataFrame, cuts: DataFrame, percentile: float, max_error: float) -> DataFrame:
         """Apply the percentile rule where a target's candidates lie in several tiles.
 
         The level at the overall percentile lies between the lowest and the highest of the tiles' own
         cuts. Each pass bins that bracket, adds the bins up across tiles and narrows the bracket to the
-        bin that holds the percentile, until that bin is a single level.
+        bin that holds the percentile, until that bin is a single level or too light to matter.
         """
         brackets = materialise_table(cuts.groupBy(*VISIT).agg(F.expr("min(cut) AS low"), F.expr("max(cut) AS high")))
         values = {"level": "bigint", "bin": "bigint", "weight": "bigint", "offsets": "double"}
-        settled = []
+        settled, is_settled = [], F.expr(f"low = high OR error_bound <= {max_error}D")
         while not brackets.isEmpty():
             levels = self._tiles.compare(vectors, _bin_bracket, values, crowded=True, only_targets=brackets)
             boundary = materialise_table(_boundary_bins(levels, percentile))
-            settled.append(boundary.where("low = high").select(*VISIT, "n_kept", "kept_offsets"))
-            brackets = boundary.where("low < high").select(*VISIT, "low", "high")
+            settled.append(boundary.where(is_settled).select(*VISIT, "n_kept", "kept_offsets"))
+            brackets = boundary.where(~is_settled).select(*VISIT, "low", "high")
         return union_all(settled)
 
 
@@ -128,33 +133,6 @@ def ranked_candidates(
     return pairs.select("review_id", "candidate_review_id", "neighbour_id", "similarity", "pct_rank", is_kept)
 
 
-def estimate_top_neighbours(
-    rows: DataFrame,
-    offsets: DataFrame,
-    vectors: DataFrame,
-    percentile: float = PERCENTILE,
-    min_crowd: int = MIN_CROWD_TO_ESTIMATE,
-) -> DataFrame:
-    """`Neighbourhoods.top_neighbours`, but estimated in linear time where a business has a large crowd.
-
-    Every candidate still counts. The crowd's size is its effective number of authors, so a business
-    that a few repeat visitors dominate, where averages would mislead, is predicted exactly.
-    """
-    busy = materialise_table(
-        offsets.groupBy(*BUSINESS)
-        .agg(F.expr("pow(sum(n_reviews), 2) / sum(pow(n_reviews, 2)) AS crowd"))
-        .where(F.col("crowd") >= min_crowd)
-        .drop("crowd")
-    )
-    quiet = Neighbourhoods(lookup(rows, busy, BUSINESS, "left_anti"), offsets)
-    exact = quiet.top_neighbours(vectors, percentile).drop("n_kept")
-    if busy.isEmpty():
-        return exact
-    rows, offsets = lookup(rows, busy, BUSINESS), lookup(offsets, busy, BUSINESS)
-    estimated = crowds.estimated_shifts(rows, offsets, vectors, percentile)
-    return exact.unionByName(estimated.withColumn("prediction", _predict(F.col("shift"))).drop("shift"))
-
-
 def _predict(shift: Column) -> Column:
     return capped(F.col("baseline") + F.coalesce(shift, F.lit(0.0)))
 
@@ -187,6 +165,7 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
         *VISIT,
         "low",
         "high",
+        f"{OFFSET_SPAN} * weight / (weight_above + weight) AS error_bound",
         f"weight_above + if({is_kept}, weight, 0) AS n_kept",
         f"offsets_above + if({is_kept}, offsets, 0) AS kept_offsets",
     )

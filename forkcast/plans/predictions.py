@@ -1,4 +1,7 @@
-"""Rating predictions by each rule, row by row, and their errors. Nothing here writes output."""
+"""Rating predictions by each rule, row by row, and their errors. Nothing here writes output.
+
+With `splits_dir` the jobs read the output of `prepare_city_splits` instead of preparing the splits again.
+"""
 
 from collections.abc import Sequence
 
@@ -19,65 +22,84 @@ TOP_COLUMNS = ("review_id", "city", "stars_review", "baseline", "n_candidates",
 WEIGHTED_COLUMNS = ("review_id", "city", "stars_review", "baseline", "n_candidates", "weight_sum", "prediction")
 
 
-def neighbour_offsets(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def neighbour_offsets(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """How far each user's first rating of a restaurant lies from their own average."""
-    return ratings.rating_offsets(train_rows(load_splits(Inputs(spark, data_dir), cities)))
+    return ratings.rating_offsets(train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir)))
 
 
-def neighbour_similarity(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def neighbour_similarity(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Explain the text predictions: each test review's candidates, their similarity and whether they are kept."""
     inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities)
+    prepared = load_splits(inputs, cities, splits_dir)
     vectors = load_tfidf(inputs, prepared, "text")
     return neighbours.ranked_candidates(warm_rows(prepared, ["test"]), train_rows(prepared), vectors)
 
 
-def predict_baseline(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def predict_baseline(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Predict each validation and test rating as the user's average training rating."""
-    rows = ratings.baselines(load_splits(Inputs(spark, data_dir), cities), ["val", "test"])
+    rows = ratings.baselines(load_splits(Inputs(spark, data_dir), cities, splits_dir), ["val", "test"])
     error = relative_error("baseline").alias("relative_error")
     return rows.select("review_id", "city", "split", "stars_review", "n_train", "baseline", error)
 
 
-def predict_neighbours_text(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def predict_neighbours_text(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Predict each test rating from the restaurant's earlier visitors in the top fifth by review wording."""
-    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "text")
+    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "text", splits_dir)
     return layout.top_neighbours(vectors).select(*TOP_COLUMNS)
 
 
-def predict_neighbours_categories(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def predict_neighbours_categories(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Predict each test rating from the restaurant's earlier visitors in the top fifth by categories visited."""
-    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "categories")
+    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "categories", splits_dir)
     return layout.top_neighbours(vectors).select(*TOP_COLUMNS)
 
 
-def predict_weighted_text(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def predict_weighted_text(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Predict each test rating from all the restaurant's earlier visitors, weighted by review wording."""
-    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "text")
+    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "text", splits_dir)
     return layout.weighted(vectors).select(*WEIGHTED_COLUMNS)
 
 
-def predict_weighted_as_written(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def predict_weighted_as_written(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Predict by the legacy weighted formula, which ignores similarity, to compare with earlier results."""
-    prepared = load_splits(Inputs(spark, data_dir), cities)
+    prepared = load_splits(Inputs(spark, data_dir), cities, splits_dir)
     predicted = ratings.uncentred_predictions(ratings.baselines(prepared), train_rows(prepared))
     return predicted.select("review_id", "city", "stars_review", "baseline", "shift", "prediction")
 
 
-def approx_neighbour_prediction(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
-    """Like `predict_neighbours_text`, but estimated in linear time at restaurants with very many visitors."""
-    inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities)
-    offsets = materialise_table(ratings.rating_offsets(train_rows(prepared)))
-    vectors = load_tfidf(inputs, prepared, "text")
-    estimates = neighbours.estimate_top_neighbours(ratings.baselines(prepared), offsets, vectors)
+def approx_neighbour_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    cities: Sequence[str] = CITIES,
+    max_error: float = 0.2,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Like `predict_neighbours_text`, in fewer passes at crowded restaurants and never over `max_error` stars off."""
+    layout, vectors = _layout_and_vectors(Inputs(spark, data_dir), cities, "text", splits_dir)
+    estimates = layout.top_neighbours(vectors, max_error=max_error)
     return estimates.select("review_id", "city", "baseline", "n_candidates", "prediction")
 
 
-def rating_error_report(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def rating_error_report(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Compare user mean, business mean and both neighbour rules on the validation and test reviews."""
     inputs = Inputs(spark, data_dir)
-    prepared = load_splits(inputs, cities)
+    prepared = load_splits(inputs, cities, splits_dir)
     steps = [lambda: Neighbourhoods.of_splits(prepared, ["val", "test"]), lambda: load_tfidf(inputs, prepared, "text")]
     layout, vectors = side_by_side(spark, steps)
     with_means = lookup(layout.rows, ratings.business_means(train_rows(prepared)), BUSINESS)
@@ -102,14 +124,17 @@ def bootstrap_samples(
     share: float = 0.8,
     size: int | None = None,
     seed: int = 0,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Resample each city's predictable test reviews with replacement: a `share` of them, or a fixed `size`."""
-    prepared = load_splits(Inputs(spark, data_dir), cities)
+    prepared = load_splits(Inputs(spark, data_dir), cities, splits_dir)
     rows = materialise_table(warm_rows(prepared, ["test"]).select("city", "review_id"))
     return sampling.resample(rows, sampling.Resampling(n_samples, share, size, seed))
 
 
-def _layout_and_vectors(inputs: Inputs, cities: Sequence[str], source: str) -> tuple[Neighbourhoods, DataFrame]:
-    prepared = load_splits(inputs, cities)
+def _layout_and_vectors(
+    inputs: Inputs, cities: Sequence[str], source: str, splits_dir: str | None = None
+) -> tuple[Neighbourhoods, DataFrame]:
+    prepared = load_splits(inputs, cities, splits_dir)
     steps = [lambda: Neighbourhoods.of_splits(prepared), lambda: load_tfidf(inputs, prepared, source)]
     return tuple(side_by_side(inputs.spark, steps))

@@ -1,4 +1,7 @@
-"""User profiles and their vectors, built from train rows alone."""
+"""User profiles and their vectors, built from train rows alone.
+
+With `splits_dir` the jobs read the output of `prepare_city_splits` instead of preparing the splits again.
+"""
 
 from collections.abc import Sequence
 
@@ -13,37 +16,51 @@ from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
 
 
-def user_text_profiles(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def user_text_profiles(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Each user's review texts as one string per city, with punctuation and symbols blanked out."""
-    train = train_rows(load_splits(Inputs(spark, data_dir), cities))
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir))
     return profiles.joined_profiles(train, text.blank_out_symbols("text"), " ")
 
 
 def user_category_profiles(
-    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, separator: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    cities: Sequence[str] = CITIES,
+    separator: str = "",
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """The category lists of the restaurants each user reviewed, as one string per city."""
-    train = train_rows(load_splits(Inputs(spark, data_dir), cities))
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir))
     return profiles.joined_profiles(train, F.col("categories"), separator)
 
 
 def profile_vocabulary(
-    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, source: str = "text"
+    spark: SparkSession,
+    data_dir: str,
+    cities: Sequence[str] = CITIES,
+    source: str = "text",
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """The terms that are neither too rare nor too common among each city's profiles."""
     inputs = Inputs(spark, data_dir)
-    train = train_rows(load_splits(inputs, cities))
+    train = train_rows(load_splits(inputs, cities, splits_dir))
     return profiles.vocabulary(profiles.term_counts(train, source, inputs.stop_words), train)
 
 
-def text_tfidf_profiles(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def text_tfidf_profiles(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """Each user's review texts as a unit vector of term weights, one row per term."""
-    return _tfidf_entries(Inputs(spark, data_dir), cities, "text")
+    return _tfidf_entries(Inputs(spark, data_dir), cities, "text", splits_dir)
 
 
-def category_tfidf_profiles(spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES) -> DataFrame:
+def category_tfidf_profiles(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = CITIES, splits_dir: str | None = None
+) -> DataFrame:
     """The categories each user visited as a unit vector of term weights, one row per term."""
-    return _tfidf_entries(Inputs(spark, data_dir), cities, "categories")
+    return _tfidf_entries(Inputs(spark, data_dir), cities, "categories", splits_dir)
 
 
 def nmf_text_factors(
@@ -52,9 +69,11 @@ def nmf_text_factors(
     output_dir: str | None = None,
     cities: Sequence[str] = CITIES,
     n_components: int = 100,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Compress each city's text weights into non-negative factors per user and per term. Writes `nmf_factors`."""
-    return _nmf_factors(Inputs(spark, data_dir), Outputs(spark, output_dir), cities, "text", n_components)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    return _nmf_factors(inputs, outputs, cities, "text", n_components, splits_dir)
 
 
 def nmf_category_factors(
@@ -63,9 +82,11 @@ def nmf_category_factors(
     output_dir: str | None = None,
     cities: Sequence[str] = CITIES,
     n_components: int = 100,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Compress each city's category weights into non-negative factors. Writes `nmf_factors`."""
-    return _nmf_factors(Inputs(spark, data_dir), Outputs(spark, output_dir), cities, "categories", n_components)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    return _nmf_factors(inputs, outputs, cities, "categories", n_components, splits_dir)
 
 
 def profile_embeddings(
@@ -76,21 +97,29 @@ def profile_embeddings(
     source: str = "text",
     vector_size: int = 100,
     window_size: int = 10,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Learn a dense vector for each user from the word contexts in their profile. Writes `profile_embeddings`."""
-    blocks = embeddings.profile_blocks(train_rows(load_splits(Inputs(spark, data_dir), cities)), source)
+    blocks = embeddings.profile_blocks(train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir)), source)
     vectors = embeddings.profile_vectors(blocks, embeddings.EmbeddingSettings(vector_size, window_size))
     rows = vectors.withColumnRenamed("weights", "embedding")
     return Outputs(spark, output_dir).write("profile_embeddings", rows, partition_by=["city"])
 
 
-def _tfidf_entries(inputs: Inputs, cities: Sequence[str], source: str) -> DataFrame:
-    train = train_rows(load_splits(inputs, cities))
+def _tfidf_entries(inputs: Inputs, cities: Sequence[str], source: str, splits_dir: str | None = None) -> DataFrame:
+    train = train_rows(load_splits(inputs, cities, splits_dir))
     return profiles.tfidf_entries(profiles.tfidf_vectors(train, source, inputs.stop_words))
 
 
-def _nmf_factors(inputs: Inputs, outputs: Outputs, cities: Sequence[str], source: str, n_components: int) -> DataFrame:
-    prepared = load_splits(inputs, cities)
+def _nmf_factors(
+    inputs: Inputs,
+    outputs: Outputs,
+    cities: Sequence[str],
+    source: str,
+    n_components: int,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    prepared = load_splits(inputs, cities, splits_dir)
     tfidf = load_tfidf(inputs, prepared, source)
     fitted = nmf.factorise(nmf.weight_blocks(tfidf), nmf.NmfSettings(n_components))
     return outputs.write("nmf_factors", fitted.both_sides(train_rows(prepared), tfidf), partition_by=["side"])

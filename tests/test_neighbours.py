@@ -75,7 +75,15 @@ def test_both_rules_are_exact_for_any_tiling(spark, town, layout, kind):
     vectors = awkward_vectors(kind)
     expected, vectors = brute_force.neighbour_predictions(town, vectors), stored(spark, vectors)
     brute_force.assert_follows_rule(layout.top_neighbours(vectors).toPandas(), expected)
-    brute_force.assert_follows_rule(layout.weighted(vectors, signed=kind == "signed").toPandas(), expected)
+    brute_force.assert_follows_rule(layout.weighted(vectors).toPandas(), expected)
+
+
+def test_both_rules_come_in_one_table(spark, town):
+    vectors = awkward_vectors("signed")
+    expected = brute_force.neighbour_predictions(town, vectors)
+    found = Neighbourhoods.of_splits(stored(spark, town)).both_rules(stored(spark, vectors)).toPandas()
+    predicted = found.sort_values("review_id")[["prediction", "weighted_prediction"]]
+    np.testing.assert_allclose(predicted, expected[["top", "weighted"]], atol=1e-9)
 
 
 def test_candidate_ranks_do_not_depend_on_the_tiling(spark, town):
@@ -109,23 +117,24 @@ def tastes(dice, n_users: int, n_tastes: int) -> tuple[np.ndarray, np.ndarray]:
     return mixes, dice.poisson(np.repeat(mixes, 6, axis=1) * 6 + 0.05) * 1.0
 
 
-def test_estimates_at_a_crowded_business_are_close_and_all_others_exact(spark):
+@pytest.mark.parametrize("crowd", ["two camps", "skewed, with a taste for the middle"])
+def test_estimates_at_a_crowded_business_keep_their_bound(spark, crowd):
     dice = np.random.default_rng(5)
-    mixes, counts = tastes(dice, 1500, 8)
-    liking = np.clip(np.rint(2.5 + 3 * mixes[:, 0] - 2 * mixes[:, 1] + dice.normal(size=1500)), 1, 5)
-    visits = [("train", f"u{n}", "landmark", liking[n]) for n in range(1500)]
-    visits += [("train", f"u{n}", f"b{n % 40}", dice.integers(1, 6)) for n in range(1500) for _ in range(2)]
-    visits += [("test", f"u{n}", business, 3) for n in range(0, 1500, 5) for business in ("landmark", "b1")]
-    splits, vectors = stored(spark, splits_of(visits)), stored(spark, vectors_of(counts, sparse=True)[1:])
+    mixes, counts = tastes(dice, 1100, 8)
+    liking = np.where(np.abs(mixes[:, 0] - 0.4) < 0.3, 5, 1)
+    if crowd == "two camps":
+        counts, liking = np.tile(np.eye(2), (550, 1)), np.tile([4, 2], 550)
+    visits = [("train", f"u{n}", "landmark", liking[n]) for n in range(1100)]
+    visits += [("train", f"u{n}", f"b{n % 40}", 3) for n in range(1100) for _ in range(3)]
+    visits += [("test", f"u{n}", business, 3) for n in range(0, 1100, 23) for business in ("landmark", "b1")]
+    expected = brute_force.neighbour_predictions(splits_of(visits), vectors_of(counts, sparse=True))
+    splits, vectors = stored(spark, splits_of(visits)), stored(spark, vectors_of(counts, sparse=True))
 
     offsets = materialise_table(ratings.rating_offsets(train_rows(splits)))
-    estimated = neighbours.estimate_top_neighbours(ratings.baselines(splits), offsets, vectors).toPandas()
-    exact = Neighbourhoods.of_splits(splits).top_neighbours(vectors).toPandas()
-    both = estimated.merge(exact, on=["review_id", "business_id", "n_candidates"])
-    errors = (both.prediction_x - both.prediction_y).abs()
-    assert len(both) == len(estimated) == 600
-    assert errors[both.business_id == "b1"].max() < 1e-9
-    assert 0 < errors[both.business_id == "landmark"].quantile(0.95) < 0.25 and errors.max() < 1
+    crowded = Neighbourhoods(ratings.baselines(splits), offsets, block_size=256)
+    estimated = crowded.top_neighbours(vectors, max_error=0.2)
+    errors = (estimated.toPandas().set_index("review_id").prediction - expected.top).abs()
+    assert len(errors.dropna()) == 96 and errors.max() <= 0.2 and errors[expected.n_candidates <= 100].max() < 1e-9
 
 
 def test_estimates_are_exact_where_no_business_is_crowded(spark, odd_dir):
