@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.operators.joins import lookup
 from forkcast.operators.splits import once_each
 
 # Later loads win. At the same time an update beats an original row, and a higher update a lower one.
@@ -30,16 +29,11 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def touched_users(reviews: DataFrame, winners: DataFrame) -> DataFrame:
-    """The authors that the `winning_updates` name, and those of the rows they replace."""
-    replaced = once_each(reviews).join(winners, "review_id", "left_semi")
-    return replaced.select("user_id").union(winners.select("user_id")).distinct()
-
-
-def current_reviews(reviews: DataFrame, winners: DataFrame, users: DataFrame) -> DataFrame:
-    """All reviews of the `touched_users`, with the winning updates applied."""
-    theirs = once_each(lookup(reviews, users, ["user_id"]))
-    return theirs.join(winners, "review_id", "left_anti").unionByName(winners.select(*reviews.columns))
+def touched_users(reviews: DataFrame, merged: DataFrame) -> DataFrame:
+    """The authors of the updated rows of `merged`, and those of the original rows they replace."""
+    updated = merged.where("update_id IS NOT NULL").select("review_id", "user_id")
+    replaced = reviews.select("review_id", "user_id").join(updated, "review_id", "left_semi")
+    return replaced.union(updated).select("user_id").distinct()
 
 
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:

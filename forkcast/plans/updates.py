@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators import updates
-from forkcast.operators.joins import lookup
+from forkcast.operators.joins import likely_known, lookup
 from forkcast.operators.splits import CITIES, active_reviews, city_splits
 from forkcast.plans.shared import load_splits, splits_table
+from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
 from forkcast.sources.scratch import materialise_table
@@ -31,22 +32,28 @@ def refresh_city_splits(
 ) -> DataFrame:
     """Bring the stored `splits` up to date with the review updates, and tell what became of each row.
 
-    Splits that are not stored yet are prepared first. A row depends only on its author's reviews, so only
-    the users that an update touches are prepared again. Those who cross the activity threshold enter or
-    leave with all their reviews.
+    Splits that are not stored yet are prepared first, and the updates are merged into the stored `reviews`, so they
+    may come in batches and in any order. A row depends only on its author's reviews, so only the `refreshed_users`,
+    whom some update has touched, are prepared again. Those who cross the activity threshold enter or leave with all
+    their reviews. Statuses compare with the splits before any update, so a rerun reports the same.
     """
-    inputs = Inputs(spark, data_dir)
-    table = splits_table(Outputs(spark, output_dir))
-    stored = table.read_or_build(lambda: load_splits(inputs, cities))
-    originals = updates.original_versions(inputs.reviews)
-    winners = materialise_table(updates.winning_updates(originals, inputs.review_updates))
-    users = materialise_table(updates.touched_users(inputs.reviews, winners))
-
-    reviews = materialise_table(updates.current_reviews(inputs.reviews, winners, users))
-    active = active_reviews(reviews, inputs.businesses, inputs.reviewers, cities)
-    fresh = materialise_table(city_splits(active, reviews))
-    stale, untouched = lookup(stored, users, ["user_id"]), lookup(stored, users, ["user_id"], "left_anti")
-    table.replace(untouched.unionByName(fresh))
-
-    statuses = updates.compare_rows(stale, fresh).unionByName(untouched.withColumn("status", F.lit("kept")))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    table, refreshed = splits_table(outputs), outputs.table("refreshed_users", schema="user_id string")
+    steps = [
+        lambda: table.read_or_build(lambda: load_splits(inputs, cities)),
+        lambda: merge_review_updates(spark, data_dir, outputs.path),
+    ]
+    stored, merged = side_by_side(spark, steps)
+    # A user stays on the list even if a later update takes away the review that put them there.
+    users = refreshed.replace(updates.touched_users(inputs.reviews, merged).union(refreshed.read()).distinct())
+
+    def prepare(reviews: DataFrame) -> DataFrame:
+        theirs = materialise_table(lookup(likely_known(reviews, users, "user_id"), users, ["user_id"]))
+        return city_splits(active_reviews(theirs, inputs.businesses, inputs.reviewers, cities), theirs)
+
+    before, after = side_by_side(spark, [lambda: prepare(inputs.reviews), lambda: materialise_table(prepare(merged))])
+    untouched = lookup(stored, users, ["user_id"], "left_anti")
+    table.replace(untouched.unionByName(after))
+
+    statuses = updates.compare_rows(before, after).unionByName(untouched.withColumn("status", F.lit("kept")))
     return statuses.select("review_id", "status", "city", "split", "user_id", "stars_review", "counts")

@@ -11,7 +11,7 @@ from forkcast.plans import preparation, preparation_sql, updates, updates_sql
 from forkcast.plans.shared import splits_table
 from forkcast.sources.inputs import MissingColumnError
 from tests import odd_site
-from tests.support import assert_same_rows, read_inputs, sql_rows, write_inputs
+from tests.support import assert_same_rows, moment, read_inputs, sql_rows, write_inputs
 
 
 def test_a_rerun_replaces_the_splits_and_each_can_be_read_alone(spark, odd_dir, tmp_path):
@@ -66,8 +66,30 @@ def test_updates_may_come_twice_and_in_any_order(spark, odd_dir, tmp_path):
 def test_refreshed_splits_equal_a_fresh_preparation_also_after_a_rerun(spark, odd_dir, tmp_path):
     merged = sql_rows(updates_sql.MERGE_REVIEW_UPDATES, odd_dir).drop_columns("update_id")
     merged_dir = write_inputs(tmp_path / "merged", **read_inputs(odd_dir) | {"reviews": merged})
-    for statuses in ({"added", "removed", "changed", "kept"}, {"kept"}):
+    for _ in range(2):
         changes = updates.refresh_city_splits(spark, odd_dir, tmp_path / "out")
-        assert {row.status for row in changes.collect()} == statuses
+        assert_same_rows(changes, sql_rows(updates_sql.REFRESH_CITY_SPLITS, odd_dir))
         stored = splits_table(Outputs(spark, tmp_path / "out")).read()
         assert_same_rows(stored, sql_rows(preparation_sql.PREPARE_CITY_SPLITS, merged_dir))
+
+
+def test_a_later_batch_of_updates_does_not_undo_an_earlier_one(spark, tmp_path):
+    # A site made up for the test: two regulars, and a review without a date that goes to one and then the other.
+    usual = {"business_id": "b", "stars": 3, "review_date": "2014-01-01", "loaded_at": moment(0)}
+    site = {
+        "reviews": [usual | {"review_id": n, "user_id": "uv"[n // 22]} for n in range(44)],
+        "businesses": [{"business_id": "b", "city": "Charlotte", "categories": "['Restaurants']"}],
+        "reviewers": [{"user_id": "u"}, {"user_id": "v"}],
+    }
+    changes = [{"review_id": 0, "stars": 5}, {"review_id": 99, "user_id": "v", "review_date": None}]
+    changes += [{"review_id": 1, "stars": 5}, {"review_id": 99, "review_date": None}]
+    versions = [usual | {"update_id": n, "user_id": "u"} | change for n, change in enumerate(changes)]
+    batches = [versions[:2], versions[2:3], versions[3:]]
+    first, second, third = (write_inputs(tmp_path / str(n), **site, review_updates=batches[n]) for n in range(3))
+
+    updates.refresh_city_splits(spark, first, tmp_path / "out")
+    # The second run stops after its merge.
+    updates.merge_review_updates(spark, second, tmp_path / "out")
+    updates.refresh_city_splits(spark, third, tmp_path / "out")
+    stored = splits_table(Outputs(spark, tmp_path / "out")).read().orderBy("review_id")
+    assert stored.select("stars_review", "counts").collect() == [(5, 23)] * 2 + [(3, 23)] * 20 + [(3, 22)] * 22
