@@ -1,13 +1,19 @@
 """Who resembles whom."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forkcast.operators import similar
-from forkcast.operators.splits import CITIES
+from forkcast.operators import embeddings, similar
+from forkcast.operators.joins import union_all
+from forkcast.operators.profiles import SOURCES
+from forkcast.operators.splits import CITIES, USER, train_rows
 from forkcast.plans.shared import load_splits, load_tfidf
+from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
+from forkcast.sources.outputs import Outputs
 
 
 def most_similar_users(
@@ -24,6 +30,43 @@ def approx_similar_users(spark: SparkSession, data_dir: str, cities: Sequence[st
     return nearest.select("city", "user_id", "neighbour_id", "place", "similarity")
 
 
+def similar_users_by_paragraph_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cities: Sequence[str] = CITIES,
+    sources: Sequence[str] = SOURCES,
+    k: int = 10,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Learn paragraph vectors of users' train profiles, and list the users closest to each by them.
+
+    Writes `user_vectors/<profile>`, `word_vectors/<profile>` and `similar_users`. A user without tokens has a zero
+    vector, an empty list, and is on nobody's.
+    """
+    outputs = Outputs(spark, output_dir)
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir))
+
+    def with_lists(source: str) -> DataFrame:
+        users, words = embeddings.paragraph_vectors(train, source)
+        users = outputs.write(f"user_vectors/{source}", users)
+        outputs.write(f"word_vectors/{source}", words)
+        nearest = similar.nearest_users(users.where("n_tokens > 0"), k, by_recall=True)
+        ordered = F.expr("sort_array(collect_list(struct(place, neighbour_id, similarity))) AS listed")
+        return users.join(nearest.groupBy(*USER).agg(ordered), list(USER), "left").selectExpr(
+            "city",
+            f"'{source}' AS profile",
+            "user_id",
+            "n_tokens",
+            "weights AS embedding",
+            "coalesce(listed.neighbour_id, array()) AS neighbour_ids",
+            "coalesce(listed.similarity, array()) AS similarities",
+        )
+
+    found = side_by_side(spark, (functools.partial(with_lists, source) for source in sources))
+    return outputs.write("similar_users", union_all(found), partition_by=["city"])
+
+
 def most_similar_vectors(
     spark: SparkSession, data_dir: str, query_id: int | None = None, k: int = 10, size: int = similar.EMBEDDING_SIZE
 ) -> DataFrame:
