@@ -7,8 +7,9 @@ from pyspark import cloudpickle
 from forkcast.session import build_session
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
+from forkcast.sources.scratch import passing_tables
 
-__all__ = ["Inputs", "Outputs", "build_session"]
+__all__ = ["Inputs", "Outputs", "build_session", "passing_tables"]
 
 # The few numpy helpers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

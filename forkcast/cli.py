@@ -9,9 +9,10 @@ import typing
 from collections.abc import Callable, Sequence
 
 from forkcast.catalogue import jobs
+from forkcast.plans.csv_loading import load_csv_files
 from forkcast.session import build_session
 from forkcast.sources.inputs import Inputs
-from forkcast.sources.outputs import Outputs
+from forkcast.sources.outputs import LOGGED_ROWS, Outputs
 from forkcast.sources.scratch import passing_tables
 
 
@@ -32,6 +33,12 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+
+    about = inspect.getdoc(load_csv_files)
+    loading = commands.add_parser(load_csv_files.__name__, help=about.splitlines()[0], description=about)
+    for name in ("business-path", "user-path", "review-path", "charset", "output-dir"):
+        loading.add_argument(f"--{name}", required=True)
+    loading.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
 
 
@@ -39,6 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    if options.job == load_csv_files.__name__:
+        paths = options.business_path, options.user_path, options.review_path
+        load_csv_files(build_session(options.master), *paths, options.charset, options.output_dir).show(LOGGED_ROWS)
+        return
     if options.save_as and not options.output_dir:
         parser.error("--save-as needs --output-dir")
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -17,10 +17,11 @@ def read_csv_table(
 
     Columns are matched by their header, and others are ignored. `columns` supplies those that have
     another name or must be derived; `loaded_at` defaults to the time the file was written.
+    All files must have the same header; one that does not stops the job.
     """
     is_latin_9 = charset == "ISO-8859-15"
     encoding = "ISO-8859-1" if is_latin_9 else charset
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding=encoding)
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding=encoding, enforceSchema=False)
     defaults = {} if "loaded_at" in raw.columns else {"loaded_at": F.col("_metadata.file_modification_time")}
     named = raw.withColumns({**defaults, **(columns or {})})
     require_columns(named, table, path)

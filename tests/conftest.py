@@ -17,6 +17,8 @@ def spark():
 @pytest.fixture(scope="session")
 def supplied():
     """A function from a scale, such as 0.01, to the folder of the supplied tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 

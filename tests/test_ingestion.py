@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from forkcast import Outputs
 from forkcast.plans import ingestion
+from forkcast.plans.csv_loading import load_csv_files
+from forkcast.plans.preparation import prepare_city_splits
 from forkcast.sources.csv_tables import read_csv_table
 from forkcast.sources.inputs import MissingColumnError
 from forkcast.sources.outputs import Table
@@ -124,3 +126,25 @@ def test_ordinary_csv_files_are_matched_by_header(spark, tmp_path, charset, text
         read_csv_table(spark, str(tmp_path), "reviews", charset)
     [review] = read_csv_table(spark, str(tmp_path), "reviews", charset, {"review_date": F.col("date")}).collect()
     assert review[:-1] == (7, "u", "b", None, "2016-01-01", f'{text},\n"\\', 1, None, 3) and review.loaded_at
+
+
+def test_three_csv_files_become_an_input_folder(spark, tmp_path):
+    # Dumps made up for the test.
+    reviews = "".join(f'{n},u,b,4,2014-01-01," é""\r\nnull",,0,-1\n' for n in range(20))
+    dumps = {
+        "b.csv": "city,business_id,business_name,categories,stars,review_count\nCharlotte,b,,Restaurants,NaN,1\n",
+        "u.csv": "user_id,user_name,review_count,friends,useful,funny,cool\nu,N/A,1,[],0,0,0\n",
+        "r.csv": "review_id,user_id,business_id,stars,review_date,text,useful,funny,cool\n" + reviews,
+    }
+    for name, content in dumps.items():
+        (tmp_path / name).write_bytes(content.encode("ISO-8859-1"))
+    businesses, users, reviews, loaded = (str(tmp_path / name) for name in [*dumps, "loaded"])
+    with pytest.raises(MissingColumnError, match="review_id"):
+        load_csv_files(spark, businesses, users, users, "ISO-8859-1", loaded)
+
+    report = load_csv_files(spark, businesses, users, reviews, "ISO-8859-1", loaded)
+    figures = {row[:2]: row[2:] for row in report.collect()}
+    assert len(figures) == 22 and figures["reviews", "text"] == (20, 0, 1, 180, 20, None, None)
+    assert figures["reviews", "review_id"] == (20, 0, 20, None, None, 0, 19)
+    assert figures["businesses", "stars"] == (1, 0, 1, None, None, None, None)
+    assert prepare_city_splits(spark, loaded).count() == 20
