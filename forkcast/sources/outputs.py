@@ -5,10 +5,11 @@ Every write goes to a new numbered folder of its table and counts once Spark has
 nothing is ever deleted or overwritten.
 """
 
+import contextlib
 import functools
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -68,6 +69,16 @@ class Table:
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        self._remembered: list[_Write] | None = None
+
+    @contextlib.contextmanager
+    def as_sole_writer(self) -> Iterator[None]:
+        """List the table's folders once for a whole block in which nobody else writes to it."""
+        self._remembered = self._live_writes()
+        try:
+            yield
+        finally:
+            self._remembered = None
 
     def n_writes(self) -> int:
         """How many writes have finished. A job that writes once per batch resumes at this batch."""
@@ -124,9 +135,13 @@ class Table:
 
     def _write(self, rows: DataFrame, extent: str) -> str:
         self.schema = self.schema or rows.schema
-        path = f"{self.path}/{self.n_writes():09d}-{extent}-{uuid.uuid4().hex[:8]}"
+        number = self.n_writes()
+        path = f"{self.path}/{number:09d}-{extent}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).write.format(self.file_format).partitionBy(*self.partition_by)
         writer.options(**FORMAT_OPTIONS[self.file_format], **WRITE_SUCCESS_MARKER).save(path)
+        if self._remembered is not None:
+            earlier = [] if extent == "full" else self._remembered
+            self._remembered = [*earlier, _Write(number, extent == "full", path)]
         return path
 
     def _load(self, paths: list[str]) -> DataFrame:
@@ -137,6 +152,8 @@ class Table:
         return rows.select(*self.schema.names) if self.schema and self.partition_by else rows
 
     def _live_writes(self) -> list[_Write]:
+        if self._remembered is not None:
+            return self._remembered
         live: list[_Write] = []
         for marker in matching(self.spark, f"{self.path}/[0-9]*-{{full,part}}-*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")

@@ -61,7 +61,8 @@ class ReviewStream:
                 if batch_id >= table.n_writes():
                     write(staged)
 
-        self._run(stream.writeStream.outputMode("update").foreachBatch(handle), table.path.rsplit("/", 1)[1])
+        with table.as_sole_writer():
+            self._run(stream.writeStream.outputMode("update").foreachBatch(handle), table.path.rsplit("/", 1)[1])
 
     def feed(self, stream: DataFrame, table: Table, rows_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what `rows_for` makes of each batch: upserted if the table has a key, else appended.

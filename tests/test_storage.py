@@ -70,3 +70,13 @@ def test_only_a_local_session_may_use_a_local_folder():
     assert Path(scratch.shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session("yarn", {}))
+
+
+def test_a_sole_writer_lists_the_folders_once(spark, tmp_path, monkeypatch):
+    table = Outputs(spark, tmp_path).table("t", schema=SCHEMA, key=["id"])
+    table.replace(spark.createDataFrame([(1, "old"), (2, "old")], SCHEMA))
+    with table.as_sole_writer(), monkeypatch.context() as patched:
+        patched.setattr(outputs, "matching", None)
+        table.upsert(spark.createDataFrame([(2, "new")], SCHEMA))
+        assert table.n_writes() == 2 and contents(table) == [(1, "old"), (2, "new")]
+    assert table.n_writes() == 2 and contents(table) == [(1, "old"), (2, "new")]
