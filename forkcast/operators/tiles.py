@@ -3,7 +3,8 @@
 A group's targets and candidates are hashed into blocks of bounded size. A block of targets and a block
 of candidates make a tile, whose similarities are one matrix product inside a task; only what the caller
 derives from that matrix leaves the task. A small group is a single tile, and many tiles share a task,
-which receives each user's vector once. A hot group becomes many tiles spread over the cluster.
+which receives each user's vector once, with keys for terms. A hot group becomes many tiles spread over
+the cluster.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import DenseVectors, SparseVectors
 from forkcast.operators.batching import batch_number, by_batch
+from forkcast.operators.blocks import term_key
 from forkcast.operators.joins import lookup
 from forkcast.operators.splits import USER
 from forkcast.sources.schemas import ddl
@@ -115,6 +117,8 @@ class Tiles:
 
         placed = self._place(members, n_tasks)
         vectors = vectors.select(*USER, *(column for column in ("terms", "weights") if column in vectors.columns))
+        if "terms" in vectors.columns:
+            vectors = vectors.withColumn("terms", F.transform("terms", term_key))
         needed = lookup(placed.select("_task", *USER).distinct(), vectors, USER)
         of_target, of_candidate = of_target or self._target_key, of_candidate or {}
         types = dict(members.dtypes)

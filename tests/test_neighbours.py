@@ -152,6 +152,20 @@ def test_nearest_users_are_exact_in_a_small_city(spark, odd_dir):
     assert found.similarity.sum() == pytest.approx(best.value.sum())
 
 
+def test_a_search_in_buckets_keeps_to_who_may_be_listed_and_reaches_its_recall(spark):
+    matrix = np.random.default_rng(7).normal(size=(400, 3))
+    cosines = unit_rows(matrix[:100]) @ unit_rows(matrix).T
+    cosines[:, :100] = -2
+    closest = cosines.argmax(axis=1)
+    barred = vectors_of(matrix[:100]).drop(columns="weights").assign(neighbour_id=[f"u{n}" for n in closest])
+    cosines[np.arange(100), closest] = -2
+    sides = {"seekers": "length(user_id) < 4", "sought": "length(user_id) = 4", "barred": stored(spark, barred)}
+    found = similar.nearest_users(stored(spark, vectors_of(matrix)), 5, 200, by_recall=True, **sides).toPandas()
+    users, others = (found[column].str[1:].astype(int) for column in ("user_id", "neighbour_id"))
+    np.testing.assert_allclose(found.similarity, cosines[users, others])
+    assert len(found) == 500 and (cosines[users, others] >= np.sort(cosines)[users, -5]).mean() >= 0.95
+
+
 def test_nearest_users_come_close_in_a_city_of_many_buckets(spark):
     _, counts = tastes(np.random.default_rng(6), 1500, 20)
     found = similar.nearest_users(stored(spark, vectors_of(counts, sparse=True)), k=10, bucket_size=200).toPandas()

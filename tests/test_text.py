@@ -3,7 +3,7 @@ import pytest
 from forkcast.functions import text
 from forkcast.functions.categories import has_label
 from forkcast.functions.reviews import split_or_fault
-from forkcast.operators import corpus
+from forkcast.operators import bayes, corpus
 from forkcast.sources.inputs import Inputs
 from tests.support import assert_same_rows
 
@@ -78,3 +78,14 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_tokens(spark, odd_di
     reviews = inputs.reviews.select("review_id", "text").distinct()
     joining, broadcasting = corpus.Lemmatiser(inputs.lemmas, max_broadcast=2), corpus.Lemmatiser(inputs.lemmas)
     assert_same_rows(joining(reviews), broadcasting(reviews))
+
+
+def test_naive_bayes_worked_out_by_hand(spark):
+    rows = [(1, ["crust", "crust"], "['Pizza']"), (2, ["crust", "rice"], "['Pizza']"), (3, ["rice"], "['Thai']")]
+    reviews = spark.createDataFrame(rows, "review_id bigint, tokens array<string>, categories string")
+    model = bayes.fit(reviews, spark.createDataFrame([("crust",), ("rice",)], "term string"), ["pizza_italian"])
+    # Prior, then crust and rice present or absent: 3/4 and 2/4 at pizza places, 1/3 and 2/3 elsewhere.
+    at_pizza = [2 / 3 * 3 / 4 * 2 / 4, 2 / 3 * 3 / 4 * 2 / 4, 2 / 3 * 1 / 4 * 2 / 4]
+    elsewhere = [1 / 3 * 1 / 3 * 1 / 3, 1 / 3 * 1 / 3 * 2 / 3, 1 / 3 * 2 / 3 * 2 / 3]
+    scored = bayes.Classifiers(model).score(reviews).orderBy("review_id").collect()
+    assert [row.probability for row in scored] == pytest.approx([a / (a + b) for a, b in zip(at_pizza, elsewhere)])

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from forkcast import Outputs
+from forkcast import Inputs, Outputs
+from forkcast.functions.categories import label_columns
 from forkcast.operators import blocks, embeddings, lda, retrieval, term_model
 from forkcast.plans import corpus_sql, topic_study, topics
 from tests import brute_force
@@ -178,3 +179,11 @@ def test_requests_get_their_closest_topics_and_best_reviews_without_a_new_fit(st
 def test_topics_rank_reviews_well_for_labelled_requests(study):
     metrics = study.answer(topics.request_retrieval_metrics)
     assert metrics.groupby("method").roc_auc.mean().min() > 0.6
+
+
+def test_listed_reviews_carry_their_label_more_often_than_random_ones(study):
+    labels = study.outputs.read("review_shares").select("review_id", *label_columns()).toPandas().melt("review_id")
+    labels["label"] = labels.variable.str.removeprefix("is_")
+    requests = Inputs(study.spark, study.data_dir).topic_requests.select("request_id", "label").toPandas()
+    listed = study.answer(topics.top_reviews_per_request).merge(requests).merge(labels)
+    assert listed.value.mean() > listed.label.map(labels.groupby("label").value.mean()).mean()
