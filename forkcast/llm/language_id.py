@@ -110,7 +110,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows whose language is determined with a score of at least `min_score`, with all their columns."""
+    """The rows whose language is determined with a score of at least `min_score`, with all their columns.
+
+    A model that has learned no language has no grounds to doubt one, and rejects only texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = model.guess(docs.sparkSession, F.col("text"))
     return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
 

@@ -70,6 +70,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_nothing_to_learn_from_or_to_judge(spark, model):
     blank = fit_language_model(documents(spark, []))
     assert identify_languages(documents(spark, [(1, "text")]), blank).first()[-2:] == ("und", 0.0)
+    kept = keep_identified(documents(spark, [(1, "text"), (2, "12"), (3, None)]), blank)
+    assert [row.doc_id for row in kept.collect()] == [1]
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
