@@ -3,6 +3,12 @@
 import itertools
 from collections.abc import Sequence
 
+# How many items the gaining bin gives, and how many it takes.
+TRADES = ((0, 1), (1, 1), (2, 1), (1, 2))
+# The search's effort is counted in pairs of bins tested. Making a trade costs about as much as so many tests.
+TESTS_PER_ITEM = 1024
+TESTS_PER_TRADE = 64
+
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Put each item, longest first, into the fullest bin that has room for it (as in Ding et al., 2024)."""
@@ -49,23 +55,25 @@ class RoomTree:
 
 
 def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Let fuller bins gain from emptier ones by moves and one-for-one or two-for-one exchanges, and drop emptied bins.
+    """Move items between underfull bins, or exchange them one for one or two for one, and drop emptied bins.
 
     Each step raises the sum of squared fills, so the search ends: when no such step is left, or when the room
-    that is left is less than one bin, so that no packing has fewer.
+    that is left is less than one bin, so that no packing has fewer. Some mixes of lengths allow very many tiny steps,
+    so it also ends after TESTS_PER_ITEM, which keeps its time linear. Every item is in a bin at every step.
     """
     done = [items for items in bins if sum(lengths[item] for item in items) == capacity]
     waiting = [_Bin(items, lengths, capacity) for items in bins if 0 < sum(lengths[item] for item in items) < capacity]
     waiting.sort(key=lambda each: each.room)
     settled, slack = [], sum(each.room for each in waiting)
-    while waiting and slack >= capacity:
+    effort = TESTS_PER_ITEM * len(lengths)
+    while waiting and slack >= capacity and effort > 0:
         current = waiting.pop()
-        partner = next((other for other in settled if current.can_trade(other)), None)
+        partner = next((n for n, other in enumerate(settled) if current.can_trade(other)), None)
+        effort -= len(settled) if partner is None else partner + TESTS_PER_TRADE
         if partner is None:
             settled.append(current)
             continue
-        settled.remove(partner)
-        for items in _traded(current, partner):
+        for items in _traded(current, settled.pop(partner)):
             changed = _Bin(items, lengths, capacity)
             if not items:
                 slack -= capacity
@@ -79,7 +87,7 @@ def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: in
 class _Bin:
     """An underfull bin. Sets of lengths are the bits of an integer, so that one AND tests all trades of two bins."""
 
-    __slots__ = ("items", "lengths", "room", "ones", "twos", "offers", "wants")
+    __slots__ = ("items", "lengths", "room", "ones", "twos", "offers", "wants", "fills", "frees")
 
     def __init__(self, items: list[int], lengths: Sequence[int], capacity: int):
         self.items, self.lengths = items, [lengths[item] for item in items]
@@ -89,12 +97,16 @@ class _Bin:
             self.ones |= 1 << length
         # The low half is about single items, which may replace none, one or two; the high half about pairs.
         self.offers = self.ones | self.twos << capacity
-        self.wants = self._a_bit_longer(1 | self.ones | self.twos) | self._a_bit_longer(self.ones) << capacity
+        # What would fill this bin exactly; what would make it any fuller; and the exact fills of another bin
+        # that one of its offers misses by less than its own room.
+        self.fills = (1 | self.ones | self.twos | self.ones << capacity) << self.room
+        self.wants = _widened(self.fills >> self.room << 1, self.room)
+        self.frees = _widened(self.offers, self.room)
 
     def can_trade(self, other: "_Bin") -> bool:
-        """Whether the fuller of the two can gain from the other."""
-        gains = self.room <= other.room and self.wants & other.offers
-        return bool(gains or other.room <= self.room and other.wants & self.offers)
+        """Whether a trade can leave one of the two fuller than either is now, which raises their squared fills."""
+        fuller, emptier = (self, other) if self.room <= other.room else (other, self)
+        return bool(fuller.wants & emptier.offers or emptier.fills & fuller.frees)
 
     def pick(self, total: int, n_items: int) -> list[int]:
         """So many of its items, with lengths that add up to `total`."""
@@ -111,26 +123,27 @@ class _Bin:
         """The set of lengths that so many of its items can add up to."""
         return (1, self.ones, self.twos)[n_items]
 
-    def _a_bit_longer(self, totals: int) -> int:
-        """The lengths that exceed one of `totals` by 1 to `room`."""
-        reach, covered = totals << 1 if self.room else 0, 1
-        while covered < self.room:
-            step = min(covered, self.room - covered)
-            reach, covered = reach | reach << step, covered + step
-        return reach
+
+def _widened(lengths: int, width: int) -> int:
+    """The set of lengths that exceed one of `lengths` by less than `width`."""
+    reach, covered = lengths if width else 0, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        reach, covered = reach | reach << step, covered + step
+    return reach
 
 
 def _traded(one: _Bin, other: _Bin) -> tuple[list[int], list[int]]:
-    """The items of the gaining and of the losing bin after the trade that shifts the most between them."""
-    best = (0,)
-    ways = [(taker, giver) for taker, giver in ((one, other), (other, one)) if taker.room <= giver.room]
-    for (taker, giver), (n_out, n_in) in itertools.product(ways, ((0, 1), (1, 1), (2, 1), (1, 2))):
+    """The items of the gaining and of the losing bin after the trade that leaves one of them fullest."""
+    least_room, best = min(one.room, other.room), None
+    for (taker, giver), (n_out, n_in) in itertools.product(((one, other), (other, one)), TRADES):
         outgoing, incoming = taker.totals(n_out), giver.totals(n_in)
-        while outgoing and best[0] < taker.room:
+        while outgoing and least_room:
             out = outgoing.bit_length() - 1
             outgoing ^= 1 << out
-            if (gain := (incoming >> out & (2 << taker.room) - 1).bit_length() - 1) > best[0]:
-                best = gain, taker, giver, out, n_out, n_in
+            gain = (incoming >> out & (2 << taker.room) - 1).bit_length() - 1
+            if taker.room - gain < least_room:
+                least_room, best = taker.room - gain, (gain, taker, giver, out, n_out, n_in)
     gain, taker, giver, out, n_out, n_in = best
     given, taken = taker.pick(out, n_out), giver.pick(out + gain, n_in)
     return (

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -65,6 +65,7 @@ def test_the_segment_tree_chooses_as_a_scan_of_all_bins_does(lengths):
 
 
 @given(LENGTHS)
+@example([3, 8, 8, 14, 14, 26, 26, 34])
 @settings(database=None, deadline=None)
 def test_the_search_ends_at_the_lower_bound_or_where_no_trade_gains(lengths):
     bins = improve_by_swaps([[item] for item in range(len(lengths))], lengths, 50)
