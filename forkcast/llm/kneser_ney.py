@@ -28,74 +28,125 @@ MAX_ORDER = 6
 # The discounts of counts 1, 2 and 3 or more where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 ENTRIES_PER_SHARD = 1 << 14
-MAX_BROADCAST_ENTRIES = 1 << 22
-COUNTS_AT_ONCE = 1 << 22
-BLOCK_BYTES = 1 << 24
+MAX_BROADCAST_NGRAMS = 1 << 22
+BINS_PER_DOUBLING = 8
+COUNTS_AT_ONCE = 1 << 21
+NGRAMS_PER_BLOCK = 1 << 16
 FIELDS = ("hash", "mass", "total", "spare")
 # The five primes of XXH64.
 PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
 )
 
+# A language, some of its n-grams, and how often each was seen.
+Counts = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class NgramModel:
     """`shards` has a row per range of hashes, with parallel arrays sorted by `hash`. It can be stored as any table.
 
     An n-gram's `mass` is its discounted count. As a context, it has the `total` count of what follows it, and the
-    `spare` part of that which the discounts leave to the next shorter context.
+    `spare` part of that which the discounts leave to the next shorter context. `occurrences` has the `language`,
+    `gram` and count `n` of the longest n-grams, and only tells which of them are worth broadcasting.
     """
 
     shards: DataFrame
+    occurrences: DataFrame
     order: int
 
-    def score(self, docs: DataFrame, carry: Column) -> DataFrame:
+    def score(self, docs: DataFrame, carry: Column, max_broadcast: int = MAX_BROADCAST_NGRAMS) -> DataFrame:
         """Per row of (`lang`, `text`): `carry`, `n_symbols` (bytes and the end mark) and `log_perplexity` per symbol.
 
-        A model of up to MAX_BROADCAST_ENTRIES (80 MiB) is broadcast. With a larger one, blocks of documents fetch just
-        the entries they need, and get the same scores. In a language the model lacks, all bytes are equally likely.
+        Texts are read once and never shuffled, however large the model. A text's loss is a sum over its n-grams: those
+        of the `max_broadcast` most frequent ones (12 bytes each) are added up where the text is, and the rare ones
+        are joined with theirs. Scores do not depend on that number. In a language the model lacks, all bytes are
+        equally likely.
         """
-        rows = docs.select(carry.alias("carry"), _language(), _utf8())
-        n_entries = self.shards.agg(F.sum("n_entries")).first()[0] or 0
-        return self._score_in_place(rows) if n_entries <= MAX_BROADCAST_ENTRIES else self._score_in_blocks(rows)
-
-    def _score_in_place(self, rows: DataFrame) -> DataFrame:
-        shards, order = self.shards.toArrow().sort_by("shard"), self.order
-        entries = HashArrays(*(pc.list_flatten(shards[name]).to_numpy() for name in FIELDS))
-        shared = broadcast_with_code(rows.sparkSession, entries)
-
-        @F.arrow_udf("double")
-        def log_perplexity(languages: pa.Array, texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.log_perplexities(languages, texts, order))
-
-        return rows.select("carry", _n_symbols(), log_perplexity("language", "text").alias("log_perplexity"))
-
-    def _score_in_blocks(self, rows: DataFrame) -> DataFrame:
-        order, n_blocks = self.order, (rows.agg(F.sum(_n_symbols())).first()[0] or 0) // BLOCK_BYTES + 1
-        # Blocks are dealt by position, so that copies spread out too. Writing them down fixes the deal.
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
-        blocks = materialise_table(rows.select("*", _n_symbols(), block.alias("block")))
-
-        def wanted(docs: pa.Table) -> pa.Table:
-            hashes = np.empty(0, np.int64)
-            for language, stretch in _stretches(docs["language"], docs["text"], order):
-                grams = np.unique(_ngrams(stretch, order)[stretch.counted()])
-                suffixes = [np.unique(_suffix(grams, length)) for length in range(1, order + 1)]
-                needed = np.concatenate([*suffixes, *(suffix >> 8 for suffix in suffixes)])
-                hashes = np.union1d(hashes, _xxhash64(needed, language))
-            return pa.table({"block": np.full(len(hashes), docs["block"][0].as_py()), "hash": hashes})
-
-        def scored(docs: pa.Table, entries: pa.Table) -> pa.Table:
+        frequent, order = self.losses(self._most_frequent(max_broadcast)).toArrow().sort_by("hash"), self.order
+        shared = broadcast_with_code(docs.sparkSession, KnownLosses(*(part.to_numpy() for part in frequent.columns)))
+
+        @F.arrow_udf("known_loss double, rare array<bigint>")
+        def add_up(languages: pa.Array, texts: pa.Array) -> pa.Array:
+            return shared.value.add_up(languages, texts, order)
+
+        texts, row = docs.select(carry.alias("carry"), _language(), _utf8()), F.monotonically_increasing_id()
+        summed = texts.select("carry", "language", _n_symbols(), add_up("language", "text").alias("sums"))
+        rows = materialise_table(summed.select(row.alias("row"), "carry", "language", "n_symbols", "sums.*"))
+
+        rare = rows.select("row", "language", F.explode("rare").alias("gram"))
+        losses = self.losses(materialise_table(rare.select("language", "gram").distinct()))
+        served = lookup(rare.select("row", F.xxhash64("language", "gram").alias("hash")), losses, ["hash"])
+        rest = materialise_table(served.groupBy("row").agg(F.sum("loss").alias("rare_loss")))
+        mean_loss = (F.col("known_loss") + F.zeroifnull("rare_loss")) / F.col("n_symbols")
+        return rows.join(rest, "row", "left").select("carry", "n_symbols", mean_loss.alias("log_perplexity"))
+
+    def losses(self, grams: DataFrame) -> DataFrame:
+        """The `hash` and the `loss`, or negative log-probability, of distinct longest n-grams (`language`, `gram`).
+
+        They are dealt into blocks that fetch just the entries they need. N-grams that differ only in their first
+        two symbols share most entries, and a block.
+        """
+        order, n_blocks = self.order, math.ceil(grams.count() / NGRAMS_PER_BLOCK)
+        if not n_blocks:
+            return grams.limit(0).select(F.col("gram").alias("hash"), F.lit(0).cast("float").alias("loss"))
+        ending = F.col("gram").bitwiseAND((1 << 8 * max(order - 2, 0)) - 1)
+        block = F.pmod(F.xxhash64("language", ending), F.lit(n_blocks))
+        blocks = grams.select(block.alias("block"), "language", "gram")
+
+        def wanted(dealt: pa.Table) -> pa.Table:
+            needed = []
+            for language, own in _by_language(dealt):
+                suffixes = np.unique(np.concatenate([_suffix(own, length) for length in range(1, order + 1)]))
+                needed.append(_xxhash64(np.union1d(suffixes, suffixes >> 8), language))
+            hashes = np.concatenate(needed)
+            return pa.table({"block": pa.repeat(dealt["block"][0], len(hashes)), "hash": hashes})
+
+        def scored(dealt: pa.Table, entries: pa.Table) -> pa.Table:
             arrays = HashArrays(*(column.to_numpy() for column in entries.select(FIELDS).sort_by("hash").columns))
-            scores = arrays.log_perplexities(docs["language"], docs["text"], order)
-            return docs.select(["carry", "n_symbols"]).append_column("log_perplexity", pa.array(scores))
+            return pa.concat_tables(
+                pa.table({"hash": _xxhash64(own, language), "loss": arrays.losses(language, own, order)})
+                for language, own in _by_language(dealt)
+            )
 
-        by_block = blocks.select("block", "language", "text").groupBy("block")
-        requests = by_block.applyInArrow(wanted, "block bigint, hash bigint")
+        requests = blocks.groupBy("block").applyInArrow(wanted, "block bigint, hash bigint")
         answers = lookup(requests, self.shards.select(F.inline(F.arrays_zip(*FIELDS))), ["hash"])
-        schema = blocks.select("carry", "n_symbols", F.lit(None).cast("double").alias("log_perplexity")).schema
         served = detached(blocks).groupBy("block").cogroup(detached(answers).groupBy("block"))
-        return served.applyInArrow(scored, schema)
+        return served.applyInArrow(scored, "hash bigint, loss float")
+
+    def _most_frequent(self, at_most: int) -> DataFrame:
+        """The n-grams from the lowest count that leaves `at_most` of them, found in a histogram of under 512 bins."""
+        level = F.floor(F.log2("n") * BINS_PER_DOUBLING)
+        histogram = sorted(self.occurrences.groupBy(level).count().collect(), reverse=True)
+        n_bins = np.searchsorted(np.cumsum([n_grams for _, n_grams in histogram]), at_most, side="right")
+        return self.occurrences.where(level >= histogram[n_bins - 1][0] if n_bins else F.lit(False))
+
+
+@dataclass(frozen=True)
+class KnownLosses:
+    """The losses of some longest n-grams, sorted by hash."""
+
+    hash: np.ndarray
+    loss: np.ndarray
+
+    def add_up(self, languages: pa.Array, texts: pa.Array, order: int) -> pa.StructArray:
+        """Per text, the `known_loss` of the n-grams that are here, and each occurrence of the `rare` others."""
+        sums, rare = np.zeros(len(texts)), [np.empty(0, np.int64)] * len(texts)
+        for language, stretch in _stretches(languages, texts, order):
+            placed = np.sort((_ngrams(stretch, order) << PIECE_BITS | stretch.pieces())[stretch.counted()])
+            grams, counts = runs(placed >> PIECE_BITS)
+            pieces = np.bitwise_and(placed, (1 << PIECE_BITS) - 1, out=placed)
+            [losses] = _look_up(self.hash, _xxhash64(grams, language), [self.loss], np.nan)
+            is_rare = np.isnan(losses)
+            each = np.repeat(np.nan_to_num(losses), counts)
+            np.add.at(sums, stretch.rows, np.bincount(pieces, each, len(stretch.rows)))
+
+            owners = stretch.rows[pieces[np.repeat(is_rare, counts)]]
+            by_owner = np.argsort(owners, kind="stable")
+            rows, sizes = runs(owners[by_owner])
+            for row, own in zip(rows, np.split(np.repeat(grams[is_rare], counts[is_rare])[by_owner], np.cumsum(sizes))):
+                rare[row] = np.concatenate([rare[row], own])
+        return pa.StructArray.from_arrays([sums, pa.array(rare, pa.list_(pa.int64()))], names=["known_loss", "rare"])
 
 
 @dataclass(frozen=True)
@@ -107,37 +158,27 @@ class HashArrays:
     total: np.ndarray
     spare: np.ndarray
 
-    def log_perplexities(self, languages: pa.Array, texts: pa.Array, order: int) -> np.ndarray:
-        """The mean negative log-probability of each text's symbols."""
-        losses = np.zeros(len(texts))
-        for language, stretch in _stretches(languages, texts, order):
-            placed = np.sort((_ngrams(stretch, order) << PIECE_BITS | stretch.pieces())[stretch.counted()])
-            grams, counts = runs(placed >> PIECE_BITS)
-            each = np.repeat(-np.log(self.probabilities(language, grams, order)), counts)
-            np.add.at(losses, stretch.rows, np.bincount(placed & (1 << PIECE_BITS) - 1, each, len(stretch.rows)))
-        return losses / (pc.binary_length(texts).to_numpy() + 1)
+    def losses(self, language: int, grams: np.ndarray, order: int) -> np.ndarray:
+        """The negative logarithms of `probabilities`."""
+        return -np.log(self.probabilities(language, grams, order)).astype(np.float32)
 
     def probabilities(self, language: int, grams: np.ndarray, length: int) -> np.ndarray:
         """The probability of each n-gram's last symbol after its others."""
-        if length == 0 or not len(self.hash):
+        if length == 0:
             return np.full(len(grams), 1 / N_SYMBOLS)
         shorter, places = np.unique(_suffix(grams, length - 1), return_inverse=True)
         fallback = self.probabilities(language, shorter, length - 1)[places]
-        (gram, is_seen), (context, is_known) = self._find(language, grams), self._find(language, grams >> 8)
-        mass, total = self.mass[gram] * is_seen + self.spare[context] * fallback, self.total[context] * is_known
-        return np.divide(mass, total, out=fallback, where=total > 0)
-
-    def _find(self, language: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = _xxhash64(grams, language)
-        places = np.searchsorted(self.hash, hashes).clip(max=len(self.hash) - 1)
-        return places, self.hash[places] == hashes
+        [mass] = _look_up(self.hash, _xxhash64(grams, language), [self.mass])
+        total, spare = _look_up(self.hash, _xxhash64(grams >> 8, language), [self.total, self.spare])
+        return np.divide(mass + spare * fallback, total, out=fallback, where=total > 0)
 
 
 def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
     """Count every n-gram of every row of (`lang`, `text`). Null is a language of its own, and a null text is empty."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie in 1..{MAX_ORDER}")
-    counts = _adjusted_counts(docs, order)
+    occurrences = _occurrences(docs, order)
+    counts = _adjusted_counts(occurrences, order)
     discount = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
     nothing = F.lit(0.0)
 
@@ -158,25 +199,28 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
     ordered = F.sort_array(F.collect_list(F.struct(*FIELDS)))
     shards = entries.groupBy(F.shiftright("hash", 64 - shard_bits).alias("shard")).agg(ordered.alias("entries"))
     arrays = (F.col("entries")[name].alias(name) for name in FIELDS)
-    return NgramModel(materialise_table(shards.select("shard", F.size("entries").alias("n_entries"), *arrays)), order)
+    return NgramModel(materialise_table(shards.select("shard", *arrays)), occurrences, order)
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
-    """`n` per `language`, `length` and `gram`: occurrences for the longest, distinct symbols before for the others."""
+def _occurrences(docs: DataFrame, order: int) -> DataFrame:
+    """The count `n` of every `language` and longest `gram`. Tasks add up their own counts while these stay few."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held: list[Counts] = []
         for batch in batches:
             for language, stretch in _stretches(batch["language"], batch["text"], order):
-                grams, counts = runs(np.sort(_ngrams(stretch, order)[stretch.counted()]))
-                held.append((language, grams, counts))
-                if sum(len(part) for _, part, _ in held) >= COUNTS_AT_ONCE:
-                    yield from _merged(held)
+                held.append((language, *runs(np.sort(_ngrams(stretch, order)[stretch.counted()]))))
+                if _n_counts(held) >= COUNTS_AT_ONCE and _n_counts(held := [*_merged(held)]) >= COUNTS_AT_ONCE // 2:
+                    yield from map(_count_rows, held)
                     held = []
-        yield from _merged(held)
+        yield from map(_count_rows, _merged(held))
 
     partial = docs.select(_language(), _utf8()).mapInArrow(count, "language bigint, gram bigint, n bigint")
-    longest = materialise_table(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    return materialise_table(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+
+
+def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
+    """`n` per `language`, `length` and `gram`: occurrences for the longest, distinct symbols before for the others."""
     # Texts are padded at the start, so every shorter n-gram is the end of a longest one.
     lengths = F.explode(F.lit(list(range(1, order))).cast("array<int>"))
     last_symbols = "gram & (shiftleft(1L, 8 * ({0})) - 1) | shiftleft(1L, 8 * ({0}))"
@@ -190,13 +234,20 @@ def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
     return longest.withColumn("length", F.lit(order)).unionByName(materialise_table(shorter))
 
 
-def _merged(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's counts, each a language with n-grams and their numbers."""
+def _merged(parts: list[Counts]) -> Iterator[Counts]:
     for language in {part[0] for part in parts}:
         grams, counts = np.hstack([part[1:] for part in parts if part[0] == language])
         distinct, places = np.unique(grams, return_inverse=True)
-        columns = [np.full(len(distinct), language), distinct, np.bincount(places, counts).astype(np.int64)]
-        yield pa.record_batch(columns, names=["language", "gram", "n"])
+        yield language, distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _n_counts(parts: list[Counts]) -> int:
+    return sum(len(grams) for _, grams, _ in parts)
+
+
+def _count_rows(part: Counts) -> pa.RecordBatch:
+    language, grams, counts = part
+    return pa.record_batch([np.full(len(grams), language), grams, counts], names=["language", "gram", "n"])
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -227,6 +278,21 @@ def _stretches(languages: pa.Array, texts: pa.Array, order: int) -> Iterator[tup
             yield language, stretch
 
 
+def _by_language(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    rows = rows.sort_by("language")
+    languages, sizes = runs(rows["language"].to_numpy())
+    return zip(languages, np.split(rows["gram"].to_numpy(), np.cumsum(sizes)))
+
+
+def _look_up(hashes: np.ndarray, wanted: np.ndarray, columns: list[np.ndarray], missing: float = 0) -> list[np.ndarray]:
+    """The values that `columns` hold for the `wanted` ones of the sorted `hashes`, by binary search."""
+    if not len(hashes):
+        return [np.full(len(wanted), float(missing)) for _ in columns]
+    places = np.searchsorted(hashes, wanted).clip(max=len(hashes) - 1)
+    is_found = hashes[places] == wanted
+    return [np.where(is_found, column[places], np.float64(missing)) for column in columns]
+
+
 def _ngrams(stretch: Stretch, order: int) -> np.ndarray:
     """The n-gram that ends at each symbol, cut from the eight bytes that end there."""
     eights = np.ndarray(len(stretch.symbols), ">i8", bytes(7) + stretch.symbols, strides=(1,))
