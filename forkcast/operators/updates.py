@@ -46,3 +46,10 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
         "WHEN old <=> new THEN 'kept' ELSE 'changed' END"
     )
     return both.selectExpr(f"{status} AS status", "coalesce(new, old) AS row").select("status", "row.*")
+
+
+def split_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that turn the `old` splits into the `new` ones. A removed row keeps only its id, city and split."""
+    is_wanted = F.col("status") != "removed"
+    emptied = {name: F.when(is_wanted, F.col(name)) for name in new.drop("review_id", "city", "split").columns}
+    return compare_rows(old, new).where("status != 'kept'").withColumns(emptied).drop("status")

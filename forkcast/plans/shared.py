@@ -16,8 +16,9 @@ RAW_TABLES = ("reviews", "businesses", "reviewers")
 
 
 def splits_table(outputs: Outputs) -> Table:
-    """The stored splits, in a folder per city and split."""
-    return outputs.table("splits", schema=ddl(splits.SPLIT_COLUMNS), partition_by=("city", "split"))
+    """The stored splits, in a folder per city and split, with the changes that refreshes have written since."""
+    layout = {"partition_by": ("city", "split"), "key": ["review_id"], "removal": "user_id IS NULL"}
+    return outputs.table("splits", schema=ddl(splits.SPLIT_COLUMNS), **layout)
 
 
 def load_splits(inputs: Inputs, cities: Sequence[str], splits_dir: str | None = None) -> DataFrame:

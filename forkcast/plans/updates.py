@@ -35,7 +35,8 @@ def refresh_city_splits(
     Splits that are not stored yet are prepared first, and the updates are merged into the stored `reviews`, so they
     may come in batches and in any order. A row depends only on its author's reviews, so only the `refreshed_users`,
     whom some update has touched, are prepared again. Those who cross the activity threshold enter or leave with all
-    their reviews. Statuses compare with the splits before any update, so a rerun reports the same.
+    their reviews. Only rows that differ from the stored ones are written, all or none; `shared.splits_table` reads
+    the result. Statuses compare with the splits before any update, so a rerun reports the same.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, refreshed = splits_table(outputs), outputs.table("refreshed_users", schema="user_id string")
@@ -47,13 +48,16 @@ def refresh_city_splits(
     # A user stays on the list even if a later update takes away the review that put them there.
     users = refreshed.replace(updates.touched_users(inputs.reviews, merged).union(refreshed.read()).distinct())
 
+    def of_users(rows: DataFrame) -> DataFrame:
+        return lookup(likely_known(rows, users, "user_id"), users, ["user_id"])
+
     def prepare(reviews: DataFrame) -> DataFrame:
-        theirs = materialise_table(lookup(likely_known(reviews, users, "user_id"), users, ["user_id"]))
+        theirs = materialise_table(of_users(reviews))
         return city_splits(active_reviews(theirs, inputs.businesses, inputs.reviewers, cities), theirs)
 
     before, after = side_by_side(spark, [lambda: prepare(inputs.reviews), lambda: materialise_table(prepare(merged))])
-    untouched = lookup(stored, users, ["user_id"], "left_anti")
-    table.replace(untouched.unionByName(after))
+    table.upsert(updates.split_changes(of_users(stored), after))
 
+    untouched = lookup(stored, users, ["user_id"], "left_anti")
     statuses = updates.compare_rows(before, after).unionByName(untouched.withColumn("status", F.lit("kept")))
     return statuses.select("review_id", "status", "city", "split", "user_id", "stars_review", "counts")

@@ -47,16 +47,20 @@ LOGGED_ROWS = 50
 
 class _Write(NamedTuple):
     number: int
-    is_full: bool
+    extent: str
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.extent == "full"
+
 
 @dataclass
 class Table:
     """A stored table: its latest full write, plus the rows appended or upserted since.
 
     `schema` declares the columns that are written and read; by default those of the first rows written.
-    `key` names the columns that upserts match on.
+    `key` names the columns that upserts match on. An upserted row that meets `removal` takes its key out.
     """
 
     spark: SparkSession
@@ -64,6 +68,7 @@ class Table:
     schema: StructType | str | None = None
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    removal: str = "false"
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -102,16 +107,16 @@ class Table:
         self._write(rows, "part")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace or insert one row per key, all or none.
+        """Replace, insert or remove one row per key, all or none.
 
         Only the changed rows are written, except now and then, when the table is rewritten whole to
         keep reading cheap.
         """
         if len(self._live_writes()) < UPSERTS_BEFORE_REWRITE:
-            self.append(rows)
+            self._write(rows, "upsert")
         else:
             unchanged = self.read().join(rows, list(self.key), "left_anti")
-            self.replace(rows.unionByName(unchanged, allowMissingColumns=True))
+            self.replace(rows.where(~F.expr(self.removal)).unionByName(unchanged, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -120,14 +125,16 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
             return self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row")).select("row.*")
+        if not self.key and any(write.extent == "upsert" for write in live):
+            raise ValueError(f"{self.path} holds upserts; read it with the key and layout it was written with")
         if not self.key or live[-1].is_full:
             return self._in_column_order(self._load([write.path for write in live]))
         changes = self._load([write.path for write in live if not write.is_full])
         newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
-        rows = changes.groupBy(*self.key).agg(newest).select("row.*")
+        rows = changes.groupBy(*self.key).agg(newest).select("row.*").where(~F.expr(self.removal))
         if live[0].is_full:
             rows = rows.unionByName(self._load([live[0].path]).join(changes, list(self.key), "left_anti"))
-        return rows
+        return self._in_column_order(rows)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current rows; if there is no table yet, it is built and written first."""
@@ -141,7 +148,7 @@ class Table:
         writer.options(**FORMAT_OPTIONS[self.file_format], **WRITE_SUCCESS_MARKER).save(path)
         if self._remembered is not None:
             earlier = [] if extent == "full" else self._remembered
-            self._remembered = [*earlier, _Write(number, extent == "full", path)]
+            self._remembered = [*earlier, _Write(number, extent, path)]
         return path
 
     def _load(self, paths: list[str]) -> DataFrame:
@@ -155,12 +162,12 @@ class Table:
         if self._remembered is not None:
             return self._remembered
         live: list[_Write] = []
-        for marker in matching(self.spark, f"{self.path}/[0-9]*-{{full,part}}-*/_SUCCESS"):
+        for marker in matching(self.spark, f"{self.path}/[0-9]*-{{full,part,upsert}}-*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, extent, _ = path.rsplit("/", 1)[1].split("-")
             if extent == "full":
                 live.clear()
-            live.append(_Write(int(number), extent == "full", path))
+            live.append(_Write(int(number), extent, path))
         return live
 
 

@@ -73,6 +73,14 @@ def test_refreshed_splits_equal_a_fresh_preparation_also_after_a_rerun(spark, od
         assert_same_rows(stored, sql_rows(preparation_sql.PREPARE_CITY_SPLITS, merged_dir))
 
 
+def test_a_refresh_writes_only_the_rows_that_differ(spark, odd_dir, tmp_path):
+    changes = updates.refresh_city_splits(spark, odd_dir, tmp_path).toPandas()
+    assert set(changes.status) == {"added", "removed", "changed", "kept"}
+    _, written = splits_table(Outputs(spark, tmp_path)).folders()
+    written_ids = spark.read.parquet(written).toPandas().review_id
+    assert sorted(written_ids) == sorted(changes.query("status != 'kept'").review_id)
+
+
 def test_a_later_batch_of_updates_does_not_undo_an_earlier_one(spark, tmp_path):
     # A site made up for the test: two regulars, and a review without a date that goes to one and then the other.
     usual = {"business_id": "b", "stars": 3, "review_date": "2014-01-01", "loaded_at": moment(0)}

@@ -40,6 +40,21 @@ def test_upserts_keep_the_latest_row_per_key_across_rewrites(spark, tmp_path, mo
     assert table.n_writes() == 6 and len(table.folders()) == 3
 
 
+def test_a_removed_key_stays_out_across_rewrites_until_it_comes_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "UPSERTS_BEFORE_REWRITE", 2)
+    table = Outputs(spark, tmp_path).table("t", key=["id"], removal="value IS NULL")
+    table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], SCHEMA))
+    for change, ids in [((1, None), [2, 3]), ((2, None), [3]), ((1, "back"), [1, 3])]:
+        table.upsert(spark.createDataFrame([change], SCHEMA))
+        assert [row[0] for row in contents(table)] == ids
+
+
+def test_upserts_cannot_be_read_as_if_they_were_further_rows(spark, tmp_path):
+    Outputs(spark, tmp_path).table("t", key=["id"]).upsert(spark.createDataFrame([(1, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="key"):
+        Outputs(spark, tmp_path).read("t")
+
+
 def test_an_empty_partitioned_table_can_be_read(spark, tmp_path):
     stored = Outputs(spark, tmp_path).write("t", spark.createDataFrame([], SCHEMA), partition_by=["id"])
     assert stored.columns == ["id", "value"] and stored.collect() == []
