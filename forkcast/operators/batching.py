@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from forkcast.sources.scratch import materialise_partitioned
+
 
 def batch_number(group: str, n_batches: Mapping[str, int], *spread_by: Column | str) -> Column:
     """Hash each row into one of its group's batches. Batches are numbered from 0 across all groups."""
@@ -18,11 +20,30 @@ def batch_number(group: str, n_batches: Mapping[str, int], *spread_by: Column |
 
 def by_batch(rows: DataFrame, number: str, n_batches: Mapping[str, int]) -> GroupedData:
     """Group by batch number, dealing the batches out in turn, where hashing would leave cores idle."""
-    spark = rows.sparkSession
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return detached(rows).repartitionById(max(1, min(sum(n_batches.values()), most)), number).groupBy(number)
+    return detached(rows).repartitionById(_n_partitions(rows, n_batches), number).groupBy(number)
+
+
+class StoredBatches:
+    """Rows dealt out once by their batch `number` and kept on shared storage, for other rows to be brought to."""
+
+    def __init__(self, rows: DataFrame, number: str, n_batches: Mapping[str, int]):
+        self._number, self._n_partitions = number, _n_partitions(rows, n_batches)
+        self._rows = materialise_partitioned(self._dealt(rows).sortWithinPartitions(number))
+
+    def cogroup(self, others: DataFrame, only: Column | str = "true") -> PandasCogroupedOps:
+        """The stored rows that meet `only`, batch by batch with `others`. Only the others are shuffled."""
+        return self._rows.where(only).groupBy(self._number).cogroup(self._dealt(others).groupBy(self._number))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return detached(rows).repartitionById(self._n_partitions, self._number)
 
 
 def detached(rows: DataFrame) -> DataFrame:
     """The same rows under new column identities; Spark refuses to cogroup two frames that share any."""
     return rows.toDF(*rows.columns)
+
+
+def _n_partitions(rows: DataFrame, n_batches: Mapping[str, int]) -> int:
+    spark = rows.sparkSession
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return max(1, min(sum(n_batches.values()), most))

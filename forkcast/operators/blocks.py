@@ -8,6 +8,7 @@ vocabulary.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import MAX_DENSE_VALUES, spans
-from forkcast.operators.batching import batch_number, by_batch
+from forkcast.operators.batching import StoredBatches, batch_number, by_batch
 from forkcast.sources.scratch import materialise
 
 # A small corpus is cut into a few blocks worth a task each; a large one into blocks of the upper size.
@@ -143,6 +144,11 @@ class Blocks:
         pack = _packer(self.n_blocks, self.n_waves)
         self.frame = materialise(by_batch(keyed, "block", self.n_blocks).applyInArrow(pack, schema))
 
+    @cached_property
+    def stored(self) -> StoredBatches:
+        """The blocks in fixed partitions, so that a step moves only the model."""
+        return StoredBatches(self.frame, "block", self.n_blocks)
+
     def keys(self) -> DataFrame:
         """The `block`, `group`, `wave` and `key` of every term that a block uses."""
         return self.frame.selectExpr("block", "group", "wave", "explode(keys) AS key")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
 from forkcast.operators import crowds
+from forkcast.operators.batching import StoredBatches
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.ratings import baselines, rating_offsets
@@ -58,8 +59,9 @@ class Neighbourhoods:
         values = {"n_kept": "bigint", "kept_offsets": "double", "cut": "bigint"}
         kept = self._tiles.compare(vectors, visit, values, crowded=False).drop("cut")
         if self._tiles.any_crowded:
-            cuts = self._tiles.compare(vectors, visit, values, crowded=True)
-            kept = kept.unionByName(self._search_cuts(vectors, cuts, percentile, max_error))
+            stored = self._tiles.stored_for_crowds(vectors)
+            cuts = self._tiles.compare(stored, visit, values, crowded=True)
+            kept = kept.unionByName(self._search_cuts(stored, cuts, percentile, max_error))
         return self._shifted(kept, "kept_offsets", "n_kept")
 
     def weighted(self, vectors: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ class Neighbourhoods:
         rows = lookup(self.rows, sums, VISIT, "left").fillna(0, [weight])
         return rows.withColumn("prediction", _predict(F.try_divide(offsets, weight))).drop(offsets)
 
-    def _search_cuts(self, vectors: DataFrame, cuts: DataFrame, percentile: float, max_error: float) -> DataFrame:
+    def _search_cuts(self, vectors: StoredBatches, cuts: DataFrame, percentile: float, max_error: float) -> DataFrame:
         """Apply the percentile rule where a target's candidates lie in several tiles.
 
         The level at the overall percentile lies between the lowest and the highest of the tiles' own

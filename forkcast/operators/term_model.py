@@ -4,8 +4,8 @@ Rating factors, text factors, topics and word vectors all learn the same way: ea
 its terms and returns sums per term, the sums are added up, and each vector is updated from its total.
 
 While the vectors and the sums of a pass provably fit in MAX_BROADCAST_BYTES, they are broadcast and
-collected, and a pass is a single stage. Beyond that they stay a table that is joined to the blocks, so
-the vocabulary can have any size. Both ways give the same model.
+collected, and a pass is a single stage. Beyond that they stay a table whose rows are sent to the blocks,
+so the vocabulary can have any size. Both ways give the same model, and in neither does a pass shuffle the blocks.
 """
 
 import logging
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import from_matrix, to_matrix
 from forkcast.functions.vectors import vector_sum
-from forkcast.operators.batching import by_batch
 from forkcast.operators.blocks import Block, Blocks, unpack
 from forkcast.operators.joins import lookup
 from forkcast.sources.scratch import materialise_table
@@ -225,9 +224,8 @@ class JoinedModel(TermModel):
             return pa.table(describe(*block.against(keys, vectors)))
 
         needs = self._blocks.keys().where(only)
-        served = by_batch(lookup(needs, self._vectors, ["group", "key"]), "block", self._blocks.n_blocks)
-        packed = by_batch(self._blocks.frame.where(only), "block", self._blocks.n_blocks)
-        return packed.cogroup(served).applyInArrow(run, schema)
+        served = lookup(needs, self._vectors, ["group", "key"]).select("block", "key", "vector")
+        return self._blocks.stored.cogroup(served, only).applyInArrow(run, schema)
 
 
 def _visit_with(shared: Broadcast, blocks: DataFrame, describe, schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import DenseVectors, SparseVectors
-from forkcast.operators.batching import batch_number, by_batch
+from forkcast.operators.batching import StoredBatches, batch_number, by_batch
 from forkcast.operators.blocks import term_key
 from forkcast.operators.joins import lookup
 from forkcast.operators.splits import USER
@@ -90,9 +90,15 @@ class Tiles:
         crowded = self._members.where("_candidate_blocks > 1")
         return crowded.where("_is_target").select(*self._target_key), crowded.where("NOT _is_target")
 
+    def stored_for_crowds(self, vectors: DataFrame) -> StoredBatches:
+        """The vectors, delivered once to the tasks of the crowded groups, for many comparisons with `crowded=True`."""
+        n_tasks = self._n_tasks(crowded=True)
+        placed = self._place(self._members.where("_candidate_blocks > 1"), n_tasks)
+        return StoredBatches(_needed_vectors(placed, vectors), "_task", n_tasks)
+
     def compare(
         self,
-        vectors: DataFrame,
+        vectors: DataFrame | StoredBatches,
         visit: Visit,
         values: Mapping[str, str],
         *,
@@ -110,23 +116,27 @@ class Tiles:
         if only_targets is not None:
             chosen = members.where("_is_target").join(only_targets, self._target_key)
             members = chosen.unionByName(members.where("NOT _is_target"), allowMissingColumns=True)
-        n_tasks: dict[str, int] = defaultdict(int)
-        for load in self._loads:
-            if crowded in (None, load.crowded):
-                n_tasks[load.city] += math.ceil(load.n_rows / USERS_PER_TASK)
-
+        n_tasks = self._n_tasks(crowded)
         placed = self._place(members, n_tasks)
-        vectors = vectors.select(*USER, *(column for column in ("terms", "weights") if column in vectors.columns))
-        if "terms" in vectors.columns:
-            vectors = vectors.withColumn("terms", F.transform("terms", term_key))
-        needed = lookup(placed.select("_task", *USER).distinct(), vectors, USER)
+        if isinstance(vectors, StoredBatches):
+            tasks = vectors.cogroup(placed)
+        else:
+            needed = _needed_vectors(placed, vectors)
+            tasks = by_batch(needed, "_task", n_tasks).cogroup(by_batch(placed, "_task", n_tasks))
+
         of_target, of_candidate = of_target or self._target_key, of_candidate or {}
         types = dict(members.dtypes)
         keys = {name: types[name] for name in of_target} | {new: types[old] for old, new in of_candidate.items()}
         run = _task(self._group, self._member, of_target, of_candidate, values, visit)
-        tasks = by_batch(placed, "_task", n_tasks).cogroup(by_batch(needed, "_task", n_tasks))
         return tasks.applyInArrow(run, ddl({**keys, **values}))
 
+    def _n_tasks(self, crowded: bool | None) -> dict[str, int]:
+        n_tasks: dict[str, int] = defaultdict(int)
+        for load in self._loads:
+            if crowded in (None, load.crowded):
+                n_tasks[load.city] += math.ceil(load.n_rows / USERS_PER_TASK)
+        return n_tasks
+
     def _place(self, members: DataFrame, n_tasks: Mapping[str, int]) -> DataFrame:
         """Copy each member to the tiles that its block forms with the blocks of the other side."""
         own_block = f"pmod(xxhash64({self._member}), if(_is_target, _target_blocks, _candidate_blocks))"
@@ -140,6 +150,14 @@ class Tiles:
         )
 
 
+def _needed_vectors(placed: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One copy of a user's vector, with keys for terms, for each task that holds the user."""
+    vectors = vectors.select(*USER, *(column for column in ("terms", "weights") if column in vectors.columns))
+    if "terms" in vectors.columns:
+        vectors = vectors.withColumn("terms", F.transform("terms", term_key))
+    return lookup(placed.select("_task", *USER).distinct(), vectors, USER)
+
+
 def _task(
     group: str,
     member: str,
@@ -150,7 +168,7 @@ def _task(
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that visits all tiles of one task."""
 
-    def run(members: pa.Table, vectors: pa.Table) -> pa.Table:
+    def run(vectors: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by([(name, "ascending") for name in (group, "_tile", member)]).combine_chunks()
         batch = SparseVectors(vectors) if "terms" in vectors.column_names else DenseVectors(vectors)
         vector_of = pc.index_in(members["user_id"], vectors["user_id"]).fill_null(len(vectors)).to_numpy()
@@ -180,7 +198,7 @@ def _task(
 
 def _tile_rows(members: pa.Table, group: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of each tile's targets and candidates, given members sorted by tile."""
-    groups = pc.dictionary_encode(members[group].chunk(0)).indices.to_numpy()
+    groups = pc.dictionary_encode(members[group].combine_chunks()).indices.to_numpy()
     is_target = members["_is_target"].to_numpy()
     ends = np.flatnonzero((np.diff(groups) != 0) | (np.diff(members["_tile"].to_numpy()) != 0)) + 1
     for rows in np.split(np.arange(len(members)), ends):

@@ -44,6 +44,26 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_partitioned(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but later plans know how `rows` are partitioned and sorted, and do not shuffle them again.
+
+    A checkpoint records that only without adaptive execution, which is switched off in a session of its own,
+    so that concurrent jobs keep it.
+    """
+    plain = rows.sparkSession.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    return _in_session(materialise(_in_session(rows, plain)), rows.sparkSession)
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    name = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def materialise_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like `materialise`, but as Parquet, read back by `spark` or else by the rows' own session.
 

@@ -3,11 +3,12 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forkcast import Inputs
-from forkcast.operators import joins, ordering
+from forkcast.operators import batching, joins, ordering
 from forkcast.operators.splits import CITIES, RATING_COLUMNS, restaurant_reviews, train_rows
 from forkcast.plans import profiles, profiles_sql
 from forkcast.plans.shared import build_corpus, load_splits
@@ -35,6 +36,17 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, capsys,
         assert "skew=true" in final_plan(joined, capsys)
 
 
+def test_stored_batches_are_not_shuffled_again(spark, capsys):
+    rows = spark.range(0, 500, 1, 3).selectExpr("int(id % 5) AS batch", "id")
+    stored = batching.StoredBatches(rows, "batch", {"all": 5})
+    sizes = stored.cogroup(rows.where("id < 50"), "batch > 0").applyInArrow(
+        lambda own, others: pa.table({"own": [len(own)], "others": [len(others)]}), "own bigint, others bigint"
+    )
+    assert final_plan(sizes, capsys).count("Exchange") == 1
+    assert sorted(sizes.collect()) == [(0, 10)] + [(100, 10)] * 4
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     dice = np.random.default_rng(0)
     values = [("hot" if n % 10 else f"g{n % 7}", n, int(dice.integers(-5, 9))) for n in range(3000)]
