@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkcast import Inputs
-from forkcast.operators import batching, joins, ordering
+from forkcast.operators import batching, joins, ordering, term_model
+from forkcast.operators.blocks import Blocks
 from forkcast.operators.splits import CITIES, RATING_COLUMNS, restaurant_reviews, train_rows
+from forkcast.operators.tiles import Tiles
 from forkcast.plans import profiles, profiles_sql
 from forkcast.plans.shared import build_corpus, load_splits
+from forkcast.sources.scratch import materialise
 from tests.support import assert_same_rows, configured, sql_rows
 
 AS_IF_LARGE = {
@@ -37,7 +40,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, capsys,
 
 
 def test_stored_batches_are_not_shuffled_again(spark, capsys):
-    rows = spark.range(0, 500, 1, 3).selectExpr("int(id % 5) AS batch", "id")
+    rows = batching.detached(materialise(spark.range(0, 500, 1, 3).selectExpr("int(id % 5) AS batch", "id")))
     stored = batching.StoredBatches(rows, "batch", {"all": 5})
     sizes = stored.cogroup(rows.where("id < 50"), "batch > 0").applyInArrow(
         lambda own, others: pa.table({"own": [len(own)], "others": [len(others)]}), "own bigint, others bigint"
@@ -47,6 +50,33 @@ def test_stored_batches_are_not_shuffled_again(spark, capsys):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def stored_side(plan: str) -> str:
+    """The steps between a cogroup and the scan of its first side."""
+    return plan.split("FlatMapCoGroupsInArrow")[1].split("Scan ExistingRDD")[0]
+
+
+def test_a_joined_model_is_sent_to_blocks_that_stay_in_place(spark, capsys):
+    blocks = Blocks(spark.range(40).selectExpr("'all' AS group", "id", "array(string(id % 7)) AS terms"), 10)
+    model = term_model.new_model(blocks, lambda keys: np.ones((len(keys), 2)), max_broadcast=0)
+    sizes = model.transform(lambda block, _: pa.record_batch({"n": [len(block.sizes)]}), "n bigint")
+    assert "Exchange" not in stored_side(final_plan(sizes, capsys))
+    assert sum(row.n for row in sizes.collect()) == 40
+
+
+def test_the_vectors_of_a_crowd_stay_in_place_between_comparisons(spark, capsys, monkeypatch):
+    monkeypatch.setattr("forkcast.operators.tiles.USERS_PER_TASK", 200)
+    users = spark.range(40).selectExpr("'town' AS city", "string(id) AS user_id", "0 AS place", "array(1D) AS weights")
+    tiles = Tiles(users.drop("weights"), users.drop("weights"), "place", block_size=16)
+    sums = tiles.compare(
+        tiles.stored_for_crowds(users),
+        lambda tile: {"target": np.arange(len(tile.similarities)), "total": tile.similarities.sum(axis=1)},
+        {"total": "double"},
+        crowded=True,
+    )
+    assert "Exchange" not in stored_side(final_plan(sums, capsys))
+    assert sum(row.total for row in sums.collect()) == 40 * 40
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     dice = np.random.default_rng(0)
     values = [("hot" if n % 10 else f"g{n % 7}", n, int(dice.integers(-5, 9))) for n in range(3000)]
