@@ -4,7 +4,7 @@ import gzip
 import io
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -19,7 +19,9 @@ MAX_LINE_BYTES = 1 << 24
 CAPITALS = {"warc", "id", "uri", "ip"}
 CONTROL_CHARACTERS = {code: quote(chr(code)) for code in [*range(0x20), 0x7F]}
 
-Record = tuple[dict[str, str], Callable[[], bytes]]
+# Gives so many bytes from the start of a record's content, or all of it if it is shorter.
+Block = Callable[[int], bytes]
+Record = tuple[dict[str, str], Block]
 
 
 class WarcFormatError(ValueError):
@@ -59,34 +61,45 @@ def read_records(source: io.BufferedReader) -> Iterator[Record]:
             raise WarcFormatError("the archive ends inside a record")
 
 
-def split_block(headers: Mapping[str, str], block: bytes) -> tuple[bytes | None, bytes]:
-    """The HTTP head of a block, if it has one, and its payload as it was sent."""
-    if not headers.get("content_type", "").startswith("application/http"):
-        return None, block
-    end = block.find(BLANK_LINE)
-    end = len(block) if end < 0 else end + len(BLANK_LINE)
-    bare_end = block.find(b"\n\n", 0, end)
-    end = end if bare_end < 0 else bare_end + 2
-    return block[:end], block[end:]
+def named_values(lines: Iterable[str]) -> dict[str, str]:
+    """Header lines by column name. An indented line continues the one before; of a repeated name, the last counts."""
+    values, column = {}, None
+    for line in lines:
+        if line[0] in " \t" and column:
+            values[column] += " " + line.strip(" \t")
+        else:
+            name, _, value = line.partition(":")
+            column = name.strip().lower().replace("-", "_")
+            values[column] = value.strip(" \t")
+    return values
 
 
 def _member_record(source: BinaryIO, end: int) -> Record:
-    inflater, start = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
-    while BLANK_LINE not in start:
-        step = max(HEADER_STEP, len(start))
-        packed = inflater.unconsumed_tail or source.read(min(step, end - source.tell()))
+    inflater, held = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
+
+    def inflate(step: int) -> None:
+        packed = b"" if inflater.eof else inflater.unconsumed_tail or source.read(min(step, end - source.tell()))
         more = inflater.decompress(packed, step)
         if not packed and not more:
-            raise WarcFormatError("a record ends inside its headers")
-        start += more
-    inflated = io.BytesIO(start)
-    headers = _read_headers(inflated)
+            raise WarcFormatError("a gzip member ends inside its record")
+        held.extend(more)
+
+    while BLANK_LINE not in held:
+        inflate(max(HEADER_STEP, len(held)))
+    start = io.BytesIO(held)
+    headers = _read_headers(start)
     if headers is None:
         raise WarcFormatError("a gzip member holds no record")
+    del held[: start.tell()]
+    length = int(headers["content_length"])
 
-    def block() -> bytes:
-        rest = inflater.decompress(inflater.unconsumed_tail + source.read(end - source.tell()))
-        return _whole(inflated.read() + rest, int(headers["content_length"]))
+    def block(n_bytes: int) -> bytes:
+        if n_bytes >= length:
+            # Inflating to the very end tests the member's checksum.
+            held.extend(inflater.decompress(inflater.unconsumed_tail + source.read(end - source.tell())))
+        while len(held) < min(n_bytes, length):
+            inflate(n_bytes)
+        return _whole(held, min(n_bytes, length))
 
     return headers, block
 
@@ -95,34 +108,38 @@ def _stream_records(source: BinaryIO) -> Iterator[Record]:
     while (headers := _read_headers(source)) is not None:
         length = int(headers["content_length"])
         end = source.tell() + length
-        yield headers, lambda length=length: _whole(source.read(length), length)
+        yield headers, _stream_block(source, length)
         if source.tell() < end:
             source.seek(end - 1)
             _whole(source.read(1), 1)
 
 
+def _stream_block(source: BinaryIO, length: int) -> Block:
+    held = bytearray()
+
+    def block(n_bytes: int) -> bytes:
+        wanted = min(n_bytes, length)
+        held.extend(source.read(max(wanted - len(held), 0)))
+        return _whole(held, wanted)
+
+    return block
+
+
 def _read_headers(source: BinaryIO) -> dict[str, str] | None:
-    """The headers of the next record, or None at the end. Of a repeated header, the last value counts."""
+    """The headers of the next record, or None at the end."""
     while (line := source.readline(MAX_LINE_BYTES)) and not line.strip():
         pass
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise WarcFormatError(f"a record starts with {line[:20]!r}")
-    headers, column = {}, None
-    while line := source.readline(MAX_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"):
-        if line[0] in " \t" and column:
-            headers[column] += " " + line.strip(" \t")
-        else:
-            name, _, value = line.partition(":")
-            column = name.strip().lower().replace("-", "_")
-            headers[column] = value.strip(" \t")
+    headers = named_values(iter(lambda: source.readline(MAX_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"), ""))
     if not headers.get("content_length", "").isdecimal():
         raise WarcFormatError("a record has no Content-Length")
     return headers
 
 
-def _whole(data: bytes, length: int) -> bytes:
+def _whole(data: bytes | bytearray, length: int) -> bytes:
     if len(data) < length:
         raise WarcFormatError("the archive ends inside a record")
-    return data[:length]
+    return bytes(data[:length])

@@ -1,8 +1,12 @@
 """WARC archives as the Spark data source `warc`.
 
-A column is a record header, named in lower case with underscores (`warc_target_uri`), or one of `file`, `http_head`
-and `payload`. Any header can be named in the schema. Conditions on headers are tested before a block is touched,
-and a schema without `http_head` and `payload` touches none.
+A record is read in three steps, and only as far as the schema and the conditions need:
+
+1. `file`, and the record's headers, named in lower case with underscores (`warc_target_uri`).
+2. `http_head`, `http_status`, and the HTTP headers, named likewise after `http_` (`http_content_type`).
+3. `payload` as it was sent, and `body`, which is the payload without chunks and compression.
+
+Any header can be named in the schema. Conditions on the headers of one step are tested before the next is taken.
 """
 
 import dataclasses
@@ -21,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forkcast.llm import http_messages
 from forkcast.llm.storage import locate
-from forkcast.llm.warc_records import WarcFormatError, encode_record, gzip_member, read_records, split_block
+from forkcast.llm.warc_records import Block, WarcFormatError, encode_record, gzip_member, read_records
 
 COLUMNS = (
     "warc_type",
@@ -38,7 +43,8 @@ COLUMNS = (
     "payload",
 )
 BLOCK_COLUMNS = ("http_head", "payload")
-TYPES = {"content_length": "bigint", "http_head": "binary", "payload": "binary"}
+BINARY_COLUMNS = (*BLOCK_COLUMNS, "body")
+TYPES = {"content_length": "bigint", "http_status": "int"} | dict.fromkeys(BINARY_COLUMNS, "binary")
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -57,6 +63,8 @@ BUFFER_BYTES = 1 << 20
 # What opening one more file costs a task, as if it were so many more bytes to read.
 OPEN_BYTES = 1 << 18
 
+RowTest = Callable[[dict], bool | None]
+
 
 def register(spark: SparkSession) -> None:
     """Make the format `warc` known to a session, and let Spark push conditions down to Python sources."""
@@ -69,8 +77,9 @@ def read_warc(
 ) -> DataFrame:
     """The records that meet `where`, from one archive or from all under a folder. A missing header is null.
 
-    Options: `partition_bytes`, the most that a task reads unless one file is larger, and `skip_damaged`, which keeps
-    the records before the damage in a broken archive instead of failing.
+    Options: `partition_bytes`, the most that a task reads unless one file is larger; `skip_damaged`, which keeps
+    the records before the damage in a broken archive instead of failing; and `max_body_bytes`. A `body` is null if it
+    would inflate beyond that or cannot be decoded; its `payload` is whole all the same.
     """
     register(spark)
     schema = ", ".join(f"{column} {TYPES.get(column, 'string')}" for column in columns)
@@ -106,6 +115,8 @@ class WarcDataSource(datasource.DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("Archives are never overwritten; append, or name a new folder")
+        if "body" in schema.names and "payload" not in schema.names:
+            raise ValueError("Records are written from http_head and payload; body is only derived from them")
         return WarcWriter(self.options)
 
 
@@ -117,12 +128,21 @@ class WarcReader(datasource.DataSourceReader):
         self._partition_bytes = int(options.get("partition_bytes", 1 << 27))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._skip_damaged = options.get("skip_damaged", "false").lower() == "true"
-        self._tests: list[Callable[[dict], bool | None]] = []
+        self._max_body_bytes = int(options.get("max_body_bytes", 1 << 27))
+        self._wants_body = "body" in schema.names
+        self._wants_payload = self._wants_body or "payload" in schema.names
+        self._wants_head = not all(map(_is_of_record, schema.names))
+        self._record_tests: list[RowTest] = []
+        self._http_tests: list[RowTest] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        tests = [_header_test(condition) for condition in filters]
-        self._tests = [test for test in tests if test]
-        return [condition for condition, test in zip(filters, tests) if not test]
+        self._record_tests, self._http_tests, left_to_spark = [], [], []
+        for condition in filters:
+            if test := _header_test(condition):
+                (self._record_tests if _is_of_record(_column(condition)) else self._http_tests).append(test)
+            else:
+                left_to_spark.append(condition)
+        return left_to_spark
 
     def partitions(self) -> list[datasource.InputPartition]:
         archives = _archives(self._path)
@@ -141,7 +161,7 @@ class WarcReader(datasource.DataSourceReader):
         for path in partition.value:
             for row in self._rows(path):
                 rows.append(row)
-                size += ROW_BYTES + len(row.get("payload", b""))
+                size += ROW_BYTES + sum(len(row.get(column) or b"") for column in BINARY_COLUMNS)
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, self._schema)
                     rows, size = [], 0
@@ -149,17 +169,32 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        wants_block = any(column in self._schema.names for column in BLOCK_COLUMNS)
         with io.BufferedReader(locate(self._path)[0].open_input_file(path), BUFFER_BYTES) as source:
             try:
                 for headers, block in read_records(source):
-                    row = headers | {"file": path, "content_length": int(headers["content_length"])}
-                    if all(test(row) for test in self._tests):
-                        yield row | dict(zip(BLOCK_COLUMNS, split_block(headers, block()))) if wants_block else row
+                    if row := self._row(path, headers, block):
+                        yield row
             except (WarcFormatError, EOFError, zlib.error, gzip.BadGzipFile) as error:
                 if not self._skip_damaged:
                     raise WarcFormatError(f"{path}: {error}") from error
 
+    def _row(self, path: str, headers: dict[str, str], block: Block) -> dict | None:
+        """A record's columns, or None as soon as it fails a condition."""
+        length = int(headers["content_length"])
+        row = {column: value for column, value in headers.items() if _is_of_record(column)}
+        row |= {"file": path, "content_length": length}
+        if not all(test(row) for test in self._record_tests):
+            return None
+        if (self._wants_head or self._http_tests) and row.get("content_type", "").startswith("application/http"):
+            row |= http_messages.head_columns(http_messages.read_head(block))
+        if not all(test(row) for test in self._http_tests):
+            return None
+        if self._wants_payload:
+            row["payload"] = block(length)[len(row.get("http_head", b"")) :]
+        if self._wants_body:
+            row["body"] = http_messages.decoded_body(row, row["payload"], self._max_body_bytes)
+        return row
+
 
 @dataclasses.dataclass
 class WrittenFiles(datasource.WriterCommitMessage):
@@ -197,9 +232,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                 files.move(f"{folder}/_{name}", f"{folder}/{name}")
 
     def _encoded(self, row: dict) -> bytes:
-        row.pop("file", None)
-        block = b"".join(row.pop(column, None) or b"" for column in BLOCK_COLUMNS)
-        record = encode_record(row, block)
+        headers = {column: value for column, value in row.items() if _is_of_record(column) and column != "file"}
+        record = encode_record(headers, b"".join(row.get(column) or b"" for column in BLOCK_COLUMNS))
         return gzip_member(record, self._gzip_level) if self._gzip_level else record
 
 
@@ -216,17 +250,26 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
-def _header_test(condition: datasource.Filter) -> Callable[[dict], bool | None] | None:
+def _is_of_record(column: str) -> bool:
+    """Whether a column is known before the record's block is touched."""
+    return not column.startswith(http_messages.PREFIX) and column not in BINARY_COLUMNS
+
+
+def _column(condition: datasource.Filter) -> str:
+    return _column(condition.child) if isinstance(condition, datasource.Not) else condition.attribute[0]
+
+
+def _header_test(condition: datasource.Filter) -> RowTest | None:
     """A condition as a function of a record's headers, with SQL's logic of nulls; None if it needs more than them."""
     if isinstance(condition, datasource.Not):
         inner = _header_test(condition.child)
         return inner and (lambda row: None if (holds := inner(row)) is None else not holds)
-    column = condition.attribute[0]
-    if column in BLOCK_COLUMNS:
+    column = _column(condition)
+    if column in BINARY_COLUMNS:
         return None
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
-        return lambda row: (column in row) == isinstance(condition, datasource.IsNotNull)
+        return lambda row: (row.get(column) is None) == isinstance(condition, datasource.IsNull)
     if isinstance(condition, datasource.EqualNullSafe):
         return lambda row: row.get(column) == condition.value
     compare = COMPARISONS.get(type(condition))
-    return compare and (lambda row: compare(row[column], condition.value) if column in row else None)
+    return compare and (lambda row: None if row.get(column) is None else compare(row[column], condition.value))
