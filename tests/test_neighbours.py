@@ -1,14 +1,16 @@
 """The neighbour rules against brute force, above all where a business is spread over many tiles."""
 
 import datetime
+import logging
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from forkcast import Inputs
 from forkcast.functions import matrices
-from forkcast.operators import neighbours, ratings, similar
+from forkcast.operators import neighbours, profiles, ratings, similar
 from forkcast.operators.neighbours import Neighbourhoods
 from forkcast.operators.splits import train_rows, warm_rows
 from forkcast.plans import predictions, predictions_sql, similarity, similarity_sql
@@ -175,3 +177,19 @@ def test_nearest_users_come_close_in_a_city_of_many_buckets(spark):
     assert found.similarity.sum() >= 0.95 * np.sort(cosines)[:, -10:].sum()
     assert not found.duplicated(["user_id", "neighbour_id"]).any()
     assert all(sorted(places) == list(range(1, 11)) for _, places in found.groupby("user_id").place)
+
+
+def test_a_search_of_review_texts_in_hundreds_of_buckets_ends_early_and_comes_close(spark, supplied, caplog):
+    inputs = Inputs(spark, supplied(0.1))
+    reviews = inputs.reviews.selectExpr("'Town' AS city", "user_id", "review_id", "1 AS counts", "text").dropna()
+    vectors = materialise_table(profiles.tfidf_vectors(reviews, "text", inputs.stop_words))
+    with caplog.at_level(logging.DEBUG, similar.log.name):
+        found = similar.nearest_users(vectors, k=10, bucket_size=80).toArrow().to_pandas()
+
+    entries = profiles.vector_entries(vectors).toArrow().to_pandas()
+    (rows, users), (columns, terms) = entries.user_id.factorize(), entries.term.factorize()
+    matrix = np.zeros((len(users), len(terms)), np.float32)
+    matrix[rows, columns] = entries.weight
+    true = sum(np.sort(part @ matrix.T)[:, -11:-1].sum() for part in np.array_split(matrix, 16))
+    assert len(users) > 200 * 80 and 0.95 * true <= found.similarity.sum() <= true
+    assert sum(record.name == similar.log.name for record in caplog.records) <= 3 * similar.ROUNDS_PER_DOUBLING
