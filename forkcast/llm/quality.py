@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.llm.copies import copy_groups, text_key
 from forkcast.llm.kneser_ney import NgramModel, fit_ngram_model
 from forkcast.llm.tables import document_key, text_or_empty
 from forkcast.operators.joins import lookup
@@ -44,18 +45,22 @@ def judge_quality(
 
     A language's band lies around its median log-perplexity, so many robust standard deviations to either side. It
     is no fixed share: a clean corpus loses nothing. It widens for texts shorter than usual, whose scores vary more.
+    Every row is judged, but each of the `copy_groups` weighs once in the band and in the default model: a text that
+    is copied often would otherwise be learned by heart and set the standard for all others.
 
     A null text is empty and fails; a long one counts whole. The null language has its own model and band. A score on
-    the edge of a band is inside. Repeated rows all count and get equal results, and a null id is like any other.
+    the edge of a band is inside. Repeated rows get equal results, and a null id is like any other.
     Other columns are ignored; no rows give no rows.
     """
-    carry = F.struct("doc_id", "lang", document_key().alias("document_key"), text_measures().alias("measures"))
-    scored = (model or fit_ngram_model(docs)).score(docs, carry)
+    groups, measures = copy_groups(docs), text_measures().alias("measures")
+    carry = F.struct("doc_id", "lang", document_key().alias("document_key"), text_key(), measures)
+    scored = (model or fit_ngram_model(groups.one_text_each(docs))).score(docs, carry)
     per_term = F.col("log_perplexity") * F.col("n_symbols") / (F.col("carry.measures.n_terms") + 1)
     length = F.col("n_symbols").alias("length")
     scores = materialise_table(scored.select("carry.*", length, per_term.alias("log_perplexity")))
     scores = scores.withColumn("language", F.struct("lang"))
-    banded = lookup(scores, materialise_table(perplexity_norms(scores)), ["language"]).select("*", "measures.*")
+    norms = perplexity_norms(groups.one_row_each(scores))
+    banded = lookup(scores, materialise_table(norms), ["language"]).select("*", "measures.*")
 
     spread = F.col("spread") * F.sqrt(F.greatest(F.col("usual_length") / F.col("length"), F.lit(1.0)))
     low, high = F.col("centre") - spreads_below * spread, F.col("centre") + spreads_above * spread

@@ -41,6 +41,15 @@ def likely_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     This is a blocked Bloom filter. It has at most 2 ** BLOOM_WORD_BITS rows of two numbers however many keys there
     are, so it can be broadcast. Beyond some fifty million keys it lets nearly all rows pass.
     """
+    return _bloom_join(rows, known, key, "left_semi")
+
+
+def surely_unknown(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `likely_known` drops, also without shuffling them."""
+    return _bloom_join(rows, known, key, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, known: DataFrame, key: str, how: str) -> DataFrame:
     digest = F.xxhash64(key)
     word = F.shiftrightunsigned(digest, 64 - BLOOM_WORD_BITS)
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BLOOM_BITS_PER_KEY))
@@ -49,7 +58,7 @@ def likely_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probing = rows.withColumns({"_own_word": word, "_own_bits": bits})
     passes = F.expr("_own_word = _word AND _own_bits & _bits = _own_bits")
-    return probing.join(F.broadcast(bloom), passes, "left_semi").drop("_own_word", "_own_bits")
+    return probing.join(F.broadcast(bloom), passes, how).drop("_own_word", "_own_bits")
 
 
 def for_each_request(rows: DataFrame, requests: DataFrame, spread_by: str = "review_id") -> DataFrame:
