@@ -5,9 +5,6 @@ from collections.abc import Sequence
 
 # How many items the gaining bin gives, and how many it takes.
 TRADES = ((0, 1), (1, 1), (2, 1), (1, 2))
-# The search's effort is counted in pairs of bins tested. Making a trade costs about as much as so many tests.
-TESTS_PER_ITEM = 1024
-TESTS_PER_TRADE = 64
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -58,22 +55,24 @@ def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: in
     """Move items between underfull bins, or exchange them one for one or two for one, and drop emptied bins.
 
     Each step raises the sum of squared fills, so the search ends: when no such step is left, or when the room
-    that is left is less than one bin, so that no packing has fewer. Some mixes of lengths allow very many tiny steps,
-    so it also ends after TESTS_PER_ITEM, which keeps its time linear. Every item is in a bin at every step.
+    that is left is less than one bin, so that no packing has fewer. Every item is in a bin at every step.
     """
     done = [items for items in bins if sum(lengths[item] for item in items) == capacity]
     waiting = [_Bin(items, lengths, capacity) for items in bins if 0 < sum(lengths[item] for item in items) < capacity]
     waiting.sort(key=lambda each: each.room)
-    settled, slack = [], sum(each.room for each in waiting)
-    effort = TESTS_PER_ITEM * len(lengths)
-    while waiting and slack >= capacity and effort > 0:
+    settled, slack = {}, sum(each.room for each in waiting)
+    while waiting and slack >= capacity:
         current = waiting.pop()
-        partner = next((n for n, other in enumerate(settled) if current.can_trade(other)), None)
-        effort -= len(settled) if partner is None else partner + TESTS_PER_TRADE
-        if partner is None:
-            settled.append(current)
+        # Bins of one shape trade alike, and no two settled bins can trade, so a settled shape can only meet itself.
+        candidates = [settled[current.shape]] if current.shape in settled else settled.values()
+        partners = next((alike for alike in candidates if current.can_trade(alike[0])), None)
+        if partners is None:
+            settled.setdefault(current.shape, []).append(current)
             continue
-        for items in _traded(current, settled.pop(partner)):
+        partner = partners.pop()
+        if not partners:
+            del settled[partner.shape]
+        for items in _traded(current, partner):
             changed = _Bin(items, lengths, capacity)
             if not items:
                 slack -= capacity
@@ -81,16 +80,17 @@ def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: in
                 waiting.append(changed)
             else:
                 done.append(items)
-    return done + [each.items for each in settled + waiting]
+    return done + [each.items for each in itertools.chain(*settled.values(), waiting)]
 
 
 class _Bin:
     """An underfull bin. Sets of lengths are the bits of an integer, so that one AND tests all trades of two bins."""
 
-    __slots__ = ("items", "lengths", "room", "ones", "twos", "offers", "wants", "fills", "frees")
+    __slots__ = ("items", "lengths", "shape", "room", "ones", "twos", "offers", "wants", "fills", "frees")
 
     def __init__(self, items: list[int], lengths: Sequence[int], capacity: int):
         self.items, self.lengths = items, [lengths[item] for item in items]
+        self.shape = tuple(sorted(self.lengths))
         self.room, self.ones, self.twos = capacity - sum(self.lengths), 0, 0
         for length in self.lengths:
             self.twos |= self.ones << length

@@ -85,6 +85,13 @@ def test_exchanges_empty_bins_that_best_fit_needs():
     assert (len(start), len(improve_by_swaps(start, lengths, 10))) == (24, 20)
 
 
+def test_the_search_goes_on_past_thousands_of_bins_that_cannot_trade():
+    lengths = [4000, 4000, 3000, 3000, 3000, 3000] * 10 + [7001 + n % 900 for n in range(3000)]
+    start = best_fit_decreasing(lengths, 10_000)
+    fills = fills_of(improve_by_swaps(start, lengths, 10_000), lengths)
+    assert (len(start), len(fills)) == (3024, 3020) and max(fills) <= 10_000
+
+
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(file_name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 400)
