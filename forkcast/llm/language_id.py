@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.llm.broadcasts import broadcast_with_code
+from forkcast.llm.copies import copy_groups, text_key
+from forkcast.llm.quality import QUARTILE_SPAN
 from forkcast.llm.stretches import PIECE_BITS, Stretch, by_label, runs, stretches
 from forkcast.llm.tables import spare_name, text_or_empty
 
@@ -17,18 +19,24 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 MAX_MATRIX_VALUES = 1 << 26
 GAP = 0
+MIN_FIT_SPREAD = 0.1
 # Odd multipliers that extend an n-gram's hash by a character, and spread it over the buckets.
 EXTEND, SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_likelihoods` has a row per language and a column per hash bucket."""
+    """`log_likelihoods` has a row per language and a column per hash bucket, which is 0 if no language has seen it.
+
+    `log_floors` has each language's log-likelihood of an n-gram that it has never seen.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
     bucket_bits: int
+    log_floors: np.ndarray
+    smoothing: float
 
     def guess(self, spark: SparkSession, text: Column) -> Column:
         """A struct of the likeliest language, `lang_pred`, and its posterior probability, `score`.
@@ -60,6 +68,28 @@ class LanguageModel:
             scores[rows] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], names=["lang_pred", "score"])
 
+    def fits(self, texts: list[str], languages: list[str], leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean log-likelihood per n-gram in the language given for it, and its number of n-grams.
+
+        Unseen n-grams count too. With `leave_out`, a text's own n-grams are first taken off the learned counts, so
+        that it scores like a new text. Both numbers are 0 in a language that was not learned.
+        """
+        sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
+        for language, numbered in by_label(languages, texts).items():
+            if language not in self.languages:
+                continue
+            number = self.languages.index(language)
+            weights, floor = self.log_likelihoods[number], self.log_floors[number]
+            for stretch in _stretches(numbered):
+                cells, counts = runs(np.sort(_hashed_ngrams(stretch, self.bucket_bits)))
+                rows, found = stretch.rows[cells >> self.bucket_bits], weights[cells & (1 << self.bucket_bits) - 1]
+                found = np.where(found == 0, floor, found)
+                if leave_out:
+                    found = floor + np.log(np.maximum(np.exp(found - floor) - counts / self.smoothing, 1))
+                sums += np.bincount(rows, found * counts, len(texts))
+                sizes += np.bincount(rows, counts, len(texts))
+        return sums / np.maximum(sizes, 1), sizes
+
 
 def fit_language_model(labelled: DataFrame, bucket_bits: int = 17, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null. Repeated rows count again.
@@ -94,9 +124,11 @@ def fit_language_model(labelled: DataFrame, bucket_bits: int = 17, smoothing: fl
     # A bucket that no language has seen is no evidence; smoothed, it would favour the language with the least text.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing
-    counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
+    masses = smoothed.sum(axis=1, dtype=np.float64)
+    counts[:, seen] = np.log(smoothed / masses[:, None])
+    floors = np.log(smoothing / np.maximum(masses, smoothing))
     sizes = np.array(list(n_documents.values()), float)
-    return LanguageModel(tuple(numbers), np.log(sizes / sizes.sum()), counts, bucket_bits)
+    return LanguageModel(tuple(numbers), np.log(sizes / sizes.sum()), counts, bucket_bits, floors, smoothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,15 +141,55 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows whose language is determined with a score of at least `min_score`, with all their columns.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, spreads_below: float = 5.0
+) -> DataFrame:
+    """The rows of (`lang`, `text`) that are clearly in a learned language, with all their columns.
+
+    The score must reach `min_score`, but it only compares the learned languages with each other. So a text must also
+    fit its likeliest language as that language's own rows do: at most `spreads_below` robust standard deviations
+    under their median, or more for a text shorter than usual. A language without `fit_norms` needs the score alone.
 
     A model that has learned no language has no grounds to doubt one, and rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guess = model.guess(docs.sparkSession, F.col("text"))
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    norms, shared = fit_norms(docs, model), broadcast_with_code(docs.sparkSession, model)
+
+    @F.arrow_udf("boolean")
+    def is_identified(encoded: pa.Array) -> pa.Array:
+        texts = _decoded(encoded)
+        names, scores = (field.to_numpy(zero_copy_only=False) for field in shared.value.classify(texts).flatten())
+        fits, sizes = shared.value.fits(texts, names)
+        centre, spread, usual_size = np.array([norms.get(name, (-np.inf, 0, 0)) for name in names]).reshape(-1, 3).T
+        least = centre - spreads_below * spread * np.sqrt(np.maximum(usual_size / np.maximum(sizes, 1), 1))
+        return pa.array((names != UNDETERMINED) & (scores >= min_score) & (fits >= least))
+
+    return docs.where(is_identified(F.col("text").cast("binary")))
+
+
+def fit_norms(docs: DataFrame, model: LanguageModel) -> dict[str, tuple[float, float, float]]:
+    """Per learned language that labels a text with letters: the centre and spread of their `fits`, and the usual size.
+
+    Each of the `copy_groups` weighs once, so that a much copied text does not set the standard for all others.
+    """
+    labelled = docs.where(F.col("lang").isin(*model.languages))
+    shared = broadcast_with_code(docs.sparkSession, model)
+
+    @F.arrow_udf("fit double, size double")
+    def own_fit(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        found = shared.value.fits(_decoded(texts), languages.to_pylist(), leave_out=True)
+        return pa.StructArray.from_arrays(found, names=["fit", "size"])
+
+    fitted = labelled.select("lang", text_key(), own_fit(F.col("text").cast("binary"), "lang").alias("own"))
+    fits = copy_groups(labelled).one_row_each(fitted.select("lang", "text_key", "own.*")).where("size > 0")
+    quartiles = F.percentile(F.round("fit", 3), [0.25, 0.5, 0.75])
+    norms = fits.groupBy("lang").agg(
+        quartiles[1],
+        F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(MIN_FIT_SPREAD)),
+        F.exp(F.median(F.round(F.log("size"), 2))),
+    )
+    return {row[0]: row[1:] for row in norms.collect()}
 
 
 def _decoded(texts: pa.Array) -> list[str]:

@@ -1,9 +1,11 @@
 import collections
 import math
+import random
 
 import pytest
 import regex
 
+import corpus_pipeline
 from forkcast.llm import language_id, queries, stretches
 from forkcast.llm.language_id import fit_language_model, identify_languages, keep_identified
 from forkcast.llm.tables import read_table
@@ -62,6 +64,20 @@ def test_odd_documents(spark, model):
     assert kept.columns == docs.columns and [row[0] for row in kept.select("doc_id").collect()] == [4, None, 5, 5]
 
 
+def test_long_texts_in_an_unlearned_language_go_and_clean_ones_stay(spark):
+    clean = [(n, prose(n, 40 + n, lang), lang) for n, lang in enumerate(["en", "de"] * 40 + ["ru"] * 2)]
+    clean += [(100, prose(100, 3000)), (101, prose(101, 4, "de")), (102, prose(102, 300, "ru"))]
+    clean += [(n, *clean[1][1:]) for n in range(200, 400)]
+    # Two languages made up for the test: one in known letters, and one in unknown letters with a few known words.
+    dice, syllables = random.Random(0), "ta ne si lo ka hu ri go an el".split()
+    latin = " ".join("".join(dice.choices(syllables, k=3)) for _ in range(500))
+    greek = " ".join("".join(dice.choices("αβγδεικλμνο", k=5)) for _ in range(500)) + " " + prose(0, 200)
+    docs = documents(spark, [*clean, (-1, latin), (-2, greek)])
+    assert min(fit_language_model(docs).classify([latin, greek]).field("score").to_pylist()) > 0.99
+    kept = corpus_pipeline.filter_language(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in clean]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_model(documents(spark, [(1, "same", "b"), (2, "same", "a"), (3, None, "a"), (4, "", "b")]))
     assert twins.classify(["same"]).to_pylist() == [{"lang_pred": "a", "score": 0.5}]
