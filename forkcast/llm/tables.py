@@ -1,5 +1,10 @@
 """The tables of a training corpus, and the columns that operators add to them on the side."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +14,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+TEXT_BYTES_AT_ONCE = 1 << 22
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +37,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about TEXT_BYTES_AT_ONCE of `text`."""
+    for batch in batches:
+        share = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // TEXT_BYTES_AT_ONCE
+        _, starts, sizes = np.unique(share, return_index=True, return_counts=True)
+        yield from (batch.slice(start, size) for start, size in zip(starts, sizes))
+
+
 def document_key() -> Column:
     """Tells documents apart even where `doc_id` is null or used twice. Repeated rows share their key."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))

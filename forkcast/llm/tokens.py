@@ -15,9 +15,8 @@ from tokenizers import Tokenizer
 
 from forkcast.functions.matrices import spans
 from forkcast.llm.broadcasts import broadcast_with_code
-from forkcast.llm.tables import text_or_empty
+from forkcast.llm.tables import bounded_batches, text_or_empty
 
-TEXT_BYTES_AT_ONCE = 1 << 22
 WORDS_AT_ONCE = 128
 MAX_KNOWN_WORDS = 1 << 21
 SEPARATOR = "~"
@@ -54,7 +53,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_
     shared, id_type = broadcast_with_code(docs.sparkSession, Encoder(vocabulary)), vocabulary.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches):
             documents = [np.frombuffer(ids.as_buffer(), id_type) for ids in shared.value.encode(batch["text"])]
             rows, numbers = spans(np.zeros(len(batch), int), -(-np.array([*map(len, documents)]) // max_length))
             pieces = [documents[row][start : start + max_length] for row, start in zip(rows, numbers * max_length)]
@@ -142,11 +141,3 @@ def _stems_and_tails(words: pa.Array) -> pa.Array:
     cuts = np.where(is_plain, pc.binary_length(stems), lengths)
     offsets = np.append(0, np.cumsum(np.column_stack([cuts, lengths - cuts]))).astype(np.int32)
     return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), folded.buffers()[2])
-
-
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about TEXT_BYTES_AT_ONCE of text."""
-    for batch in batches:
-        share = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // TEXT_BYTES_AT_ONCE
-        _, starts, sizes = np.unique(share, return_index=True, return_counts=True)
-        yield from (batch.slice(start, size) for start, size in zip(starts, sizes))
