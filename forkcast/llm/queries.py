@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.llm.chat import audit_examples, prefix_examples
 from forkcast.llm.embedding_dedup import embedding_groups
+from forkcast.llm.hard_negatives import mine_hard_negatives
+from forkcast.llm.infilling import fill_in_middle, restored
 from forkcast.llm.language_id import fit_language_model, identify_languages
 from forkcast.llm.licenses import scan_licenses
+from forkcast.llm.metric_search import build_index
 from forkcast.llm.mixing import cycling_weights, plan_mix
 from forkcast.llm.packing import pack_documents
 from forkcast.llm.quality import judge_quality
@@ -21,6 +25,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+# The rows that search all others, and the rows that negatives are mined for.
+EVERY_HUNDREDTH = "vec_id % 100 = 0"
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -28,6 +34,16 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand all conversations into examples, and return the digests of each as read back from them."""
+    return chat_digests_of(read_table(spark, data_dir, "conversations"))
+
+
+def chat_digests_of(turns: DataFrame) -> DataFrame:
+    """Like `chat_digests`, for turns from anywhere."""
+    return audit_examples(prefix_examples(turns, keep_tail=True))
+
+
 def packed_token_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -92,3 +108,32 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others of the whole table that have the highest inner product with it."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return build_index(embeddings, scale=1024).search(embeddings.where(EVERY_HUNDREDTH), k=10)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, five positives from the whole table and ten hard negatives for each of them."""
+    return hard_negatives_of(read_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Like `hard_negatives`, for vectors from anywhere."""
+    return mine_hard_negatives(embeddings.where(EVERY_HUNDREDTH), embeddings, scale=256)
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between lines for infilling, with digests of the result and of the text restored."""
+    return fill_in_middle(read_table(spark, data_dir, "documents"), unit="line").select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -3,6 +3,9 @@
 import random
 from collections.abc import Hashable, Iterable
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = (
     "document_key _document_key node parent root first kept score guess lang_pred size draw source_key quota copy "
-    "length language words plain start end label count digest payload vector turns fingerprint carry _key_hash"
+    "length language words plain start end label count digest payload vector turns fingerprint carry _key_hash "
+    "row floor home subtree entry distance block rank place query_id anchor_id row_block positive_scores form n_units"
 ).split()
 
 
@@ -31,6 +35,19 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame([(*row, *[None] * (5 - len(row))) for row in rows], SCHEMAS["documents"])
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Embeddings from tuples of id, vector and label; a label that a tuple leaves out is null."""
+    return spark.createDataFrame([(*row, *[None] * (3 - len(row))) for row in rows], SCHEMAS["embeddings"])
+
+
+def stated_rows(sql: str, data_dir: str) -> pa.Table:
+    """The result of DuckDB SQL over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return pa.table(connection.sql(sql))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with many extra columns whose names invite confusion."""
     return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
