@@ -9,12 +9,15 @@ import typing
 from collections.abc import Callable, Sequence
 
 from forkcast.catalogue import jobs
-from forkcast.plans.csv_loading import load_csv_files
+from forkcast.plans.csv_loading import load_csv_files, split_csv_files
 from forkcast.session import build_session
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import LOGGED_ROWS, Outputs
 from forkcast.sources.scratch import passing_tables
 
+# These start from the paths of CSV files instead of an input folder.
+CSV_JOBS = {job.__name__: job for job in (load_csv_files, split_csv_files)}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
@@ -34,11 +37,12 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
-    about = inspect.getdoc(load_csv_files)
-    loading = commands.add_parser(load_csv_files.__name__, help=about.splitlines()[0], description=about)
-    for name in ("business-path", "user-path", "review-path", "charset", "output-dir"):
-        loading.add_argument(f"--{name}", required=True)
-    loading.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    for name, job in CSV_JOBS.items():
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
@@ -46,14 +50,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if options.job == load_csv_files.__name__:
-        paths = options.business_path, options.user_path, options.review_path
-        load_csv_files(build_session(options.master), *paths, options.charset, options.output_dir).show(LOGGED_ROWS)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forkcast").setLevel(logging.INFO)
+    if options.job in CSV_JOBS:
+        spark = build_session(options.master)
+        given = {name: value for name, value in vars(options).items() if name not in ("job", "master")}
+        with passing_tables(spark):
+            CSV_JOBS[options.job](spark, **given).show(LOGGED_ROWS)
         return
     if options.save_as and not options.output_dir:
         parser.error("--save-as needs --output-dir")
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("forkcast").setLevel(logging.INFO)
 
     spark, job = build_session(options.master), jobs()[options.job]
     inputs = Inputs(spark, options.data_dir)
@@ -68,6 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
+    if parameter.default is parameter.empty:
+        return {"required": True}
     kind, option = parameter.annotation, {"default": parameter.default, "help": "default: %(default)s"}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]

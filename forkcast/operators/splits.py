@@ -90,22 +90,24 @@ def set_aside(active: DataFrame) -> DataFrame:
     return judged.where(~F.col("reason").isin(*SPLITS))
 
 
-def city_splits(active: DataFrame, reviews: DataFrame) -> DataFrame:
+def city_splits(active: DataFrame, reviews: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """The `active_reviews` that have a real date and a rating on the scale, with split, text and votes.
 
     Texts are shuffled once and never broadcast, and a reader pays only for those it uses: Catalyst drops
     the join if none of its columns is read and carries a filter on `split` over to the reviews, and a Bloom
     filter keeps the texts of other cities and users out of the shuffle.
+
+    If rows of `reviews` share an id without being copies, `versions` names the columns of both frames that pick one.
     """
     usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
     columns = {"split": time_split(F.col("review_date")), "stars_review": F.col("stars").cast("double")}
     ratings = materialise_table(usable.withColumns(columns))
 
-    key = ["review_id", "split"]
+    key = ["review_id", "split", *versions]
     year = F.substring("review_date", 1, 4).try_cast("int")
     contents = reviews.withColumn("split", year_split(year)).selectExpr(*key, "text", *REVIEW_VOTES)
     wanted = likely_known(contents, ratings, "review_id").dropDuplicates(key)
-    return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS)
+    return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS, *versions)
 
 
 def train_rows(splits: DataFrame) -> DataFrame:

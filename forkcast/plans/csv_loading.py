@@ -1,14 +1,26 @@
-"""From the site's three CSV dumps to the input folder that all other jobs read."""
+"""From the site's three CSV dumps to the input folder that all other jobs read, or straight to the split files.
+
+Each dump may be a single file of any size, or a folder of files. If one lacks a column, a job stops before it writes
+any output. Both jobs report `misfit_values`: per column, how many values did not fit its type and became null.
+"""
 
 import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.operators import splits
 from forkcast.operators.joins import union_all
+from forkcast.operators.splits import CITIES
+from forkcast.plans.preparation import write_split_files
 from forkcast.session import side_by_side
-from forkcast.sources.csv_tables import read_csv_table
+from forkcast.sources.csv_tables import SOURCE_RECORD, count_misfits, first_records, read_traced_table
 from forkcast.sources.inputs import Inputs
+from forkcast.sources.outputs import Outputs
+from forkcast.sources.scratch import materialise_table
+
+DUMPS = ("businesses", "reviewers", "reviews")
 
 
 def load_csv_files(
@@ -17,18 +29,62 @@ def load_csv_files(
     """Load business, user and review CSV files into typed tables, and report what each column holds.
 
     `output_dir` becomes an input folder with `businesses`, `reviewers` and `reviews`, and must not hold them yet.
-    No row is dropped. If any file lacks a column, the job stops before it writes anything.
+    No row is dropped, and each also tells its `source_file`, `record_no` and `misfits`.
     """
-    paths = {"businesses": business_path, "reviewers": user_path, "reviews": review_path}
-    tables = {name: read_csv_table(spark, path, name, charset) for name, path in paths.items()}
+    tables = _read_dumps(spark, [business_path, user_path, review_path], charset)
 
-    def load(name: str) -> DataFrame:
+    def store(name: str) -> DataFrame:
         tables[name].write.parquet(f"{output_dir}/{name}.parquet")
+        return spark.read.schema(tables[name].schema).parquet(f"{output_dir}/{name}.parquet")
+
+    def describe(name: str) -> DataFrame:
         stored = Inputs(spark, output_dir).read(name).drop("loaded_at")
         figures = stored.agg(F.array(*(_figures(*column) for column in stored.dtypes)).alias("figures"))
         return figures.select(F.lit(name).alias("table_name"), F.inline("figures"))
 
-    return union_all(side_by_side(spark, (functools.partial(load, name) for name in tables)))
+    _report_misfits(Outputs(spark, output_dir), side_by_side(spark, (functools.partial(store, name) for name in DUMPS)))
+    return union_all(map(describe, DUMPS))
+
+
+def split_csv_files(
+    spark: SparkSession,
+    business_path: str,
+    user_path: str,
+    review_path: str,
+    charset: str,
+    output_dir: str,
+    cities: Sequence[str] = CITIES,
+) -> DataFrame:
+    """Make the cities' split files from business, user and review CSV files, and return their rows as read back.
+
+    Of a dump's records with the same id, the first counts, and every review keeps that one's `record_no`.
+    Writes `split_files`, in a folder per city and split, and also reports `city_businesses`.
+    """
+    outputs, tables = Outputs(spark, output_dir), _read_dumps(spark, [business_path, user_path, review_path], charset)
+    stored = side_by_side(spark, (functools.partial(materialise_table, tables[name]) for name in DUMPS))
+    businesses, reviewers, reviews = stored
+    businesses = first_records(businesses.select("business_id", "city", "categories", *SOURCE_RECORD), "business_id")
+    per_city = businesses.groupBy("city").agg(F.expr("count(*) AS n_businesses")).orderBy(F.desc("n_businesses"))
+
+    def prepare() -> DataFrame:
+        # Which record counts is settled without the texts, which are then fetched for the chosen records alone.
+        firsts = materialise_table(first_records(reviews.drop("text", "misfits"), "review_id"))
+        active = splits.active_reviews(firsts, businesses, reviewers, cities)
+        traced = active.join(firsts.select("review_id", *SOURCE_RECORD), "review_id")
+        return write_split_files(outputs, splits.city_splits(traced, reviews, SOURCE_RECORD).drop("source_file"))
+
+    reports = [lambda: _report_misfits(outputs, stored), lambda: outputs.report("city_businesses", per_city)]
+    return side_by_side(spark, [prepare, *reports])[0]
+
+
+def _read_dumps(spark: SparkSession, paths: Sequence[str], charset: str) -> Mapping[str, DataFrame]:
+    reads = (functools.partial(read_traced_table, spark, path, name, charset) for name, path in zip(DUMPS, paths))
+    return dict(zip(DUMPS, side_by_side(spark, reads)))
+
+
+def _report_misfits(outputs: Outputs, stored: Sequence[DataFrame]) -> None:
+    counts = (count_misfits(rows, name).selectExpr(f"'{name}' AS table_name", "*") for name, rows in zip(DUMPS, stored))
+    outputs.report("misfit_values", union_all(counts))
 
 
 def _figures(name: str, kind: str) -> Column:

@@ -23,12 +23,19 @@ CITY_REVIEWS_SCHEMA = (
 )
 
 
-def split_files(outputs: Outputs) -> Table:
-    """The splits as CSV files, in a folder per city and split."""
-    schema = ddl({"row_no": "bigint", **splits.SPLIT_COLUMNS})
+def split_files(outputs: Outputs, traced: bool = False) -> Table:
+    """The splits as CSV files, in a folder per city and split. If `traced`, reviews have their source `record_no`."""
+    leading = {"row_no": "bigint", "review_id": "bigint"} | ({"record_no": "bigint"} if traced else {})
+    schema = ddl(leading | splits.SPLIT_COLUMNS)
     return outputs.table("split_files", schema=schema, file_format="csv", partition_by=("city", "split"))
 
 
+def write_split_files(outputs: Outputs, prepared: DataFrame) -> DataFrame:
+    """Write `split_files` with a header and a leading row number, and return the rows as read back without it."""
+    numbered = row_numbers(prepared, ["city", "split"], ["review_id"], "row_no")
+    return split_files(outputs, traced="record_no" in prepared.columns).replace(numbered).drop("row_no")
+
+
 def prepare_city_splits(
     spark: SparkSession,
     data_dir: str,
@@ -57,9 +64,8 @@ def split_files_round_trip(
 
     Writes `split_files`, in a folder per city and split, with a header and a leading row number.
     """
-    numbered = row_numbers(load_splits(Inputs(spark, data_dir), cities), ["city", "split"], ["review_id"], "row_no")
-    read_back = split_files(Outputs(spark, output_dir)).replace(numbered)
-    return splits.split_shapes(read_back.drop("row_no"))
+    prepared = load_splits(Inputs(spark, data_dir), cities)
+    return splits.split_shapes(write_split_files(Outputs(spark, output_dir), prepared))
 
 
 def export_city_review_table(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forkcast.sources import schemas
 
 KINDS = {"business": schemas.BUSINESS, "user": schemas.USER, "review": schemas.REVIEW}
+CHARSETS = ("UTF-8", "ISO-8859-1", "ISO-8859-15")
 
 # The eight bytes that ISO-8859-1 and ISO-8859-15 read differently.
 LATIN_1_CHARACTERS = "¤¦¨´¸¼½¾"
@@ -31,30 +32,29 @@ PLAIN_NUMBERS = {
 }
 
 
-def latin_1_to_latin_9(text: Column) -> Column:
-    """Repair ISO-8859-15 text that was read as ISO-8859-1."""
-    return F.translate(text, LATIN_1_CHARACTERS, LATIN_9_CHARACTERS)
-
-
 def decode(content: Column, charset: Column) -> Column:
     """A file's text, with U+FFFD for undecodable bytes; null for an unknown character set."""
     latin_1 = F.decode(content, "ISO-8859-1")
     return (
         F.when(charset == "UTF-8", F.make_valid_utf8(content.cast("string")))
         .when(charset == "ISO-8859-1", latin_1)
-        .when(charset == "ISO-8859-15", latin_1_to_latin_9(latin_1))
+        .when(charset == "ISO-8859-15", F.translate(latin_1, LATIN_1_CHARACTERS, LATIN_9_CHARACTERS))
     )
 
 
+def split_fields(record: Column) -> Column:
+    """The values in the text of one record, null where empty."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1), _field_value)
+
+
 def cut_records(files: DataFrame) -> DataFrame:
     """One row per record after the header: its number, raw text, `fields`, and `reason` if rejected."""
     lines = F.regexp_extract_all(decode(F.col("content"), F.col("charset")), F.lit(RECORD), 1)
     records = files.where(F.col("kind").isin(*KINDS)).select(
         "file_id", "file_name", "kind", F.posexplode(F.array_remove(lines, "")).alias("record_no", "record")
     )
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1)
     # The one-element explode keeps Catalyst from repeating the parsing in every check of a pushed-down filter.
-    fields = F.explode(F.array(F.transform(raw_fields, _field_value)))
+    fields = F.explode(F.array(split_fields(F.col("record"))))
     return (
         records.where("record_no > 0")
         .withColumn("fields", fields)

@@ -5,29 +5,80 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.sources.csv_exports import latin_1_to_latin_9
+from forkcast.sources.csv_exports import CHARSETS, decode, split_fields
+from forkcast.sources.csv_ranges import CsvFormatError, read_records
 from forkcast.sources.inputs import require_columns
 from forkcast.sources.schemas import TABLES
 
+SOURCE_RECORD = ("source_file", "record_no")
+# Stands for a column name where a whole record is at fault.
+WHOLE_RECORD = "*"
+
 
 def read_csv_table(
     spark: SparkSession, path: str, table: str, charset: str = "UTF-8", columns: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """The CSV files at `path` in the shape of an input table. Values that do not fit their type become null.
 
-    Columns are matched by their header, and others are ignored. `columns` supplies those that have
-    another name or must be derived; `loaded_at` defaults to the time the file was written.
-    All files must have the same header; one that does not stops the job.
+    Each file is read in parallel, however large. Columns are matched by their header, and others are ignored.
+    `columns` supplies those that have another name or must be derived; `loaded_at` defaults to the time the file
+    was written. All files must have the same header; one that does not stops the job.
+    """
+    return read_traced_table(spark, path, table, charset, columns).select(*TABLES[table])
+
+
+def read_traced_table(
+    spark: SparkSession, path: str, table: str, charset: str = "UTF-8", columns: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Like `read_csv_table`, with each row's `source_file`, its `record_no` there, from 1, and its `misfits`.
+
+    Those map each column that became null for not fitting its type to the text in the file. A record with too few or
+    too many fields or an unclosed quote is read as far as it goes, and has its fault under WHOLE_RECORD.
     """
-    is_latin_9 = charset == "ISO-8859-15"
-    encoding = "ISO-8859-1" if is_latin_9 else charset
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding=encoding, enforceSchema=False)
-    defaults = {} if "loaded_at" in raw.columns else {"loaded_at": F.col("_metadata.file_modification_time")}
-    named = raw.withColumns({**defaults, **(columns or {})})
+    if charset not in CHARSETS:
+        raise ValueError(f"Unknown character set {charset!r}; choose from {', '.join(CHARSETS)}")
+    records, fields = read_records(spark, path), split_fields(decode(F.col("record"), F.lit(charset))).alias("fields")
+    header = _header(records.headers.select(fields), path)
+    fault = F.when(F.col("is_cut_off"), "unclosed_quote").when(F.size("fields") != len(header), "wrong_field_count")
+    raw = records.rows.select("*", fields).select(
+        *(F.get("fields", header.index(name)).alias(name) for name in dict.fromkeys(filter(None, header))),
+        *([] if "loaded_at" in header else [F.col("written_at").alias("loaded_at")]),
+        F.struct(F.col("file").alias("source_file"), "record_no", fault.alias("fault")).alias("_source"),
+    )
+    named = raw.withColumns(dict(columns or {}))
     require_columns(named, table, path)
 
-    def typed(name: str, kind: str) -> Column:
-        value = F.col(name).try_cast(kind)
-        return (latin_1_to_latin_9(value) if is_latin_9 and kind == "string" else value).alias(name)
+    typed = {name: F.col(name).try_cast(kind) for name, kind in TABLES[table].items()}
+    lost = {name: F.when(value.isNull(), F.col(name).cast("string")) for name, value in typed.items()}
+    lost[WHOLE_RECORD] = F.col("_source.fault")
+    misfits = F.map_filter(F.map_from_arrays(F.lit(list(lost)), F.array(*lost.values())), lambda _, x: x.isNotNull())
+    return named.select(
+        *(value.alias(name) for name, value in typed.items()),
+        *(f"_source.{name}" for name in SOURCE_RECORD),
+        misfits.alias("misfits"),
+    )
+
+
+def count_misfits(traced: DataFrame, table: str) -> DataFrame:
+    """Per `column_name` of a traced table: `n_misfits`, and the `first_record_no` and `first_text` among them."""
+    found = traced.select(*SOURCE_RECORD, F.explode("misfits").alias("column_name", "text"))
+    listed = traced.sparkSession.range(1).select(F.explode(F.lit([*TABLES[table], WHOLE_RECORD])).alias("column_name"))
+    first = F.min(F.when(F.isnotnull("text"), F.struct(*SOURCE_RECORD, "text")))
+    by_column = listed.unionByName(found, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(
+        F.count("text").alias("n_misfits"), first.record_no.alias("first_record_no"), first.text.alias("first_text")
+    )
+
+
+def first_records(traced: DataFrame, key: str) -> DataFrame:
+    """Of the rows of a traced table that share a `key`, the one that was read first. Rows without a key go."""
+    first = F.min_by(F.struct(*traced.columns), F.struct(*SOURCE_RECORD)).alias("first")
+    return traced.where(F.isnotnull(key)).groupBy(key).agg(first).select("first.*")
+
 
-    return named.select(*(typed(name, kind) for name, kind in TABLES[table].items()))
+def _header(headers: DataFrame, path: str) -> list[str | None]:
+    """The column names in lower case; none if all files are empty."""
+    found = [names for [names] in headers.selectExpr("transform(fields, name -> lower(name))").distinct().take(2)]
+    if len(found) > 1:
+        raise CsvFormatError(f"The files at {path} have different headers, such as {found[0]} and {found[1]}")
+    return found[0] if found else []
