@@ -30,12 +30,12 @@ class StoredBatches:
         self._number, self._n_partitions = number, _n_partitions(rows, n_batches)
         # Catalyst drops aliases that keep their name, and a checkpoint would forget a partitioning by one of them.
         dealt = rows.withColumn("_stored_batch", F.col(number)).repartitionById(self._n_partitions, "_stored_batch")
-        self._rows = materialise_partitioned(dealt.sortWithinPartitions("_stored_batch"))
+        self.rows = materialise_partitioned(dealt.sortWithinPartitions("_stored_batch"))
 
     def cogroup(self, others: DataFrame, only: Column | str = "true") -> PandasCogroupedOps:
         """The stored rows that meet `only`, batch by batch with `others`. Only the others are shuffled."""
         brought = detached(others).repartitionById(self._n_partitions, self._number).groupBy(self._number)
-        return detached(self._rows.where(only)).groupBy("_stored_batch").cogroup(brought)
+        return detached(self.rows.where(only)).groupBy("_stored_batch").cogroup(brought)
 
 
 def detached(rows: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ class Blocks:
         self.n_waves = max(1, min(MAX_WAVES, self.n_terms // MIN_WAVE_TERMS)) if in_waves else 1
         self.n_rows = {size.group: size.n_rows for size in sizes}
         self.n_blocks = {
-            size.group: self.n_waves * _block_count(size.n_terms / self.n_waves, block_terms, max_block_terms)
+            size.group: self.n_waves * block_count(size.n_terms / self.n_waves, block_terms, max_block_terms)
             for size in sizes
         }
 
@@ -170,7 +170,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _block_count(n_terms: float, block_terms: int, max_block_terms: int) -> int:
+def block_count(n_terms: float, block_terms: int, max_block_terms: int) -> int:
+    """A few blocks of at least `block_terms` while the data is small, and never one of over `max_block_terms`."""
     return max(1, min(BLOCKS_WHILE_SMALL, round(n_terms / block_terms)), math.ceil(n_terms / max_block_terms))
 
 

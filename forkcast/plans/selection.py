@@ -136,8 +136,8 @@ def _factor_candidates(prepared: DataFrame, settings: Sequence[AlsSettings]) ->
     def predict(layout: Neighbourhoods, factors: DataFrame) -> DataFrame:
         return als.predict(layout.rows, factors)
 
-    coded = als.CodedRatings(train_rows(prepared))
+    fitted = als.CodedRatings(train_rows(prepared)).factorise_all(settings)
     return [
-        _Candidate(_Setting("als", "none", setting.n_factors, 0), materialise_table(coded.factorise(setting)), predict)
+        _Candidate(_Setting("als", "none", setting.n_factors, 0), materialise_table(fitted[setting]), predict)
         for setting in settings
     ]

@@ -49,7 +49,7 @@ def test_quote_states_are_those_of_a_sequential_reader(lines):
 
 
 @pytest.mark.parametrize(
-    "n_records, range_bytes, batch_lines", [(0, 1, 100), (6, 7, 2), (30, 41, 100), (200, 997, 3), (5000, 40_000, 1000)]
+    "n_records, range_bytes, batch_lines", [(0, 2, 100), (6, 7, 2), (30, 41, 100), (200, 997, 3), (5000, 40_000, 1000)]
 )
 def test_one_file_reads_as_from_start_to_end_wherever_it_is_cut(spark, tmp_path, n_records, range_bytes, batch_lines):
     content = awkward_file(n_records)

@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 
 from forkcast import Inputs, Outputs
-from forkcast.operators import als, nmf, recommendations
+from forkcast.operators import als, nmf, rating_blocks, recommendations
 from forkcast.operators.splits import CITIES
+from forkcast.operators.term_model import random_vectors
 from forkcast.plans import factorisation, preparation_sql, profiles, profiles_sql, tuning
 from forkcast.plans.shared import load_splits, load_tfidf
+from forkcast.sources.scratch import materialise_table
 from tests.support import assert_same_rows, in_background, sql_rows
 
 
@@ -77,16 +79,57 @@ def test_rating_factors_solve_their_objective(runs, train):
     assert list(factors.groupby("side").n_ratings.sum()) == [len(train)] * 2
 
 
-def test_a_citys_factors_depend_on_neither_other_cities_nor_blocks_nor_broadcasts(spark, train, monkeypatch):
-    rows = spark.createDataFrame(pa.table(train[["city", "user_id", "business_id", "stars_review"]]))
-    factors = als.CodedRatings(rows).factorise(als.AlsSettings(n_rounds=2))
+@pytest.fixture(scope="module")
+def ratings(spark, train):
+    return spark.createDataFrame(pa.table(train[["city", "user_id", "business_id", "stars_review"]]))
+
+
+def test_a_citys_factors_depend_on_neither_other_cities_nor_blocks_nor_split_ids(ratings, train, monkeypatch):
+    factors = als.CodedRatings(ratings).factorise(als.AlsSettings(n_rounds=2))
     assert_least_squares_fit(factors.toPandas(), train, 0.01)
 
-    monkeypatch.setattr(als, "MAX_BLOCK_IDS", 300)
-    alone = als.CodedRatings(rows.where("city = 'Charlotte'")).factorise(als.AlsSettings(n_rounds=2), max_broadcast=0)
+    for name, value in {"MAX_BLOCK_VISITS": 150, "MAX_PIECE_VISITS": 8, "IDS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(rating_blocks, name, value)
+    alone = als.CodedRatings(ratings.where("city = 'Charlotte'")).factorise(als.AlsSettings(n_rounds=2))
     assert_same_rows(alone, factors.where("city = 'Charlotte'"), tolerance=1e-7)
 
 
+def test_settings_share_their_passes_and_each_follows_the_textbook(ratings, train, monkeypatch):
+    grid = [als.AlsSettings(2, 1, 0.1), als.AlsSettings(4, 3, 0.5, seed=1), als.AlsSettings(3, 2, 0.01)]
+    solve, passes = rating_blocks.RatingBlocks.solve, []
+    monkeypatch.setattr(rating_blocks.RatingBlocks, "solve", lambda *given: passes.append(given) or solve(*given))
+    fitted = als.CodedRatings(ratings.where("city = 'Scottsdale'")).factorise_all(grid)
+    assert len([ridges for _, _, ridges in passes if grid[1] in ridges]) == 2 * 3
+
+    rows = train.query("city == 'Scottsdale'")
+    for settings in grid:
+        found = fitted[settings].selectExpr("item", "factors", "xxhash64(side || item) AS seed").toPandas()
+        vectors = dict(zip(found["item"], random_vectors(found.seed.to_numpy(), settings.n_factors, settings.seed)))
+        for own, other in [("business_id", "user_id"), ("user_id", "business_id")] * settings.n_rounds:
+            for item, rated in rows.groupby(own):
+                fixed = np.array([vectors[partner] for partner in rated[other]])
+                penalty = settings.regularisation * len(rated) * np.eye(settings.n_factors)
+                vectors[item] = np.linalg.solve(fixed.T @ fixed + penalty, fixed.T @ rated.stars_review)
+        np.testing.assert_allclose(np.vstack(found.factors), np.vstack(list(vectors.values())), atol=1e-7)
+
+
+def test_a_half_round_moves_vectors_and_only_a_hot_id_is_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(rating_blocks, "MAX_BLOCK_VISITS", 1000)
+    monkeypatch.setattr(rating_blocks, "MAX_PIECE_VISITS", 100)
+    business = "if(id % 3 = 0, 'landmark', string(id % 100)) AS business_id"
+    rows = spark.range(6000).selectExpr("'Town' AS city", "string(id div 3) AS user_id", business, "3D AS stars_review")
+    users, businesses = rating_blocks.lay_out(rows)
+    loads = businesses._stored.rows.selectExpr("size(partners)", "size(array_remove(is_split, false))").collect()
+    assert max(n_visits for n_visits, _ in loads) < 2000 and sum(n_pieces for _, n_pieces in loads) <= len(loads) == 6
+
+    grid = [als.AlsSettings(n_factors=15)]
+    solved = businesses.solve(users.start(lambda seeds: random_vectors(seeds, 15, 0)), grid)
+    sent = solved.selectExpr("explode(routes)", "size(vector) AS width").collect()
+    assert len(sent) <= 101 * 6 and {row.width for row in sent} == {15}
+    users.solve(materialise_table(solved), grid).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("job, mean_by, share", [("als_validation_run", "user_id", 0.75), ("als_test_run", "split", 1)])
 def test_factors_fit_the_train_rows_better_than_means(runs, job, mean_by, share):
     rows = runs[job].result()[0].query("split == 'train'")
