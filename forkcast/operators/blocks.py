@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import MAX_DENSE_VALUES, spans
 from forkcast.operators.batching import StoredBatches, batch_number, by_batch
-from forkcast.sources.scratch import materialise
+from forkcast.operators.joins import lookup
+from forkcast.operators.ordering import running_totals
+from forkcast.sources.scratch import materialise, materialise_table
 
 # A small corpus is cut into a few blocks worth a task each; a large one into blocks of the upper size.
 # The count depends on the data alone, so a model does not change with the size of the cluster.
@@ -27,6 +29,7 @@ MAX_BLOCK_TERMS = 2_000_000
 BLOCKS_WHILE_SMALL = 8
 MIN_WAVE_TERMS = 1_500_000
 MAX_WAVES = 16
+PIECE_TERMS = 200_000
 PADDED_BATCH_ENTRIES = 8192
 
 
@@ -35,13 +38,24 @@ def term_key(term: Column | str) -> Column:
     return F.xxhash64(term)
 
 
+def id_key(document_id: Column | str) -> Column:
+    """The key of a document, which differs from that of a term spelled like its id."""
+    return F.xxhash64(document_id, F.lit("id"))
+
+
 @dataclass(frozen=True)
 class Block:
-    """Some documents of one group. Their entries lie end to end, `sizes[i]` of them for `ids[i]`."""
+    """Some documents of one group, or pieces of them. Their entries lie end to end, `sizes[i]` of them for `ids[i]`.
+
+    Each row of `extents` has three positions in the whole document: that of the piece's first entry, and the start
+    and end of its own entries. The others are its margins, which belong to the pieces before and after it.
+    """
 
     group: str
     number: int
     ids: pa.Array
+    id_keys: np.ndarray
+    extents: np.ndarray
     sizes: np.ndarray
     keys: np.ndarray
     terms: np.ndarray
@@ -52,19 +66,22 @@ class Block:
         """The document number of every entry."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def positions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every entry's position in its whole document, and whether it is the piece's own."""
+        owners, positions = spans(self.extents[:, 0], self.sizes)
+        return positions, (self.extents[owners, 1] <= positions) & (positions < self.extents[owners, 2])
+
+    def without_margins(self) -> "Block":
+        """This block with each piece's own entries alone."""
+        return replace(self._only(self.positions()[1]), extents=self.extents[:, [1, 1, 2]])
+
     def against(self, keys: np.ndarray, vectors: np.ndarray) -> tuple["Block", np.ndarray]:
         """This block without the terms missing from the sorted `keys`, and the vectors of those left."""
         known = np.isin(self.keys, keys, assume_unique=True)
         block = self
         if not known.all():
-            stays = known[self.terms]
-            block = replace(
-                self,
-                sizes=np.bincount(self.owners[stays], minlength=len(self.sizes)),
-                keys=self.keys[known],
-                terms=(np.cumsum(known) - 1)[self.terms[stays]],
-                values=None if self.values is None else self.values[stays],
-            )
+            block = self._only(known[self.terms])
+            block = replace(block, keys=self.keys[known], terms=(np.cumsum(known) - 1)[block.terms])
         return block, vectors[np.searchsorted(keys, block.keys)]
 
     def counted(self) -> "Block":
@@ -104,15 +121,22 @@ class Block:
             cells = np.bincount(rows * len(terms) + columns, values, len(batch) * len(terms))
             yield batch, terms, cells.reshape(len(batch), len(terms)).astype(np.float64, copy=False)
 
+    def _only(self, stays: np.ndarray) -> "Block":
+        sizes = np.bincount(self.owners[stays], minlength=len(self.sizes))
+        values = None if self.values is None else self.values[stays]
+        return replace(self, sizes=sizes, terms=self.terms[stays], values=values)
+
 
 class Blocks:
     """A corpus as a checkpointed frame with one row per block.
 
     `documents` has `group` (each gets a model of its own), `id`, `terms` and optionally `values`; without
-    values every entry counts 1. Rows that share an id are joined in the order of their `position`, and
-    those that differ in the optional `piece` may go to different blocks.
+    values every entry counts 1. In `tagged` blocks, the documents' own keys are among those of the terms.
+
+    With a `margin`, rows that share an id are one document, in the order of their `position`. One of over PIECE_TERMS
+    terms is cut into pieces for different blocks, and each piece also gets so many terms from either side of it.
 
-    A large corpus can be dealt `in_waves`, each a random share of it, so that a model can be updated
+    A large corpus can be dealt `in_waves`, each a random share of it, so that blocks see what others have learned
     several times in one pass.
     """
 
@@ -121,28 +145,32 @@ class Blocks:
         documents: DataFrame,
         block_terms: int = MIN_BLOCK_TERMS,
         in_waves: bool = False,
-        max_block_terms: int = MAX_BLOCK_TERMS,
+        margin: int | None = None,
+        tagged: bool = False,
     ):
-        sizes = documents.groupBy("group").agg(F.expr("count(*) AS n_rows"), F.expr("sum(size(terms)) AS n_terms"))
-        sizes = sizes.collect()
-        self.n_terms = sum(size.n_terms for size in sizes)
+        lengths = documents.selectExpr("group", "id", "size(terms) AS length")
+        if margin is not None:
+            lengths = lengths.groupBy("group", "id").agg(F.expr("sum(length) AS length"))
+        figures = map(F.expr, ["count(*) AS n_rows", "sum(length) AS n_terms", "max(length) AS longest"])
+        sizes = lengths.groupBy("group").agg(*figures).collect()
+        self.margin, self.tagged, self.n_terms = margin, tagged, sum(size.n_terms for size in sizes)
         self.n_waves = max(1, min(MAX_WAVES, self.n_terms // MIN_WAVE_TERMS)) if in_waves else 1
         self.n_rows = {size.group: size.n_rows for size in sizes}
         self.n_blocks = {
-            size.group: self.n_waves * block_count(size.n_terms / self.n_waves, block_terms, max_block_terms)
+            size.group: self.n_waves * block_count(size.n_terms / self.n_waves, block_terms, MAX_BLOCK_TERMS)
             for size in sizes
         }
 
-        spread_by = [column for column in ("id", "piece") if column in documents.columns]
-        keyed = documents.withColumns(
-            {"terms": F.transform("terms", term_key), "block": batch_number("group", self.n_blocks, *spread_by)}
-        )
+        keyed = documents.withColumns({"terms": F.transform("terms", term_key), "piece": F.expr("0L")})
+        if margin is not None and any(size.longest > PIECE_TERMS for size in sizes):
+            keyed = _in_pieces(keyed, materialise_table(lengths.where(F.col("length") > PIECE_TERMS)), margin)
+        block = batch_number("group", self.n_blocks, "id", "piece")
+        dealt = by_batch(keyed.withColumns({"id_key": id_key("id"), "block": block}), "block", self.n_blocks)
         schema = (
             f"block int, group string, number bigint, wave bigint, ids array<{dict(documents.dtypes)['id']}>, "
-            "keys array<bigint>, sizes binary, terms binary, values binary"
+            "keys array<bigint>, id_keys binary, extents binary, sizes binary, terms binary, values binary"
         )
-        pack = _packer(self.n_blocks, self.n_waves)
-        self.frame = materialise(by_batch(keyed, "block", self.n_blocks).applyInArrow(pack, schema))
+        self.frame = materialise(dealt.applyInArrow(_packer(self.n_blocks, self.n_waves, margin, tagged), schema))
 
     @cached_property
     def stored(self) -> StoredBatches:
@@ -163,6 +191,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
                 group=batch["group"][row].as_py(),
                 number=batch["number"][row].as_py(),
                 ids=batch["ids"][row].values,
+                id_keys=np.frombuffer(batch["id_keys"][row].as_py(), np.int64),
+                extents=np.frombuffer(batch["extents"][row].as_py(), np.int64).reshape(-1, 3),
                 sizes=np.frombuffer(batch["sizes"][row].as_py(), np.int64),
                 keys=batch["keys"][row].values.to_numpy(),
                 terms=np.frombuffer(batch["terms"][row].as_py(), np.int32),
@@ -175,14 +205,36 @@ def block_count(n_terms: float, block_terms: int, max_block_terms: int) -> int:
     return max(1, min(BLOCKS_WHILE_SMALL, round(n_terms / block_terms)), math.ceil(n_terms / max_block_terms))
 
 
-def _packer(n_blocks: dict[str, int], n_waves: int) -> Callable[[pa.Table], pa.Table]:
+def _in_pieces(documents: DataFrame, long_ones: DataFrame, margin: int) -> DataFrame:
+    """Give each row of the long documents to every piece that it reaches, cut to that piece and its margins."""
+    document = ["group", "id"]
+    rows = lookup(documents.where("size(terms) > 0"), long_ones, document)
+    placed = running_totals(rows, document, ["position"], {"stop": F.size("terms")})
+    first, last = f"greatest(start - {margin}, 0)", f"(least(stop + {margin}, length) - 1)"
+    low = f"greatest(piece * {PIECE_TERMS} - {margin}, start)"
+    high = f"least((piece + 1) * {PIECE_TERMS} + {margin}, stop)"
+    cut = (
+        placed.withColumn("start", F.expr("stop - size(terms)"))
+        .withColumn("piece", F.expr(f"explode(sequence({first} div {PIECE_TERMS}, {last} div {PIECE_TERMS}))"))
+        .withColumn("terms", F.expr(f"slice(terms, int({low} - start + 1), int({high} - {low}))"))
+    )
+    return lookup(documents, long_ones, document, "left_anti").unionByName(cut.select(*documents.columns))
+
+
+def _packer(n_blocks: dict[str, int], n_waves: int, margin: int | None, tagged: bool) -> Callable[[pa.Table], pa.Table]:
+    piece_terms = np.iinfo(np.int64).max if margin is None else PIECE_TERMS
+
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("id", "position") if name in rows.column_names])
+        rows = rows.sort_by([(name, "ascending") for name in ("id", "piece", "position") if name in rows.column_names])
         block, group = rows["block"][0].as_py(), rows["group"][0].as_py()
         number = block - sum(how_many for name, how_many in n_blocks.items() if name < group)
-        documents = pc.dictionary_encode(rows["id"].combine_chunks())
-        sizes = np.bincount(documents.indices.to_numpy(), pc.list_value_length(rows["terms"]).to_numpy())
-        keys, terms = np.unique(pc.list_flatten(rows["terms"]).to_numpy(), return_inverse=True)
+        id_keys, own_starts = rows["id_key"].to_numpy(), rows["piece"].to_numpy() * piece_terms
+        firsts = np.flatnonzero(np.append(True, (id_keys[1:] != id_keys[:-1]) | (own_starts[1:] != own_starts[:-1])))
+        id_keys, own_starts = id_keys[firsts], own_starts[firsts]
+        extents = np.column_stack([np.maximum(own_starts - (margin or 0), 0), own_starts, own_starts + piece_terms])
+        sizes = np.add.reduceat(pc.list_value_length(rows["terms"]).to_numpy(), firsts)
+        entries = pc.list_flatten(rows["terms"]).to_numpy()
+        keys, terms = np.unique(np.concatenate([entries, id_keys]) if tagged else entries, return_inverse=True)
         values = pc.list_flatten(rows["values"]).to_numpy().tobytes() if "values" in rows.column_names else None
         return pa.table(
             {
@@ -190,10 +242,12 @@ def _packer(n_blocks: dict[str, int], n_waves: int) -> Callable[[pa.Table], pa.T
                 "group": [group],
                 "number": [number],
                 "wave": [number * n_waves // n_blocks[group]],
-                "ids": pa.ListArray.from_arrays([0, len(sizes)], documents.dictionary),
+                "ids": pa.ListArray.from_arrays([0, len(sizes)], rows["id"].combine_chunks().take(firsts)),
                 "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
+                "id_keys": [id_keys.tobytes()],
+                "extents": [extents.tobytes()],
                 "sizes": [sizes.astype(np.int64).tobytes()],
-                "terms": [terms.astype(np.int32).tobytes()],
+                "terms": [terms[: len(entries)].astype(np.int32).tobytes()],
                 "values": pa.array([values], pa.binary()),
             }
         )

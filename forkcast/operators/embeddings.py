@@ -1,61 +1,27 @@
-"""Word vectors learned from contexts, and user vectors made from them.
-
-The model is the continuous bag of words with negative sampling (Mikolov et al., 2013). In a step every
-block trains its own copy of its words' vectors, and the copies are averaged by how often each block has
-the word. Spark ML's Word2Vec would keep the whole vocabulary in one process, fit one corpus at a time
-and slow down in proportion to the window; here a window of 100 costs what one of 5 does.
-"""
+"""Word vectors learned from contexts, and two kinds of user vector: the mean of a user's words, or one of their own."""
 
 import functools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions import text
-from forkcast.functions.matrices import from_matrix, sum_rows
+from forkcast.functions.matrices import from_matrix
 from forkcast.functions.vectors import vector_sum
 from forkcast.operators.blocks import Block, Blocks, term_key
-from forkcast.operators.profiles import consecutive_pieces
+from forkcast.operators.contexts import EmbeddingSettings, fit_contexts, tags
+from forkcast.operators.profiles import profile_pieces
 from forkcast.operators.splits import USER
-from forkcast.operators.term_model import (
-    MAX_BROADCAST_BYTES,
-    TermModel,
-    learn_until_settled,
-    new_model,
-    random_vectors,
-)
+from forkcast.operators.term_model import MAX_BROADCAST_BYTES, TermModel
 from forkcast.sources.scratch import materialise
 
-WORDS_PER_BATCH = 1024
-NOISE_WORDS_PER_BATCH = 64
-NOISE_EXPONENT = 0.75
-LEARNING_RATE = 3.0
 PROFILE_TOKENS_PER_BLOCK = 200_000
 PROFILES_PER_BATCH = 128
-# A user's own vector is kept under their id after a space, which no token has. It starts close to zero.
-TAG_PREFIX = " "
-TAG_START_SCALE = 1e-3
-WHITENING_DAMPING = 0.003
-
-
-@dataclass(frozen=True)
-class EmbeddingSettings:
-    """Words more frequent than `downsampling` are skipped at random; no word is too rare to get a vector.
-
-    Learning ends after `max_passes`, or once a pass lowers the loss by less than the share `tolerance`.
-    """
-
-    size: int = 100
-    window: int = 10
-    max_passes: int = 4
-    tolerance: float = 0.02
-    downsampling: float = 1e-4
-    negatives: int = 5
-    seed: int = 0
-
+# The mean of all word vectors only blurs their cosines. A little of it stays, so that no vector becomes zero.
+CENTRING = 0.9
 
 PROFILE_SETTINGS = EmbeddingSettings()
 CORPUS_SETTINGS = EmbeddingSettings(window=5, max_passes=100, downsampling=1e-3)
@@ -65,22 +31,32 @@ def word_vectors(
     reviews: DataFrame, settings: EmbeddingSettings = CORPUS_SETTINGS, max_broadcast: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """An `embedding` for every distinct token of the reviews. Contexts never cross reviews."""
+
+    def weighted_sum(vectors: np.ndarray) -> np.ndarray:
+        weights = vectors[:, -1] * settings.chances(vectors[:, -1])
+        return np.append(weights @ vectors[:, : settings.size], weights.sum())
+
     blocks = Blocks(reviews.selectExpr("'' AS group", "review_id AS id", "tokens AS terms"), in_waves=True)
-    vectors = _fit(blocks, settings, max_broadcast).vectors()
+    model = fit_contexts(blocks, settings, max_broadcast)
+    total = model.total(weighted_sum).get("", np.ones(settings.size + 1))
+    centre = F.lit((CENTRING * total[:-1] / total[-1]).tolist())
+    embedding = F.zip_with(F.slice("vector", 1, settings.size), centre, lambda value, mean: value - mean)
     words = reviews.selectExpr("explode(tokens) AS word").groupBy("word").agg(F.expr("count(*) AS n_occurrences"))
-    named = words.withColumn("key", term_key("word")).join(vectors, "key")
-    return named.selectExpr("word", "n_occurrences", f"slice(vector, 1, {settings.size}) AS embedding")
+    named = words.withColumn("key", term_key("word")).join(model.vectors(), "key")
+    return named.select("word", "n_occurrences", embedding.alias("embedding"))
 
 
-def profile_blocks(train: DataFrame, source: str, tagged: bool = False) -> Blocks:
-    """The tokens of each user's profile, in order, packed for `profile_vectors`, or `tagged` for paragraph vectors."""
-    tokens = text.social_tokens(_document(source))
-    terms = F.array_prepend(tokens, _tag()) if tagged else tokens
-    pieces = consecutive_pieces(train, source).withColumn("terms", terms)
-    documents = pieces.selectExpr(
-        "city AS group", "user_id AS id", "struct(review_date, review_id) AS position", "piece", "terms"
+def profile_blocks(
+    train: DataFrame, source: str, widest: EmbeddingSettings = PROFILE_SETTINGS, tagged: bool = False
+) -> Blocks:
+    """The tokens of each user's profile, in order, packed for `profile_vectors`, or `tagged` for paragraph vectors.
+
+    A very long profile is spread over several blocks. It keeps all its contexts for windows up to that of `widest`.
+    """
+    documents = _profile_tokens(train, source).selectExpr(
+        "city AS group", "user_id AS id", "struct(review_date, review_id) AS position", "tokens AS terms"
     )
-    return Blocks(materialise(documents), PROFILE_TOKENS_PER_BLOCK)
+    return Blocks(materialise(documents), PROFILE_TOKENS_PER_BLOCK, margin=widest.margin, tagged=tagged)
 
 
 def profile_vectors(
@@ -91,7 +67,7 @@ def profile_vectors(
     It is the mean of the profile's word vectors, frequent words weighed down as in training. Unlike a
     paragraph vector it adds up over the pieces of a profile, and it is already good after four passes.
     """
-    parts = _fit(blocks, settings, max_broadcast).transform(
+    parts = fit_contexts(blocks, settings, max_broadcast).transform(
         functools.partial(_sum_profiles, settings=settings),
         "city string, user_id string, n_tokens bigint, mass double, sums array<double>",
     )
@@ -102,171 +78,53 @@ def profile_vectors(
     )
 
 
-def paragraph_vectors(
-    train: DataFrame, source: str, settings: EmbeddingSettings = PROFILE_SETTINGS
-) -> tuple[DataFrame, DataFrame]:
-    """Distributed-memory paragraph vectors (Le and Mikolov, 2014): a user's own vector joins each of their contexts.
-
-    Returns the users in the shape of `profile_vectors`, and each city's `word` with its `embedding`.
-    """
-    model = _fit(profile_blocks(train, source, tagged=True), settings, MAX_BROADCAST_BYTES, tagged=True)
-    vectors = model.vectors().selectExpr("group AS city", "key", f"slice(vector, 1, {settings.size}) AS embedding")
-    tokens = consecutive_pieces(train, source).select(*USER, text.social_tokens(_document(source)).alias("tokens"))
-    users = tokens.groupBy(*USER).agg(F.expr("sum(size(tokens)) AS n_tokens")).withColumn("key", term_key(_tag()))
-    words = tokens.selectExpr("city", "explode(tokens) AS word").distinct().withColumn("key", term_key("word"))
-    weights = "transform(embedding, x -> if(n_tokens > 0, x, 0D)) AS weights"
-    return (
-        users.join(vectors, ["city", "key"]).selectExpr(*USER, "n_tokens", weights),
-        words.join(vectors, ["city", "key"]).drop("key"),
-    )
-
-
-def _document(source: str) -> Column:
-    return text.blank_out_symbols(source) if source == "text" else F.col(source)
-
-
-def _tag() -> Column:
-    return F.concat(F.lit(TAG_PREFIX), "user_id")
-
-
-def _fit(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int, tagged: bool = False) -> TermModel:
-    """A model whose vectors hold a word's embedding, the weights that predict it, and its chance to be kept."""
-
-    def start(keys: np.ndarray) -> np.ndarray:
-        embeddings = (random_vectors(keys, settings.size, settings.seed) - 0.5) / np.sqrt(settings.size)
-        return np.hstack([embeddings, np.zeros((len(keys), settings.size + 1))], dtype=np.float32)
-
-    def average(group: str, vectors: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        averaged, counts = vectors.copy(), sums[:, -1:]
-        np.divide(sums[:, :-1], counts, out=averaged[:, :-1], where=counts > 0)
-        return averaged
-
-    def learn_wave(pass_no: int, wave: int) -> np.ndarray:
-        learn = functools.partial(_learn, settings=settings, pass_no=pass_no, tagged=tagged)
-        return sum(model.step(learn, average, f"wave = {wave}").values(), np.zeros(2))
-
-    model = new_model(blocks, start, max_broadcast=max_broadcast)
-    model.step(functools.partial(_count_words, tagged=tagged), functools.partial(_set_chances, settings=settings))
-    learn_until_settled(learn_wave, blocks.n_waves, settings.max_passes, settings.tolerance)
-    return model
-
-
-def _tags(block: Block) -> np.ndarray:
-    """The tag of each document of a tagged block, which is its first term."""
-    return block.terms[np.cumsum(block.sizes) - block.sizes]
-
-
-def _count_words(block: Block, vectors: np.ndarray, tagged: bool) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.bincount(block.terms, minlength=len(vectors))
-    if tagged:
-        counts[_tags(block)] = 0
-    return counts[:, None], counts.sum(keepdims=True)
-
-
-def _set_chances(
-    group: str, vectors: np.ndarray, counts: np.ndarray, total: np.ndarray, settings: EmbeddingSettings
-) -> np.ndarray:
-    """Work out each word's chance from the counts of its whole group. Tags, which are not counted, have none."""
-    rarity = settings.downsampling * total / np.maximum(counts, 1)
-    chances = np.minimum(np.sqrt(rarity) + rarity, 1) * (counts > 0)
-    return np.hstack([vectors[:, :-1] * np.where(counts > 0, 1, TAG_START_SCALE), chances])
-
-
-def context_batch(owners: np.ndarray, offset: int, reach: int) -> tuple[slice, np.ndarray, np.ndarray, np.ndarray]:
-    """The words that the batch at `offset` sees, which of them it predicts, and where each one's context lies.
-
-    It sees `reach` words beyond either end, so a context stops only where its document does.
-    """
-    seen = slice(max(offset - reach, 0), offset + WORDS_PER_BATCH + reach)
-    owners = owners[seen]
-    positions = np.arange(len(owners))
-    first = np.maximum(positions - reach, np.searchsorted(owners, owners, "left"))
-    end = np.minimum(positions + reach + 1, np.searchsorted(owners, owners, "right"))
-    return seen, (positions + seen.start - offset) // WORDS_PER_BATCH == 0, first, end
-
-
-def _window_sums(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """For each position, the sum of the other rows from `first` up to `end`."""
-    running = np.zeros((len(rows) + 1, rows.shape[1]), rows.dtype)
-    np.cumsum(rows, axis=0, out=running[1:])
-    return running.take(end, axis=0) - running.take(first, axis=0) - rows
-
-
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
-
-
-def _whitened(gradients: np.ndarray) -> np.ndarray:
-    """Gradients without their mean, and damped in the directions they mostly share.
-
-    In four plain passes every user's vector would learn little but how frequent words are in general.
-    """
-    centred = gradients - gradients.mean(axis=0, dtype=np.float64)
-    scatter = centred.T @ centred
-    damping = WHITENING_DAMPING * np.trace(scatter) or 1.0
-    return (centred @ np.linalg.inv(scatter / damping + np.eye(len(scatter)))).astype(np.float32)
+@dataclass(frozen=True)
+class ParagraphVectors:
+    """Distributed-memory paragraph vectors (Le and Mikolov, 2014): a user's own vector joins each of their contexts."""
 
+    model: TermModel
+    settings: EmbeddingSettings
 
-class _Adagrad:
-    """Vectors whose steps shrink with the gradients seen, which keeps a batch's frequent words stable."""
+    @classmethod
+    def fit(cls, blocks: Blocks, settings: EmbeddingSettings = PROFILE_SETTINGS) -> "ParagraphVectors":
+        """Learn from tagged `profile_blocks`, which can serve several settings."""
+        if not blocks.tagged:
+            raise ValueError("Paragraph vectors need tagged blocks")
+        return cls(fit_contexts(blocks, settings, MAX_BROADCAST_BYTES), settings)
 
-    def __init__(self, vectors: np.ndarray, rate: float):
-        self.vectors = np.array(vectors, np.float32, order="C")
-        self._rate, self._seen = rate, np.ones(len(vectors), np.float32)
+    def users(self) -> DataFrame:
+        """The users' own vectors, in the shape of `profile_vectors`."""
+        describe = functools.partial(_own_vectors, size=self.settings.size)
+        pieces = self.model.transform(describe, "city string, user_id string, n_tokens bigint, own array<double>")
+        return (
+            pieces.groupBy(*USER)
+            .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("first(own) AS own"))
+            .selectExpr(*USER, "n_tokens", "transform(own, x -> if(n_tokens > 0, x, 0D)) AS weights")
+        )
 
-    def ascend(self, words: np.ndarray, gradients: np.ndarray) -> None:
-        distinct, slots = np.unique(words, return_inverse=True)
-        steps = sum_rows(slots, gradients, len(distinct))
-        self._seen[distinct] += np.einsum("ij,ij->i", steps, steps)
-        steps *= (self._rate / np.sqrt(self._seen[distinct]))[:, None]
-        self.vectors[distinct] += steps
+    def words(self, train: DataFrame, source: str) -> DataFrame:
+        """Each city's `word` with its `embedding`, given the profiles that were learned from."""
+        words = _profile_tokens(train, source).selectExpr("city AS group", "explode(tokens) AS word").distinct()
+        named = words.withColumn("key", term_key("word")).join(self.model.vectors(), ["group", "key"])
+        return named.selectExpr("group AS city", "word", f"slice(vector, 1, {self.settings.size}) AS embedding")
 
 
-def _learn(block: Block, vectors: np.ndarray, settings: EmbeddingSettings, pass_no: int, tagged: bool):
-    """Train on one block. Returns its vectors times its term counts, with those counts, and its loss."""
-    random = np.random.default_rng([settings.seed, pass_no, block.number])
-    counts, chances = np.bincount(block.terms, minlength=len(vectors)), vectors[:, -1].astype(np.float32)
-    kept = random.random(len(block.terms)) < chances[block.terms]
-    all_words, all_owners = block.terms[kept], block.owners[kept]
-    all_tags = _tags(block)[all_owners] if tagged else None
-    noise_ladder = np.cumsum(counts**NOISE_EXPONENT * (chances > 0))
-    embeddings, predictors = (_Adagrad(half, LEARNING_RATE / (1 + pass_no)) for half in np.hsplit(vectors[:, :-1], 2))
+def _profile_tokens(train: DataFrame, source: str) -> DataFrame:
+    document = text.blank_out_symbols(source) if source == "text" else F.col(source)
+    return profile_pieces(train, source).withColumn("tokens", text.social_tokens(document))
 
-    loss = 0.0
-    for offset in random.permutation(np.arange(0, len(all_words), WORDS_PER_BATCH)):
-        # A random reach up to the window lets near words count more than far ones.
-        seen, is_predicted, first, end = context_batch(all_owners, offset, random.integers(1, settings.window + 1))
-        words, shares = all_words[seen], (1 / np.maximum(end - first - 1 + tagged, 1)).astype(np.float32)[:, None]
-        own = embeddings.vectors[all_tags[seen]] if tagged else 0
-        contexts = (_window_sums(embeddings.vectors.take(words, axis=0), first, end) + own) * shares
 
-        # The batch shares its noise words, each standing in for a fraction of a negative sample.
-        noise = np.searchsorted(noise_ladder, random.random(NOISE_WORDS_PER_BATCH) * noise_ladder[-1])
-        of_words, of_noise = predictors.vectors.take(words, axis=0), predictors.vectors[noise]
-        misses = ((1 - _sigmoid(np.einsum("ij,ij->i", contexts, of_words))) * is_predicted)[:, None]
-        alarms = _sigmoid(contexts @ of_noise.T) * is_predicted[:, None] * (settings.negatives / NOISE_WORDS_PER_BATCH)
-        loss += float(misses.sum() + alarms.sum())
+def _sum_profiles(block: Block, vectors: np.ndarray, settings: EmbeddingSettings) -> pa.RecordBatch:
+    block, chances = block.without_margins(), settings.chances(vectors[:, -1])
+    weighted = vectors[:, : settings.size] * chances[:, None]
+    sums = np.vstack([counts @ weighted[used] for _, used, counts in block.dense_batches(PROFILES_PER_BATCH)])
+    mass = np.bincount(block.owners, chances[block.terms], len(sums)).astype(np.float64)
+    return pa.record_batch(_user_columns(block) | {"mass": mass, "sums": from_matrix(sums)})
 
-        predictors.ascend(np.concatenate([words, noise]), np.concatenate([misses * contexts, -alarms.T @ contexts]))
-        pulls = (misses * of_words - alarms @ of_noise) * shares
-        embeddings.ascend(words, _window_sums(pulls, first, end))
-        if tagged:
-            embeddings.ascend(all_tags[seen], _whitened(pulls))
 
-    trained = np.hstack([embeddings.vectors, predictors.vectors, np.ones((len(vectors), 1), np.float32)])
-    return trained * counts[:, None].astype(np.float32), np.array([loss, len(all_words)])
+def _own_vectors(block: Block, vectors: np.ndarray, size: int) -> pa.RecordBatch:
+    return pa.record_batch(_user_columns(block.without_margins()) | {"own": from_matrix(vectors[tags(block), :size])})
 
 
-def _sum_profiles(block: Block, vectors: np.ndarray, settings: EmbeddingSettings) -> pa.RecordBatch:
-    chances = vectors[:, -1]
-    weighted = vectors[:, : settings.size] * chances[:, None]
-    sums = np.vstack([counts @ weighted[used] for _, used, counts in block.dense_batches(PROFILES_PER_BATCH)])
-    return pa.record_batch(
-        {
-            "city": pa.repeat(block.group, len(sums)),
-            "user_id": block.ids,
-            "n_tokens": block.sizes,
-            "mass": np.bincount(block.owners, chances[block.terms], len(sums)).astype(np.float64),
-            "sums": from_matrix(sums),
-        }
-    )
+def _user_columns(block: Block) -> dict:
+    return {"city": pa.repeat(block.group, len(block.sizes)), "user_id": block.ids, "n_tokens": block.sizes}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions import text
 from forkcast.operators.joins import lookup
-from forkcast.operators.ordering import row_numbers, running_totals
+from forkcast.operators.ordering import running_totals
 from forkcast.operators.splits import USER
 from forkcast.sources.scratch import materialise_table
 
@@ -45,17 +45,6 @@ def profile_pieces(train: DataFrame, source: str) -> DataFrame:
     return train.withColumn("piece", F.expr(f"pmod(xxhash64(review_id), ceil(counts / {REVIEWS_PER_PIECE}))"))
 
 
-def consecutive_pieces(train: DataFrame, source: str) -> DataFrame:
-    """Like `profile_pieces`, for models of word order: each piece is a run of the user's reviews by date."""
-    pieces, is_busy = profile_pieces(train, source), F.col("counts") > REVIEWS_PER_PIECE
-    busy = pieces.where(is_busy).select(*USER, "review_date", "review_id").distinct()
-    if busy.isEmpty():
-        return pieces
-    numbered = row_numbers(busy, USER, ["review_date", "review_id"], "number")
-    runs = numbered.selectExpr("review_id", f"number div {REVIEWS_PER_PIECE} AS piece")
-    return pieces.where(~is_busy).unionByName(pieces.where(is_busy).drop("piece").join(runs, "review_id"))
-
-
 def term_counts(train: DataFrame, source: str, stop_words: DataFrame) -> DataFrame:
     """How often each user's profile of the `source` column has each term, as `tf`, stop words left out.
 
@@ -93,9 +82,13 @@ def tfidf_vectors(train: DataFrame, source: str, stop_words: DataFrame) -> DataF
     much its user wrote.
     """
     counts = term_counts(train, source, stop_words)
-    idfs = materialise_table(vocabulary(counts, train).select("city", "term", "idf"))
+    return unit_vectors(counts, materialise_table(vocabulary(counts, train)))
+
+
+def unit_vectors(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The `tfidf_vectors` that some `term_counts` give under a `vocabulary`, which may be that of other users."""
     return (
-        lookup(counts, idfs, ["city", "term"])
+        lookup(counts, terms.select("city", "term", "idf"), ["city", "term"])
         .withColumn("raw", F.expr("tf * idf"))
         .groupBy(*USER)
         .agg(F.expr("collect_list(struct(term, tf, raw)) AS entries"), F.expr("sqrt(sum(raw * raw)) AS length"))

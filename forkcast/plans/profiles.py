@@ -100,8 +100,9 @@ def profile_embeddings(
     splits_dir: str | None = None,
 ) -> DataFrame:
     """Learn a dense vector for each user from the word contexts in their profile. Writes `profile_embeddings`."""
-    blocks = embeddings.profile_blocks(train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir)), source)
-    vectors = embeddings.profile_vectors(blocks, embeddings.EmbeddingSettings(vector_size, window_size))
+    train = train_rows(load_splits(Inputs(spark, data_dir), cities, splits_dir))
+    settings = embeddings.EmbeddingSettings(vector_size, window_size)
+    vectors = embeddings.profile_vectors(embeddings.profile_blocks(train, source, settings), settings)
     rows = vectors.withColumnRenamed("weights", "embedding")
     return Outputs(spark, output_dir).write("profile_embeddings", rows, partition_by=["city"])
 

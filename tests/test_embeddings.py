@@ -1,12 +1,11 @@
-import datetime
+import collections
 
 import numpy as np
 import pytest
 
 from forkcast import Inputs
 from forkcast.functions import text
-from forkcast.operators import blocks, embeddings
-from forkcast.operators.profiles import consecutive_pieces
+from forkcast.operators import blocks, contexts, embeddings
 from forkcast.operators.splits import train_rows
 from forkcast.plans import profiles, profiles_sql
 from forkcast.plans.shared import load_splits
@@ -39,7 +38,7 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark):
     ids=["text", "categories"],
 )
 def test_every_token_of_a_profile_counts_even_if_it_is_trained_in_pieces(spark, odd_dir, monkeypatch, source, sql):
-    monkeypatch.setattr("forkcast.operators.profiles.REVIEWS_PER_PIECE", 10)
+    monkeypatch.setattr(blocks, "PIECE_TERMS", 300)
     monkeypatch.setattr(embeddings, "PROFILE_TOKENS_PER_BLOCK", 500)
     train = train_rows(load_splits(Inputs(spark, odd_dir), ["Charlotte"]))
     users = embeddings.profile_vectors(embeddings.profile_blocks(train, source)).toPandas()
@@ -63,12 +62,12 @@ def test_users_with_close_embeddings_have_like_wording(spark, supplied):
 
 @pytest.mark.parametrize("reach", [1, 5, 100])
 def test_no_context_is_lost_at_the_edge_of_a_batch(reach):
-    owners, contexts = np.repeat([0, 1, 2], [1022, 1500, 600]), []
-    for offset in range(0, len(owners), embeddings.WORDS_PER_BATCH):
-        seen, is_predicted, first, end = embeddings.context_batch(owners, offset, reach)
-        contexts += zip(first[is_predicted] + seen.start, end[is_predicted] + seen.start)
+    owners, found = np.repeat([0, 1, 2], [1022, 1500, 600]), []
+    for offset in range(0, len(owners), contexts.WORDS_PER_BATCH):
+        seen, is_predicted, first, end = contexts.context_batch(owners, offset, reach)
+        found += zip(first[is_predicted] + seen.start, end[is_predicted] + seen.start)
     bounds = [0, 1022, 2522, 3122]
-    assert contexts == [(max(at - reach, bounds[n]), min(at + reach + 1, bounds[n + 1])) for at, n in enumerate(owners)]
+    assert found == [(max(at - reach, bounds[n]), min(at + reach + 1, bounds[n + 1])) for at, n in enumerate(owners)]
 
 
 def test_equal_profiles_get_equal_vectors_in_any_block(spark, monkeypatch):
@@ -88,9 +87,37 @@ def test_equal_profiles_get_equal_vectors_in_any_block(spark, monkeypatch):
     np.testing.assert_allclose(vectors[::2], vectors[1::2], atol=1e-12)
 
 
-def test_a_busy_users_pieces_are_runs_of_reviews_by_date(spark, monkeypatch):
-    monkeypatch.setattr("forkcast.operators.profiles.REVIEWS_PER_PIECE", 10)
-    rows = [("Town", "u", n, datetime.date(2014, 1, 25 - n), 25) for n in range(25)]
-    train = spark.createDataFrame(rows, "city string, user_id string, review_id long, review_date date, counts long")
-    pieces = consecutive_pieces(train, "text").orderBy("review_date").collect()
-    assert [row.piece for row in pieces] == [n // 10 for n in range(25)]
+def training_examples(packed, settings) -> collections.Counter:
+    """Every user, word and whole context that a pass learns from, if each word makes up a fifth of the corpus."""
+    examples = collections.Counter()
+    for block in blocks.unpack(packed.frame.toArrow().to_batches()):
+        words, owners, is_own = contexts.kept_words(block, settings.chances(np.full(len(block.keys), 0.2)), seed=3)
+        _, _, first, end = contexts.context_batch(owners, 0, settings.window, len(owners) + 1)
+        keys = block.keys[words].tolist()
+        examples.update((block.id_keys[owners[at]], keys[at], *keys[first[at] : end[at]]) for at in is_own.nonzero()[0])
+    return examples
+
+
+def test_a_busy_user_has_the_same_contexts_in_one_piece_as_in_many(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PROFILE_TOKENS_PER_BLOCK", 500)
+    train = themed_reviews(spark).selectExpr(
+        "'Town' AS city",
+        "if(review_id % 10 = 9, string(review_id % 7), 'busy') AS user_id",
+        "review_id",
+        "date_add(DATE'2014-01-01', int(pmod(review_id * 37 + 20, 50))) AS review_date",
+        "1 AS counts",
+        "array_join(tokens, ' ') AS text",
+    )
+    settings = embeddings.EmbeddingSettings(size=4, downsampling=1e-2, max_passes=1)
+    whole = embeddings.profile_blocks(train, "text", settings, tagged=True)
+    monkeypatch.setattr(blocks, "PIECE_TERMS", 1000)
+    cut = embeddings.profile_blocks(train, "text", settings, tagged=True)
+
+    sizes = np.concatenate([block.sizes for block in blocks.unpack(cut.frame.toArrow().to_batches())])
+    assert len(sizes) > 30 and sizes.max() == 1000 + 2 * settings.margin
+    expected = training_examples(whole, settings)
+    assert expected.total() > 5000 and training_examples(cut, settings) == expected
+    users = embeddings.ParagraphVectors.fit(cut, settings).users().collect()
+    assert len(users) == 8 and sum(user.n_tokens for user in users) == whole.n_terms
+    with pytest.raises(ValueError, match="margin"):
+        embeddings.ParagraphVectors.fit(cut)
