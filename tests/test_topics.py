@@ -1,12 +1,19 @@
 """The topic model on planted themes, and the retrieval jobs against numpy on the models they write."""
 
+import dataclasses
+import itertools
+import math
+
 import numpy as np
 import pytest
 
 from forkcast import Inputs, Outputs
 from forkcast.functions.categories import label_columns
 from forkcast.operators import blocks, embeddings, lda, retrieval, term_model
+from forkcast.operators.coherence import with_coherence
 from forkcast.plans import corpus_sql, topic_study, topics
+from forkcast.plans.shared import Corpus
+from forkcast.session import side_by_side
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows, themed_reviews, unit_rows
 
@@ -107,11 +114,68 @@ def study(spark, supplied, tmp_path_factory):
     return Study(spark, supplied(0.1), tmp_path_factory.mktemp("topics"))
 
 
-def test_related_words_lie_closest(study):
-    vectors = unit_rows(study.words.embedding["pizza crust coffee latte beer pint entertainment music".split()])
+def assert_partners_lie_closest(words):
+    vectors = unit_rows(words.embedding["pizza crust coffee latte beer pint entertainment music".split()])
     assert list(np.argmax(vectors @ vectors.T - 3 * np.eye(8), axis=1)) == [1, 0, 3, 2, 5, 4, 7, 6]
 
 
+def test_related_words_lie_closest(study):
+    assert_partners_lie_closest(study.words)
+
+
+def test_hundreds_of_blocks_learn_as_well_as_eight(spark, study, monkeypatch):
+    monkeypatch.setattr(blocks, "block_count", lambda *_: 250)
+    corpus = Corpus(Inputs(spark, study.data_dir), "Pittsburgh")
+    fits = [
+        lambda: embeddings.word_vectors(corpus.reviews, dataclasses.replace(embeddings.CORPUS_SETTINGS, size=32)),
+        lambda: lda.TopicModel.untrained(corpus.reviews, corpus.vocabulary).fit(),
+    ]
+    words, model = side_by_side(spark, fits)
+    assert_partners_lie_closest(words.toPandas().set_index("word"))
+    assert model.n_updates % math.ceil(len(study.reviews) / lda.TopicSettings.batch_size) == 0
+    assert lda.top_words(model.weights()).toPandas().term.nunique() >= 300
+    assert model.shares().toPandas().log_likelihood.sum() > 1.01 * study.reviews.log_likelihood.sum()
+
+
+def test_a_wave_moves_the_topics_as_far_as_its_updates_would_in_a_row():
+    settings = lda.TopicSettings(batch_size=10)
+    for n_earlier, n_updates in ((0, 30), (10**7, 100_000)):
+        in_a_row = np.prod(1 - (50.0 + n_earlier + np.arange(1, n_updates + 1)) ** -0.7)
+        assert settings.share_unmoved(n_earlier, 10 * n_updates) == pytest.approx(in_a_row)
+
+
+def test_coherence_worked_out_by_hand(spark):
+    texts = ["all any pie tart", "all any pie tart", "all any pie pie", "all any soup"]
+    reviews = spark.createDataFrame([*enumerate(map(str.split, texts))], "review_id bigint, tokens array<string>")
+    listed = ["all any", "pie soup", "pie unseen", "pie tart", "all soup"]
+    lists = spark.createDataFrame([*enumerate(map(str.split, listed))], "topic int, top_terms array<string>")
+    found = with_coherence(lists, ["topic"], lda.review_blocks(reviews)).orderBy("topic").collect()
+    assert [row.coherence for row in found] == pytest.approx([1, -1, -1, math.log2(4 / 3), 0])
+
+
+def test_the_most_coherent_number_of_topics_is_chosen_and_stored(spark, supplied, tmp_path):
+    rows = topics.choose_topic_count(spark, supplied(0.01), tmp_path).toPandas()
+    n_reviews = len(sql_rows(corpus_sql.TOPIC_CORPUS, supplied(0.01)))
+    holders = sql_rows(corpus_sql.BAG_OF_WORDS, supplied(0.01)).to_pandas().groupby("term").review_id.agg(set).to_dict()
+
+    def score(one, other):
+        one, other = holders.get(one, set()), holders.get(other, set())
+        both = len(one & other)
+        return math.log(both * n_reviews / len(one) / len(other)) / math.log(n_reviews / both) if both else -1
+
+    expected = [np.mean([score(*pair) for pair in itertools.combinations(terms, 2)]) for terms in rows.top_terms]
+    np.testing.assert_allclose(rows.coherence, expected)
+    np.testing.assert_allclose(rows.model_coherence, rows.groupby("n_topics").coherence.transform("mean"))
+    assert len(rows) == 85 and set(rows.n_reviews) == {n_reviews}
+    assert list(rows.is_best) == list(rows.model_coherence == rows.model_coherence.max())
+    assert rows.groupby("n_topics").coherence.max()[[25, 50]].min() > 0.2
+
+    later = topic_study.TopicStudy(Inputs(spark, supplied(0.01)), None, "Pittsburgh", models_dir=tmp_path)
+    stored, chosen = later.weights().toPandas(), rows[rows.is_best].sort_values("topic")
+    assert later.settings.n_topics == len(chosen)
+    assert list(chosen.top_terms.str[0]) == list(stored.term[np.vstack(stored.weights).argmax(axis=0)])
+
+
 def test_topic_mixes_explain_the_counts_better_than_term_frequencies(study):
     bag = sql_rows(corpus_sql.BAG_OF_WORDS, study.data_dir).to_pandas()
     term_shares = (study.weights / study.weights.sum(axis=0))[study.terms.index.get_indexer(bag.term)]
