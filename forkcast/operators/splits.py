@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.categories import is_restaurant
 from forkcast.functions.reviews import SPLITS, has_valid_stars, review_day, split_or_fault, time_split, year_split
 from forkcast.operators.joins import keep_known, likely_known, lookup
+from forkcast.sources.buckets import is_bucketed
 from forkcast.sources.scratch import materialise_table
 
 CITIES = ("Charlotte", "Scottsdale", "Pittsburgh")
@@ -90,24 +91,32 @@ def set_aside(active: DataFrame) -> DataFrame:
     return judged.where(~F.col("reason").isin(*SPLITS))
 
 
+def usable_ratings(active: DataFrame) -> DataFrame:
+    """The `active_reviews` that have a real date and a rating on the scale, with their split."""
+    usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
+    return usable.withColumns({"split": time_split(F.col("review_date")), "stars_review": F.expr("double(stars)")})
+
+
 def city_splits(active: DataFrame, reviews: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
-    """The `active_reviews` that have a real date and a rating on the scale, with split, text and votes.
+    """The `usable_ratings` of some `active_reviews`, `with_contents`."""
+    return with_contents(materialise_table(usable_ratings(active)), reviews, versions).select(*SPLIT_COLUMNS, *versions)
+
 
-    Texts are shuffled once and never broadcast, and a reader pays only for those it uses: Catalyst drops
-    the join if none of its columns is read and carries a filter on `split` over to the reviews, and a Bloom
-    filter keeps the texts of other cities and users out of the shuffle.
+def with_contents(ratings: DataFrame, reviews: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
+    """Add text and votes from the raw `reviews` to some of their `usable_ratings`.
+
+    Texts are never broadcast, and a reader pays only for those it uses: Catalyst drops the join if none of its columns
+    is read. Reviews that are stored in buckets by their id stay where they are. Others are shuffled once, after a
+    filter on `split` has been carried over to them and a Bloom filter has dropped those of other cities and users.
 
     If rows of `reviews` share an id without being copies, `versions` names the columns of both frames that pick one.
     """
-    usable = active.withColumn("review_date", review_day()).where("review_date IS NOT NULL").where(has_valid_stars())
-    columns = {"split": time_split(F.col("review_date")), "stars_review": F.col("stars").cast("double")}
-    ratings = materialise_table(usable.withColumns(columns))
-
-    key = ["review_id", "split", *versions]
+    # Spark joins in buckets only if they are by all of the join's keys.
+    key = ["review_id", *versions] if is_bucketed(reviews, "review_id") else ["review_id", "split", *versions]
     year = F.substring("review_date", 1, 4).try_cast("int")
     contents = reviews.withColumn("split", year_split(year)).selectExpr(*key, "text", *REVIEW_VOTES)
     wanted = likely_known(contents, ratings, "review_id").dropDuplicates(key)
-    return ratings.join(wanted.hint("merge"), key, "left").select(*SPLIT_COLUMNS, *versions)
+    return ratings.join(wanted.hint("merge"), key, "left")
 
 
 def train_rows(splits: DataFrame) -> DataFrame:

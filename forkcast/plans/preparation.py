@@ -1,5 +1,6 @@
 """Preparing, exporting and auditing the city splits."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import exploration, splits
 from forkcast.operators.corpus import CORPUS_CITY
-from forkcast.operators.joins import lookup
+from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import row_numbers
 from forkcast.operators.splits import CITIES, MIN_REVIEWS
 from forkcast.plans.shared import RAW_TABLES, load_splits, splits_table
 from forkcast.session import side_by_side
+from forkcast.sources.buckets import write_in_buckets
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs, Table
 from forkcast.sources.schemas import ddl
@@ -36,6 +38,28 @@ def write_split_files(outputs: Outputs, prepared: DataFrame) -> DataFrame:
     return split_files(outputs, traced="record_no" in prepared.columns).replace(numbered).drop("row_no")
 
 
+def bucket_input_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Copy the input folder with its reviews in buckets by id, so that no later job shuffles texts to fetch them.
+
+    `output_dir` becomes an input folder with the same rows, and must not hold its tables yet. By default there are as
+    many buckets as shuffle partitions. Returns the rows and files of each table that has any.
+    """
+    source, copy = Inputs(spark, data_dir).require("reviews"), Inputs(spark, Outputs(spark, output_dir).path)
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(name: str) -> DataFrame:
+        if name == "reviews":
+            write_in_buckets(source.reviews, copy.path(name), "review_id", n_buckets)
+        else:
+            source.read(name).write.parquet(copy.path(name))
+        files = copy.read(name).groupBy(F.lit(name).alias("table_name"), F.input_file_name()).count()
+        return files.groupBy("table_name").agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_files"))
+
+    return union_all(side_by_side(spark, (functools.partial(store, name) for name in source.present())))
+
+
 def prepare_city_splits(
     spark: SparkSession,
     data_dir: str,

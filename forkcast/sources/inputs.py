@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.sources.buckets import read_parquet
 from forkcast.sources.files import matching
 from forkcast.sources.schemas import TABLES, ddl
 
@@ -42,7 +43,7 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """One table as a batch."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        return read_parquet(self.spark, self.path(name), ddl(TABLES[name]))
 
     def across_cores(self, name: str) -> DataFrame:
         """One table for costly work straight after the scan, shuffled first only if it has few files."""
@@ -57,13 +58,14 @@ class Inputs:
 
     def present(self) -> list[str]:
         """The names of the tables that the folder holds."""
-        return [name for name in TABLES if matching(self.spark, self._path(name))]
+        return [name for name in TABLES if matching(self.spark, self.path(name))]
 
     def require(self, *names: str) -> "Inputs":
         """Stop unless each of the named tables has all its declared columns."""
         for name in names:
-            require_columns(self.spark.read.parquet(self._path(name)), name, self._path(name))
+            require_columns(self.spark.read.parquet(self.path(name)), name, self.path(name))
         return self
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where one table lies."""
         return f"{self.data_dir}/{name}.parquet"

@@ -12,8 +12,9 @@ from forkcast.operators import batching, joins, ordering, term_model
 from forkcast.operators.blocks import Blocks
 from forkcast.operators.splits import CITIES, RATING_COLUMNS, restaurant_reviews, train_rows
 from forkcast.operators.tiles import Tiles
-from forkcast.plans import profiles, profiles_sql
+from forkcast.plans import preparation, profiles, profiles_sql
 from forkcast.plans.shared import build_corpus, load_splits
+from forkcast.sources.buckets import write_in_buckets
 from forkcast.sources.scratch import materialise
 from tests.support import assert_same_rows, configured, sql_rows
 
@@ -134,14 +135,44 @@ def test_a_bloom_filter_of_any_size_loses_no_known_key(spark, monkeypatch, word_
     assert sorted(passed)[:1000] == list(range(1000)) and len(passed) <= most
 
 
-@pytest.mark.parametrize(
+each_reader_of_texts = pytest.mark.parametrize(
     "read",
     [lambda inputs: build_corpus(inputs, "Pittsburgh"), lambda inputs: load_splits(inputs, ["Pittsburgh"])],
     ids=["corpus", "splits"],
 )
+
+
+@each_reader_of_texts
 def test_texts_cross_one_exchange_after_the_bloom_filter(spark, odd_dir, capsys, read):
     with configured(spark, AS_IF_LARGE):
         read(Inputs(spark, odd_dir)).select("review_id", "text").explain("formatted")
     steps = capsys.readouterr().out.split("\n\n")[1:]
     [carrying] = [n for n, step in enumerate(steps) if "Exchange" in step and ("first#" in step or "text#" in step)]
     assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in steps[:carrying])
+
+
+@pytest.fixture(scope="module")
+def bucketed_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("buckets") / "it's new")
+    report = {row.table_name: row[1:] for row in preparation.bucket_input_folder(spark, odd_dir, folder, 5).collect()}
+    assert report["reviews"] == (Inputs(spark, odd_dir).reviews.count(), 5) and "lemmas" in report
+    return folder
+
+
+@each_reader_of_texts
+def test_texts_stored_in_buckets_cross_no_exchange(spark, odd_dir, bucketed_dir, capsys, monkeypatch, read):
+    # So small a Bloom filter lets every row pass, as a full one does.
+    monkeypatch.setattr(joins, "BLOOM_WORD_BITS", 1)
+    other_session = spark.newSession()
+    with configured(other_session, AS_IF_LARGE):
+        rows = read(Inputs(other_session, bucketed_dir))
+        rows.explain("formatted")
+        assert_same_rows(rows.select(sorted(rows.columns)), read(Inputs(spark, odd_dir)).select(sorted(rows.columns)))
+    exchanges = [step for step in capsys.readouterr().out.split("\n\n")[1:] if "Exchange" in step]
+    assert exchanges and not [step for step in exchanges if "first#" in step or "text#" in step]
+
+
+def test_a_bucketed_folder_is_never_overwritten_and_leaves_no_catalog_entry(spark, bucketed_dir):
+    with pytest.raises(FileExistsError):
+        write_in_buckets(spark.range(1), Inputs(spark, bucketed_dir).path("reviews"), "id", 2)
+    assert Inputs(spark, bucketed_dir).reviews.count() > 1000 and spark.catalog.listTables() == []
