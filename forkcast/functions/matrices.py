@@ -44,6 +44,14 @@ def largest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(np.arange(len(scores)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
 
 
+def leading_per_row(scores: np.ndarray, n_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `largest_per_row`, with a number for each row, and the earlier columns on a tie."""
+    n_wanted = np.minimum(n_wanted, scores.shape[1])[:, None]
+    least = np.take_along_axis(np.sort(scores, axis=1), -n_wanted, axis=1)
+    above, tied = scores > least, scores == least
+    return np.nonzero(above | tied & (tied.cumsum(axis=1) <= n_wanted - above.sum(axis=1, keepdims=True)))
+
+
 def _scaled(dots: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
     dots /= np.where(left_lengths > 0, left_lengths, 1)[:, None]
     dots /= np.where(right_lengths > 0, right_lengths, 1)
@@ -97,3 +105,8 @@ class SparseVectors:
         matrix = np.zeros((n_rows, len(slab) + 1))
         matrix[owners, column_of[terms]] = weights
         return matrix[:, :-1]
+
+
+def vector_batch(rows: pa.Table) -> DenseVectors | SparseVectors:
+    """The vectors of some rows, which are sparse if they have `terms`."""
+    return SparseVectors(rows) if "terms" in rows.column_names else DenseVectors(rows)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.matrices import DenseVectors, SparseVectors
+from forkcast.functions.matrices import vector_batch
 from forkcast.operators.batching import StoredBatches, batch_number, by_batch
 from forkcast.operators.blocks import term_key
 from forkcast.operators.joins import lookup
@@ -150,12 +150,15 @@ class Tiles:
         )
 
 
+def keyed_vectors(vectors: DataFrame) -> DataFrame:
+    """User vectors as they are sent to tasks: with keys for terms, and no other columns."""
+    terms = [F.transform("terms", term_key).alias("terms")] if "terms" in vectors.columns else []
+    return vectors.select(*USER, *terms, "weights")
+
+
 def _needed_vectors(placed: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One copy of a user's vector, with keys for terms, for each task that holds the user."""
-    vectors = vectors.select(*USER, *(column for column in ("terms", "weights") if column in vectors.columns))
-    if "terms" in vectors.columns:
-        vectors = vectors.withColumn("terms", F.transform("terms", term_key))
-    return lookup(placed.select("_task", *USER).distinct(), vectors, USER)
+    """One copy of a user's vector for each task that holds the user."""
+    return lookup(placed.select("_task", *USER).distinct(), keyed_vectors(vectors), USER)
 
 
 def _task(
@@ -170,7 +173,7 @@ def _task(
 
     def run(vectors: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by([(name, "ascending") for name in (group, "_tile", member)]).combine_chunks()
-        batch = SparseVectors(vectors) if "terms" in vectors.column_names else DenseVectors(vectors)
+        batch = vector_batch(vectors)
         vector_of = pc.index_in(members["user_id"], vectors["user_id"]).fill_null(len(vectors)).to_numpy()
         numbers = {
             field.name: members[field.name].to_numpy()
