@@ -2,14 +2,14 @@
 
 The candidates of a prediction are the business's train rows. An author's rows there all have the same
 similarity and offset, so they are handled as one candidate that weighs `n_reviews`. Every prediction
-is the user's baseline plus a shift taken from the candidates' offsets.
+is the user's baseline plus a shift taken from the candidates' offsets, and also comes `uncapped`.
 """
 
 import functools
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
@@ -87,7 +87,8 @@ class Neighbourhoods:
 
     def _shifted(self, sums: DataFrame, offsets: str, weight: str) -> DataFrame:
         rows = lookup(self.rows, sums, VISIT, "left").fillna(0, [weight])
-        return rows.withColumn("prediction", _predict(F.try_divide(offsets, weight))).drop(offsets)
+        uncapped = F.col("baseline") + F.zeroifnull(F.try_divide(offsets, weight))
+        return rows.withColumns({"uncapped": uncapped, "prediction": capped(uncapped)}).drop(offsets)
 
     def _search_cuts(self, vectors: StoredBatches, cuts: DataFrame, percentile: float, max_error: float) -> DataFrame:
         """Apply the percentile rule where a target's candidates lie in several tiles.
@@ -135,10 +136,6 @@ def ranked_candidates(
     return pairs.select("review_id", "candidate_review_id", "neighbour_id", "similarity", "pct_rank", is_kept)
 
 
-def _predict(shift: Column) -> Column:
-    return capped(F.col("baseline") + F.coalesce(shift, F.lit(0.0)))
-
-
 def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
     """Each target's bin that holds the percentile, and what is kept if that bin is a single level."""
     target = Window.partitionBy(*VISIT)
