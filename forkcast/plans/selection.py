@@ -16,7 +16,7 @@ from forkcast.operators.joins import union_all
 from forkcast.operators.neighbours import Neighbourhoods
 from forkcast.operators.splits import train_rows
 from forkcast.plans.factorisation import BASIC_SETTINGS, CHOSEN_SETTINGS, TRIAL_SETTINGS
-from forkcast.plans.recommenders import RECOMMENDERS, RULES
+from forkcast.plans.recommenders import PARAGRAPH_RECOMMENDERS, RECOMMENDERS, RULES
 from forkcast.plans.shared import load_splits
 from forkcast.plans.tuning import TUNING_CITY
 from forkcast.session import side_by_side
@@ -69,7 +69,8 @@ def tune_and_test_recommenders(
 
     Writes `val_predictions/<setting>` for every candidate; `chosen/<model>`, the setting with its vectors or factors;
     `test_predictions/<setting>`; and the reports `candidates` and `sample_errors`. On a tie the first listed wins.
-    A city without both validation and test rows to predict gives no rows.
+    A city without both validation and test rows to predict gives no rows. `models` may also name `text_paragraph`
+    and `category_paragraph`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
@@ -120,8 +121,8 @@ def _neighbour_candidates(
     window_sizes: Sequence[int],
 ) -> list[_Candidate]:
     """The profiles are packed once, and each size is fitted once for all rules."""
-    usual, candidates = RECOMMENDERS[model], []
-    packed = usual.pack(inputs, prepared)
+    usual, candidates = (RECOMMENDERS | PARAGRAPH_RECOMMENDERS)[model], []
+    packed = replace(usual, window_size=max(window_sizes)).pack(inputs, prepared)
     for vector_size in vector_sizes if usual.vector_size else [0]:
         for window_size in window_sizes if usual.window_size else [0]:
             sized = replace(usual, vector_size=vector_size, window_size=window_size)
