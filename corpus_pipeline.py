@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage learns what it needs from its own input. All but the last return rows of that input with all their
-columns, whatever these are called, and give no rows for no rows.
+columns, whatever these are called, and give no rows for no rows. Every stage reads a text whole, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ from forkcast.sources.scratch import materialise_table
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or outside their language's perplexity band.
 
-    Repeated rows stay or go together.
+    Each is scored by a model that has not seen it. An empty text goes, a long one is judged by its mean, and a score
+    on the edge of a band stays. Repeated rows stay or go together.
     """
     return keep_documents(docs, judge_quality(docs))
 
@@ -27,23 +28,34 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages that `lang` names.
 
-    A row whose own `lang` is null is judged like any other. Repeated rows stay or go together.
+    A row whose own `lang` is null is judged like any other. An empty text goes, as does one for which two languages
+    tie; a long one is judged by all its n-grams. Repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id. Texts without words form one group."""
+    """Keep one row of each group of near copies, that with the smallest id.
+
+    Null and empty texts form one group, and every shingle of a long one votes. Of different texts that tie on the id,
+    the one with the smaller key stays, and of repeated rows one.
+    """
     return keep_documents(docs, simhash_groups(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE), once=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row none to three times, so that the sources, null among them, come near their target weights."""
+    """Return each row none to three times, so that the sources, null among them, come near their target weights.
+
+    A long text is taken whole or not at all. Null and empty ones weigh nothing. Repeated rows come equally often.
+    """
     return plan_mix(docs, cycling_weights(queries.SOURCE_WEIGHTS), max_epochs=queries.MAX_EPOCHS).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A document that the mix repeats is placed each time."""
+    """Place the pieces of every row in sequences. A document that the mix repeats is placed each time.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Equal lengths go in order of id.
+    """
     return pack_documents(docs, queries.word_vocabulary(), queries.SEQUENCE_LENGTH)
 
 

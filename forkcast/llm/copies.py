@@ -14,7 +14,10 @@ from forkcast.sources.scratch import materialise_table
 
 @dataclass(frozen=True)
 class CopyGroups:
-    """`texts` has every distinct `text_key`; `leaders` the one that stands for each group, and the group's `n_rows`."""
+    """`texts` has every distinct `text_key`; `leaders` the one that stands for each group, and the group's `n_rows`.
+
+    Groups are dealt by hash into two folds, 0 and 1, and both tables have the `fold`.
+    """
 
     texts: DataFrame
     leaders: DataFrame
@@ -24,28 +27,48 @@ class CopyGroups:
         return rows.dropDuplicates(["text_key"]).join(self.leaders, "text_key", "left_semi")
 
     def one_text_each(self, docs: DataFrame) -> DataFrame:
-        """The `lang` and `text` of each group's leader. Only texts that may have a copy are shuffled."""
+        """The `lang`, `text` and `fold` of each group's leader. Only texts that may have a copy are shuffled."""
         keyed = docs.select("lang", "text", text_key())
-        copied = materialise_table(self.texts.join(self.leaders.where("n_rows = 1"), "text_key", "left_anti"))
-        chosen = self.one_row_each(likely_known(keyed, copied, "text_key"))
-        return surely_unknown(keyed, copied, "text_key").unionByName(chosen).drop("text_key")
+        alone = self.leaders.where("n_rows = 1 AND NOT is_moved")
+        copied = materialise_table(self.texts.select("text_key").join(alone, "text_key", "left_anti"))
+        chosen = likely_known(keyed, copied, "text_key").dropDuplicates(["text_key"])
+        chosen = chosen.join(self.leaders.select("text_key", "fold").hint("merge"), "text_key")
+        in_place = surely_unknown(keyed, copied, "text_key").withColumn("fold", _own_fold())
+        return in_place.unionByName(chosen).drop("text_key")
+
+    def with_folds(self, rows: DataFrame) -> DataFrame:
+        """Add the `fold` to rows with `text` and `text_key`. Only texts that a near copy may move are shuffled."""
+        moved = materialise_table(self.texts.where("is_moved").select("text_key", "fold"))
+        looked_up = lookup(likely_known(rows, moved, "text_key"), moved, ["text_key"], "left")
+        both = surely_unknown(rows, moved, "text_key").unionByName(looked_up, allowMissingColumns=True)
+        return both.withColumn("fold", F.coalesce("fold", _own_fold()))
 
 
 def copy_groups(docs: DataFrame, max_distance: int = 4) -> CopyGroups:
     """Group all rows of (`lang`, `text`) as `simhash_groups` does, and divide each group by language.
 
-    A group's leader is its most frequent text, and of equally frequent ones that with the largest key.
+    A group's leader is its most frequent text, and of equally frequent ones that with the largest key. Its fold is
+    the one that its shortest text in any language hashes to.
     """
-    prints = docs.select("lang", text_key(), fingerprint(text_or_empty()).alias("node"))
-    texts = materialise_table(prints.groupBy("lang", "text_key", "node").count())
+    text = text_or_empty()
+    rank = F.struct(F.octet_length(text).alias("size"), F.xxhash64(text).alias("draw"), _own_fold().alias("fold"))
+    prints = docs.select("lang", text_key(), rank.alias("rank"), fingerprint(text).alias("node"))
+    texts = materialise_table(prints.groupBy(*prints.columns).count())
     distinct = materialise_table(texts.select(F.col("node").alias("fingerprint")).distinct())
     rooted = lookup(texts, component_roots(hamming_links(distinct, max_distance)), ["node"], "left")
-    leaders = rooted.groupBy("lang", F.coalesce("root", "node")).agg(
-        F.max(F.struct("count", "text_key"))["text_key"].alias("text_key"), F.sum("count").alias("n_rows")
-    )
-    return CopyGroups(texts.select("text_key"), materialise_table(leaders.select("text_key", "n_rows")))
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    folded = lookup(rooted, rooted.groupBy("root").agg(F.min("rank")["fold"].alias("fold")), ["root"])
+    folded = materialise_table(folded.withColumn("is_moved", F.expr("fold != rank.fold")).drop("rank", "node"))
+    leader = F.max(F.struct("count", "text_key", "is_moved")).alias("leader")
+    leaders = folded.groupBy("lang", "root", "fold").agg(leader, F.sum("count").alias("n_rows"))
+    leaders = leaders.select("lang", "fold", "n_rows", "leader.text_key", "leader.is_moved")
+    return CopyGroups(folded.select("text_key", "fold", "is_moved"), materialise_table(leaders))
 
 
 def text_key() -> Column:
     """A 64-bit hash that rows with the same `lang` and `text` share. A null text is empty."""
     return F.xxhash64(F.isnull("lang"), "lang", text_or_empty()).alias("text_key")
+
+
+def _own_fold() -> Column:
+    return F.pmod(F.xxhash64(text_or_empty()), F.lit(2))

@@ -66,7 +66,7 @@ class NgramModel:
         frequent, order = self.losses(self._most_frequent(max_broadcast)).toArrow().sort_by("hash"), self.order
         shared = broadcast_with_code(docs.sparkSession, KnownLosses(*(part.to_numpy() for part in frequent.columns)))
 
-        @F.arrow_udf("known_loss double, rare array<bigint>")
+        @F.arrow_udf("known_loss double, gram array<bigint>, n array<bigint>")
         def add_up(languages: pa.Array, texts: pa.Array) -> pa.Array:
             return shared.value.add_up(languages, texts, order)
 
@@ -74,10 +74,10 @@ class NgramModel:
         summed = texts.select("carry", "language", _n_symbols(), add_up("language", "text").alias("sums"))
         rows = materialise_table(summed.select(row.alias("row"), "carry", "language", "n_symbols", "sums.*"))
 
-        rare = rows.select("row", "language", F.explode("rare").alias("gram"))
+        rare = rows.select("row", "language", F.inline(F.arrays_zip("gram", "n")))
         losses = self.losses(materialise_table(rare.select("language", "gram").distinct()))
-        served = lookup(rare.select("row", F.xxhash64("language", "gram").alias("hash")), losses, ["hash"])
-        rest = materialise_table(served.groupBy("row").agg(F.sum("loss").alias("rare_loss")))
+        served = lookup(rare.select("row", "n", F.xxhash64("language", "gram").alias("hash")), losses, ["hash"])
+        rest = materialise_table(served.groupBy("row").agg(F.expr("sum(n * double(loss)) AS rare_loss")))
         mean_loss = (F.col("known_loss") + F.zeroifnull("rare_loss")) / F.col("n_symbols")
         return rows.join(rest, "row", "left").select("carry", "n_symbols", mean_loss.alias("log_perplexity"))
 
@@ -130,7 +130,7 @@ class KnownLosses:
     loss: np.ndarray
 
     def add_up(self, languages: pa.Array, texts: pa.Array, order: int) -> pa.StructArray:
-        """Per text, the `known_loss` of the n-grams that are here, and each occurrence of the `rare` others."""
+        """Per text, the `known_loss` of the n-grams that are here, and each other `gram` with its count `n`."""
         sums, rare = np.zeros(len(texts)), [np.empty(0, np.int64)] * len(texts)
         for language, stretch in _stretches(languages, texts, order):
             placed = np.sort((_ngrams(stretch, order) << PIECE_BITS | stretch.pieces())[stretch.counted()])
@@ -146,7 +146,9 @@ class KnownLosses:
             rows, sizes = runs(owners[by_owner])
             for row, own in zip(rows, np.split(np.repeat(grams[is_rare], counts[is_rare])[by_owner], np.cumsum(sizes))):
                 rare[row] = np.concatenate([rare[row], own])
-        return pa.StructArray.from_arrays([sums, pa.array(rare, pa.list_(pa.int64()))], names=["known_loss", "rare"])
+        counted = [runs(np.sort(own)) if len(own) else (own, own) for own in rare]
+        lists = (pa.array([own[part] for own in counted], pa.list_(pa.int64())) for part in range(2))
+        return pa.StructArray.from_arrays([sums, *lists], names=["known_loss", "gram", "n"])
 
 
 @dataclass(frozen=True)

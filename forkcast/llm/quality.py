@@ -35,12 +35,13 @@ def judge_quality(
     max_repeat_percent: int = 20,
     spreads_below: float = 5.0,
     spreads_above: float = 5.0,
+    min_texts: int = 8,
 ) -> DataFrame:
-    """Judge documents (`doc_id`, `text`, `lang`) by plain rules and by perplexity, by default under their own model.
+    """Judge documents (`doc_id`, `text`, `lang`) by plain rules and by perplexity under a model that never saw them.
 
     Returns a row per input row: `doc_id`, the first five of `text_measures`, `base_failed` (too few words, or too many
     in repeated passages), `kept`, `log_perplexity`, its band from `band_low` to `band_high`, and `document_key`.
-    Text below the band is templated or repetitive; text above it is a keyword list, noise, or in another language.
+    Text below the band is templated or repetitive; text above it is a keyword list, noise, or in an unknown language.
     Perplexity is per term: per byte, predictable filler such as rows of symbols would make junk look ordinary.
 
     A language's band lies around its median log-perplexity, so many robust standard deviations to either side. It
@@ -48,22 +49,36 @@ def judge_quality(
     Every row is judged, but each of the `copy_groups` weighs once in the band and in the default model: a text that
     is copied often would otherwise be learned by heart and set the standard for all others.
 
-    A null text is empty and fails; a long one counts whole. The null language has its own model and band. A score on
-    the edge of a band is inside. Repeated rows get equal results, and a null id is like any other.
-    Other columns are ignored; no rows give no rows.
+    By default the groups are dealt into two folds, and each fold is scored by a model of the other, since a model
+    that has counted a piece of noise finds it predictable. That model knows all languages, so a clean text may mix
+    them. A null language, or one with under `min_texts` groups in either fold, is judged by the band of all languages
+    together. If the whole corpus has so few, there are no grounds for a band, and its edges are infinite.
+
+    A null text is empty and fails; a long one counts whole. A score on the edge of a band is inside. Repeated rows
+    get equal results, and a null id is like any other. Other columns are ignored; no rows give no rows.
     """
-    groups, measures = copy_groups(docs), text_measures().alias("measures")
-    carry = F.struct("doc_id", "lang", document_key().alias("document_key"), text_key(), measures)
-    scored = (model or fit_ngram_model(groups.one_text_each(docs))).score(docs, carry)
+    groups, rows = copy_groups(docs), docs.select("doc_id", "lang", F.col("lang").alias("label"), "text", text_key())
+    if model is None:
+        model = fit_ngram_model(groups.one_text_each(docs).withColumn("lang", F.expr("string(fold)")))
+        rows = groups.with_folds(rows).withColumn("lang", F.expr("string(1 - fold)"))
+
+    measures = text_measures().alias("measures")
+    scored = model.score(rows, F.struct("doc_id", "label", document_key().alias("document_key"), "text_key", measures))
     per_term = F.col("log_perplexity") * F.col("n_symbols") / (F.col("carry.measures.n_terms") + 1)
     length = F.col("n_symbols").alias("length")
     scores = materialise_table(scored.select("carry.*", length, per_term.alias("log_perplexity")))
-    scores = scores.withColumn("language", F.struct("lang"))
-    norms = perplexity_norms(groups.one_row_each(scores))
-    banded = lookup(scores, materialise_table(norms), ["language"]).select("*", "measures.*")
+
+    has_enough = (F.least(*(F.count_if(F.col("fold") == fold) for fold in (0, 1))) >= min_texts).alias("has_enough")
+    common = groups.leaders.groupBy("lang").agg(has_enough).where("has_enough")
+    scores = lookup(scores, materialise_table(common.selectExpr("lang AS label", "lang AS band")), ["label"], "left")
+    in_both_bands = groups.one_row_each(scores).withColumn("band", F.expr("explode(array_distinct(array(band, NULL)))"))
+    norms = materialise_table(perplexity_norms(in_both_bands.withColumn("language", F.struct("band"))))
+    banded = lookup(scores.withColumn("language", F.struct("band")), norms, ["language"]).select("*", "measures.*")
 
     spread = F.col("spread") * F.sqrt(F.greatest(F.col("usual_length") / F.col("length"), F.lit(1.0)))
     low, high = F.col("centre") - spreads_below * spread, F.col("centre") + spreads_above * spread
+    if not groups.leaders.agg(has_enough).first().has_enough:
+        low, high = F.lit(-np.inf), F.lit(np.inf)
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     return banded.select(

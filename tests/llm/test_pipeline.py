@@ -1,4 +1,5 @@
 import collections
+import random
 
 import pytest
 
@@ -6,6 +7,7 @@ import corpus_pipeline
 from forkcast.llm.chat import audit_examples, prefix_examples
 from forkcast.llm.licenses import scan_licenses
 from forkcast.llm.tables import read_table
+from forkcast.session import side_by_side
 from forkcast.sources.scratch import materialise_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -18,9 +20,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     clean = [(n, prose(n, 200, ("en", "de")[n % 2]), ("en", "de")[n % 2], "aab"[n % 3]) for n in range(90)]
     clean += [(None, prose(100, 200), "en", None), (101, prose(101, 200), None, "a")]
     clean += [(102, prose(102, 30_000), "en", "a")]
-    # Planted for the test: junk, a text without letters, and copies.
+    # Planted for the test: junk, texts without letters, and copies.
     junk = [(200, None), (201, "too short", "en"), (202, "again and " * 100, "en")]
-    digits = [(300, " ".join(map(str, range(100))), "zxx")]
+    digits = [(n, " ".join(map(str, random.Random(n).choices(range(100), k=200))), "zxx") for n in range(300, 340)]
     copies = [clean[0], (400, *clean[1][1:]), (401, clean[-1][1] + " thing", "en", "b")]
     docs = with_clashing_columns(documents(spark, clean + junk + digits + copies))
 
@@ -35,6 +37,19 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark):
     assert ids(packed.where("piece = 0")) == ids(mixed)
 
 
+def test_the_later_stages_take_null_empty_long_and_repeated_texts_on_their_own(spark):
+    rows = [(1, None, "en"), (2, "", "en"), (3, prose(3, 20_000), "en"), (None, prose(5, 80, "de"), "de")]
+    rows += [(4, prose(4, 80), "en")] * 2
+    docs = with_clashing_columns(documents(spark, rows))
+    stages = (lambda stage=stage: stage(spark, docs, "unused").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    *kept, packed = side_by_side(spark, stages)
+    identified, distinct, mixed = (collections.Counter(row.doc_id for row in each) for each in kept)
+    assert identified == {3: 1, 4: 2, None: 1} and distinct == {1: 1, 3: 1, 4: 1, None: 1}
+    assert (mixed[3], mixed[4], mixed[None]) == (1, 2, 1)
+    assert collections.Counter(row.doc_id for row in packed if row.piece == 0) == ids(docs)
+    assert {row.doc_id for row in packed if row.length == 1} == {1, 2} and max(row.piece for row in packed) > 1
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_documents_pass_through_every_stage(spark, stage):
     assert stage(spark, documents(spark, []), "unused").collect() == []
