@@ -1,8 +1,12 @@
 """Bin packing for the bounded share of pieces that one task holds. A bin is a list of item numbers."""
 
+import heapq
 import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+
 # How many items the gaining bin gives, and how many it takes.
 TRADES = ((0, 1), (1, 1), (2, 1), (1, 2))
 
@@ -56,97 +60,100 @@ def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: in
 
     Each step raises the sum of squared fills, so the search ends: when no such step is left, or when the room
     that is left is less than one bin, so that no packing has fewer. Every item is in a bin at every step.
+
+    In a sweep, each bin from the fullest to the emptiest makes the trades that fill it most. It looks its partners up
+    in an index, so a sweep costs about the same per bin however many there are.
     """
+    opened = [_Bin(items, lengths, capacity) for items in bins if 0 < sum(lengths[item] for item in items) < capacity]
     done = [items for items in bins if sum(lengths[item] for item in items) == capacity]
-    waiting = [_Bin(items, lengths, capacity) for items in bins if 0 < sum(lengths[item] for item in items) < capacity]
-    waiting.sort(key=lambda each: each.room)
-    settled, slack = {}, sum(each.room for each in waiting)
-    while waiting and slack >= capacity:
-        current = waiting.pop()
-        # Bins of one shape trade alike, and no two settled bins can trade, so a settled shape can only meet itself.
-        candidates = [settled[current.shape]] if current.shape in settled else settled.values()
-        partners = next((alike for alike in candidates if current.can_trade(alike[0])), None)
-        if partners is None:
-            settled.setdefault(current.shape, []).append(current)
-            continue
-        partner = partners.pop()
-        if not partners:
-            del settled[partner.shape]
-        for items in _traded(current, partner):
-            changed = _Bin(items, lengths, capacity)
-            if not items:
-                slack -= capacity
-            elif changed.room:
-                waiting.append(changed)
-            else:
-                done.append(items)
-    return done + [each.items for each in itertools.chain(*settled.values(), waiting)]
+    slack, any_trade = sum(each.room for each in opened), True
+    offers = _Offers(opened if slack >= capacity else [], capacity)
+    while any_trade and slack >= capacity:
+        any_trade = False
+        for taker in sorted(opened, key=lambda each: each.room):
+            offers.withdraw(taker)
+            while taker.is_underfull and slack >= capacity and (trade := offers.best_trade(taker)):
+                given, giver, taken = trade
+                offers.withdraw(giver)
+                taker.exchange(given, taken)
+                giver.exchange(taken, given)
+                offers.post(giver)
+                slack, any_trade = slack - capacity * (not giver.items), True
+            offers.post(taker)
+    return done + [each.items for each in opened if each.items]
 
 
 class _Bin:
-    """An underfull bin. Sets of lengths are the bits of an integer, so that one AND tests all trades of two bins."""
-
-    __slots__ = ("items", "lengths", "shape", "room", "ones", "twos", "offers", "wants", "fills", "frees")
+    """A bin that may trade. `ticket` names its offers in the index, and is None while it has none there."""
 
     def __init__(self, items: list[int], lengths: Sequence[int], capacity: int):
-        self.items, self.lengths = items, [lengths[item] for item in items]
-        self.shape = tuple(sorted(self.lengths))
-        self.room, self.ones, self.twos = capacity - sum(self.lengths), 0, 0
-        for length in self.lengths:
-            self.twos |= self.ones << length
-            self.ones |= 1 << length
-        # The low half is about single items, which may replace none, one or two; the high half about pairs.
-        self.offers = self.ones | self.twos << capacity
-        # What would fill this bin exactly; what would make it any fuller; and the exact fills of another bin
-        # that one of its offers misses by less than its own room.
-        self.fills = (1 | self.ones | self.twos | self.ones << capacity) << self.room
-        self.wants = _widened(self.fills >> self.room << 1, self.room)
-        self.frees = _widened(self.offers, self.room)
-
-    def can_trade(self, other: "_Bin") -> bool:
-        """Whether a trade can leave one of the two fuller than either is now, which raises their squared fills."""
-        fuller, emptier = (self, other) if self.room <= other.room else (other, self)
-        return bool(fuller.wants & emptier.offers or emptier.fills & fuller.frees)
-
-    def pick(self, total: int, n_items: int) -> list[int]:
-        """So many of its items, with lengths that add up to `total`."""
-        if n_items < 2:
-            return [self.items[self.lengths.index(total)]] if n_items else []
-        earlier = {}
-        for item, length in zip(self.items, self.lengths):
-            if total - length in earlier:
-                return [earlier[total - length], item]
-            earlier[length] = item
-        raise ValueError(f"No two items add up to {total}")
-
-    def totals(self, n_items: int) -> int:
-        """The set of lengths that so many of its items can add up to."""
-        return (1, self.ones, self.twos)[n_items]
-
-
-def _widened(lengths: int, width: int) -> int:
-    """The set of lengths that exceed one of `lengths` by less than `width`."""
-    reach, covered = lengths if width else 0, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        reach, covered = reach | reach << step, covered + step
-    return reach
-
-
-def _traded(one: _Bin, other: _Bin) -> tuple[list[int], list[int]]:
-    """The items of the gaining and of the losing bin after the trade that leaves one of them fullest."""
-    least_room, best = min(one.room, other.room), None
-    for (taker, giver), (n_out, n_in) in itertools.product(((one, other), (other, one)), TRADES):
-        outgoing, incoming = taker.totals(n_out), giver.totals(n_in)
-        while outgoing and least_room:
-            out = outgoing.bit_length() - 1
-            outgoing ^= 1 << out
-            gain = (incoming >> out & (2 << taker.room) - 1).bit_length() - 1
-            if taker.room - gain < least_room:
-                least_room, best = taker.room - gain, (gain, taker, giver, out, n_out, n_in)
-    gain, taker, giver, out, n_out, n_in = best
-    given, taken = taker.pick(out, n_out), giver.pick(out + gain, n_in)
-    return (
-        [item for item in taker.items if item not in given] + taken,
-        [item for item in giver.items if item not in taken] + given,
-    )
+        self.items, self.room, self.ticket = items, capacity - sum(lengths[item] for item in items), None
+        self._lengths, self._bundles = lengths, None
+
+    @property
+    def is_underfull(self) -> bool:
+        return bool(self.items and self.room)
+
+    def bundles(self, n_items: int) -> dict[int, tuple[int, ...]]:
+        """For each length that none, one or two of its items add up to, some that do."""
+        if self._bundles is None:
+            ones, twos, paired = {}, {}, set()
+            for item in self.items:
+                if (length := self._lengths[item]) not in paired:
+                    twos |= {length + other: (item, *one) for other, one in ones.items()}
+                    if ones.setdefault(length, (item,)) != (item,):
+                        paired.add(length)
+            self._bundles = {0: ()}, ones, twos
+        return self._bundles[n_items]
+
+    def exchange(self, given: Sequence[int], taken: Sequence[int]) -> None:
+        self.items, self._bundles = [item for item in self.items if item not in given] + list(taken), None
+        self.room += sum(self._lengths[item] for item in given) - sum(self._lengths[item] for item in taken)
+
+
+class _Offers:
+    """The underfull bins by what they could give: for one or two items of each length, the bin with the most room."""
+
+    def __init__(self, bins: list[_Bin], capacity: int):
+        self._most_room = np.zeros((3, capacity + 1), np.int64)
+        self._heaps, self._tickets = defaultdict(list), itertools.count()
+        for each in bins:
+            self.post(each)
+
+    def post(self, giver: _Bin) -> None:
+        if giver.is_underfull:
+            giver.ticket = next(self._tickets)
+            entry = (-giver.room, giver.ticket, giver)
+            for offer in self._of(giver):
+                heapq.heappush(self._heaps[offer], entry)
+                self._most_room[offer] = -self._heaps[offer][0][0]
+
+    def withdraw(self, giver: _Bin) -> None:
+        if giver.ticket is not None:
+            giver.ticket = None
+            for offer in self._of(giver):
+                heap = self._heaps[offer]
+                while heap and heap[0][1] != heap[0][2].ticket:
+                    heapq.heappop(heap)
+                self._most_room[offer] = -heap[0][0] if heap else 0
+
+    def best_trade(self, taker: _Bin) -> tuple[tuple[int, ...], _Bin, tuple[int, ...]] | None:
+        """What a withdrawn bin gives, to whom and for what, in the gaining trade that leaves it the least room.
+
+        Squared fills rise exactly if the taker ends with less room than the giver has now.
+        """
+        rooms_left, best = np.arange(taker.room), None
+        for n_given, n_taken in TRADES:
+            for length, given in taker.bundles(n_given).items():
+                exact_fit = length + taker.room
+                gains = self._most_room[n_taken, exact_fit : exact_fit - len(rooms_left) : -1] > rooms_left
+                if gains[left := int(gains.argmax())]:
+                    giver = self._heaps[n_taken, exact_fit - left][0][2]
+                    rooms_left, best = rooms_left[:left], (given, giver, giver.bundles(n_taken)[exact_fit - left])
+                    if not left:
+                        return best
+        return best
+
+    @staticmethod
+    def _of(giver: _Bin) -> list[tuple[int, int]]:
+        return [(n_items, length) for n_items in (1, 2) for length in giver.bundles(n_items)]
