@@ -1,6 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,9 +22,21 @@ from forkcast.llm.tables import bounded_batches, text_or_empty
 WORDS_AT_ONCE = 128
 MAX_KNOWN_WORDS = 1 << 21
 SEPARATOR = "~"
-PROBE = " Two  WORDS...\tor 3\r\nlines' worth: Café, of the 世界! "
 LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 PUNCTUATION = '!"#$%&()*+,-./:;=?'
+# The steps of a tokenizer that drops case and white space, and never joins letters with the punctuation after them.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORDWISE_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# An added token in brackets lies within one word, and such a word is neither lower-cased nor cut.
+BRACKETED_TOKEN = re.compile(r"<[!-~]*>|\[[!-~]*\]")
 
 
 @dataclass(frozen=True)
@@ -40,6 +54,16 @@ class Vocabulary:
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, np.dtype("<u2" if largest < 1 << 16 else "<u4"))
 
+    def is_wordwise(self) -> bool:
+        """Whether the definition proves that a text's ids are those of its words in a row, in any case."""
+        parts = json.loads(self.definition)
+        return (
+            parts.get("normalizer") == {"type": "Sequence", "normalizers": WORDWISE_NORMALIZERS}
+            and parts.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": WORDWISE_PRE_TOKENIZERS}
+            and not parts["model"].get("dropout")
+            and all(BRACKETED_TOKEN.fullmatch(token["content"]) for token in parts.get("added_tokens", []))
+        )
+
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_ids: bool = True) -> DataFrame:
     """Tokenise whole documents (`doc_id`, `text`), add the end id, and cut longer ones every `max_length` ids.
@@ -79,12 +103,12 @@ def ids_crc32(ids: np.ndarray) -> int:
 class Encoder:
     """Encodes batches of texts. As a broadcast value, it lives as long as its Python worker.
 
-    If the tokenizer drops white space and case, a text's ids are those of its words in a row. Most words have been seen
-    before, so only new ones go to the tokenizer, which is several times faster. Other tokenizers get whole texts.
+    Most words have been seen before, so a tokenizer that `is_wordwise` gets only the new ones, which is several times
+    faster. Any other gets whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._tokenizer = vocabulary, None
+        self._vocabulary, self._is_wordwise, self._tokenizer = vocabulary, vocabulary.is_wordwise(), None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -93,7 +117,7 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._vocabulary.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        if self._whole(PROBE) == b"".join(map(self._whole, _stems_and_tails(pa.array(PROBE.split())).to_pylist())):
+        if self._is_wordwise:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.flatten().dictionary_encode()
             parts = _stems_and_tails(coded.dictionary).dictionary_encode()
