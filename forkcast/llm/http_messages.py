@@ -28,49 +28,59 @@ def head_columns(head: bytes) -> dict[str, object]:
     return columns | {"http_head": head, "http_status": int(status[1]) if status else None}
 
 
-def decoded_body(columns: Mapping[str, object], payload: bytes, max_bytes: int) -> bytes | None:
-    """A payload without the codings that its `head_columns` name: chunked, gzip and deflate.
+class _Undecodable(Exception):
+    """Its message is the reason."""
 
-    None if a coding is another one, is broken, or inflates beyond `max_bytes`. Some crawlers undo chunks and gzip
-    but keep the header, so these two are passed over where the payload does not begin as they do.
+
+def decoded_body(columns: Mapping[str, object], payload: bytes, max_bytes: int) -> tuple[bytes | None, str | None]:
+    """A payload without the codings that its `head_columns` name (chunked, gzip and deflate), or else the reason.
+
+    That is `unknown coding`, `broken`, or `too large` if it inflates beyond `max_bytes`. Some crawlers undo chunks and
+    gzip but keep the header, so these two are passed over where the payload does not begin as they do.
     """
     named = f"{columns.get('http_content_encoding', '')},{columns.get('http_transfer_encoding', '')}"
     body = payload
-    for coding in reversed(named.lower().replace(",", " ").split()):
-        if not body:
-            break
-        if coding == "chunked":
-            body = _joined_chunks(body) if CHUNK_START.match(body) else body
-        elif coding in ("gzip", "x-gzip"):
-            body = _inflated(body, 16 + zlib.MAX_WBITS, max_bytes) if body.startswith(GZIP_MAGIC) else body
-        elif coding == "deflate":
-            wrapped = _inflated(body, zlib.MAX_WBITS, max_bytes)
-            body = _inflated(body, -zlib.MAX_WBITS, max_bytes) if wrapped is None else wrapped
-        elif coding != "identity":
-            return None
-    return body
-
-
-def _joined_chunks(data: bytes) -> bytes | None:
+    try:
+        for coding in reversed(named.lower().replace(",", " ").split()):
+            body = body and _without(coding, body, max_bytes)
+    except _Undecodable as fault:
+        return None, str(fault)
+    return body, None
+
+
+def _without(coding: str, data: bytes, max_bytes: int) -> bytes:
+    if coding == "chunked":
+        return _joined_chunks(data) if CHUNK_START.match(data) else data
+    if coding in ("gzip", "x-gzip"):
+        return _inflated(data, 16 + zlib.MAX_WBITS, max_bytes) if data.startswith(GZIP_MAGIC) else data
+    if coding == "deflate":
+        has_zlib_header = data[0] & 0x0F == zlib.DEFLATED and int.from_bytes(data[:2]) % 31 == 0
+        return _inflated(data, zlib.MAX_WBITS if has_zlib_header else -zlib.MAX_WBITS, max_bytes)
+    if coding != "identity":
+        raise _Undecodable("unknown coding")
+    return data
+
+
+def _joined_chunks(data: bytes) -> bytes:
     chunks, position = [], 0
     while position < len(data) and (start := CHUNK_START.match(data, position)):
         if not (size := int(start[1], 16)):
             return b"".join(chunks)
         position = start.end() + size
         chunks.append(data[start.end() : position])
-    return None
+    raise _Undecodable("broken")
 
 
-def _inflated(data: bytes, window_bits: int, max_bytes: int) -> bytes | None:
+def _inflated(data: bytes, window_bits: int, max_bytes: int) -> bytes:
     """The content of a deflate stream, or of gzip members in a row."""
     content = bytearray()
     while True:
         inflater = zlib.decompressobj(window_bits)
         try:
             content += inflater.decompress(data, max_bytes + 1 - len(content))
-        except zlib.error:
-            return None
+        except zlib.error as error:
+            raise _Undecodable("broken") from error
         if not inflater.eof or len(content) > max_bytes:
-            return None
+            raise _Undecodable("too large" if len(content) > max_bytes else "broken")
         if not (data := inflater.unused_data).startswith(GZIP_MAGIC):
             return bytes(content)

@@ -1,17 +1,36 @@
 """Reaching shared storage from inside a task, where Spark's own file systems are out of reach."""
 
-import os
-from urllib.parse import urlsplit
+import posixpath
+import re
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from forkcast.sources.files import resolve
 
 # Hadoop's names for stores that Arrow knows under another scheme.
 SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Scheme, authority and path. As in Hadoop, a path is taken as it stands, whatever characters it has.
+URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*|)", re.DOTALL)
+
+
+def working_folder(spark: SparkSession) -> str:
+    """The URI that Spark reads paths without a scheme against, on its default file system."""
+    return resolve(spark, ".")[0].getWorkingDirectory().toString()
+
+
+def anchored(path: str, folder: str) -> str:
+    """The URI that a path stands for, given the `working_folder`. A task would take a bare path for its own disk."""
+    if URI.fullmatch(path):
+        return path
+    scheme, authority, base = URI.fullmatch(folder).groups("")
+    return f"{scheme}:{authority}{posixpath.normpath(posixpath.join(base or '/', path))}"
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    parts = urlsplit(path)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(parts.path if parts.scheme else path)
-    return fs.FileSystem.from_uri(parts._replace(scheme=SCHEMES.get(parts.scheme, parts.scheme)).geturl())
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an `anchored` path, and the path within it."""
+    scheme, authority, path = URI.fullmatch(uri).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), posixpath.normpath(path)
+    files, root = fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:{authority or '//'}/")
+    return files, posixpath.normpath(root.rstrip("/") + (path or "/"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.bins import best_fit_decreasing
 from forkcast.llm.packing import SEQUENCE_BITS, first_sequence_id, lay_out, task_share
-from forkcast.llm.storage import locate
+from forkcast.llm.storage import anchored, locate, working_folder
 from forkcast.llm.tables import text_or_empty
 from forkcast.llm.tokens import Vocabulary, ids_crc32, token_pieces
 
@@ -46,7 +46,7 @@ def write_token_shards(
     Repeated rows are written again each time. Equal lengths are taken in order of id, null ids last. Other columns
     are ignored; no rows give an empty manifest.
     """
-    id_type = vocabulary.id_type
+    path, id_type = anchored(path, working_folder(docs.sparkSession)), vocabulary.id_type
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := task_share(batches):
@@ -86,6 +86,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     `doc_ids` and `pieces` name its segments, and `cu_seqlens` their bounds, from 0 to `n_tokens`. `input_ids` and
     `position_ids` are the bytes of its rows in the two matrices, padding included; `ids_crc32` leaves that out.
     """
+    path = anchored(path, working_folder(spark))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

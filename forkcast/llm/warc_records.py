@@ -127,18 +127,24 @@ def _stream_block(source: BinaryIO, length: int) -> Block:
 
 def _read_headers(source: BinaryIO) -> dict[str, str] | None:
     """The headers of the next record, or None at the end."""
-    while (line := source.readline(MAX_LINE_BYTES)) and not line.strip():
+    while (line := _read_line(source)) and not line.strip():
         pass
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise WarcFormatError(f"a record starts with {line[:20]!r}")
-    headers = named_values(iter(lambda: source.readline(MAX_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"), ""))
+    headers = named_values(iter(lambda: _read_line(source).rstrip(b"\r\n").decode(errors="replace"), ""))
     if not headers.get("content_length", "").isdecimal():
         raise WarcFormatError("a record has no Content-Length")
     return headers
 
 
+def _read_line(source: BinaryIO) -> bytes:
+    if len(line := source.readline(MAX_LINE_BYTES + 1)) > MAX_LINE_BYTES:
+        raise WarcFormatError(f"a header line has over {MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _whole(data: bytes | bytearray, length: int) -> bytes:
     if len(data) < length:
         raise WarcFormatError("the archive ends inside a record")

@@ -4,9 +4,12 @@ A record is read in three steps, and only as far as the schema and the condition
 
 1. `file`, and the record's headers, named in lower case with underscores (`warc_target_uri`).
 2. `http_head`, `http_status`, and the HTTP headers, named likewise after `http_` (`http_content_type`).
-3. `payload` as it was sent, and `body`, which is the payload without chunks and compression.
+3. `payload` as it was sent; `body`, which is the payload without chunks and compression; and `body_fault`.
 
 Any header can be named in the schema. Conditions on the headers of one step are tested before the next is taken.
+
+Spark keeps one reader per load, so conditions pushed down by one query would hold for all later ones. They are
+therefore accepted only under the option `push_filters`, which `read_warc` sets for a load whose conditions are fixed.
 """
 
 import dataclasses
@@ -26,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forkcast.llm import http_messages
-from forkcast.llm.storage import locate
+from forkcast.llm.storage import anchored, locate, working_folder
 from forkcast.llm.warc_records import Block, WarcFormatError, encode_record, gzip_member, read_records
 
 COLUMNS = (
@@ -44,6 +47,7 @@ COLUMNS = (
 )
 BLOCK_COLUMNS = ("http_head", "payload")
 BINARY_COLUMNS = (*BLOCK_COLUMNS, "body")
+CONTENT_COLUMNS = (*BINARY_COLUMNS, "body_fault")
 TYPES = {"content_length": "bigint", "http_status": "int"} | dict.fromkeys(BINARY_COLUMNS, "binary")
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 COMPARISONS = {
@@ -69,7 +73,7 @@ RowTest = Callable[[dict], bool | None]
 def register(spark: SparkSession) -> None:
     """Make the format `warc` known to a session, and let Spark push conditions down to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    spark.dataSource.register(type("SessionWarcSource", (WarcDataSource,), {"working_folder": working_folder(spark)}))
 
 
 def read_warc(
@@ -79,14 +83,13 @@ def read_warc(
 
     Options: `partition_bytes`, the most that a task reads unless one file is larger; `skip_damaged`, which keeps
     the records before the damage in a broken archive instead of failing; and `max_body_bytes`. A `body` is null if it
-    would inflate beyond that or cannot be decoded; its `payload` is whole all the same.
+    would inflate beyond that or cannot be decoded. `body_fault` then tells why, and `payload` is whole all the same.
     """
     register(spark)
     schema = ", ".join(f"{column} {TYPES.get(column, 'string')}" for column in columns)
-    options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
+    options = {"min_partitions": spark.sparkContext.defaultParallelism, "push_filters": True} | options
     records = spark.read.format("warc").schema(schema).options(**options).load(path)
-    # Spark keeps one reader per load, so conditions pushed down by one query would hold for all later ones.
-    # It pushes nothing past a condition that is not deterministic, and this one is always true.
+    # This is always true but not deterministic, so Spark pushes no later condition past it into the shared reader.
     return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
 
 
@@ -100,7 +103,12 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reads and writes archives on any file system that Arrow can reach."""
+    """Reads and writes archives on any file system that Arrow can reach. It must be known through `register`."""
+
+    working_folder: str
+
+    def __init__(self, options: dict[str, str]):
+        super().__init__({**options, "path": anchored(options["path"], self.working_folder)})
 
     @classmethod
     def name(cls) -> str:
@@ -129,7 +137,8 @@ class WarcReader(datasource.DataSourceReader):
         self._min_partitions = int(options.get("min_partitions", 1))
         self._skip_damaged = options.get("skip_damaged", "false").lower() == "true"
         self._max_body_bytes = int(options.get("max_body_bytes", 1 << 27))
-        self._wants_body = "body" in schema.names
+        self._takes_filters = options.get("push_filters", "false").lower() == "true"
+        self._wants_body = "body" in schema.names or "body_fault" in schema.names
         self._wants_payload = self._wants_body or "payload" in schema.names
         self._wants_head = not all(map(_is_of_record, schema.names))
         self._record_tests: list[RowTest] = []
@@ -138,7 +147,7 @@ class WarcReader(datasource.DataSourceReader):
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         self._record_tests, self._http_tests, left_to_spark = [], [], []
         for condition in filters:
-            if test := _header_test(condition):
+            if self._takes_filters and (test := _header_test(condition)):
                 (self._record_tests if _is_of_record(_column(condition)) else self._http_tests).append(test)
             else:
                 left_to_spark.append(condition)
@@ -192,7 +201,7 @@ class WarcReader(datasource.DataSourceReader):
         if self._wants_payload:
             row["payload"] = block(length)[len(row.get("http_head", b"")) :]
         if self._wants_body:
-            row["body"] = http_messages.decoded_body(row, row["payload"], self._max_body_bytes)
+            row["body"], row["body_fault"] = http_messages.decoded_body(row, row["payload"], self._max_body_bytes)
         return row
 
 
@@ -252,7 +261,7 @@ def _archives(path: str) -> list[fs.FileInfo]:
 
 def _is_of_record(column: str) -> bool:
     """Whether a column is known before the record's block is touched."""
-    return not column.startswith(http_messages.PREFIX) and column not in BINARY_COLUMNS
+    return not column.startswith(http_messages.PREFIX) and column not in CONTENT_COLUMNS
 
 
 def _column(condition: datasource.Filter) -> str:
@@ -265,7 +274,7 @@ def _header_test(condition: datasource.Filter) -> RowTest | None:
         inner = _header_test(condition.child)
         return inner and (lambda row: None if (holds := inner(row)) is None else not holds)
     column = _column(condition)
-    if column in BINARY_COLUMNS:
+    if column in CONTENT_COLUMNS:
         return None
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
         return lambda row: (row.get(column) is None) == isinstance(condition, datasource.IsNull)

@@ -1,5 +1,7 @@
 import collections
+import dataclasses
 import itertools
+import random
 import struct
 import zlib
 
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from forkcast.llm import queries, tokens
+from forkcast.llm import bins, queries, token_shards, tokens
 from forkcast.llm.bins import best_fit_decreasing, improve_by_swaps
 from forkcast.llm.packing import pack_documents
 from forkcast.llm.tables import read_table
@@ -21,6 +23,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 AWKWARD = ["", " \n", "It's 'tis A.B.", "a<|endoftext|>b <|ENDOFTEXT|>", "~ a~ ~~", "e ́ é ΟΔΟΣ İ", "a b\x1cc\0"]
 ODD = [*enumerate(AWKWARD), (20, None), (None, "no id"), (21, "twice"), (21, "twice"), (22, prose(0, 20_000))]
 ODD += [(30 + n, "a " * n) for n in (62, 63, 64)]
+SENTENCE = " Two  WORDS...\tor 3\r\nlines' worth: Café, of the 世界! "
 LENGTHS = st.lists(st.integers(1, 50), max_size=40)
 
 
@@ -49,9 +52,9 @@ def assert_packed(found, rows, capacity):
     return len(fills) + fills.total() // -capacity
 
 
-def fills_of(bins, lengths):
-    assert sorted(itertools.chain(*bins)) == list(range(len(lengths)))
-    return sorted(sum(lengths[item] for item in items) for items in bins)
+def fills_of(packed, lengths):
+    assert sorted(itertools.chain(*packed)) == list(range(len(lengths)))
+    return sorted(sum(lengths[item] for item in items) for items in packed)
 
 
 @given(LENGTHS)
@@ -68,10 +71,10 @@ def test_the_segment_tree_chooses_as_a_scan_of_all_bins_does(lengths):
 @example([3, 8, 8, 14, 14, 26, 26, 34])
 @settings(database=None, deadline=None)
 def test_the_search_ends_at_the_lower_bound_or_where_no_trade_gains(lengths):
-    bins = improve_by_swaps([[item] for item in range(len(lengths))], lengths, 50)
-    assert all(0 < fill <= 50 for fill in fills_of(bins, lengths))
-    if 50 * len(bins) - sum(lengths) >= 50:
-        for one, other in itertools.permutations([[lengths[item] for item in items] for items in bins], 2):
+    packed = improve_by_swaps([[item] for item in range(len(lengths))], lengths, 50)
+    assert all(0 < fill <= 50 for fill in fills_of(packed, lengths))
+    if 50 * len(packed) - sum(lengths) >= 50:
+        for one, other in itertools.permutations([[lengths[item] for item in items] for items in packed], 2):
             for n_out, n_in in ((0, 1), (1, 1), (1, 2)):
                 choices = itertools.combinations(one, n_out), itertools.combinations(other, n_in)
                 for out, taken in itertools.product(*choices):
@@ -92,12 +95,39 @@ def test_the_search_goes_on_past_thousands_of_bins_that_cannot_trade():
     assert (len(start), len(fills)) == (3024, 3020) and max(fills) <= 10_000
 
 
+def test_a_whole_task_of_middling_pieces_needs_few_searches_per_bin(monkeypatch):
+    searches, best_trade = itertools.count(1), bins._Offers.best_trade
+    monkeypatch.setattr(bins._Offers, "best_trade", lambda *arguments: next(searches) and best_trade(*arguments))
+    lengths = random.Random(0).choices(range(1000, 2201), k=16_384)
+    start = best_fit_decreasing(lengths, 4096)
+    fills = fills_of(improve_by_swaps(start, lengths, 4096), lengths)
+    assert max(fills) <= 4096 and len(fills) < min(6869, 0.97 * len(start)) and next(searches) < 15 * len(start)
+
+
+@pytest.mark.parametrize("added", ["USER:", "New York", "Hi", "<|Turn|>"])
+def test_added_tokens_get_the_ids_that_the_tokenizer_gives(added):
+    tokenizer = Tokenizer.from_str(queries.word_vocabulary().definition)
+    tokenizer.add_special_tokens([added])
+    vocabulary = dataclasses.replace(queries.word_vocabulary(), definition=tokenizer.to_str())
+    texts = [f"{added} hi", f"so{added}, {added.lower()} {added.upper()}!", SENTENCE]
+    found = tokens.Encoder(vocabulary).encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [*map(encoder_of(vocabulary), texts)]
+    assert vocabulary.is_wordwise() == (added == "<|Turn|>")
+
+
+def test_shards_under_a_path_without_a_scheme_lie_beside_their_manifest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "working_folder", lambda _: f"file:{tmp_path}")
+    [shard] = write_token_shards(documents(spark, [(1, "a text")]), queries.word_vocabulary(), "out #1").collect()
+    assert {"manifest", f"{shard.shard}.ids.npy"} < {path.name for path in (tmp_path / "out #1").iterdir()}
+    assert read_token_shards(spark, "out #1").first().doc_ids == [1]
+
+
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(file_name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 400)
     vocabulary = tokens.Vocabulary.load(file_name, end_id=70_000)
     encoder, encode = tokens.Encoder(vocabulary), encoder_of(vocabulary)
-    for texts in ([""], AWKWARD, [prose(1, 300), *AWKWARD], [prose(2, 900)], [prose(1, 300), tokens.PROBE]):
+    for texts in ([""], AWKWARD, [prose(1, 300), *AWKWARD], [prose(2, 900)], [prose(1, 300), SENTENCE]):
         found = encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [*map(encode, texts)]
 
