@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.tables import text_or_empty
 from forkcast.llm.warc_source import read_warc, write_warc
-from forkcast.operators.joins import lookup
+from forkcast.operators.joins import likely_known, lookup, surely_unknown
 from forkcast.sources.scratch import materialise_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,6 +22,7 @@ def archive_pages(
 
     Of pages with the same payload of at least `min_revisit_bytes`, the one with the smallest id is a response, and
     the others are revisits that refer to it. That is settled on digests, so a very common payload burdens no task.
+    Revisits are written from those digests, and responses where their pages lie.
 
     Null html is an empty payload, and a null url `about:blank`. Long pages are stored whole. Null ids come last, and
     pages that tie on the id are ordered by record id. Repeated rows give equal records. Other columns are ignored;
@@ -30,11 +31,12 @@ def archive_pages(
     payload = text_or_empty("html").cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "digest"))))
-    long_enough = materialise_table(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
+    rows = rows.withColumn("n_bytes", F.length("payload"))
+    digests = materialise_table(rows.drop("payload"))
     rank = F.struct(F.isnull("page_id").alias("nameless"), "page_id", "record_id", "url")
-    firsts = long_enough.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = lookup(long_enough, firsts, ["digest"]).where("record_id != first.record_id")
-    revisits = materialise_table(later.select("record_id", "first").distinct())
+    by_digest = digests.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("digest")
+    firsts = by_digest.agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = materialise_table(lookup(digests, firsts, ["digest"]).where("record_id != first.record_id"))
 
     is_revisit = F.isnotnull("first")
     moment = (captured_at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC)
@@ -49,11 +51,11 @@ def archive_pages(
         "warc_refers_to": F.col("first.record_id"),
         "warc_refers_to_target_uri": F.col("first.url"),
         "content_type": F.lit("application/http; msgtype=response"),
-        "http_head": F.format_string(HTTP_HEAD, F.length("payload")).cast("binary"),
-        "payload": F.when(~is_revisit, F.col("payload")),
+        "http_head": F.format_string(HTTP_HEAD, "n_bytes").cast("binary"),
+        "payload": F.col("payload"),
     }
-    records = rows.join(revisits, "record_id", "left").select(*(value.alias(name) for name, value in columns.items()))
-    write_warc(records, path, **options)
+    records = _responses(rows, digests, revisits).unionByName(revisits, allowMissingColumns=True)
+    write_warc(records.select(*(value.alias(name) for name, value in columns.items())), path, **options)
 
 
 def archived_pages(spark: SparkSession, path: str, with_html: bool = False) -> DataFrame:
@@ -87,6 +89,16 @@ def archived_pages(spark: SparkSession, path: str, with_html: bool = False) -> D
     )
 
 
+def _responses(rows: DataFrame, digests: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The rows that are no revisits. A Bloom filter clears nearly all in place, and a second one finds the rest."""
+    suspected = likely_known(digests.select("record_id"), revisits, "record_id")
+    wrongly = materialise_table(suspected.join(revisits, "record_id", "left_anti"))
+    cleared = surely_unknown(rows, revisits, "record_id")
+    if wrongly.isEmpty():
+        return cleared
+    return cleared.unionByName(likely_known(rows, wrongly, "record_id").join(wrongly, "record_id", "left_semi"))
+
+
 def _record_id(identity: Column) -> Column:
     """A version 8 UUID made from a digest, so that a task that runs again writes the same ids."""
     return F.regexp_replace(F.sha2(identity, 256), "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
