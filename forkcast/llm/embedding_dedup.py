@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.matrices import cosine_matrix, to_matrix
 from forkcast.llm.components import component_minimum, unite
-from forkcast.llm.kmeans import directions, fit_centroids, nearest_cells, rescaled, without_close_centroids
+from forkcast.llm.kmeans import directions, fit_centroids, nearest_cells, rescaled
 from forkcast.operators.joins import lookup
 from forkcast.sources.scratch import materialise_table
 
 COPY_KEY = ["label", "digest", "second_digest"]
 CELL = ["label", "width", "cell"]
+# More than single precision can move the cosine of a vector with a centroid.
+CORE_SLACK = 1e-5
 
 
 def embedding_groups(
@@ -26,6 +28,7 @@ def embedding_groups(
     Every vector joins the cells of its `n_probes` closest centroids, and two vectors meet if they share any. Cosines
     are in double precision, so no false link is made; a true one is missed only if the two share no cell. A cell of
     any size is compared whole, in products of about `block` by `block` vectors. Exact copies are compared once.
+    The vectors within half the linking angle of a centroid, its core, must all link, so they are only counted.
 
     A null label, or a vector that is null, empty, zero or holds a null or non-finite value, links with nothing.
     A cosine equal to `min_cosine` links. Repeated rows link with each other and get equal results. A null id is
@@ -48,10 +51,11 @@ def embedding_groups(
     )
     distinct = materialise_table(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    # Centroids within twice the linking angle would cut one cluster of near copies into many cells.
-    twice_the_angle = 2 * min_cosine**2 - 1 if min_cosine > 0 else -1
-    centroids = without_close_centroids(fit_centroids(distinct, n_cells), twice_the_angle)
-    found = materialise_table(_compare_blocks(_block_pairs(distinct, centroids, n_probes, block), min_cosine))
+    # Cells whose members lie within twice the linking angle would cut one cluster of near copies apart.
+    centroids = fit_centroids(distinct, n_cells, merge_above=2 * min_cosine**2 - 1 if min_cosine > 0 else -1)
+    members = _cell_members(distinct, centroids, n_probes, np.sqrt(max(1 + min_cosine, 0) / 2) + CORE_SLACK)
+    compared = _compare_blocks(_block_pairs(members, block), min_cosine)
+    found = materialise_table(compared.unionByName(_core_links(members.where("in_core"))))
 
     nodes = component_minimum(distinct.drop("vector"), found.where("node != parent"), "first")
     nodes = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -64,22 +68,43 @@ def embedding_groups(
     )
 
 
-def _block_pairs(distinct: DataFrame, centroids: np.ndarray, n_probes: int, block: int) -> DataFrame:
-    """Deal each cell's vectors into blocks, and copy each vector to every pair of blocks that its own is in."""
+def _cell_members(distinct: DataFrame, centroids: np.ndarray, n_probes: int, core_cosine: float) -> DataFrame:
+    """A row per vector and `cell` that it joins. One that is `in_core` joins no other: its partners come to it."""
     shared = distinct.sparkSession.sparkContext.broadcast(centroids)
 
-    @F.arrow_udf("array<int>")
-    def closest_cells(vectors: pa.Array) -> pa.Array:
-        cells = nearest_cells(directions(vectors, shared.value.shape[1]), shared.value, n_probes)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
-
-    width, cells = F.size("vector").alias("width"), closest_cells("vector").alias("cells")
-    indexed = materialise_table(distinct.select("node", "copies", "vector", "label", width, cells))
-    members = indexed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy(*CELL).count().where("count > 1")
-    n_blocks = F.ceil(F.col("count") / block)
-    own, other = F.pmod(F.xxhash64("node"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    copied = lookup(members, sizes, CELL).select(*members.columns, own.alias("block"), other.alias("other"))
+    @F.arrow_udf("cells array<int>, in_core boolean")
+    def place(vectors: pa.Array) -> pa.Array:
+        units = directions(vectors, shared.value.shape[1])
+        cells = nearest_cells(units, shared.value, n_probes)
+        cosines = np.column_stack([np.vecdot(shared.value[probe], units, dtype=np.float64) for probe in cells.T])
+        in_core = (cosines.max(axis=1) >= core_cosine) & (vectors.value_lengths().to_numpy() == units.shape[1])
+        cells[in_core] = np.take_along_axis(cells, cosines.argmax(axis=1, keepdims=True), axis=1)[in_core]
+        lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([lists, in_core], names=["cells", "in_core"])
+
+    placed = distinct.withColumns({"width": F.size("vector"), "place": place("vector")})
+    indexed = materialise_table(placed.select("node", "copies", "vector", "label", "width", "place.*"))
+    return indexed.withColumn("cell", F.explode(F.array_distinct("cells")))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """What `_compare_blocks` would find within each core."""
+    totals = cores.groupBy(*CELL).agg(F.min("node").alias("parent"), F.sum("copies").alias("n_rows"))
+    return lookup(cores, totals, CELL).selectExpr("node", "parent", "n_rows - copies AS n_links").where("n_links > 0")
+
+
+def _block_pairs(members: DataFrame, block: int) -> DataFrame:
+    """Deal each cell's vectors into blocks, and copy each vector to every pair of blocks that its own is in.
+
+    The core's blocks come last, and do not meet each other.
+    """
+    n_outer, n_inner = (F.ceil(F.count_if(F.col("in_core") == inside) / block) for inside in (False, True))
+    sizes = members.groupBy(*CELL).agg(n_outer.alias("n_outer"), n_inner.alias("n_inner"), F.count("*").alias("size"))
+    copied = lookup(members, sizes.where("size > 1 AND n_outer > 0"), CELL).selectExpr(
+        *members.columns,
+        "if(in_core, n_outer, 0) + pmod(xxhash64(node), if(in_core, n_inner, n_outer)) AS block",
+        "explode(sequence(0L, n_outer + if(in_core, 0, n_inner) - 1)) AS other",
+    )
     return copied.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 

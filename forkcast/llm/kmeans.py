@@ -16,31 +16,30 @@ MAX_CENTROID_VALUES = 1 << 25
 
 
 def fit_centroids(
-    vectors: DataFrame, n_cells: int | None = None, sample_per_cell: int = 64, n_iterations: int = 4, seed: int = 0
+    vectors: DataFrame,
+    n_cells: int | None = None,
+    sample_per_cell: int = 64,
+    n_iterations: int = 4,
+    seed: int = 0,
+    merge_above: float = np.inf,
 ) -> np.ndarray:
     """Unit centroids for the finite, non-zero arrays in the column `vector`.
 
     By default there are as many cells as the root of the number of vectors, which balances finding a vector's cell
     against comparing within cells. They never hold more than MAX_CENTROID_VALUES numbers (128 MiB), so they can be
     broadcast. They are fitted on a hashed sample of about `sample_per_cell` vectors each, which stays in the cluster.
+
+    Cells whose members have a mean cosine over `merge_above` with each other are merged, so that a tight cluster is
+    one cell. Centroids cannot tell this: those of a wide cloud with a common direction lie close together too.
     """
     n_vectors, width = vectors.agg(F.count("*"), F.coalesce(F.mode(F.size("vector"), True), F.lit(1))).first()
     n_cells = max(1, min(n_cells or round(n_vectors**0.5), MAX_CENTROID_VALUES // width))
     drawn = vectors.select("vector", F.xxhash64(F.lit(seed), "vector").alias("draw"))
     sample = materialise_table(drawn.where(F.pmod("draw", F.lit(max(n_vectors, 1))) < n_cells * sample_per_cell))
-    centroids = directions(sample.orderBy("draw").limit(n_cells).toArrow()["vector"], width)
+    means = directions(sample.orderBy("draw").limit(n_cells).toArrow()["vector"], width)
     for _ in range(n_iterations if n_vectors else 0):
-        centroids = _recentred(sample, centroids)
-    return centroids
-
-
-def without_close_centroids(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
-    """Drop each centroid that is close to an earlier one that stays, so that a tight cluster is one cell."""
-    stays = np.ones(len(centroids), bool)
-    for start, cosines in _cosine_blocks(centroids, centroids):
-        for row, close in enumerate(cosines > max_cosine, start):
-            stays[row] = not (close[:row] & stays[:row]).any()
-    return centroids[stays]
+        means = _cell_means(sample, _unit(means))
+    return _merged(means, merge_above)
 
 
 def nearest_cells(units: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
@@ -64,23 +63,38 @@ def rescaled(matrix: np.ndarray) -> np.ndarray:
     return np.ldexp(matrix.astype(np.float64), -exponents)
 
 
-def _recentred(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """One step: each centroid moves to the mean direction of its vectors, or stays if it has none."""
+def _cell_means(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """The mean of each cell's unit vectors, or its centroid if it has none."""
     shared = sample.sparkSession.sparkContext.broadcast(centroids)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = directions(batch["vector"], shared.value.shape[1])
             cells, slots = np.unique(nearest_cells(units, shared.value, 1).ravel(), return_inverse=True)
-            yield pa.record_batch([cells, from_matrix(sum_rows(slots, units, len(cells)))], names=["cell", "total"])
+            sums_and_count = sum_rows(slots, np.column_stack([units, np.ones(len(units))]), len(cells))
+            yield pa.record_batch([cells, from_matrix(sums_and_count)], names=["cell", "total"])
 
     partial = sample.select("vector").mapInArrow(partial_sums, "cell bigint, total array<double>")
     totals = partial.select("cell", F.posexplode("total")).groupBy("cell", "pos").sum("col").toArrow()
     shared.unpersist()
     cells, places, values = (column.to_numpy() for column in totals.columns)
-    moved = centroids.copy()
-    moved[cells, places] = values
-    return _unit(moved)
+    sums = np.pad(centroids, ((0, 0), (0, 1)), constant_values=1)
+    sums[cells, places] = values
+    return sums[:, :-1] / sums[:, -1:]
+
+
+def _merged(means: np.ndarray, above: float) -> np.ndarray:
+    """Unit centroids after each cell has joined the tightest one that it is close to. A tight cell has a long mean."""
+    means = means[np.argsort(-np.linalg.norm(means, axis=1), kind="stable")]
+    joined, stays = np.arange(len(means)), np.ones(len(means), bool)
+    for start, mean_cosines in _cosine_blocks(means, means):
+        for row, close in enumerate(mean_cosines > above, start):
+            if (choices := close[:row] & stays[:row]).any():
+                joined[row], stays[row] = choices.argmax(), False
+    # The median keeps a cell at the edge of a cluster from pulling the centre away.
+    order = np.argsort(joined, kind="stable")
+    groups = np.split(means[order], np.flatnonzero(np.diff(joined[order])) + 1)
+    return _unit(np.array([np.median(group, axis=0) for group in groups])) if len(means) else means
 
 
 def _cosine_blocks(units: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from forkcast.llm import kmeans, queries
+from forkcast.llm import embedding_dedup, kmeans, queries
 from forkcast.llm.embedding_dedup import embedding_groups
 from forkcast.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -33,6 +33,44 @@ def test_a_cluster_with_a_third_of_the_rows_is_compared_whole_in_blocks(spark):
     assert sorted(map(tuple, embedding_groups(vectors, block=40).collect())) == brute_force(vectors)
 
 
+@pytest.fixture
+def rows_compared(monkeypatch):
+    """How many vector rows each call has sent to pairs of blocks."""
+    counts, compare = [], embedding_dedup._compare_blocks
+
+    def counting(pairs, min_cosine):
+        counts.append(pairs.count())
+        return compare(pairs, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_blocks", counting)
+    return counts
+
+
+def test_vectors_that_share_a_direction_stay_in_small_cells_and_keep_their_links(spark, rows_compared):
+    dice = np.random.default_rng(3)
+    cloud, noise = unit_rows(1 + 0.55 * dice.normal(size=(11_000, 64))), dice.normal(size=(1000, 64))
+    sideways = unit_rows(noise - cloud[:1000] * np.vecdot(noise, cloud[:1000])[:, None])
+    matrix = np.vstack([cloud, 0.9801 * cloud[:1000] + np.sqrt(1 - 0.9801**2) * sideways])
+    found = embedding_groups(embeddings(spark, [(n, row, 0) for n, row in enumerate(matrix.tolist())]))
+    assert found.where("vec_id >= 11000 AND component_id = vec_id - 11000").count() >= 980
+    # At most eight times what a quarter of the vectors must send, each to its three cells.
+    assert rows_compared[0] <= 8 * 3 * len(matrix) / 4
+
+
+def test_a_tight_cluster_is_counted_exactly_without_being_compared(spark, rows_compared):
+    dice = np.random.default_rng(4)
+    cluster = dice.normal(size=32) + dice.normal(size=(1000, 32)) * np.where(np.arange(1000) < 20, 0.17, 0.02)[:, None]
+    matrix = np.vstack([dice.normal(size=(500, 32)), cluster, cluster[10:30]])
+    vectors = embeddings(spark, [(n, row, 0) for n, row in enumerate(matrix.tolist())])
+    assert sorted(map(tuple, embedding_groups(vectors, block=100).collect())) == brute_force(vectors)
+    assert rows_compared[0] <= 3.5 * len(matrix)
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    vectors = embeddings(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0, 1.0, 1.0, 1.0], 0)])
+    assert sorted(embedding_groups(vectors, min_cosine=0.5).collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_pairs_at_the_edge_of_the_threshold_are_recalled(spark):
     dice = np.random.default_rng(1)
     firsts, noise = unit_rows(dice.normal(size=(2000, 64))), dice.normal(size=(2000, 64))
