@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import itertools
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,9 +15,12 @@ from forkcast.llm.copies import copy_groups, text_key
 from forkcast.llm.quality import QUARTILE_SPAN
 from forkcast.llm.stretches import PIECE_BITS, Stretch, by_label, runs, stretches
 from forkcast.llm.tables import spare_name, text_or_empty
+from forkcast.sources.scratch import materialise_table
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
+BUCKET_BITS = 17
+MIN_BUCKET_BITS = 8
 MAX_MATRIX_VALUES = 1 << 26
 GAP = 0
 MIN_FIT_SPREAD = 0.1
@@ -52,58 +56,63 @@ class LanguageModel:
 
         return guess_language(text.cast("binary"))
 
-    def classify(self, texts: list[str]) -> pa.StructArray:
-        """`guess` for one batch: the sparse matrix of n-gram counts times the log-probabilities."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def classify(self, texts: list[str], labels: list[str | None] | None = None) -> pa.StructArray:
+        """`guess` for one batch: the sparse matrix of n-gram counts times the log-probabilities.
+
+        With `labels`, the same counts also give each text's `size` in n-grams and its `fit`, the mean log-likelihood
+        of all of them in its likeliest language. `own_fit` is that in the language it is labelled with, if that was
+        learned, after the text's n-grams have been taken off the learned counts, so that it scores like a new text.
+        """
+        names, figures = np.full(len(texts), UNDETERMINED, object), np.zeros((4, len(texts)))
         rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
         if self.languages and rows:
-            evidence = np.tile(self.log_priors[:, None], len(rows))
-            for stretch in _stretches(enumerate(texts[row] for row in rows)):
-                cells, counts = runs(np.sort(_hashed_ngrams(stretch, self.bucket_bits)))
-                pieces, n_cells = runs(cells >> self.bucket_bits)
-                buckets, starts = (cells & (1 << self.bucket_bits) - 1).astype(np.intp), np.cumsum(n_cells) - n_cells
-                for sums, weights in zip(evidence, self.log_likelihoods):
-                    np.add.at(sums, stretch.rows[pieces], np.add.reduceat(weights[buckets] * counts, starts))
-            names[rows] = np.array(self.languages, object)[evidence.argmax(axis=0)]
-            scores[rows] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], names=["lang_pred", "score"])
-
-    def fits(self, texts: list[str], languages: list[str], leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean log-likelihood per n-gram in the language given for it, and its number of n-grams.
-
-        Unseen n-grams count too. With `leave_out`, a text's own n-grams are first taken off the learned counts, so
-        that it scores like a new text. Both numbers are 0 in a language that was not learned.
-        """
-        sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
-        for language, numbered in by_label(languages, texts).items():
-            if language not in self.languages:
-                continue
-            number = self.languages.index(language)
-            weights, floor = self.log_likelihoods[number], self.log_floors[number]
-            for stretch in _stretches(numbered):
-                cells, counts = runs(np.sort(_hashed_ngrams(stretch, self.bucket_bits)))
-                rows, found = stretch.rows[cells >> self.bucket_bits], weights[cells & (1 << self.bucket_bits) - 1]
-                found = np.where(found == 0, floor, found)
-                if leave_out:
-                    found = floor + np.log(np.maximum(np.exp(found - floor) - counts / self.smoothing, 1))
-                sums += np.bincount(rows, found * counts, len(texts))
-                sizes += np.bincount(rows, counts, len(texts))
-        return sums / np.maximum(sizes, 1), sizes
-
-
-def fit_language_model(labelled: DataFrame, bucket_bits: int = 17, smoothing: float = 0.5) -> LanguageModel:
+            numbers = {language: number for number, language in enumerate(self.languages)}
+            own = labels and np.array([numbers.get(labels[row], 0) for row in rows])
+            likelihoods, (sizes, n_unseen, left_out) = self._add_up([texts[row] for row in rows], own)
+            evidence = likelihoods + self.log_priors[:, None]
+            best = evidence.argmax(axis=0)
+            names[rows] = np.array(self.languages, object)[best]
+            fits = [likelihoods[best, np.arange(len(rows))] + n_unseen * self.log_floors[best], left_out]
+            scores = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            figures[:, rows] = [scores, sizes, *fits / np.maximum(sizes, 1)]
+        fields = ["score"] if labels is None else ["score", "size", "fit", "own_fit"]
+        columns = [pa.array(names, pa.string()), *figures[: len(fields)]]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", *fields])
+
+    def _add_up(self, texts: list[str], own: np.ndarray | None) -> list[np.ndarray]:
+        """Each text's log-likelihoods; and given its `own` language, its n-grams, the unseen ones and its own one."""
+        totals = np.zeros((len(self.languages) + 3, len(texts)))
+        for stretch in _stretches(enumerate(texts)):
+            cells, counts = runs(np.sort(_hashed_ngrams(stretch, self.bucket_bits)))
+            pieces, n_cells = runs(cells >> self.bucket_bits)
+            buckets, rows = (cells & (1 << self.bucket_bits) - 1).astype(np.intp), stretch.rows[pieces]
+            values, further = (weights[buckets] for weights in self.log_likelihoods), []
+            if own is not None:
+                found = self.log_likelihoods.take(np.repeat(own[rows] << self.bucket_bits, n_cells) + buckets)
+                floors, is_unseen = np.repeat(self.log_floors[own[rows]], n_cells), found == 0
+                learned = np.exp(np.where(is_unseen, 0, found - floors))
+                further = [1, is_unseen, floors + np.log(np.maximum(learned - counts / self.smoothing, 1))]
+            for sums, per_ngram in zip(totals, itertools.chain(values, further)):
+                np.add.at(sums, rows, np.add.reduceat(per_ngram * counts, np.cumsum(n_cells) - n_cells))
+        return np.split(totals, [len(self.languages)])
+
+
+def fit_language_model(labelled: DataFrame, bucket_bits: int | None = None, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null. Repeated rows count again.
 
-    Tasks sum their own counts first, so a dominant language costs nothing extra. The matrix is refused beyond
-    MAX_MATRIX_VALUES numbers (256 MiB, or 512 languages by default), which bounds what is collected and broadcast.
+    Tasks sum their own counts first, so a dominant language costs nothing extra. The matrix never has more than
+    MAX_MATRIX_VALUES numbers (256 MiB), which bounds what is collected and broadcast. By default there are 17 bucket
+    bits, and one less for each doubling of the languages beyond 512. Bits that are named and do not fit are refused.
     """
-    if not 1 <= bucket_bits <= 32 - PIECE_BITS:
+    if bucket_bits is not None and not 1 <= bucket_bits <= 32 - PIECE_BITS:
         raise ValueError(f"bucket_bits must lie in 1..{32 - PIECE_BITS}")
-    labelled, n_buckets = labelled.where(F.isnotnull("lang")), 1 << bucket_bits
-    most = MAX_MATRIX_VALUES // n_buckets
+    labelled, fewest_bits = labelled.where(F.isnotnull("lang")), bucket_bits or MIN_BUCKET_BITS
+    most = MAX_MATRIX_VALUES >> fewest_bits
     n_documents = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(n_documents) > most:
-        raise ValueError(f"More than {most} languages do not fit with {bucket_bits} bucket bits; use fewer bits")
+        raise ValueError(f"More than {most} languages do not fit with {fewest_bits} bucket bits; use fewer bits")
+    bucket_bits = bucket_bits or min(BUCKET_BITS, (MAX_MATRIX_VALUES // max(len(n_documents), 1)).bit_length() - 1)
+    n_buckets = 1 << bucket_bits
     numbers = {language: number for number, language in enumerate(n_documents)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,36 +163,30 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    norms, shared = fit_norms(docs, model), broadcast_with_code(docs.sparkSession, model)
+    shared = broadcast_with_code(docs.sparkSession, model)
 
-    @F.arrow_udf("boolean")
-    def is_identified(encoded: pa.Array) -> pa.Array:
-        texts = _decoded(encoded)
-        names, scores = (field.to_numpy(zero_copy_only=False) for field in shared.value.classify(texts).flatten())
-        fits, sizes = shared.value.fits(texts, names)
-        centre, spread, usual_size = np.array([norms.get(name, (-np.inf, 0, 0)) for name in names]).reshape(-1, 3).T
-        least = centre - spreads_below * spread * np.sqrt(np.maximum(usual_size / np.maximum(sizes, 1), 1))
-        return pa.array((names != UNDETERMINED) & (scores >= min_score) & (fits >= least))
+    @F.arrow_udf("lang_pred string, score double, size double, fit double, own_fit double")
+    def judge(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        return shared.value.classify(_decoded(texts), labels.to_pylist())
 
-    return docs.where(is_identified(F.col("text").cast("binary")))
+    # The rows wait for the norms on shared storage, so that their n-grams are hashed once and no text is shuffled.
+    name = spare_name(docs, "guess")
+    judged, guess = materialise_table(docs.withColumn(name, judge(F.col("text").cast("binary"), "lang"))), F.col(name)
+    norms = fit_norms(judged.where(F.col("lang").isin(*model.languages)).select("lang", "text", f"{name}.*"))
+    by_number = F.lit([list(norms.get(language, (-np.inf, 0.0, 0.0))) for language in model.languages])
+    norm = F.get(by_number, F.array_position(F.lit(list(model.languages)), guess["lang_pred"]).cast("int") - 1)
+    widening = F.sqrt(F.greatest(F.try_divide(norm[2], guess["size"]), F.lit(1.0)))
+    fits = guess["fit"] >= norm[0] - spreads_below * norm[1] * widening
+    return judged.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score) & fits).drop(name)
 
 
-def fit_norms(docs: DataFrame, model: LanguageModel) -> dict[str, tuple[float, float, float]]:
-    """Per learned language that labels a text with letters: the centre and spread of their `fits`, and the usual size.
+def fit_norms(judged: DataFrame) -> dict[str, tuple[float, float, float]]:
+    """Per `lang` of a classified `text` with letters: the centre and spread of `own_fit`, and the usual `size`.
 
     Each of the `copy_groups` weighs once, so that a much copied text does not set the standard for all others.
     """
-    labelled = docs.where(F.col("lang").isin(*model.languages))
-    shared = broadcast_with_code(docs.sparkSession, model)
-
-    @F.arrow_udf("fit double, size double")
-    def own_fit(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        found = shared.value.fits(_decoded(texts), languages.to_pylist(), leave_out=True)
-        return pa.StructArray.from_arrays(found, names=["fit", "size"])
-
-    fitted = labelled.select("lang", text_key(), own_fit(F.col("text").cast("binary"), "lang").alias("own"))
-    fits = copy_groups(labelled).one_row_each(fitted.select("lang", "text_key", "own.*")).where("size > 0")
-    quartiles = F.percentile(F.round("fit", 3), [0.25, 0.5, 0.75])
+    fits = copy_groups(judged).one_row_each(judged.select("lang", text_key(), "own_fit", "size")).where("size > 0")
+    quartiles = F.percentile(F.round("own_fit", 3), [0.25, 0.5, 0.75])
     norms = fits.groupBy("lang").agg(
         quartiles[1],
         F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(MIN_FIT_SPREAD)),

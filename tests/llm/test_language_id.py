@@ -61,7 +61,7 @@ def test_odd_documents(spark, model):
     assert [row.lang_pred for row in found] == ["und", "und", "und", "de", "ru", "en", "en", "en"]
     assert [row.score for row in found[:4]] == [0, 0, 0, 1] and found[-1].score == pytest.approx(0.5)
     kept = keep_identified(docs, model)
-    assert kept.columns == docs.columns and [row[0] for row in kept.select("doc_id").collect()] == [4, None, 5, 5]
+    assert kept.columns == docs.columns and [row.doc_id for row in kept.sort("doc_id").collect()] == [None, 4, 5, 5]
 
 
 def test_long_texts_in_an_unlearned_language_go_and_clean_ones_stay(spark):
@@ -94,4 +94,19 @@ def test_nothing_to_learn_from_or_to_judge(spark, model):
 def test_a_matrix_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MATRIX_VALUES", 2 << 17)
     with pytest.raises(ValueError, match="More than 2 languages"):
-        fit_language_model(documents(spark, TRAINING))
+        fit_language_model(documents(spark, TRAINING), bucket_bits=17)
+
+
+def test_six_hundred_languages_are_learned_with_fewer_buckets(spark):
+    model = fit_language_model(documents(spark, [(n, chr(0x4E00 + n) * 9, f"l{n}") for n in range(600)]))
+    assert (len(model.languages), model.bucket_bits) == (600, 16)
+    assert model.classify([chr(0x4E00 + 599) * 5]).field("lang_pred").to_pylist() == ["l599"]
+
+
+def test_the_own_fit_of_a_text_is_that_without_its_counts(model):
+    (_, text, lang), (_, other, _) = TRAINING[:2]
+    floor, others = model.log_floors[model.languages.index(lang)], collections.Counter(ngrams(other))
+    [found] = model.classify([text], [lang]).to_pylist()
+    for name, counts in (("own_fit", others), ("fit", others + collections.Counter(ngrams(text)))):
+        total = sum(floor + math.log(1 + counts[ngram] / 0.5) for ngram in ngrams(text))
+        assert found[name] * found["size"] == pytest.approx(total, rel=1e-5)
