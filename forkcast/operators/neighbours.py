@@ -6,6 +6,7 @@ is the user's baseline plus a shift taken from the candidates' offsets, and also
 """
 
 import functools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
 from forkcast.operators import crowds
-from forkcast.operators.batching import StoredBatches
+from forkcast.operators.cones import ConeTree, Walk
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.ratings import baselines, rating_offsets
-from forkcast.operators.splits import BUSINESS, VISIT, train_rows
+from forkcast.operators.splits import BUSINESS, USER, VISIT, train_rows
 from forkcast.operators.tiles import CANDIDATES_PER_TILE, Tile, Tiles
 from forkcast.sources.scratch import materialise_table
 
@@ -29,6 +30,11 @@ LEVELS_PER_UNIT = 10**9
 SEARCH_BINS = 1 << 16
 # Offsets are differences of ratings from 1 to 5, so two of them are at most this far apart.
 OFFSET_SPAN = 8
+# A cone tree's leaves, and the sample that starts a search, as shares of a block of candidates.
+LEAF_SHARE = 0.25
+SAMPLE_SHARE = 0.75
+# A first bracket reaches so many standard errors to either side of the sample's percentile.
+BRACKET_ERRORS = 3
 
 
 class Neighbourhoods:
@@ -43,6 +49,7 @@ class Neighbourhoods:
         totals = candidates.groupBy(*BUSINESS).agg(F.expr("sum(n_reviews) AS n_candidates"))
         self.rows = materialise_table(lookup(rows, totals, BUSINESS, "left").fillna(0, ["n_candidates"]))
         self._tiles = Tiles(self.rows.select(*VISIT).distinct(), candidates, "business_id", block_size=block_size)
+        self._block_size = block_size
 
     @classmethod
     def of_splits(cls, splits: DataFrame, held_out: Sequence[str] = ("test",)) -> "Neighbourhoods":
@@ -56,14 +63,25 @@ class Neighbourhoods:
         a prediction by more stars than that. Every candidate still counts.
         """
         visit = functools.partial(_keep_top, percentile=percentile)
-        values = {"n_kept": "bigint", "kept_offsets": "double", "cut": "bigint"}
-        kept = self._tiles.compare(vectors, visit, values, crowded=False).drop("cut")
+        kept = self._tiles.compare(vectors, visit, {"n_kept": "bigint", "kept_offsets": "double"}, crowded=False)
         if self._tiles.any_crowded:
-            stored = self._tiles.stored_for_crowds(vectors)
-            cuts = self._tiles.compare(stored, visit, values, crowded=True)
-            kept = kept.unionByName(self._search_cuts(stored, cuts, percentile, max_error))
+            kept = kept.unionByName(_search_cuts(*self._start_search(vectors, percentile), percentile, max_error))
         return self._shifted(kept, "kept_offsets", "n_kept")
 
+    def spared_pairs(self, vectors: DataFrame, percentile: float = PERCENTILE) -> DataFrame:
+        """Per crowded business, its `n_pairs` of users and the `n_spared` that cones settle in the search's first pass.
+
+        Later passes spare those too, but for the few targets whose cut lies outside their first bracket.
+        """
+        n_targets, n_candidates = (
+            side.groupBy(*BUSINESS).agg(F.count("*").alias(name))
+            for side, name in zip(self._tiles.crowded_members(), ("n_targets", "n_users"))
+        )
+        outside = _walk(*self._start_search(vectors, percentile)).outside
+        spared = outside.groupBy(*BUSINESS).agg(F.expr("sum(n_users) AS n_spared"))
+        sizes = n_targets.join(n_candidates, list(BUSINESS)).join(spared, list(BUSINESS), "left")
+        return sizes.selectExpr(*BUSINESS, "n_targets * n_users AS n_pairs", "zeroifnull(n_spared) AS n_spared")
+
     def weighted(self, vectors: DataFrame) -> DataFrame:
         """Shift by the similarity-weighted mean offset.
 
@@ -90,22 +108,13 @@ class Neighbourhoods:
         uncapped = F.col("baseline") + F.zeroifnull(F.try_divide(offsets, weight))
         return rows.withColumns({"uncapped": uncapped, "prediction": capped(uncapped)}).drop(offsets)
 
-    def _search_cuts(self, vectors: StoredBatches, cuts: DataFrame, percentile: float, max_error: float) -> DataFrame:
-        """Apply the percentile rule where a target's candidates lie in several tiles.
-
-        The level at the overall percentile lies between the lowest and the highest of the tiles' own
-        cuts. Each pass bins that bracket, adds the bins up across tiles and narrows the bracket to the
-        bin that holds the percentile, until that bin is a single level or too light to matter.
-        """
-        brackets = materialise_table(cuts.groupBy(*VISIT).agg(F.expr("min(cut) AS low"), F.expr("max(cut) AS high")))
-        values = {"level": "bigint", "bin": "bigint", "weight": "bigint", "offsets": "double"}
-        settled, is_settled = [], F.expr(f"low = high OR error_bound <= {max_error}D")
-        while not brackets.isEmpty():
-            levels = self._tiles.compare(vectors, _bin_bracket, values, crowded=True, only_targets=brackets)
-            boundary = materialise_table(_boundary_bins(levels, percentile))
-            settled.append(boundary.where(is_settled).select(*VISIT, "n_kept", "kept_offsets"))
-            brackets = boundary.where(~is_settled).select(*VISIT, "low", "high")
-        return union_all(settled)
+    def _start_search(self, vectors: DataFrame, percentile: float) -> tuple[ConeTree, DataFrame]:
+        """The tree of the crowded businesses' candidates, and their targets' first brackets."""
+        targets, candidates = self._tiles.crowded_members()
+        users = targets.select(*USER).union(candidates.select(*USER)).distinct()
+        vectors = materialise_table(lookup(vectors, users, USER, "left_semi"))
+        tree = ConeTree(candidates, vectors, math.ceil(self._block_size * LEAF_SHARE))
+        return tree, _first_brackets(targets, candidates, vectors, percentile, self._block_size)
 
 
 def ranked_candidates(
@@ -136,6 +145,52 @@ def ranked_candidates(
     return pairs.select("review_id", "candidate_review_id", "neighbour_id", "similarity", "pct_rank", is_kept)
 
 
+def _first_brackets(
+    targets: DataFrame, candidates: DataFrame, vectors: DataFrame, percentile: float, block_size: int
+) -> DataFrame:
+    """Per target, a `low` and a `high` level that very likely enclose its cut. A miss costs passes, not exactness.
+
+    They come from candidates drawn in proportion to their weight, so that a heavy one is never left out.
+    """
+    n_drawn = math.ceil(block_size * SAMPLE_SHARE)
+    strides = candidates.groupBy(*BUSINESS).agg(F.expr(f"ceil(sum(n_reviews) / {n_drawn}) AS stride"))
+    drawn = (
+        lookup(candidates, strides, BUSINESS)
+        .where("pmod(xxhash64(business_id, user_id), stride) < n_reviews")
+        .selectExpr(*VISIT, "greatest(n_reviews, stride) AS n_reviews", "stride")
+    )
+    guesses = Tiles(targets, drawn, "business_id", block_size=block_size).compare(
+        vectors, functools.partial(_guess_bracket, percentile=percentile), {"low": "bigint", "high": "bigint"}
+    )
+    guesses = guesses.groupBy(*VISIT).agg(F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+    brackets = targets.join(guesses, list(VISIT), "left").fillna({"low": -LEVELS_PER_UNIT, "high": LEVELS_PER_UNIT})
+    return materialise_table(brackets)
+
+
+def _walk(tree: ConeTree, brackets: DataFrame) -> Walk:
+    cosines = {"least": (F.col("low") - 1) / LEVELS_PER_UNIT, "most": (F.col("high") + 1) / LEVELS_PER_UNIT}
+    return tree.walk(brackets.withColumns(cosines))
+
+
+def _search_cuts(tree: ConeTree, brackets: DataFrame, percentile: float, max_error: float) -> DataFrame:
+    """Apply the percentile rule where a target's candidates are too many for one tile.
+
+    Each pass pools the cones that lie outside a target's bracket, bins the members of the other leaves and narrows
+    the bracket to the bin that holds the percentile, until that bin is a single level or too light to matter.
+    """
+    values = {"level": "bigint", "bin": "bigint", "weight": "bigint", "offsets": "double"}
+    pool = "if(side < 0, low - 1, high + 1) AS level", f"if(side < 0, -1L, {SEARCH_BINS}L) AS bin"
+    settled, is_settled = [], F.expr(f"low = high OR error_bound <= {max_error}D")
+    while not brackets.isEmpty():
+        walk = _walk(tree, brackets)
+        levels = walk.leaves.compare(tree.vectors, _bin_bracket, values, of_target=VISIT)
+        levels = levels.unionByName(walk.outside.selectExpr(*VISIT, *pool, "weight", "offsets"))
+        boundary = materialise_table(_boundary_bins(levels, percentile))
+        settled.append(boundary.where(is_settled).select(*VISIT, "n_kept", "kept_offsets"))
+        brackets = boundary.where(~is_settled).select(*VISIT, "low", "high")
+    return union_all(settled)
+
+
 def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
     """Each target's bin that holds the percentile, and what is kept if that bin is a single level."""
     target = Window.partitionBy(*VISIT)
@@ -145,7 +200,7 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
         .agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(offsets) AS offsets"),
-            # The two pools span all levels beyond the bracket, should rounding ever put the cut there.
+            # The two pools span all levels beyond the bracket, should the cut lie there.
             F.expr(f"min(if(bin < 0, -{LEVELS_PER_UNIT}, level)) AS low"),
             F.expr(f"max(if(bin < {SEARCH_BINS}, level, {LEVELS_PER_UNIT})) AS high"),
         )
@@ -206,19 +261,26 @@ def _levels(tile: Tile) -> np.ndarray:
 
 
 def _keep_top(tile: Tile, percentile: float) -> dict[str, np.ndarray]:
-    """The percentile rule within one tile, and the level at which the percentile falls."""
+    """The percentile rule within one tile."""
     weights = tile.candidates["n_reviews"]
     ties = _Ties(_levels(tile), weights)
     kept = ties.pct_rank > percentile
-    at_cut = (ties.last_rank / ties.total > percentile) & ((ties.last_rank - ties.weight) / ties.total <= percentile)
     return {
-        "target": ties.target[at_cut],
-        "cut": ties.level[at_cut],
+        "target": np.arange(len(tile.similarities)),
         "n_kept": np.bincount(ties.target, kept * ties.weight),
         "kept_offsets": np.bincount(ties.target, kept * ties.sum(weights * tile.candidates["rating_offset"])),
     }
 
 
+def _guess_bracket(tile: Tile, percentile: float) -> dict[str, np.ndarray]:
+    """The levels of a sample a little below and a little above the percentile."""
+    ties, targets = _Ties(_levels(tile), tile.candidates["n_reviews"]), np.arange(len(tile.similarities))
+    error = math.sqrt(max(percentile * (1 - percentile), 0) * ties.total * (tile.candidates["stride"][0] - 1))
+    ranks = np.clip(percentile * ties.total + np.array([-1, 1]) * (BRACKET_ERRORS * error + 1), 1, ties.total)
+    low, high = (ties.level[np.searchsorted(np.cumsum(ties.weight), targets * ties.total + rank)] for rank in ranks)
+    return {"target": targets, "low": low, "high": high}
+
+
 def _bin_bracket(tile: Tile) -> dict[str, np.ndarray]:
     """Weights and offsets per level inside each target's bracket; all below and all above are pooled."""
     weights, low, high = tile.candidates["n_reviews"], tile.targets["low"], tile.targets["high"]
@@ -226,7 +288,7 @@ def _bin_bracket(tile: Tile) -> dict[str, np.ndarray]:
     return {
         "target": ties.target,
         "level": ties.level,
-        "bin": (ties.level - low[ties.target]) * SEARCH_BINS // (high - low + 1)[ties.target],
+        "bin": np.maximum((ties.level - low[ties.target]) * SEARCH_BINS // (high - low + 1)[ties.target], -1),
         "weight": ties.weight,
         "offsets": ties.sum(weights * tile.candidates["rating_offset"]),
     }

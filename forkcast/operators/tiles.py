@@ -105,17 +105,13 @@ class Tiles:
         crowded: bool | None = None,
         of_target: Sequence[str] = (),
         of_candidate: Mapping[str, str] | None = None,
-        only_targets: DataFrame | None = None,
     ) -> DataFrame:
         """Visit the tiles of the crowded groups, of the others, or of all. A missing vector counts as zeros.
 
         The result has the columns `of_target` (by default its key), those `of_candidate` under their new
-        names, and the `values`, given by name and type. `only_targets` narrows the targets and adds its columns.
+        names, and the `values`, given by name and type.
         """
         members = self._members if crowded is None else self._members.where(f"(_candidate_blocks > 1) = {crowded}")
-        if only_targets is not None:
-            chosen = members.where("_is_target").join(only_targets, self._target_key)
-            members = chosen.unionByName(members.where("NOT _is_target"), allowMissingColumns=True)
         n_tasks = self._n_tasks(crowded)
         placed = self._place(members, n_tasks)
         if isinstance(vectors, StoredBatches):
