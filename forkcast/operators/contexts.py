@@ -12,13 +12,15 @@ for. It sees only sums, and comes as far with hundreds of small blocks as with a
 
 import functools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from forkcast.functions.matrices import sum_rows
 from forkcast.operators.blocks import Block, Blocks
-from forkcast.operators.term_model import TermModel, learn_until_settled, new_model, random_vectors
+from forkcast.operators.shared_passes import Lesson, SharedPasses
+from forkcast.operators.term_model import TermModel, has_settled, random_vectors
 
 WORDS_PER_BATCH = 1024
 NOISE_WORDS_PER_BATCH = 64
@@ -59,20 +61,31 @@ class EmbeddingSettings:
 
 def fit_contexts(blocks: Blocks, settings: EmbeddingSettings, max_broadcast: int) -> TermModel:
     """A model whose vectors hold a word's embedding, the weights that predict it, and its frequency, 0 for a tag."""
-    if blocks.margin is not None and blocks.margin < settings.margin:
-        raise ValueError(f"A window of {settings.window} needs blocks with a margin of {settings.margin}")
-
-    def start(keys: np.ndarray) -> np.ndarray:
-        embeddings = (random_vectors(keys, settings.size, settings.seed) - 0.5) / np.sqrt(settings.size)
-        return np.hstack([embeddings, np.zeros((len(keys), settings.size + 1))], dtype=np.float32)
-
-    def learn_wave(pass_no: int, wave: int) -> np.ndarray:
-        learn = functools.partial(_learn, settings=settings, pass_no=pass_no, tagged=blocks.tagged)
-        return sum((totals[:2] for totals in model.step(learn, _merge, f"wave = {wave}").values()), np.zeros(2))
-
-    model = new_model(blocks, start, max_broadcast=max_broadcast)
-    model.step(_count_words, _set_frequencies)
-    learn_until_settled(learn_wave, blocks.n_waves, settings.max_passes, settings.tolerance)
+    return fit_all_contexts(blocks, [settings], max_broadcast).wide
+
+
+def fit_all_contexts(
+    blocks: Blocks, grid: Sequence[EmbeddingSettings], max_broadcast: int
+) -> SharedPasses[EmbeddingSettings]:
+    """What `fit_contexts` learns for each setting, in as many passes over the blocks as the slowest takes alone."""
+    for one in grid:
+        if blocks.margin is not None and blocks.margin < one.margin:
+            raise ValueError(f"A window of {one.window} needs blocks with a margin of {one.margin}")
+
+    groups = set(blocks.n_blocks)
+    model = SharedPasses(blocks, {one: functools.partial(_first_vectors, settings=one) for one in grid}, max_broadcast)
+    model.step(dict.fromkeys(grid, Lesson(_count_words, _set_frequencies, groups, 1, 1)))
+
+    losses: dict[EmbeddingSettings, list[float]] = {one: [] for one in grid}
+    for pass_no in range(max(one.max_passes for one in grid)):
+        going = [one for one in losses if pass_no < one.max_passes and not has_settled(losses[one], one.tolerance)]
+        if not going:
+            break
+        lessons = {one: _lesson(one, pass_no, groups, blocks.tagged) for one in going}
+        waves = [model.step(lessons, f"wave = {wave}") for wave in range(blocks.n_waves)]
+        for one in going:
+            loss, n_words = sum((totals[:2] for wave in waves for totals in wave[one].values()), np.zeros(2))
+            losses[one].append(loss / max(n_words, 1))
     return model
 
 
@@ -106,6 +119,18 @@ def tags(block: Block) -> np.ndarray:
     return np.searchsorted(block.keys, block.id_keys)
 
 
+def _first_vectors(keys: np.ndarray, settings: EmbeddingSettings) -> np.ndarray:
+    embeddings = (random_vectors(keys, settings.size, settings.seed) - 0.5) / np.sqrt(settings.size)
+    return np.hstack([embeddings, np.zeros((len(keys), settings.size + 1))], dtype=np.float32)
+
+
+def _lesson(settings: EmbeddingSettings, pass_no: int, groups: set[str], tagged: bool) -> Lesson:
+    learn = functools.partial(_learn, settings=settings, pass_no=pass_no, tagged=tagged)
+    side_sums = settings.size + 1
+    side_totals = 1 + side_sums + settings.size**2
+    return Lesson(learn, _merge, groups, 2 * side_sums, 2 + 2 * side_totals)
+
+
 def _count_words(block: Block, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(block.without_margins().terms, minlength=len(vectors))
     return counts[:, None], counts.sum(keepdims=True)

@@ -1,6 +1,6 @@
 """Word vectors learned from contexts, and two kinds of user vector: the mean of a user's words, or one of their own."""
 
-import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +12,10 @@ from forkcast.functions import text
 from forkcast.functions.matrices import from_matrix
 from forkcast.functions.vectors import vector_sum
 from forkcast.operators.blocks import Block, Blocks, term_key
-from forkcast.operators.contexts import EmbeddingSettings, fit_contexts, tags
+from forkcast.operators.contexts import EmbeddingSettings, fit_all_contexts, fit_contexts, tags
 from forkcast.operators.profiles import profile_pieces
 from forkcast.operators.splits import USER
-from forkcast.operators.term_model import MAX_BROADCAST_BYTES, TermModel
+from forkcast.operators.term_model import MAX_BROADCAST_BYTES
 from forkcast.sources.scratch import materialise
 
 PROFILE_TOKENS_PER_BLOCK = 200_000
@@ -67,37 +67,44 @@ def profile_vectors(
     It is the mean of the profile's word vectors, frequent words weighed down as in training. Unlike a
     paragraph vector it adds up over the pieces of a profile, and it is already good after four passes.
     """
-    parts = fit_contexts(blocks, settings, max_broadcast).transform(
-        functools.partial(_sum_profiles, settings=settings),
-        "city string, user_id string, n_tokens bigint, mass double, sums array<double>",
-    )
-    return (
-        parts.groupBy(*USER)
-        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(mass) AS mass"), vector_sum("sums").alias("sums"))
-        .selectExpr(*USER, "n_tokens", "transform(sums, x -> if(mass > 0, x / mass, 0D)) AS weights")
-    )
+    return all_profile_vectors(blocks, [settings], max_broadcast)[settings]
+
+
+def all_profile_vectors(
+    blocks: Blocks, grid: Sequence[EmbeddingSettings], max_broadcast: int = MAX_BROADCAST_BYTES
+) -> dict[EmbeddingSettings, DataFrame]:
+    """The `profile_vectors` of each setting, learned in shared passes over the blocks."""
+    schema = "city string, user_id string, n_tokens bigint, mass double, sums array<double>"
+    pieces = fit_all_contexts(blocks, grid, max_broadcast).transform(_sum_profiles, schema)
+    return {settings: _mean_of_pieces(own) for settings, own in pieces.items()}
 
 
 @dataclass(frozen=True)
 class ParagraphVectors:
     """Distributed-memory paragraph vectors (Le and Mikolov, 2014): a user's own vector joins each of their contexts."""
 
-    model: TermModel
+    pieces: DataFrame
+    vectors: DataFrame
     settings: EmbeddingSettings
 
     @classmethod
     def fit(cls, blocks: Blocks, settings: EmbeddingSettings = PROFILE_SETTINGS) -> "ParagraphVectors":
-        """Learn from tagged `profile_blocks`, which can serve several settings."""
+        """Learn from tagged `profile_blocks`."""
+        return cls.fit_all(blocks, [settings])[settings]
+
+    @classmethod
+    def fit_all(cls, blocks: Blocks, grid: Sequence[EmbeddingSettings]) -> dict[EmbeddingSettings, "ParagraphVectors"]:
+        """What `fit` learns for each setting, in shared passes over the blocks."""
         if not blocks.tagged:
             raise ValueError("Paragraph vectors need tagged blocks")
-        return cls(fit_contexts(blocks, settings, MAX_BROADCAST_BYTES), settings)
+        model = fit_all_contexts(blocks, grid, MAX_BROADCAST_BYTES)
+        pieces = model.transform(_own_vectors, "city string, user_id string, n_tokens bigint, own array<double>")
+        return {settings: cls(pieces[settings], vectors, settings) for settings, vectors in model.vectors().items()}
 
     def users(self) -> DataFrame:
         """The users' own vectors, in the shape of `profile_vectors`."""
-        describe = functools.partial(_own_vectors, size=self.settings.size)
-        pieces = self.model.transform(describe, "city string, user_id string, n_tokens bigint, own array<double>")
         return (
-            pieces.groupBy(*USER)
+            self.pieces.groupBy(*USER)
             .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("first(own) AS own"))
             .selectExpr(*USER, "n_tokens", "transform(own, x -> if(n_tokens > 0, x, 0D)) AS weights")
         )
@@ -105,10 +112,18 @@ class ParagraphVectors:
     def words(self, train: DataFrame, source: str) -> DataFrame:
         """Each city's `word` with its `embedding`, given the profiles that were learned from."""
         words = _profile_tokens(train, source).selectExpr("city AS group", "explode(tokens) AS word").distinct()
-        named = words.withColumn("key", term_key("word")).join(self.model.vectors(), ["group", "key"])
+        named = words.withColumn("key", term_key("word")).join(self.vectors, ["group", "key"])
         return named.selectExpr("group AS city", "word", f"slice(vector, 1, {self.settings.size}) AS embedding")
 
 
+def _mean_of_pieces(pieces: DataFrame) -> DataFrame:
+    return (
+        pieces.groupBy(*USER)
+        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(mass) AS mass"), vector_sum("sums").alias("sums"))
+        .selectExpr(*USER, "n_tokens", "transform(sums, x -> if(mass > 0, x / mass, 0D)) AS weights")
+    )
+
+
 def _profile_tokens(train: DataFrame, source: str) -> DataFrame:
     document = text.blank_out_symbols(source) if source == "text" else F.col(source)
     return profile_pieces(train, source).withColumn("tokens", text.social_tokens(document))
@@ -122,8 +137,9 @@ def _sum_profiles(block: Block, vectors: np.ndarray, settings: EmbeddingSettings
     return pa.record_batch(_user_columns(block) | {"mass": mass, "sums": from_matrix(sums)})
 
 
-def _own_vectors(block: Block, vectors: np.ndarray, size: int) -> pa.RecordBatch:
-    return pa.record_batch(_user_columns(block.without_margins()) | {"own": from_matrix(vectors[tags(block), :size])})
+def _own_vectors(block: Block, vectors: np.ndarray, settings: EmbeddingSettings) -> pa.RecordBatch:
+    own = from_matrix(vectors[tags(block), : settings.size])
+    return pa.record_batch(_user_columns(block.without_margins()) | {"own": own})
 
 
 def _user_columns(block: Block) -> dict:

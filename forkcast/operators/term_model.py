@@ -10,7 +10,7 @@ so the vocabulary can have any size. Both ways give the same model, and in neith
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -89,14 +89,18 @@ def learn_until_settled(
 
     `learn_wave` takes the numbers of the pass and the wave, and returns its summed loss and what that is summed over.
     """
-    previous = np.inf
+    losses = []
     for pass_no in range(max_passes):
         total, count = sum(learn_wave(pass_no, wave) for wave in range(n_waves))
-        loss = total / max(count, 1)
-        log.debug("Pass %d over %d waves has a loss of %f", pass_no + 1, n_waves, loss)
-        if pass_no + 1 >= MIN_PASSES and previous * (1 - tolerance) <= loss <= previous:
+        losses.append(total / max(count, 1))
+        log.debug("Pass %d over %d waves has a loss of %f", pass_no + 1, n_waves, losses[-1])
+        if has_settled(losses, tolerance):
             return
-        previous = loss
+
+
+def has_settled(losses: Sequence[float], tolerance: float) -> bool:
+    """Whether the last of enough passes lowered the loss, but by no more than the share `tolerance`."""
+    return len(losses) >= MIN_PASSES and losses[-2] * (1 - tolerance) <= losses[-1] <= losses[-2]
 
 
 def random_vectors(keys: np.ndarray, width: int, seed: int) -> np.ndarray:

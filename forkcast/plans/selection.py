@@ -120,17 +120,17 @@ def _neighbour_candidates(
     vector_sizes: Sequence[int],
     window_sizes: Sequence[int],
 ) -> list[_Candidate]:
-    """The profiles are packed once, and each size is fitted once for all rules."""
-    usual, candidates = (RECOMMENDERS | PARAGRAPH_RECOMMENDERS)[model], []
+    """The profiles are packed once, and all sizes are fitted together, once for all rules."""
+    usual = (RECOMMENDERS | PARAGRAPH_RECOMMENDERS)[model]
     packed = replace(usual, window_size=max(window_sizes)).pack(inputs, prepared)
-    for vector_size in vector_sizes if usual.vector_size else [0]:
-        for window_size in window_sizes if usual.window_size else [0]:
-            sized = replace(usual, vector_size=vector_size, window_size=window_size)
-            vectors = materialise_table(sized.vectorise(packed, prepared))
-            for rule in rules:
-                setting = _Setting(model, rule, vector_size, window_size)
-                candidates.append(_Candidate(setting, vectors, replace(sized, rule=rule).predict))
-    return candidates
+    choices = vector_sizes if usual.vector_size else [0], window_sizes if usual.window_size else [0]
+    sizes = list(itertools.product(*choices))
+    fitted = map(materialise_table, usual.vectorise_all(packed, prepared, sizes))
+    return [
+        _Candidate(_Setting(model, rule, *pair), vectors, replace(usual, rule=rule).predict)
+        for pair, vectors in zip(sizes, fitted)
+        for rule in rules
+    ]
 
 
 def _factor_candidates(prepared: DataFrame, settings: Sequence[AlsSettings]) -> list[_Candidate]:
