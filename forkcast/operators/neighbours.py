@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.reviews import capped
 from forkcast.operators import crowds
+from forkcast.operators.batching import StoredBatches
 from forkcast.operators.cones import ConeTree, Walk
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import running_totals
@@ -28,6 +29,9 @@ PERCENTILE = 0.8
 LEVELS_PER_UNIT = 10**9
 # Enough bins to single out any one level in two passes.
 SEARCH_BINS = 1 << 16
+# A fine bin is nearly a row per pair, which costs far more than its cosine. Heavier brackets get few bins.
+MAX_FINE_WEIGHT = 1024
+COARSE_BINS = 16
 # Offsets are differences of ratings from 1 to 5, so two of them are at most this far apart.
 OFFSET_SPAN = 8
 # A cone tree's leaves, and the sample that starts a search, as shares of a block of candidates.
@@ -69,9 +73,9 @@ class Neighbourhoods:
         return self._shifted(kept, "kept_offsets", "n_kept")
 
     def spared_pairs(self, vectors: DataFrame, percentile: float = PERCENTILE) -> DataFrame:
-        """Per crowded business, its `n_pairs` of users and the `n_spared` that cones settle in the search's first pass.
+        """Per crowded business, its `n_pairs` of users and the `n_spared` that a walk settles by whole cones.
 
-        Later passes spare those too, but for the few targets whose cut lies outside their first bracket.
+        The search computes those only for its sample and axes, or for the few targets whose first bracket misses.
         """
         n_targets, n_candidates = (
             side.groupBy(*BUSINESS).agg(F.count("*").alias(name))
@@ -169,28 +173,38 @@ def _first_brackets(
 
 def _walk(tree: ConeTree, brackets: DataFrame) -> Walk:
     cosines = {"least": (F.col("low") - 1) / LEVELS_PER_UNIT, "most": (F.col("high") + 1) / LEVELS_PER_UNIT}
-    return tree.walk(brackets.withColumns(cosines))
+    return tree.walk(brackets.withColumns(cosines).select(*VISIT, *cosines))
 
 
 def _search_cuts(tree: ConeTree, brackets: DataFrame, percentile: float, max_error: float) -> DataFrame:
     """Apply the percentile rule where a target's candidates are too many for one tile.
 
-    Each pass pools the cones that lie outside a target's bracket, bins the members of the other leaves and narrows
-    the bracket to the bin that holds the percentile, until that bin is a single level or too light to matter.
+    A walk pools the cones that lie outside a target's bracket, and the other leaves get their vectors once. Each pass
+    bins their members and narrows the bracket to the bin that holds the percentile, until that bin is a single level
+    or too light to matter. Only a target whose cut turns out to lie in a pool walks the tree again.
     """
-    values = {"level": "bigint", "bin": "bigint", "weight": "bigint", "offsets": "double"}
-    pool = "if(side < 0, low - 1, high + 1) AS level", f"if(side < 0, -1L, {SEARCH_BINS}L) AS bin"
     settled, is_settled = [], F.expr(f"low = high OR error_bound <= {max_error}D")
+    n_bins = f"if(weight > {MAX_FINE_WEIGHT}, {COARSE_BINS}, {SEARCH_BINS}) AS n_bins"
     while not brackets.isEmpty():
-        walk = _walk(tree, brackets)
-        levels = walk.leaves.compare(tree.vectors, _bin_bracket, values, of_target=VISIT)
-        levels = levels.unionByName(walk.outside.selectExpr(*VISIT, *pool, "weight", "offsets"))
-        boundary = materialise_table(_boundary_bins(levels, percentile))
-        settled.append(boundary.where(is_settled).select(*VISIT, "n_kept", "kept_offsets"))
-        brackets = boundary.where(~is_settled).select(*VISIT, "low", "high")
+        walk, missed = _walk(tree, brackets), []
+        vectors, brackets = walk.leaves.stored(tree.vectors), brackets.withColumn("n_bins", F.lit(COARSE_BINS))
+        while not brackets.isEmpty():
+            boundary = materialise_table(_boundary_bins(_bins(walk, vectors, brackets), percentile))
+            settled.append(boundary.where(is_settled).select(*VISIT, "n_kept", "kept_offsets"))
+            missed.append(boundary.where(~is_settled).where("is_pool").select(*VISIT, "low", "high"))
+            brackets = boundary.where(~is_settled).where("NOT is_pool").selectExpr(*VISIT, "low", "high", n_bins)
+        brackets = union_all(missed)
     return union_all(settled)
 
 
+def _bins(walk: Walk, vectors: StoredBatches, brackets: DataFrame) -> DataFrame:
+    """All candidates of the targets in bins, for brackets within those that the walk was made for."""
+    values = {"bin": "bigint", "low": "bigint", "high": "bigint", "weight": "bigint", "offsets": "double"}
+    pool = f"if(side < 0, -1L, {SEARCH_BINS}L) AS bin"
+    pools = walk.outside.join(brackets, list(VISIT)).selectExpr(*VISIT, pool, "low", "high", "weight", "offsets")
+    return walk.leaves.compare(vectors, _bin_bracket, values, of_target=VISIT, only_targets=brackets).unionByName(pools)
+
+
 def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
     """Each target's bin that holds the percentile, and what is kept if that bin is a single level."""
     target = Window.partitionBy(*VISIT)
@@ -201,8 +215,8 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
             F.expr("sum(weight) AS weight"),
             F.expr("sum(offsets) AS offsets"),
             # The two pools span all levels beyond the bracket, should the cut lie there.
-            F.expr(f"min(if(bin < 0, -{LEVELS_PER_UNIT}, level)) AS low"),
-            F.expr(f"max(if(bin < {SEARCH_BINS}, level, {LEVELS_PER_UNIT})) AS high"),
+            F.expr(f"min(if(bin < 0, -{LEVELS_PER_UNIT}, low)) AS low"),
+            F.expr(f"max(if(bin < {SEARCH_BINS}, high, {LEVELS_PER_UNIT})) AS high"),
         )
         .withColumns(
             {
@@ -219,6 +233,8 @@ def _boundary_bins(levels: DataFrame, percentile: float) -> DataFrame:
         *VISIT,
         "low",
         "high",
+        "weight",
+        f"bin IN (-1, {SEARCH_BINS}) AS is_pool",
         f"{OFFSET_SPAN} * weight / (weight_above + weight) AS error_bound",
         f"weight_above + if({is_kept}, weight, 0) AS n_kept",
         f"offsets_above + if({is_kept}, offsets, 0) AS kept_offsets",
@@ -282,15 +298,20 @@ def _guess_bracket(tile: Tile, percentile: float) -> dict[str, np.ndarray]:
 
 
 def _bin_bracket(tile: Tile) -> dict[str, np.ndarray]:
-    """Weights and offsets per level inside each target's bracket; all below and all above are pooled."""
+    """Levels, weights and offsets in `n_bins` parts of each target's bracket; all below and all above are pooled."""
     weights, low, high = tile.candidates["n_reviews"], tile.targets["low"], tile.targets["high"]
     ties = _Ties(np.clip(_levels(tile), low[:, None] - 1, high[:, None] + 1), weights)
+    n_bins = tile.targets["n_bins"][ties.target]
+    parts = (ties.level - low[ties.target]) * n_bins // (high - low + 1)[ties.target]
+    bins = np.maximum(parts * (SEARCH_BINS // n_bins), -1)
+    starts = np.flatnonzero(np.append(True, (np.diff(ties.target) != 0) | (np.diff(bins) != 0)))
     return {
-        "target": ties.target,
-        "level": ties.level,
-        "bin": np.maximum((ties.level - low[ties.target]) * SEARCH_BINS // (high - low + 1)[ties.target], -1),
-        "weight": ties.weight,
-        "offsets": ties.sum(weights * tile.candidates["rating_offset"]),
+        "target": ties.target[starts],
+        "bin": bins[starts],
+        "low": ties.level[starts],
+        "high": np.maximum.reduceat(ties.level, starts),
+        "weight": np.add.reduceat(ties.weight, starts),
+        "offsets": np.add.reduceat(ties.sum(weights * tile.candidates["rating_offset"]), starts),
     }
 
 

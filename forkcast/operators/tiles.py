@@ -90,10 +90,10 @@ class Tiles:
         crowded = self._members.where("_candidate_blocks > 1")
         return crowded.where("_is_target").select(*self._target_key), crowded.where("NOT _is_target")
 
-    def stored_for_crowds(self, vectors: DataFrame) -> StoredBatches:
-        """The vectors, delivered once to the tasks of the crowded groups, for many comparisons with `crowded=True`."""
-        n_tasks = self._n_tasks(crowded=True)
-        placed = self._place(self._members.where("_candidate_blocks > 1"), n_tasks)
+    def stored(self, vectors: DataFrame, crowded: bool | None = None) -> StoredBatches:
+        """The vectors, delivered once to the tasks that need them, for many comparisons with the same `crowded`."""
+        n_tasks = self._n_tasks(crowded)
+        placed = self._place(self._members_of(crowded), n_tasks)
         return StoredBatches(_needed_vectors(placed, vectors), "_task", n_tasks)
 
     def compare(
@@ -105,13 +105,19 @@ class Tiles:
         crowded: bool | None = None,
         of_target: Sequence[str] = (),
         of_candidate: Mapping[str, str] | None = None,
+        only_targets: DataFrame | None = None,
     ) -> DataFrame:
         """Visit the tiles of the crowded groups, of the others, or of all. A missing vector counts as zeros.
 
         The result has the columns `of_target` (by default its key), those `of_candidate` under their new
-        names, and the `values`, given by name and type.
+        names, and the `values`, given by name and type. `only_targets` narrows the targets by the columns that it
+        shares with them, and adds its others.
         """
-        members = self._members if crowded is None else self._members.where(f"(_candidate_blocks > 1) = {crowded}")
+        members = self._members_of(crowded)
+        if only_targets is not None:
+            shared = [name for name in only_targets.columns if name in members.columns]
+            chosen = members.where("_is_target").join(only_targets, shared)
+            members = chosen.unionByName(members.where("NOT _is_target"), allowMissingColumns=True)
         n_tasks = self._n_tasks(crowded)
         placed = self._place(members, n_tasks)
         if isinstance(vectors, StoredBatches):
@@ -126,6 +132,9 @@ class Tiles:
         run = _task(self._group, self._member, of_target, of_candidate, values, visit)
         return tasks.applyInArrow(run, ddl({**keys, **values}))
 
+    def _members_of(self, crowded: bool | None) -> DataFrame:
+        return self._members if crowded is None else self._members.where(f"(_candidate_blocks > 1) = {crowded}")
+
     def _n_tasks(self, crowded: bool | None) -> dict[str, int]:
         n_tasks: dict[str, int] = defaultdict(int)
         for load in self._loads:

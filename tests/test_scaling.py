@@ -69,7 +69,7 @@ def test_the_vectors_of_a_crowd_stay_in_place_between_comparisons(spark, capsys,
     users = spark.range(40).selectExpr("'town' AS city", "string(id) AS user_id", "0 AS place", "array(1D) AS weights")
     tiles = Tiles(users.drop("weights"), users.drop("weights"), "place", block_size=16)
     sums = tiles.compare(
-        tiles.stored_for_crowds(users),
+        tiles.stored(users, crowded=True),
         lambda tile: {"target": np.arange(len(tile.similarities)), "total": tile.similarities.sum(axis=1)},
         {"total": "double"},
         crowded=True,
