@@ -4,17 +4,22 @@ A cone has a user's vector for its axis, and knows the least and the greatest an
 One cosine with the axis then bounds a target's cosines with all of them (Ram and Gray, 2012). Where the bounds leave a
 whole cone on one side of the cosines in question, its summed weights and offsets stand in for its members, and the
 target is never sent to them. The tree is a table per depth; no task holds more than a few tiles of it.
+
+Likewise, where a target's cosines with a cone all have one sign, their weighted sum is a single dot product with the
+cone's resultant, the sum of its members' scaled unit vectors.
 """
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.functions.vectors import length, unit, vector_sum
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.splits import BUSINESS, USER
-from forkcast.operators.tiles import Tile, Tiles
+from forkcast.operators.tiles import Tile, Tiles, Visit
 from forkcast.sources.scratch import materialise_table
 
 MAX_AXES = 32
@@ -24,13 +29,15 @@ ANGLE_SLACK = 1e-5
 CONE = ("city", "cone")
 MEMBER_COLUMNS = (*USER, "cone", "n_reviews", "rating_offset")
 SUMS = {"n_users": "bigint", "weight": "bigint", "offsets": "double"}
+# The sums of the weighted rule, and the factor that each gives a candidate's cosine.
+FACTORS = {"weight_sum": "n_reviews", "weighted_offsets": "n_reviews * rating_offset"}
 
 
 @dataclass(frozen=True)
 class Walk:
     """What became of the candidates of some targets. Each is counted in `outside` or met in `leaves`, exactly once.
 
-    `outside` has the targets' columns, a `side` of -1 for below the range or 1 for above, and the SUMS of cones there.
+    `outside` has the targets' columns, a `side` of -1 for below the range or 1 for above, and the sums of cones there.
     """
 
     outside: DataFrame
@@ -48,12 +55,14 @@ class ConeTree:
             raise ValueError("A leaf must hold at least one candidate")
         self.vectors = vectors
         self.depths: list[DataFrame] = []
+        self._members: list[DataFrame] = []
         members, leaves = _at_root(candidates).select(*MEMBER_COLUMNS), []
         large = members.groupBy(*CONE).agg(F.expr("count(*) AS n_users"))
         while not self.depths or not large.isEmpty():
             placed = materialise_table(_split(lookup(members, large, CONE), vectors, leaf_size))
             self.depths.append(materialise_table(_summarise(placed)))
             members = placed.select(*MEMBER_COLUMNS)
+            self._members.append(members)
             large = self.depths[-1].where(F.col("n_users") > leaf_size).select(*CONE, "n_users")
             leaves.append(lookup(members, large, CONE, "left_anti"))
         self.leaves = union_all(leaves)
@@ -61,16 +70,32 @@ class ConeTree:
     def walk(self, ranges: DataFrame) -> Walk:
         """Open, for each target, only the cones that may hold a cosine from its `least` to its `most`.
 
-        `ranges` also need city, user_id and business_id. Further columns stay with their targets.
+        `ranges` also need city, user_id and business_id. Further columns stay with their targets. The other cones
+        count by their SUMS.
+        """
+        return self._descend(ranges, ((cones, self.vectors) for cones in self.depths), _sides, SUMS)
+
+    def walk_by_sign(self, targets: DataFrame) -> Walk:
+        """Open, for each target, only the cones in which its cosines may differ in sign. The vectors must be dense.
+
+        The other cones count by their members' summed cosines times each of the FACTORS.
         """
-        waiting, outside, reached = _at_root(ranges), [], []
-        values, kept = {"side": "bigint", **SUMS}, {"of_target": ranges.columns, "of_candidate": {"child": "cone"}}
-        for cones in self.depths:
+        depths = (_with_resultants(*depth, self.vectors) for depth in zip(self.depths, self._members))
+        return self._descend(targets, depths, _signs, dict.fromkeys(FACTORS, "double"))
+
+    def _descend(
+        self, targets: DataFrame, depths: Iterable[tuple[DataFrame, DataFrame]], visit: Visit, sums: Mapping[str, str]
+    ) -> Walk:
+        """Take the targets down some depths, each given as its cones and the vectors that their axes name."""
+        waiting, outside, reached = _at_root(targets), [], []
+        values = {"side": "bigint", "n_users": "bigint", **sums}
+        kept = {"of_target": targets.columns, "of_candidate": {"child": "cone"}}
+        for cones, vectors in depths:
             axes = cones.withColumnsRenamed({"cone": "child", "axis": "user_id"}).withColumnRenamed("parent", "cone")
-            met = materialise_table(Tiles(waiting, axes, "cone").compare(self.vectors, _sides, values, **kept))
+            met = materialise_table(Tiles(waiting, axes, "cone").compare(vectors, visit, values, **kept))
             outside.append(met.where("side <> 0").drop("cone"))
             # A leaf finds no axes at the next depth, and an inner cone no members among the leaves.
-            waiting = met.where("side = 0").select(*ranges.columns, "cone")
+            waiting = met.where("side = 0").select(*targets.columns, "cone")
             reached.append(waiting)
         return Walk(union_all(outside), Tiles(union_all(reached), self.leaves, "cone"))
 
@@ -103,6 +128,23 @@ def _summarise(placed: DataFrame) -> DataFrame:
     )
 
 
+def _with_resultants(cones: DataFrame, members: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each cone as `part` 0, and again for each of the FACTORS, with a resultant of some `length` as its axis."""
+    factors = F.array(*(F.expr(f"double({factor})") for factor in FACTORS.values()))
+    units = lookup(members, vectors.select(*USER, unit("weights").alias("unit")), USER)
+    scaled = units.select(*CONE, "unit", F.posexplode(factors).alias("part", "factor")).withColumns(
+        {"part": F.col("part") + 1, "weights": F.transform("unit", lambda value: value * F.col("factor"))}
+    )
+    summed = scaled.groupBy(*CONE, "part").agg(vector_sum("weights").alias("weights"))
+    name = F.format_string("resultant %d of cone %d", "part", "cone")
+    resultants = materialise_table(summed.withColumns({"axis": name, "length": length("weights")}))
+    further = cones.drop("axis").join(resultants.drop("weights"), list(CONE))
+    return (
+        cones.withColumn("part", F.lit(0)).unionByName(further, allowMissingColumns=True),
+        vectors.select(*USER, "weights").union(resultants.select("city", "axis", "weights")),
+    )
+
+
 def _nearest_axis(tile: Tile) -> dict[str, np.ndarray]:
     """Each member's axis. One that draws too many gets several shells, so that even equal vectors are halved."""
     n_members, n_axes = tile.similarities.shape
@@ -114,18 +156,40 @@ def _nearest_axis(tile: Tile) -> dict[str, np.ndarray]:
 
 
 def _sides(tile: Tile) -> dict[str, np.ndarray]:
-    """Per target, a row for each cone that stays open, one for all cones below its range and one for all above."""
-    angles, near, far = np.arccos(tile.similarities), tile.candidates["near"], tile.candidates["far"]
+    """Sort the cones out by each target's range."""
+    lowest, highest = _cosine_bounds(tile.similarities, tile.candidates["near"], tile.candidates["far"])
+    below, above = highest < tile.targets["least"][:, None], lowest > tile.targets["most"][:, None]
+    return _sorted_out(below, above, {name: tile.candidates[name] for name in SUMS})
+
+
+def _signs(tile: Tile) -> dict[str, np.ndarray]:
+    """Sort the cones out by sign. A cone has so few children that all their parts lie in one tile."""
+    cones, cosines = tile.candidates, tile.similarities
+    axes, *resultants = np.lexsort((cones["child"], cones["part"])).reshape(1 + len(FACTORS), -1)
+    lowest, highest = _cosine_bounds(cosines[:, axes], cones["near"][axes], cones["far"][axes])
+    sums = {name: cosines[:, own] * cones["length"][own] for name, own in zip(FACTORS, resultants)}
+    found = _sorted_out(highest < 0, lowest > 0, {"n_users": cones["n_users"][axes], **sums})
+    return found | {"candidate": axes[found["candidate"]]}
+
+
+def _cosine_bounds(with_axes: np.ndarray, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest cosine that each target may have with a member of each cone."""
+    angles = np.arccos(with_axes)
     closest = np.maximum(angles - far, near - angles) - ANGLE_SLACK
     furthest = np.minimum(angles + far, 2 * np.pi - angles - near) + ANGLE_SLACK
-    below = np.cos(closest.clip(0, np.pi)) < tile.targets["least"][:, None]
-    above = np.cos(furthest.clip(0, np.pi)) > tile.targets["most"][:, None]
+    return np.cos(furthest.clip(0, np.pi)), np.cos(closest.clip(0, np.pi))
 
-    sums = np.column_stack([tile.candidates[name] for name in SUMS])
+
+def _sorted_out(below: np.ndarray, above: np.ndarray, sums: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Per target, a row for each cone that stays open, one for all cones `below` and one for all `above`.
+
+    The `sums` have a value per cone, or per target and cone.
+    """
+    values = np.stack([np.broadcast_to(own, below.shape) for own in sums.values()], axis=-1)
     targets, cones = np.nonzero(~below & ~above)
-    parts = [(targets, cones, np.zeros(len(targets)), sums[cones])]
+    parts = [(targets, cones, np.zeros(len(targets)), values[targets, cones])]
     for side, is_there in ((-1, below), (1, above)):
-        targets = np.flatnonzero(is_there.any(axis=1))
-        parts.append((targets, np.zeros_like(targets), np.full(len(targets), side), is_there[targets] @ sums))
-    targets, cones, sides, sums = (np.concatenate(column) for column in zip(*parts))
-    return {"target": targets, "candidate": cones, "side": sides, **dict(zip(SUMS, sums.T))}
+        targets, pooled = np.flatnonzero(is_there.any(axis=1)), np.einsum("tc,tcs->ts", is_there, values)
+        parts.append((targets, np.zeros_like(targets), np.full(len(targets), side), pooled[targets]))
+    targets, cones, sides, values = (np.concatenate(column) for column in zip(*parts))
+    return {"target": targets, "candidate": cones, "side": sides, **dict(zip(sums, values.T))}

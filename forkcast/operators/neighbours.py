@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.reviews import capped
 from forkcast.operators import crowds
 from forkcast.operators.batching import StoredBatches
-from forkcast.operators.cones import ConeTree, Walk
+from forkcast.operators.cones import FACTORS, ConeTree, Walk
 from forkcast.operators.joins import lookup, union_all
 from forkcast.operators.ordering import running_totals
 from forkcast.operators.ratings import baselines, rating_offsets
@@ -39,6 +39,7 @@ LEAF_SHARE = 0.25
 SAMPLE_SHARE = 0.75
 # A first bracket reaches so many standard errors to either side of the sample's percentile.
 BRACKET_ERRORS = 3
+WEIGHTED_SUMS = dict.fromkeys(FACTORS, "double")
 
 
 class Neighbourhoods:
@@ -77,31 +78,24 @@ class Neighbourhoods:
 
         The search computes those only for its sample and axes, or for the few targets whose first bracket misses.
         """
-        n_targets, n_candidates = (
-            side.groupBy(*BUSINESS).agg(F.count("*").alias(name))
-            for side, name in zip(self._tiles.crowded_members(), ("n_targets", "n_users"))
-        )
-        outside = _walk(*self._start_search(vectors, percentile)).outside
-        spared = outside.groupBy(*BUSINESS).agg(F.expr("sum(n_users) AS n_spared"))
-        sizes = n_targets.join(n_candidates, list(BUSINESS)).join(spared, list(BUSINESS), "left")
-        return sizes.selectExpr(*BUSINESS, "n_targets * n_users AS n_pairs", "zeroifnull(n_spared) AS n_spared")
+        return self._spared(_walk(*self._start_search(vectors, percentile)))
 
     def weighted(self, vectors: DataFrame) -> DataFrame:
         """Shift by the similarity-weighted mean offset.
 
         Without negative similarities the sums are linear in the vectors, and a crowded business costs
-        no more per prediction than a quiet one.
+        no more per prediction than a quiet one. With them, they are still linear within each cone of candidates
+        whose similarities share a sign.
         """
-        values = {"weight_sum": "double", "weighted_offsets": "double"}
-        sums = self._tiles.compare(vectors, _weigh, values, crowded=False)
-        if self._tiles.any_crowded and not vectors.where("array_min(weights) < 0").isEmpty():
-            parts = self._tiles.compare(vectors, _weigh, values, crowded=True)
-            sums = sums.unionByName(parts.groupBy(*VISIT).agg(*(F.sum(name).alias(name) for name in values)))
-        elif self._tiles.any_crowded:
-            factors = {"weight_sum": "n_reviews", "weighted_offsets": "n_reviews * rating_offset"}
-            sums = sums.unionByName(crowds.similarity_sums(*self._tiles.crowded_members(), vectors, factors))
+        sums = self._tiles.compare(vectors, _weigh, WEIGHTED_SUMS, crowded=False)
+        if self._tiles.any_crowded:
+            sums = sums.unionByName(self._crowded_sums(vectors))
         return self._shifted(sums, "weighted_offsets", "weight_sum")
 
+    def spared_weighted_pairs(self, vectors: DataFrame) -> DataFrame:
+        """Like `spared_pairs`, for the weighted rule on dense, signed vectors."""
+        return self._spared(self._walk_by_sign(vectors))
+
     def both_rules(self, vectors: DataFrame) -> DataFrame:
         """`top_neighbours` plus the `weighted_prediction`, for vectors from elsewhere, which may be signed."""
         weighted = self.weighted(vectors).selectExpr("review_id", "prediction AS weighted_prediction")
@@ -112,13 +106,47 @@ class Neighbourhoods:
         uncapped = F.col("baseline") + F.zeroifnull(F.try_divide(offsets, weight))
         return rows.withColumns({"uncapped": uncapped, "prediction": capped(uncapped)}).drop(offsets)
 
+    def _spared(self, walk: Walk) -> DataFrame:
+        n_targets, n_candidates = (
+            side.groupBy(*BUSINESS).agg(F.count("*").alias(name))
+            for side, name in zip(self._tiles.crowded_members(), ("n_targets", "n_users"))
+        )
+        spared = walk.outside.groupBy(*BUSINESS).agg(F.expr("sum(n_users) AS n_spared"))
+        sizes = n_targets.join(n_candidates, list(BUSINESS)).join(spared, list(BUSINESS), "left")
+        return sizes.selectExpr(*BUSINESS, "n_targets * n_users AS n_pairs", "zeroifnull(n_spared) AS n_spared")
+
+    def _crowded_sums(self, vectors: DataFrame) -> DataFrame:
+        """The WEIGHTED_SUMS of the crowded businesses' targets."""
+        if vectors.where("array_min(weights) < 0").isEmpty():
+            return crowds.similarity_sums(*self._tiles.crowded_members(), vectors, FACTORS)
+        if "terms" in vectors.columns:
+            # The resultant of sparse vectors could be as long as the vocabulary.
+            parts = self._tiles.compare(vectors, _weigh, WEIGHTED_SUMS, crowded=True)
+        else:
+            vectors = self._crowded_vectors(vectors)
+            walk = self._walk_by_sign(vectors)
+            pools = walk.outside.withColumn("weight_sum", F.abs("weight_sum")).select(*VISIT, *WEIGHTED_SUMS)
+            parts = walk.leaves.compare(vectors, _weigh, WEIGHTED_SUMS, of_target=VISIT).unionByName(pools)
+        return parts.groupBy(*VISIT).agg(*(F.sum(name).alias(name) for name in WEIGHTED_SUMS))
+
+    def _walk_by_sign(self, vectors: DataFrame) -> Walk:
+        """Users with a zero or missing vector stay out: they add nothing to any sum, but would keep cones open."""
+        directed = vectors.where("exists(weights, value -> value <> 0)").select(*USER)
+        targets, candidates = (lookup(side, directed, USER) for side in self._tiles.crowded_members())
+        return self._tree(candidates, vectors).walk_by_sign(targets)
+
     def _start_search(self, vectors: DataFrame, percentile: float) -> tuple[ConeTree, DataFrame]:
         """The tree of the crowded businesses' candidates, and their targets' first brackets."""
-        targets, candidates = self._tiles.crowded_members()
-        users = targets.select(*USER).union(candidates.select(*USER)).distinct()
-        vectors = materialise_table(lookup(vectors, users, USER, "left_semi"))
-        tree = ConeTree(candidates, vectors, math.ceil(self._block_size * LEAF_SHARE))
-        return tree, _first_brackets(targets, candidates, vectors, percentile, self._block_size)
+        (targets, candidates), vectors = self._tiles.crowded_members(), self._crowded_vectors(vectors)
+        brackets = _first_brackets(targets, candidates, vectors, percentile, self._block_size)
+        return self._tree(candidates, vectors), brackets
+
+    def _crowded_vectors(self, vectors: DataFrame) -> DataFrame:
+        users = union_all(side.select(*USER) for side in self._tiles.crowded_members()).distinct()
+        return materialise_table(lookup(vectors, users, USER, "left_semi"))
+
+    def _tree(self, candidates: DataFrame, vectors: DataFrame) -> ConeTree:
+        return ConeTree(candidates, vectors, math.ceil(self._block_size * LEAF_SHARE))
 
 
 def ranked_candidates(
