@@ -15,6 +15,7 @@ from forkcast.operators.joins import union_all
 from forkcast.operators.splits import CITIES
 from forkcast.plans.preparation import write_split_files
 from forkcast.session import side_by_side
+from forkcast.sources.buckets import write_in_buckets
 from forkcast.sources.csv_tables import SOURCE_RECORD, count_misfits, first_records, read_traced_table
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
@@ -24,18 +25,29 @@ DUMPS = ("businesses", "reviewers", "reviews")
 
 
 def load_csv_files(
-    spark: SparkSession, business_path: str, user_path: str, review_path: str, charset: str, output_dir: str
+    spark: SparkSession,
+    business_path: str,
+    user_path: str,
+    review_path: str,
+    charset: str,
+    output_dir: str,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Load business, user and review CSV files into typed tables, and report what each column holds.
 
     `output_dir` becomes an input folder with `businesses`, `reviewers` and `reviews`, and must not hold them yet.
     No row is dropped, and each also tells its `source_file`, `record_no` and `misfits`.
+    With `n_buckets`, reviews are stored in so many buckets by id, and no later job shuffles texts to fetch them.
     """
     tables = _read_dumps(spark, [business_path, user_path, review_path], charset)
 
     def store(name: str) -> DataFrame:
-        tables[name].write.parquet(f"{output_dir}/{name}.parquet")
-        return spark.read.schema(tables[name].schema).parquet(f"{output_dir}/{name}.parquet")
+        path = Inputs(spark, output_dir).path(name)
+        if n_buckets and name == "reviews":
+            write_in_buckets(tables[name], path, "review_id", n_buckets)
+        else:
+            tables[name].write.parquet(path)
+        return spark.read.schema(tables[name].schema).parquet(path)
 
     def describe(name: str) -> DataFrame:
         stored = Inputs(spark, output_dir).read(name).drop("loaded_at")

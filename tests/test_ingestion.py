@@ -11,8 +11,9 @@ from forkcast import Outputs
 from forkcast.plans import ingestion
 from forkcast.plans.csv_loading import load_csv_files
 from forkcast.plans.preparation import prepare_city_splits
+from forkcast.sources.buckets import is_bucketed
 from forkcast.sources.csv_tables import read_csv_table
-from forkcast.sources.inputs import MissingColumnError
+from forkcast.sources.inputs import Inputs, MissingColumnError
 from forkcast.sources.outputs import Table
 from forkcast.sources.schemas import REVIEW
 from tests.support import add_file, moment, read_inputs
@@ -128,7 +129,8 @@ def test_ordinary_csv_files_are_matched_by_header(spark, tmp_path, charset, text
     assert review[:-1] == (7, "u", "b", None, "2016-01-01", f'{text},\n"\\', 1, None, 3) and review.loaded_at
 
 
-def test_three_csv_files_become_an_input_folder(spark, tmp_path):
+@pytest.mark.parametrize("n_buckets", [None, 3])
+def test_three_csv_files_become_an_input_folder(spark, tmp_path, n_buckets):
     # Dumps made up for the test.
     reviews = "".join(f'{n},u,b,4,2014-01-01," é""\r\nnull",,0,-1\n' for n in range(20))
     dumps = {
@@ -142,7 +144,8 @@ def test_three_csv_files_become_an_input_folder(spark, tmp_path):
     with pytest.raises(MissingColumnError, match="review_id"):
         load_csv_files(spark, businesses, users, users, "ISO-8859-1", loaded)
 
-    report = load_csv_files(spark, businesses, users, reviews, "ISO-8859-1", loaded)
+    report = load_csv_files(spark, businesses, users, reviews, "ISO-8859-1", loaded, n_buckets)
+    assert is_bucketed(Inputs(spark, loaded).reviews, "review_id") == bool(n_buckets)
     figures = {row[:2]: row[2:] for row in report.collect()}
     assert len(figures) == 22 and figures["reviews", "text"] == (20, 0, 1, 180, 20, None, None)
     assert figures["reviews", "review_id"] == (20, 0, 20, None, None, 0, 19)
