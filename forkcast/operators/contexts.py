@@ -20,7 +20,7 @@ import numpy as np
 from forkcast.functions.matrices import sum_rows
 from forkcast.operators.blocks import Block, Blocks
 from forkcast.operators.shared_passes import Lesson, SharedPasses
-from forkcast.operators.term_model import TermModel, has_settled, random_vectors
+from forkcast.operators.term_model import TermModel, has_settled, pass_loss, random_vectors
 
 WORDS_PER_BATCH = 1024
 NOISE_WORDS_PER_BATCH = 64
@@ -84,8 +84,8 @@ def fit_all_contexts(
         lessons = {one: _lesson(one, pass_no, groups, blocks.tagged) for one in going}
         waves = [model.step(lessons, f"wave = {wave}") for wave in range(blocks.n_waves)]
         for one in going:
-            loss, n_words = sum((totals[:2] for wave in waves for totals in wave[one].values()), np.zeros(2))
-            losses[one].append(loss / max(n_words, 1))
+            by_wave = [sum((totals[:2] for totals in wave[one].values()), np.zeros(2)) for wave in waves]
+            losses[one].append(pass_loss(pass_no, by_wave))
     return model
 
 

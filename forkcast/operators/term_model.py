@@ -91,13 +91,19 @@ def learn_until_settled(
     """
     losses = []
     for pass_no in range(max_passes):
-        total, count = sum(learn_wave(pass_no, wave) for wave in range(n_waves))
-        losses.append(total / max(count, 1))
-        log.debug("Pass %d over %d waves has a loss of %f", pass_no + 1, n_waves, losses[-1])
+        losses.append(pass_loss(pass_no, [learn_wave(pass_no, wave) for wave in range(n_waves)]))
         if has_settled(losses, tolerance):
             return
 
 
+def pass_loss(pass_no: int, waves: Sequence[np.ndarray]) -> float:
+    """Log and return the mean loss of a pass, given each wave's summed loss and what that is summed over."""
+    total, count = sum(waves)
+    loss = total / max(count, 1)
+    log.debug("Pass %d over %d waves has a loss of %f", pass_no + 1, len(waves), loss)
+    return loss
+
+
 def has_settled(losses: Sequence[float], tolerance: float) -> bool:
     """Whether the last of enough passes lowered the loss, but by no more than the share `tolerance`."""
     return len(losses) >= MIN_PASSES and losses[-2] * (1 - tolerance) <= losses[-1] <= losses[-2]
