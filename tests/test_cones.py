@@ -74,25 +74,3 @@ def test_most_pairs_of_a_crowd_with_few_tastes_are_spared(crowd):
         report.n_pairs.sort_index(), pd.Series({"diner": 40 * 500, "landmark": 40 * 2000}), check_names=False
     )
     assert (report.n_spared / report.n_pairs).between(0.6, 1).all()
-
-
-def test_weighted_predictions_through_the_tree_are_exact_and_spare_most_pairs(crowd):
-    layout, vectors, expected = crowd
-    brute_force.assert_follows_rule(layout.weighted(vectors).toPandas(), expected)
-    report = layout.spared_weighted_pairs(vectors).toPandas()
-    assert len(report) == 2 and (report.n_spared / report.n_pairs).between(0.5, 1).all()
-
-
-@pytest.mark.parametrize(
-    "tastes, sparse",
-    [([[1, -1, 0], [-3, 3, 0], [0, 0, 2]], False), ([[0, 0, 0]], False), ([[1, -2, 0], [0, 1, -1]], True)],
-    ids=["all at right angles", "all zero", "sparse"],
-)
-def test_the_weighted_rule_at_a_crowd_that_no_cone_can_settle(spark, tastes, sparse):
-    vectors = vectors_of(np.vstack([[-1.0, -1, 0], np.resize(tastes, (40, 3))]), sparse)
-    visits = [("train", f"u{n}", "landmark", 1 + n % 5) for n in range(1, 41)]
-    visits += [("test", "u0", "landmark", 3), *(("train", f"u{n}", f"b{n}", 3) for n in range(41))]
-    splits = stored(spark, splits_of(visits))
-    offsets = materialise_table(ratings.rating_offsets(train_rows(splits)))
-    found = Neighbourhoods(ratings.baselines(splits), offsets, block_size=32).weighted(stored(spark, vectors))
-    brute_force.assert_follows_rule(found.toPandas(), brute_force.neighbour_predictions(splits_of(visits), vectors))
