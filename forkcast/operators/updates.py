@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.operators.joins import likely_known
 from forkcast.operators.splits import once_each
 
 # Later loads win. At the same time an update beats an original row, and a higher update a lower one.
@@ -36,6 +37,18 @@ def touched_users(reviews: DataFrame, merged: DataFrame) -> DataFrame:
     return replaced.union(updated).select("user_id").distinct()
 
 
+def with_text_digests(rows: DataFrame) -> DataFrame:
+    """Replace each `text` by its SHA-256, which tells a change just as well and is far cheaper to move."""
+    return rows.withColumn("text", F.unhex(F.sha2("text", 256)))
+
+
+def with_texts(digested: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Undo `with_text_digests` for some stored rows, from `reviews` that have one row per id."""
+    texts = likely_known(reviews.selectExpr("review_id", "text AS whole"), digested.dropna(subset="text"), "review_id")
+    joined = digested.join(texts.hint("merge"), "review_id", "left")
+    return joined.withColumn("text", F.when(F.isnotnull("text"), F.col("whole"))).drop("whole")
+
+
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every review of either side, as it last stood, with its status: added, removed, changed or kept."""
     row = F.struct(*new.columns)

@@ -36,7 +36,8 @@ def refresh_city_splits(
     may come in batches and in any order. A row depends only on its author's reviews, so only the `refreshed_users`,
     whom some update has touched, are prepared again. Those who cross the activity threshold enter or leave with all
     their reviews. Only rows that differ from the stored ones are written, all or none; `shared.splits_table` reads
-    the result. Statuses compare with the splits before any update, so a rerun reports the same.
+    the result. Statuses compare with the splits before any update, so a rerun reports the same. Texts are compared by
+    their digests, and fetched only for the rows that are written.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, refreshed = splits_table(outputs), outputs.table("refreshed_users", schema="user_id string")
@@ -49,14 +50,15 @@ def refresh_city_splits(
     users = refreshed.replace(updates.touched_users(inputs.reviews, merged).union(refreshed.read()).distinct())
 
     def of_users(rows: DataFrame) -> DataFrame:
-        return lookup(likely_known(rows, users, "user_id"), users, ["user_id"])
+        return lookup(updates.with_text_digests(likely_known(rows, users, "user_id")), users, ["user_id"])
 
     def prepare(reviews: DataFrame) -> DataFrame:
         theirs = materialise_table(of_users(reviews))
         return city_splits(active_reviews(theirs, inputs.businesses, inputs.reviewers, cities), theirs)
 
     before, after = side_by_side(spark, [lambda: prepare(inputs.reviews), lambda: materialise_table(prepare(merged))])
-    table.upsert(updates.split_changes(of_users(stored), after))
+    changes = materialise_table(updates.split_changes(of_users(stored), after))
+    table.upsert(updates.with_texts(changes, merged))
 
     untouched = lookup(stored, users, ["user_id"], "left_anti")
     statuses = updates.compare_rows(before, after).unionByName(untouched.withColumn("status", F.lit("kept")))
