@@ -1,12 +1,10 @@
 """Models that stay on the cluster, in shards."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
 from forkcast.operators import blocks, contexts, term_model
-from forkcast.sources.scratch import shared_folder
+from forkcast.sources import scratch
 from tests.support import assert_same_rows, themed_reviews
 
 
@@ -25,14 +23,14 @@ def test_many_shards_learn_wave_by_wave_what_a_broadcast_model_does(corpus, monk
     assert_same_rows(sharded, broadcast, tolerance=1e-5)
 
 
-def test_steps_leave_on_the_disk_only_the_latest_model_and_those_handed_out(spark, corpus):
+def test_steps_leave_on_the_disk_only_the_latest_model_and_those_handed_out(corpus, tmp_path, monkeypatch):
     def add_one():
         model.step(lambda _, vectors: (vectors, np.ones(1)), lambda _, vectors, *sums: vectors + 1)
 
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     model = term_model.new_model(corpus, lambda keys: np.zeros((len(keys), 1)), max_broadcast=0)
-    first, folder = model.vectors(), Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.glob("table-*"))
+    first = model.vectors()
     for _ in range(3):
         add_one()
-    assert len(set(folder.glob("table-*")) - before) == 1
+    assert len(list(tmp_path.glob("table-*"))) == 2
     assert [{row.vector[0] for row in rows.collect()} for rows in (first, model.vectors())] == [{0}, {3}]
