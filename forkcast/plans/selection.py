@@ -22,7 +22,7 @@ from forkcast.plans.tuning import TUNING_CITY
 from forkcast.session import side_by_side
 from forkcast.sources.inputs import Inputs
 from forkcast.sources.outputs import Outputs
-from forkcast.sources.scratch import materialise_table
+from forkcast.sources.scratch import materialise_table, tidy_session
 
 PREDICTION_COLUMNS = ("review_id", "city", "stars_review", "baseline", "prediction")
 REPORT_SCHEMA = (
@@ -72,7 +72,8 @@ def tune_and_test_recommenders(
     A city without both validation and test rows to predict gives no rows. `models` may also name `text_paragraph`
     and `category_paragraph`.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    tidy = tidy_session(spark)
+    inputs, outputs = Inputs(tidy, data_dir), Outputs(tidy, output_dir)
 
     def each[T, R](action: Callable[[T], R], items: Iterable[T]) -> list[R]:
         return side_by_side(spark, (functools.partial(action, item) for item in items))
@@ -109,7 +110,7 @@ def tune_and_test_recommenders(
         (*tried.setting, *sizes, val_error, *outcome, baseline_errors[models.index(tried.setting.model)])
         for tried, val_error, outcome in zip(candidates, val_errors, outcomes)
     ]
-    return outputs.report("candidates", spark.createDataFrame(rows, REPORT_SCHEMA))
+    return Outputs(spark, outputs.path).report("candidates", spark.createDataFrame(rows, REPORT_SCHEMA))
 
 
 def _neighbour_candidates(
