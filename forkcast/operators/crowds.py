@@ -1,27 +1,89 @@
 """Sums over all candidates of a crowded business, at a cost that does not grow with their number.
 
 A sum of similarities, each times some factor, is one dot product with the sum of the candidates' scaled
-unit vectors. That sum is built once per business and term by term, so no pair of users ever meets.
+unit vectors. That sum is built once per business and term by term, so no pair of users ever meets. Vectors
+travel whole, and a block of users sends or fetches each of its terms once, however many of them have it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forkcast.functions.vectors import unit
+from forkcast.functions.packed_counts import unpack_counts
+from forkcast.operators.batching import detached
 from forkcast.operators.joins import lookup
-from forkcast.operators.profiles import vector_entries
 from forkcast.operators.splits import BUSINESS, USER, VISIT
+from forkcast.operators.tiles import keyed_vectors
+from forkcast.sources.schemas import ddl
+from forkcast.sources.scratch import materialise_table
+
+USERS_PER_BLOCK = 4096
+
+BLOCK = (*BUSINESS, "block")
 
 
 def similarity_sums(
     targets: DataFrame, candidates: DataFrame, vectors: DataFrame, factors: Mapping[str, str]
 ) -> DataFrame:
     """Per target and named SQL factor: the sum over its candidates of factor times similarity."""
-    units = vectors.withColumn("weights", unit("weights"))
-    scaled = candidates.selectExpr(*VISIT, *(f"{factor} AS {name}" for name, factor in factors.items()))
-    products = [F.expr(f"sum(weight * {name}) AS {name}") for name in factors]
-    totals = vector_entries(lookup(scaled, units, USER)).groupBy(*BUSINESS, "term").agg(*products)
-    own = vector_entries(lookup(targets, units, USER))
-    return lookup(own, totals, [*BUSINESS, "term"]).groupBy(*VISIT).agg(*products)
+
+    def add_up(block: pa.Table) -> pa.Table:
+        owners, slots, terms, weights = _unit_entries(block)
+        products = {name: weights * block[name].to_numpy()[owners] for name in factors}
+        return _term_rows(block, terms, {name: _sum_by(slots, products[name], len(terms)) for name in factors})
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _term_rows(block, _unit_entries(block)[2], {})
+
+    def multiply(block: pa.Table, totals: pa.Table) -> pa.Table:
+        owners, slots, terms, weights = _unit_entries(block)
+        rows = pc.index_in(terms, totals["term"]).fill_null(len(totals)).to_numpy()[slots]
+        products = {name: weights * np.append(totals[name].to_numpy(), 0)[rows] for name in factors}
+        sums = {name: _sum_by(owners, products[name], len(block)) for name in factors}
+        return pa.table({name: block[name] for name in VISIT} | sums)
+
+    scaled = candidates.selectExpr(*VISIT, *(f"double(zeroifnull({sql})) AS {name}" for name, sql in factors.items()))
+    own = materialise_table(_in_blocks(targets.select(*VISIT), vectors))
+    types, sums = dict(own.dtypes), dict.fromkeys(factors, "double")
+    term_types = {name: types[name] for name in BLOCK} | {"term": "bigint"}
+    parts = _by_block(_in_blocks(scaled, vectors)).applyInArrow(add_up, ddl(term_types | sums))
+    totals = parts.groupBy(*BUSINESS, "term").agg(*(F.sum(name).alias(name) for name in factors))
+    served = lookup(_by_block(own).applyInArrow(ask, ddl(term_types)), totals, [*BUSINESS, "term"])
+    schema = ddl({name: types[name] for name in VISIT} | sums)
+    return _by_block(own).cogroup(_by_block(served)).applyInArrow(multiply, schema)
+
+
+def _in_blocks(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The members who have a vector, with it and with the number of their `block` within the business."""
+    sizes = members.groupBy(*BUSINESS).agg(F.expr(f"ceil(count(*) / {USERS_PER_BLOCK}) AS n_blocks"))
+    numbered = lookup(members, sizes, BUSINESS).withColumn("block", F.expr("pmod(xxhash64(user_id), n_blocks)"))
+    return lookup(numbered.drop("n_blocks"), keyed_vectors(vectors), USER)
+
+
+def _by_block(rows: DataFrame) -> GroupedData:
+    return detached(rows).groupBy(*BLOCK)
+
+
+def _unit_entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Each entry's row and slot among the block's distinct terms, those terms, and the entries' unit weights."""
+    vectors = unpack_counts(block["packed"]) if "packed" in block.column_names else block
+    sizes = pc.list_value_length(vectors["weights"]).fill_null(0).to_numpy()
+    owners, weights = np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(vectors["weights"]).to_numpy()
+    if "terms" in vectors.column_names:
+        terms = pc.list_flatten(vectors["terms"]).combine_chunks()
+    else:
+        terms = pa.array(np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners])
+    encoded, lengths = pc.dictionary_encode(terms), np.sqrt(_sum_by(owners, weights**2, len(sizes)))
+    return owners, encoded.indices.to_numpy(), encoded.dictionary, weights / np.where(lengths > 0, lengths, 1)[owners]
+
+
+def _sum_by(slots: np.ndarray, values: np.ndarray, n_slots: int) -> np.ndarray:
+    return np.bincount(slots, values, n_slots).astype(np.float64, copy=False)
+
+
+def _term_rows(block: pa.Table, terms: pa.Array, sums: dict[str, np.ndarray]) -> pa.Table:
+    return pa.table({name: pa.repeat(block[name][0], len(terms)) for name in BLOCK} | {"term": terms} | sums)
